@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ class Intake:
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery]):
+        self.spark = spark
         self.feed = feed
         self.usable: list[Delivery] = []
         self.refused: dict[Delivery, str] = {}
@@ -51,16 +53,27 @@ class Intake:
             if row.n_records
         }
 
-    def records_of(self, delivery: Delivery) -> DataFrame:
-        """The records of one usable delivery: the layout's columns, `updated_at`, `block` and `line_id`."""
-        kept = drop_bad_lines(self._lines[delivery.path], delivery.file_width)
-        return stamp_load(conform_columns(kept, self.feed.layout, delivery.encoding), delivery.fetched_at)
+    def lines(self) -> DataFrame:
+        """All lines of the usable deliveries, with their `delivery_id`, `file_width` and `load_no`, from 1."""
+        return union_all(lines for _, lines in self._files(self.usable))
 
-    def records(self) -> DataFrame:
-        """The records of all usable deliveries, with their `delivery_id` and their `load_no`, from 1."""
-        return union_all(
-            self.records_of(delivery).withColumns(
-                {"delivery_id": F.lit(delivery.delivery_id).cast("long"), "load_no": F.lit(load_no)}
-            )
-            for load_no, delivery in enumerate(self.usable, 1)
-        )
+    def records(self, newest_only: bool = False) -> DataFrame:
+        """The lines that a load keeps, with the layout's columns in place of their bytes and with `updated_at`."""
+
+        def parse(delivery: Delivery, lines: DataFrame) -> DataFrame:
+            kept = drop_bad_lines(lines, F.col("file_width"))
+            return stamp_load(conform_columns(kept, self.feed.layout, delivery.encoding), delivery.fetched_at)
+
+        return union_all(parse(*file) for file in self._files(self.usable[-1:] if newest_only else self.usable))
+
+    def _files(self, deliveries: Sequence[Delivery]) -> Iterator[tuple[Delivery, DataFrame]]:
+        """Each delivery with its lines. Without any, a stand-in that has none gives results their columns."""
+        stand_in = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
+        for load_no, delivery in enumerate(deliveries or [stand_in], 1):
+            details = {
+                "delivery_id": F.lit(delivery.delivery_id).cast("long"),
+                "file_width": F.lit(delivery.file_width),
+                "load_no": F.lit(load_no),
+            }
+            lines = self._lines[delivery.path] if delivery.path else read_feed(self.spark, None)
+            yield delivery, lines.withColumns(details)

@@ -153,7 +153,7 @@ def _write_replaced(store: Store, current: DataFrame, intake: Intake) -> list[Lo
     *superseded, newest = intake.usable
     skipped_ids = sum(delivery.n_records for delivery in superseded)
     extent = Observation()
-    table = replace_snapshot(current, intake.records_of(newest), skipped_ids).observe(
+    table = replace_snapshot(current, intake.records(newest_only=True), skipped_ids).observe(
         extent, F.expr("count(*) AS n"), F.expr("min(id) AS first"), F.expr("max(id) AS last")
     )
     location = store.write(intake.feed, table)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, NGram, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from officine.sources.tables import literal_table
 # The benefit grades, from lowest to highest.
 GRADES = ("Insuffisant", "Faible", "Modéré", "Important", "Majeur")
 
-TERMS_PER_TOPIC = 6
+TERMS_PER_TOPIC = 5
+BATCHES = 20
+MIN_BATCH_TEXTS = 1000
 _TAGS = "text_key string, topic_id int, weight double, topic_terms array<string>"
 
 
@@ -78,25 +82,41 @@ def _phrases(texts: DataFrame) -> DataFrame:
     return texts.select("text_key", F.regexp_extract_all(cut, overlapping_pairs, 1).alias("phrases"))
 
 
+def _expressions(texts: DataFrame, n_texts: int, vocabulary: int) -> list[str]:
+    """The phrases that can make a theme, among the `vocabulary` most common ones.
+
+    Such a phrase recurs without being the house style, and it is a fixed expression: it accounts for over a third
+    of the uses of one of its words, which rules out words that merely happen to meet.
+    """
+    counts = texts.select(F.explode(F.array_distinct("phrases")).alias("phrase")).groupBy("phrase").count()
+    common = counts.where("count > 1").orderBy(F.desc("count"), "phrase").take(vocabulary)
+    uses = Counter()
+    for phrase, count in common:
+        uses.update(dict.fromkeys(enumerate(phrase.split(" ")), count))
+    return [
+        phrase
+        for phrase, count in common
+        if n_texts // 1000 <= count <= max(10, n_texts // 6)
+        and any(3 * count > uses[word] for word in enumerate(phrase.split(" ")))
+    ]
+
+
 def _tag_texts(texts: DataFrame, topics: int, min_weight: float, vocabulary: int, seed: int) -> DataFrame:
     spark = texts.sparkSession
     n_texts = texts.count()
-    # A phrase makes a theme if it recurs, but is not so common as to be the house style.
-    counter = CountVectorizer(
-        inputCol="phrases",
-        outputCol="features",
-        vocabSize=vocabulary,
-        minDF=max(2, n_texts // 1000),
-        maxDF=max(10, n_texts // 5),
-        binary=True,
-    ).fit(texts)
-    terms = counter.vocabulary
+    terms = _expressions(texts, n_texts, vocabulary)
     if not terms:
         return literal_table(spark, [], _TAGS)
-    counted = counter.transform(texts)
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=min(1.0, max(0.05, 1000 / n_texts)), learningOffset=1.0).fit(counted)
-    described = [(row.topic, [terms[index] for index in row.termIndices]) for row in model.describeTopics(TERMS_PER_TOPIC).collect()]
-    names = literal_table(spark, described, "topic_id int, topic_terms array<string>")
+    counted = CountVectorizerModel.from_vocabulary(terms, "phrases", "features", binary=True).transform(texts)
+    # Mini-batches are large enough to be steady, and together at least as large as the corpus.
+    batch_share = min(1.0, max(1 / BATCHES, MIN_BATCH_TEXTS / n_texts))
+    model = LDA(k=topics, seed=seed, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
+    themes = model.describeTopics(TERMS_PER_TOPIC).collect()
+    names = literal_table(
+        spark,
+        [(theme.topic, [terms[index] for index in theme.termIndices]) for theme in themes],
+        "topic_id int, topic_terms array<string>",
+    )
     weight = F.col("weight")
     return (
         model.transform(counted)

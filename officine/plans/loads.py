@@ -7,7 +7,7 @@ Each plan lands the deliveries that it needs as files in `<output_dir>/landing`
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,39 +16,17 @@ from pyspark.sql import functions as F
 from officine.jobs import exports
 from officine.jobs.refresh import Load, refresh, start_up
 from officine.operators.joins import union_all
+from officine.plans.workspace import Workspace
 from officine.reports.holders import holder_generic_ratio
 from officine.reports.overview import table_sizes
 from officine.schemas import ADDED_BENEFIT, ALERTS, BENEFIT, COMPOSITIONS, FEEDS, GROUPS, OK, PACKS, PRODUCTS, Feed
 from officine.sources.archive import Archive
-from officine.sources.feeds import Delivery, by_feed, relocate
+from officine.sources.feeds import by_feed, relocate
 from officine.sources.scratch import work_folder
 from officine.sources.store import Store, entries_table
 from officine.sources.tables import literal_table
 
 
-class Workspace:
-    """The archive that a plan reads and the folders that it writes."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.archive = Archive.read(spark, data_dir)
-        self.root = output_dir or work_folder(spark, "load")
-        self.landing_dir = f"{self.root}/landing"
-
-    def land(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
-        return self.archive.land(deliveries, self.landing_dir)
-
-    def open_store(self, seeded: bool = True) -> Store:
-        """Open the store anew. If there is none yet, it starts from the stored tables, or else empty."""
-        return Store.create(self.spark, f"{self.root}/store", self.data_dir if seeded else None)
-
-    def load(self, deliveries: Sequence[Delivery], seeded: bool = True) -> Store:
-        store = self.open_store(seeded)
-        refresh(store, self.land(deliveries))
-        return store
-
-
 def refresh_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officine.plans.loads import Workspace
+from officine.plans.workspace import Workspace
 from officine.schemas import ALERTS, OK, PACKS, PRODUCTS
 from officine.sources.feeds import Delivery
 from officine.sources.store import entries_table, open_catalogue

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import cached_property
@@ -116,17 +117,25 @@ class Archive:
         has no lines gets no path.
         """
         folder = unique_child(f"{landing_dir}/files", "landed")
-        line = F.col("line_bytes")
-        # Text readers swallow a byte order mark at the start of a file. A blank line before it keeps it as data.
-        shielded = F.when(F.startswith(line, F.lit(b"\xef\xbb\xbf")), F.concat(F.lit(b"\n"), line)).otherwise(line)
+        lines = self._lines_of(delivery for delivery in deliveries if delivery.succeeded)
         (
-            self._lines_of(delivery for delivery in deliveries if delivery.succeeded)
-            .repartitionByRange("delivery_id", "line_id")
+            lines.repartitionByRange("delivery_id", "line_id")
             .sortWithinPartitions("delivery_id", "line_id")
-            .select("delivery_id", shielded.cast("string").alias("value"))
+            .withColumn("place", F.monotonically_increasing_id())
+            .select("delivery_id", _keep_byte_order_marks(lines).cast("string").alias("value"))
             .write.partitionBy("delivery_id")
+            .option("maxRecordsPerFile", 0)
             .text(folder, lineSep="\n")
         )
         files = Files(self.spark)
         paths = {int(name.partition("=")[2]): files.absolute(f"{folder}/{name}") for name in files.names(folder)}
         return [replace(delivery, path=paths.get(delivery.delivery_id)) for delivery in deliveries]
+
+
+def _keep_byte_order_marks(lines: DataFrame) -> Column:
+    """The bytes to land. Readers swallow a byte order mark at the start of a part, so one there is written twice."""
+    mark, line = F.lit(codecs.BOM_UTF8), F.col("line_bytes")
+    first_lines = [row[1] for row in lines.groupBy("delivery_id").min("line_id").collect()]
+    first_in_task = F.col("place") == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    starts_a_part = first_in_task | F.col("line_id").isin(first_lines)
+    return F.when(F.startswith(line, mark) & starts_a_part, F.concat(mark, line)).otherwise(line)

@@ -71,13 +71,13 @@ def relocate(deliveries: Iterable[Delivery], paths: Mapping[str, str] | None) ->
     ]
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | None) -> DataFrame:
     """The lines of one feed file as `line_bytes`, with `block` and `line_id` to keep their order.
 
-    `path` is a file, or a folder of numbered parts such as `part-9` and `part-10`. Large files are read in
-    parallel. Only a line feed ends a line. The bytes are left undecoded, so none is lost on the way.
+    `path` is a file, or a folder of numbered parts such as `part-9` and `part-10`; without one there are no
+    lines. Large files are read in parallel. Only a line feed ends a line, and the bytes are left undecoded.
     """
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(path or [], lineSep="\n").selectExpr(
         "CAST(value AS BINARY) AS line_bytes",
         """struct(
             octet_length(_metadata.file_name) AS name_length,
