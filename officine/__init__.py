@@ -1,0 +1,20 @@
+"""Load and analyse a medicines catalogue with Apache Spark."""
+
+from officine.jobs.refresh import refresh, refresh_all, start_up
+from officine.session import build_session
+from officine.sources.archive import Archive
+from officine.sources.catalogue import Catalogue
+from officine.sources.feeds import Delivery
+from officine.sources.store import Store, open_catalogue
+
+__all__ = [
+    "Archive",
+    "Catalogue",
+    "Delivery",
+    "Store",
+    "build_session",
+    "open_catalogue",
+    "refresh",
+    "refresh_all",
+    "start_up",
+]

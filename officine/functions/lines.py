@@ -44,11 +44,8 @@ def line_text(line_bytes: Column, encoding: str = ENCODING) -> Column:
     return F.decode(line_bytes.substr(F.lit(1), length), encoding)
 
 
-def split_fields(line_bytes: Column, encoding: str = ENCODING) -> Column:
-    return F.split(line_text(line_bytes, encoding), "\t")
-
-
-def field_value(fields: str, index: int | str) -> Column:
-    """An element of the array column `fields`; null if it is missing or spells a missing value."""
-    field = f"get({fields}, {index})"
-    return F.expr(f"CASE WHEN {field} NOT IN {NULL_TOKENS} THEN {field} END")
+def field_value(index: int | str) -> Column:
+    """The element of the `fields` column at an index, which may be SQL. Null if it is or spells a missing value."""
+    field = f"get(fields, {index})"
+    longest, tokens = max(map(len, NULL_TOKENS)), ",".join(NULL_TOKENS)
+    return F.expr(f"IF(octet_length({field}) <= {longest} AND find_in_set({field}, '{tokens}') > 0, NULL, {field})")

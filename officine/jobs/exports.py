@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from officine.operators.joins import broadcast_if_small, union_all
+from officine.functions.evaluation import computed_once
+from officine.functions.lines import field_count
+from officine.operators.joins import union_all
 from officine.operators.numbering import number_rows
-from officine.operators.parsing import conform_columns
+from officine.operators.parsing import conform_columns, split_lines
 from officine.reports.records import MAX_CHILDREN, RECORD_SCHEMA, product_detail
 from officine.schemas import CHILD_FEEDS, FEEDS, Feed
 from officine.session import run_all
 from officine.sources.archive import Archive
 from officine.sources.catalogue import Catalogue
-from officine.sources.tables import JSON_OPTIONS, literal_table, read_json, write_table
+from officine.sources.tables import JSON_OPTIONS, read_json, write_table
 
 
 def write_product_documents(catalogue: Catalogue, path: str, max_children: int = MAX_CHILDREN) -> None:
@@ -58,21 +60,17 @@ def stage_records(archive: Archive, staging_dir: str) -> DataFrame:
     `record_no` counts a delivery's records from 1. The staged records of all feeds are returned together, with
     their fields as an array.
     """
-    usable = sorted(archive.usable(), key=lambda delivery: delivery.delivery_id)
-    lines = archive.kept_lines(usable).select("line_id", "delivery_id", "feed", "fetched_at", "line_bytes")
-    starts, earlier = [], 0
-    for delivery in usable:
-        starts.append((delivery.delivery_id, earlier))
-        earlier += delivery.n_records
-    table = broadcast_if_small(literal_table(archive.spark, starts, "delivery_id long, earlier long"), len(starts))
-    numbered = (
-        number_rows(lines, ["delivery_id", "line_id"], "row_no")
-        .join(table, "delivery_id")
-        .selectExpr("line_id", "delivery_id", "feed", "row_no - earlier AS record_no", "fetched_at AS updated_at", "line_bytes")
+    usable = archive.usable()
+    kept = (
+        archive.described_lines(usable)
+        .withColumn("n_fields", computed_once(field_count(F.col("line_bytes"))))
+        .where("n_fields BETWEEN 1 AND file_width")
+        .selectExpr("line_id", "delivery_id", "feed", "fetched_at AS updated_at", "line_bytes")
     )
+    numbered = number_rows(kept, ["line_id"], "record_no", per=["delivery_id"])
 
     def stage(feed: Feed) -> DataFrame:
-        records = conform_columns(numbered.where(F.col("feed") == feed.name), feed.layout)
+        records = conform_columns(split_lines(numbered.where(F.col("feed") == feed.name)), feed.layout)
         return write_table(records, f"{staging_dir}/{feed.name}").select(
             "line_id", "delivery_id", "feed", "record_no", F.array(*feed.layout).alias("fields"), "updated_at"
         )

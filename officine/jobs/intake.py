@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officine.operators.joins import union_all
-from officine.operators.parsing import conform_columns, drop_bad_lines, measure_files, stamp_load
+from officine.operators.parsing import conform_columns, drop_bad_lines, stamp_load
 from officine.schemas import Feed
-from officine.sources.feeds import Delivery, in_fetch_order, read_feed
+from officine.sources.feeds import Delivery, file_width, in_fetch_order, read_feed
 from officine.sources.files import Files
 
 
 class Intake:
-    """A feed's landed deliveries after one pass over their files has measured them.
+    """A feed's landed deliveries in fetch order, sorted out by a look at the head of each file.
 
     `usable` lists those that succeeded and hold a record, and `refused` gives the reason for each of the others.
     """
@@ -27,53 +27,29 @@ class Intake:
         self.feed = feed
         self.usable: list[Delivery] = []
         self.refused: dict[Delivery, str] = {}
-        backlog = in_fetch_order(delivery for delivery in deliveries if delivery.feed == feed.name)
         files = Files(spark)
-        paths = {delivery.path for delivery in backlog if delivery.succeeded and delivery.path}
-        self._lines = {path: read_feed(spark, path) for path in sorted(paths) if files.exists(path)}
-        sizes = self._measure()
-        for delivery in backlog:
+        for delivery in in_fetch_order(delivery for delivery in deliveries if delivery.feed == feed.name):
             if not delivery.succeeded:
                 self.refused[delivery] = f"fetch failed: status {delivery.http_status or 'unknown'}"
-            elif delivery.path and delivery.path not in self._lines:
+            elif delivery.path and not files.exists(delivery.path):
                 self.refused[delivery] = f"file not found: {delivery.path}"
-            elif delivery.path not in sizes:
-                self.refused[delivery] = "file has no records"
+            elif width := delivery.path and (delivery.file_width or file_width(spark, delivery.path)):
+                self.usable.append(replace(delivery, file_width=width))
             else:
-                self.usable.append(replace(delivery, **sizes[delivery.path]))
-
-    def _measure(self) -> dict[str, dict[str, int]]:
-        if not self._lines:
-            return {}
-        paths = list(self._lines)
-        lines = union_all(self._lines[path].withColumn("delivery_id", F.lit(place)) for place, path in enumerate(paths))
-        return {
-            paths[row.delivery_id]: {"file_width": row.file_width, "n_records": row.n_records}
-            for row in measure_files(lines).collect()
-            if row.n_records
-        }
-
-    def lines(self) -> DataFrame:
-        """All lines of the usable deliveries, with their `delivery_id`, `file_width` and `load_no`, from 1."""
-        return union_all(lines for _, lines in self._files(self.usable))
-
-    def records(self, newest_only: bool = False) -> DataFrame:
-        """The lines that a load keeps, with the layout's columns in place of their bytes and with `updated_at`."""
-
-        def parse(delivery: Delivery, lines: DataFrame) -> DataFrame:
-            kept = drop_bad_lines(lines, F.col("file_width"))
-            return stamp_load(conform_columns(kept, self.feed.layout, delivery.encoding), delivery.fetched_at)
-
-        return union_all(parse(*file) for file in self._files(self.usable[-1:] if newest_only else self.usable))
+                self.refused[delivery] = "file has no records"
 
-    def _files(self, deliveries: Sequence[Delivery]) -> Iterator[tuple[Delivery, DataFrame]]:
-        """Each delivery with its lines. Without any, a stand-in that has none gives results their columns."""
-        stand_in = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
-        for load_no, delivery in enumerate(deliveries or [stand_in], 1):
-            details = {
-                "delivery_id": F.lit(delivery.delivery_id).cast("long"),
-                "file_width": F.lit(delivery.file_width),
-                "load_no": F.lit(load_no),
-            }
-            lines = self._lines[delivery.path] if delivery.path else read_feed(self.spark, None)
-            yield delivery, lines.withColumns(details)
+    def records(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
+        """The records of all usable deliveries, or of some of them.
+
+        Besides the layout's columns and `updated_at` they have their `delivery_id`, and their order in `load_no`,
+        which counts the deliveries from 1, `block` and `line_id`.
+        """
+        chosen = self.usable if deliveries is None else deliveries
+        no_file = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
+        lines = union_all(self._kept_lines(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
+        return conform_columns(lines, self.feed.layout)
+
+    def _kept_lines(self, delivery: Delivery, load_no: int) -> DataFrame:
+        kept = drop_bad_lines(read_feed(self.spark, delivery.path, delivery.encoding), delivery.file_width)
+        origin = {"delivery_id": F.lit(delivery.delivery_id).cast("long"), "load_no": F.lit(load_no)}
+        return stamp_load(kept, delivery.fetched_at).withColumns(origin)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def refresh(
     """
     logged = set() if reload else {_outcome(entry) for entry in store.entries}
     backlogs = by_feed(
-        delivery for delivery in dict.fromkeys(deliveries) if _outcome(log_load(delivery)) not in logged
+        delivery for delivery in dict.fromkeys(deliveries) if _outcome(log_load(delivery, 0)) not in logged
     )
     catalogue = store.catalogue()
 
@@ -98,12 +99,12 @@ def refresh(
     return added
 
 
-def log_load(delivery: Delivery, **table: int | str) -> LogEntry:
+def log_load(delivery: Delivery, n_records: int, **table: int | str) -> LogEntry:
     """The log row of a loaded delivery. It counts the records read, before repeated keys collapse."""
     return LogEntry(
         table_name=delivery.feed,
         status=OK,
-        rows_inserted=delivery.n_records,
+        rows_inserted=n_records,
         executed_at=delivery.fetched_at,
         delivery_id=delivery.delivery_id,
         **table,
@@ -139,29 +140,48 @@ def _prepare(store: Store, feed: Feed, current: DataFrame, backlog: Sequence[Del
 
 
 def _write_upserted(store: Store, current: DataFrame, intake: Intake) -> list[LogEntry]:
-    sizes = Observation()
-    loads = list(enumerate(intake.usable, 1))
-    table = upsert_by_key(current, intake.records(), intake.feed.key).observe(
-        sizes, *(F.expr(f"count_if(added_by <= {load_no}) AS after_{load_no}") for load_no, _ in loads)
+    """Upsert the backlog in one pass over its files.
+
+    The figures for the log travel with each key and are added up as the table is written. Only that last stage
+    counts every row exactly once when lost tasks are run again.
+    """
+    loads = range(1, len(intake.usable) + 1)
+    figures = Observation()
+    table = upsert_by_key(
+        current,
+        intake.records(),
+        intake.feed.key,
+        F.expr("min(load_no) AS added_by"),
+        *(F.expr(f"count_if(load_no = {load}) AS read_{load}") for load in loads),
+    ).observe(
+        figures,
+        *(F.expr(f"sum(read_{load}) AS read_{load}") for load in loads),
+        *(F.expr(f"count_if(added_by <= {load}) AS rows_{load}") for load in loads),
     )
     location = store.write(intake.feed, table)
-    rows = sizes.get
-    return [log_load(delivery, table_rows=rows[f"after_{load_no}"], location=location) for load_no, delivery in loads]
+    counts = figures.get
+    return [
+        log_load(delivery, counts[f"read_{load}"], table_rows=counts[f"rows_{load}"], location=location)
+        for load, delivery in zip(loads, intake.usable)
+    ]
 
 
 def _write_replaced(store: Store, current: DataFrame, intake: Intake) -> list[LogEntry]:
+    """Write the newest snapshot. The earlier ones are only counted, for the log and for the ids that they use up."""
     *superseded, newest = intake.usable
-    skipped_ids = sum(delivery.n_records for delivery in superseded)
-    extent = Observation()
-    table = replace_snapshot(current, intake.records(newest_only=True), skipped_ids).observe(
-        extent, F.expr("count(*) AS n"), F.expr("min(id) AS first"), F.expr("max(id) AS last")
+    counted = intake.records(superseded).groupBy("load_no").count().collect() if superseded else []
+    sizes = [size for _, size in sorted(counted)]
+    figures = Observation()
+    table = replace_snapshot(current, intake.records([newest]), skipped_ids=sum(sizes)).observe(
+        figures, F.expr("count(*) AS size"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")
     )
     location = store.write(intake.feed, table)
-    written = extent.get
-    if not newest.n_records == written["n"] == written["last"] - written["first"] + 1:
+    written = figures.get
+    if written["size"] != written["last_id"] - written["first_id"] + 1:
         raise RuntimeError(f"{newest.path} changed while it was being loaded")
-    entries, last_id = [], written["first"] - 1 - skipped_ids
-    for delivery in intake.usable:
-        last_id += delivery.n_records
-        entries.append(log_load(delivery, table_rows=delivery.n_records, max_id=last_id, location=location))
-    return entries
+    sizes.append(written["size"])
+    start = written["last_id"] - sum(sizes)
+    return [
+        log_load(delivery, size, table_rows=size, max_id=start + used, location=location)
+        for delivery, size, used in zip(intake.usable, sizes, accumulate(sizes))
+    ]

@@ -14,6 +14,7 @@ from officine.functions.text import name_key, plain_capitals
 from officine.operators.graph import connected_components
 from officine.operators.joins import lookup, union_all
 from officine.operators.loading import last_per_key
+from officine.operators.parsing import conform_columns
 from officine.operators.typos import one_edit_pairs
 from officine.reports.terms import active_components, with_named_holder
 from officine.schemas import ENCODING, PRODUCTS
@@ -71,8 +72,8 @@ def _holdings(catalogue: Catalogue, archive: Archive) -> DataFrame:
 
     A record that is short of fields may have another field in the holder's place, so it is no evidence.
     """
-    lines = archive.records(PRODUCTS, archive.usable([PRODUCTS]))
-    rows = union_all([catalogue.products.withColumn("load_no", F.lit(0)), lines.where("complete")])
+    complete = archive.kept_lines(archive.usable([PRODUCTS])).where("size(fields) = file_width")
+    rows = union_all([catalogue.products.withColumn("load_no", F.lit(0)), conform_columns(complete, PRODUCTS.layout)])
     rows = with_named_holder(rows).where("cis IS NOT NULL OR load_no = 0")
     keyless = F.when(F.col("cis").isNull(), F.monotonically_increasing_id()).alias("keyless")
     states = last_per_key(rows.select("cis", keyless, "load_no", "line_id", "titulaire"), ["cis", "keyless", "load_no"], ["line_id"])

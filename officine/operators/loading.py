@@ -21,20 +21,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *su
     return merged.select(*keys, "_last.*", *merged.columns[len(keys) + 1 :])
 
 
-def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str, *summaries: Column) -> DataFrame:
     """Replace whole rows of `current` by key, nulls included, add new keys and keep all other rows.
 
     `incoming` has the table's columns and `load_no` (from 1), `block` and `line_id`. It may hold a whole backlog,
     which then takes a single shuffle: the last line of the last load wins. Rows without a key never collide.
-    The result also tells which load first brought each key, in `added_by`; that is 0 for the current rows.
+    `summaries` are aggregates over all rows with a key, among which a current row has `load_no` 0.
     """
     rows = union_all(
         [current.withColumn("load_no", F.lit(0)), incoming.select(*current.columns, "load_no", "block", "line_id")]
     )
     # A number of its own keeps each keyless row apart and spreads such rows over all tasks.
     rows = rows.withColumn("_keyless", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
-    merged = last_per_key(rows, [key, "_keyless"], ["load_no", "block", "line_id"], F.min("load_no").alias("added_by"))
-    return merged.select(*current.columns, "added_by")
+    merged = last_per_key(rows, [key, "_keyless"], ["load_no", "block", "line_id"], *summaries)
+    return merged.select(*current.columns, *merged.columns[len(rows.columns) :])
 
 
 def highest_id(table: DataFrame) -> int:

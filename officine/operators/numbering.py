@@ -5,6 +5,7 @@ Each task numbers its own block of rows. One count per block then says by how mu
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,19 @@ from officine.sources.scratch import materialise
 from officine.sources.tables import literal_table
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, ascending by the `order` columns with nulls first.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1, ascending by the `order` columns with nulls first.
 
-    Rows that tie take consecutive numbers. However many they are, they spread over as many tasks as they need.
+    The count starts again for each value of the `per` columns, which must be few and not null. Rows that tie take
+    consecutive numbers. However large a group or a tie is, it spreads over as many tasks as it needs.
     """
     ranked = (
         rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_tie")
-        .sortWithinPartitions(*order)
+        .repartitionByRange(*per, *order, "_tie")
+        .sortWithinPartitions(*per, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias(name))
     )
-    return _close_gaps(materialise(ranked, "sorted"), "_block", name, 0).drop("_block")
+    return _close_gaps(materialise(ranked, "sorted"), per, "_block", name, 0).drop("_block")
 
 
 def number_in_scan_order(rows: DataFrame, block: str, name: str, start: int = 0) -> DataFrame:
@@ -36,19 +38,21 @@ def number_in_scan_order(rows: DataFrame, block: str, name: str, start: int = 0)
     `block` names each row's file split and sorts in file order. The rows may have been filtered and projected
     since the scan, but not shuffled. They are scanned twice, so use the result inside `fixed_file_splits`.
     """
-    return _close_gaps(rows.withColumn(name, F.monotonically_increasing_id()), block, name, start)
+    return _close_gaps(rows.withColumn(name, F.monotonically_increasing_id()), (), block, name, start)
 
 
-def _close_gaps(rows: DataFrame, block: str, name: str, start: int) -> DataFrame:
-    """Turn numbers that are consecutive within each block into numbers that are consecutive overall."""
-    extents = rows.groupBy(block).agg(F.min(name), F.max(name), F.count("*")).collect()
+def _close_gaps(rows: DataFrame, per: Sequence[str], block: str, name: str, start: int) -> DataFrame:
+    """Turn numbers that are consecutive within each block into numbers that are consecutive across blocks."""
+    keys = [*per, block]
+    extents = rows.groupBy(*keys).agg(F.min(name), F.max(name), F.count("*")).collect()
+    numbered = defaultdict(lambda: start)
     shifts = []
-    for label, first, last, size in sorted(extents):
+    for *group, label, first, last, size in sorted(extents):
         if last - first + 1 != size:
             raise ValueError("rows must be numbered before they are shuffled")
-        shifts.append((label, start + 1 - first))
-        start += size
-    schema = StructType([rows.schema[block]]).add("_shift", LongType())
+        shifts.append((*group, label, numbered[tuple(group)] + 1 - first))
+        numbered[tuple(group)] += size
+    schema = StructType([rows.schema[key] for key in keys]).add("_shift", LongType())
     table = broadcast_if_small(literal_table(rows.sparkSession, shifts, schema), len(shifts))
     shift = F.coalesce("_shift", F.raise_error("the input changed while it was being numbered"))
-    return rows.join(table, block, "left").withColumn(name, F.col(name) + shift).select(*rows.columns)
+    return rows.join(table, keys, "left").withColumn(name, F.col(name) + shift).select(*rows.columns)

@@ -1,57 +1,39 @@
-"""From the lines of feed files to records with named fields.
-
-Lines have the columns `line_bytes`, `block` and `line_id`. The last two sort a delivery's lines in file order.
-"""
+"""From the lines of feed files to records with named fields."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from officine.functions.lines import field_count, field_value, split_fields
+from officine.functions.evaluation import computed_once
+from officine.functions.lines import field_value, line_text
 from officine.schemas import ENCODING
 
 
-def measure_files(lines: DataFrame) -> DataFrame:
-    """Describe each `delivery_id` among the lines in one pass that shuffles only counts.
-
-    `file_width` is the number of fields in the first non-blank line, null if there is none. The other columns
-    count all lines, the blank ones, those wider and narrower than the first, and the records that a load keeps.
-    """
-    by_width = lines.groupBy("delivery_id", "block", field_count(F.col("line_bytes")).alias("fields")).agg(
-        F.count("*").alias("n"), F.min("line_id").alias("first_line")
-    )
-    first_width = F.expr("min_by(fields, IF(fields > 0, struct(block, first_line), NULL))")
-    kinds = {
-        "n_lines": "true",
-        "n_blank": "fields = 0",
-        "n_rejected": "fields > file_width",
-        "n_short": "fields > 0 AND fields < file_width",
-        "n_records": "fields > 0 AND fields <= file_width",
-    }
-    return (
-        by_width.withColumn("file_width", first_width.over(Window.partitionBy("delivery_id")))
-        .groupBy("delivery_id", "file_width")
-        .agg(*(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in kinds.items()))
-    )
+def split_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """Replace `line_bytes` with the array `fields`: the decoded line, cut at every tab."""
+    fields = F.split(line_text(F.col("line_bytes"), encoding), "\t")
+    return lines.withColumn("fields", computed_once(fields)).drop("line_bytes")
+
+
+def drop_blank_lines(lines: DataFrame) -> DataFrame:
+    """Drop the split lines that are empty or only spaces. A line of tabs is not blank."""
+    return lines.where("size(fields) > 1 OR trim(fields[0]) != ''")
 
 
 def drop_bad_lines(lines: DataFrame, file_width: Column | int) -> DataFrame:
-    """Drop blank lines and lines with more fields than the file's first line. Shorter lines stay."""
-    # Counting down from the width, a blank line wraps around to the top, so the fields are counted only once.
-    return lines.where(F.pmod(field_count(F.col("line_bytes")) - 1, F.lit(2**31 - 1)) < file_width)
+    """Drop blank lines, and lines with more fields than the file's first. Shorter lines stay."""
+    return drop_blank_lines(lines).where(F.size("fields") <= file_width)
 
 
-def conform_columns(lines: DataFrame, layout: Sequence[str], encoding: str = ENCODING) -> DataFrame:
-    """Replace `line_bytes` with one column per name in `layout`. Surplus fields are cut, missing ones are null."""
-    others = [name for name in lines.columns if name != "line_bytes"]
-    split = lines.select(*others, split_fields(F.col("line_bytes"), encoding).alias("_fields"))
-    return split.select(*others, *(field_value("_fields", index).alias(name) for index, name in enumerate(layout)))
+def conform_columns(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Replace `fields` with one column per name in `layout`. Surplus fields are cut, and missing ones are null."""
+    return lines.withColumns({name: field_value(index) for index, name in enumerate(layout)}).drop("fields")
 
 
 def stamp_load(records: DataFrame, loaded_at: datetime) -> DataFrame:
     """Add `updated_at`, one zoneless UTC time for the whole load, whatever the session's time zone."""
-    return records.withColumn("updated_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
+    return records.withColumn("updated_at", F.expr(f"TIMESTAMP_NTZ '{loaded_at.isoformat()}'"))

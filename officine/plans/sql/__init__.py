@@ -9,10 +9,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_shared_terms(sql: str) -> str:
+    """Put the named subqueries of `shared_terms.sql` in front of a statement."""
+    terms = (files(__name__) / "shared_terms.sql").read_text("utf-8")
+    return f"{terms}\nSELECT * FROM (\n{sql})"
+
+
 def statement_for(plan: Callable) -> str | None:
-    """The statement in the file named after a plan, with the shared terms put in front. `None` if there is none."""
-    folder = files(__name__)
-    own = folder / f"{plan.__name__}.sql"
-    if not own.is_file():
-        return None
-    return f"{(folder / 'shared_terms.sql').read_text('utf-8')}\nSELECT * FROM (\n{own.read_text('utf-8')})"
+    """The complete statement from the file that is named after a plan, or `None` if there is no such file."""
+    own = files(__name__) / f"{plan.__name__}.sql"
+    return with_shared_terms(own.read_text("utf-8")) if own.is_file() else None

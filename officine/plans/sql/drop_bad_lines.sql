@@ -1,3 +1,3 @@
-SELECT row_number() OVER (ORDER BY line_id) AS line_no, len(pieces)::INT AS field_count, line_text
+SELECT row_number() OVER (ORDER BY line_id) AS line_no, pieces AS fields
 FROM usable JOIN decoded_lines USING (delivery_id) WHERE feed = 'specialites' AND last_load
-QUALIFY NOT blank AND field_count <= file_width
+QUALIFY NOT blank AND len(pieces) <= file_width

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officine.functions.lines import field_count, line_text
 from officine.jobs.intake import Intake
 from officine.operators import loading, parsing
 from officine.operators.numbering import number_in_scan_order
 from officine.plans.workspace import Workspace
 from officine.schemas import ALERTS, COMPOSITIONS, FEEDS, GROUPS, PACKS, PRODUCTS
 from officine.session import fixed_file_splits
+from officine.sources import feeds
 from officine.sources.scratch import materialise
 from officine.sources.store import open_catalogue
 
@@ -24,25 +24,21 @@ def _newest(spark: SparkSession, data_dir: str, feed: str) -> Intake:
     return Intake(spark, FEEDS[feed], workspace.land(workspace.archive.last_usable([FEEDS[feed]])))
 
 
-def _numbered_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    lines = _newest(spark, data_dir, feed).lines()
-    with fixed_file_splits(spark):
-        return materialise(number_in_scan_order(lines, "block", "line_no").drop("block", "line_id"), "lines")
-
-
-def _as_text(lines: DataFrame) -> DataFrame:
-    line = F.col("line_bytes")
-    return lines.select("line_no", field_count(line).alias("field_count"), line_text(line).alias("line_text"))
+def _numbered_lines(intake: Intake) -> DataFrame:
+    lines = feeds.read_feed(intake.spark, intake.usable[0].path if intake.usable else None)
+    with fixed_file_splits(intake.spark):
+        return materialise(number_in_scan_order(lines, "block", "line_no").select("line_no", "fields"), "lines")
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
-    """Every line of the file, decoded and numbered. A blank line has no fields."""
-    return _as_text(_numbered_lines(spark, data_dir, feed))
+    """Every line of the file, numbered, decoded and split into its fields."""
+    return _numbered_lines(_newest(spark, data_dir, feed))
 
 
 def drop_bad_lines(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
     """The lines that are neither blank nor wider than the first, with their numbers in the file."""
-    return _as_text(parsing.drop_bad_lines(_numbered_lines(spark, data_dir, feed), F.col("file_width")))
+    intake = _newest(spark, data_dir, feed)
+    return parsing.drop_bad_lines(_numbered_lines(intake), intake.usable[0].file_width if intake.usable else 0)
 
 
 def conform_columns(spark: SparkSession, data_dir: str, feed: str = PACKS.name) -> DataFrame:
@@ -67,7 +63,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name)
     if not FEEDS[feed].key:
         raise ValueError(f"{feed} has no key")
     records = _newest(spark, data_dir, feed).records()
-    return loading.upsert_by_key(open_catalogue(spark, data_dir)[feed], records, FEEDS[feed].key)
+    current = open_catalogue(spark, data_dir)[feed]
+    return loading.upsert_by_key(current, records, FEEDS[feed].key, F.min("load_no").alias("added_by"))
 
 
 def replace_snapshot(spark: SparkSession, data_dir: str, feed: str = COMPOSITIONS.name) -> DataFrame:

@@ -80,7 +80,7 @@ def stream_feed_volume(
     """Files, lines and bytes per feed and month, from lines that arrive scattered over the waves."""
     workspace = Workspace(spark, data_dir, output_dir)
     table = f"{workspace.root}/feed_volume"
-    lines = workspace.archive.lines.drop("block")
+    lines = workspace.archive.lines
     for wave in range(waves):
         lines.where(F.pmod(F.xxhash64("line_id"), F.lit(waves)) == wave).write.parquet(f"{workspace.landing_dir}/wave-{wave}")
         feed_volume.track_feed_volume(workspace.archive.deliveries, workspace.landing_dir, table)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from officine.functions.evaluation import computed_once
 from officine.functions.lines import field_count, field_value, line_text
 from officine.operators.joins import union_all
-from officine.operators.parsing import measure_files
 from officine.schemas import FEEDS, KEYED_FEEDS
 from officine.sources.archive import Archive
 from officine.sources.feeds import FIRST_HTTP_ERROR
@@ -20,6 +20,25 @@ def _per_feed(numbers: Mapping[str, int]) -> str:
     return "CASE feed " + " ".join(f"WHEN '{name}' THEN {number}" for name, number in numbers.items()) + " END"
 
 
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Each delivery's width and its kinds of line, from one pass that shuffles only a count per line width."""
+    by_width = lines.groupBy("delivery_id", field_count(F.col("line_bytes")).alias("fields")).agg(
+        F.count("*").alias("n"), F.min("line_id").alias("first_line")
+    )
+    first_width = F.expr("min_by(fields, IF(fields > 0, first_line, NULL))")
+    kinds = {
+        "n_lines": "true",
+        "n_blank": "fields = 0",
+        "n_rejected": "fields > file_width",
+        "n_short": "fields > 0 AND fields < file_width",
+    }
+    return (
+        by_width.withColumn("file_width", first_width.over(Window.partitionBy("delivery_id")))
+        .groupBy("delivery_id", "file_width")
+        .agg(*(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in kinds.items()))
+    )
+
+
 def feed_layout_check(archive: Archive) -> DataFrame:
     """A verdict on every delivery, with how many of its lines are blank, too wide or too short.
 
@@ -37,7 +56,7 @@ def feed_layout_check(archive: Archive) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        archive.deliveries.join(measure_files(archive.lines), "delivery_id", "left")
+        archive.deliveries.join(_line_counts(archive.lines), "delivery_id", "left")
         .fillna(0, ["n_lines", "n_blank", "n_rejected", "n_short"])
         .select("delivery_id", "feed", "n_lines", "n_blank", width, "n_rejected", "n_short", verdict.alias("verdict"))
     )
@@ -48,7 +67,7 @@ def rejected_lines(archive: Archive) -> DataFrame:
     line = F.col("line_bytes")
     return (
         archive.described_lines(archive.usable())
-        .withColumn("field_count", field_count(line))
+        .withColumn("field_count", computed_once(field_count(line)))
         .where("field_count > file_width")
         .select("line_id", "delivery_id", "feed", "file_width", "field_count", line_text(line).alias("line_text"))
     )
@@ -87,9 +106,9 @@ def approx_feed_coverage(archive: Archive) -> DataFrame:
     and counts up to 16,384 are exact.
     """
     precision = 14
-    cis = field_value("fields", _per_feed({name: feed.layout.index("cis") for name, feed in FEEDS.items()}))
+    cis = field_value(_per_feed({name: feed.layout.index("cis") for name, feed in FEEDS.items()}))
     sketches = (
-        archive.split_lines(archive.usable())
+        archive.kept_lines(archive.usable())
         .groupBy("feed", "delivery_id")
         .agg(F.count("*").alias("n_records"), F.theta_sketch_agg(cis, precision).alias("sketch"))
     )

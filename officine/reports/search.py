@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -17,6 +17,7 @@ from officine.operators.limits import check_size
 from officine.operators.numbering import number_rows
 from officine.schemas import PRODUCTS
 from officine.sources.catalogue import Catalogue
+from officine.sources.scratch import materialise
 from officine.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -134,55 +135,48 @@ def _searchable(products: DataFrame) -> DataFrame:
 def _pages(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """Answer searches at any depth: count the matches per shelf, then sort only the shelves that hold a page."""
     searchable = _searchable(products)
-    conditions = [search.condition() for search in searches]
+    conditions = {number: search.condition() for number, search in enumerate(searches)}
     spans = _locate_pages(searchable, searches, conditions)
     if not spans:
         return _no_pages(products)
-    wanted = [F.when(F.col("_shelf").between(span.low, span.high) & conditions[span.search], span.search) for span in spans]
-    candidates = searchable.select(F.explode(F.array(*wanted)).alias("search"), *PRODUCTS.columns)
-    numbered = number_rows(candidates.where("search IS NOT NULL"), ["search", *SORT_ORDER], "row_no")
-
-    pages, earlier_rows = [], 0
-    for span in spans:
-        search = searches[span.search]
-        pages.append((span.search, search.request_id, span.before - earlier_rows, search.row_offset, search.row_limit))
-        earlier_rows += span.n
-    table = literal_table(
-        products.sparkSession, pages, "search int, request_id long, shift long, row_offset long, row_limit long"
+    wanted = {span.search: F.col("_shelf").between(span.low, span.high) & conditions[span.search] for span in spans}
+    candidates = searchable.select(F.explode(_passed(wanted)).alias("search"), *PRODUCTS.columns)
+    pages = literal_table(
+        products.sparkSession,
+        [(span.search, span.request_id, span.before, span.row_offset, span.row_limit) for span in spans],
+        "search int, request_id long, before long, row_offset long, row_limit long",
     )
     return (
-        numbered.join(broadcast_if_small(table, len(pages)), "search")
-        .where("row_no + shift - row_offset BETWEEN 1 AND row_limit")
-        .selectExpr("request_id", "row_no + shift AS match_no", *PRODUCTS.columns)
+        number_rows(materialise(candidates, "matches"), SORT_ORDER, "row_no", per=["search"])
+        .join(broadcast_if_small(pages, len(spans)), "search")
+        .where("before + row_no - row_offset BETWEEN 1 AND row_limit")
+        .selectExpr("request_id", "before + row_no AS match_no", *PRODUCTS.columns)
     )
 
 
-def _locate_pages(searchable: DataFrame, searches: Sequence[Search], conditions: Sequence[Column]) -> list[Row]:
-    """Per search with a page: its shelves from `low` to `high`, the `n` matches on them and those `before` them."""
-    limits = literal_table(
+def _passed(conditions: Mapping[int, Column]) -> Column:
+    """The numbers of the conditions that a row passes."""
+    return F.array_compact(F.array(*(F.when(condition, number) for number, condition in conditions.items())))
+
+
+def _locate_pages(searchable: DataFrame, searches: Sequence[Search], conditions: Mapping[int, Column]) -> list[Row]:
+    """One row per search that has a page: its shelves, from `low` to `high`, and its matches `before` them."""
+    requests = literal_table(
         searchable.sparkSession,
-        [(place, search.row_offset, search.row_limit) for place, search in enumerate(searches)],
-        "search int, row_offset long, row_limit long",
+        [(number, search.request_id, search.row_offset, search.row_limit) for number, search in enumerate(searches)],
+        "search int, request_id long, row_offset long, row_limit long",
     )
-    spans = (
-        searchable.groupBy("_shelf", F.array(*conditions).alias("hits"))
-        .count()
-        .selectExpr("_shelf", "count", "posexplode(hits) AS (search, hit)")
-        .where("hit")
+    return (
+        searchable.select("_shelf", F.explode(_passed(conditions)).alias("search"))
         .groupBy("search", "_shelf")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("before", F.sum("n").over(Window.partitionBy("search").orderBy("_shelf")) - F.col("n"))
-        .join(broadcast_if_small(limits, len(searches)), "search")
-        .where("before + n > row_offset AND before < row_offset + row_limit")
-        .groupBy("search")
-        .agg(
-            F.min("_shelf").alias("low"),
-            F.max("_shelf").alias("high"),
-            F.min("before").alias("before"),
-            F.sum("n").alias("n"),
-        )
+        .count()
+        .withColumn("before", F.sum("count").over(Window.partitionBy("search").orderBy("_shelf")) - F.col("count"))
+        .join(broadcast_if_small(requests, len(searches)), "search")
+        .where("before + count > row_offset AND before < row_offset + row_limit")
+        .groupBy(*requests.columns)
+        .agg(F.min("_shelf").alias("low"), F.max("_shelf").alias("high"), F.min("before").alias("before"))
+        .collect()
     )
-    return sorted(spans.collect())
 
 
 def _no_pages(products: DataFrame) -> DataFrame:

@@ -7,18 +7,19 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
-from officine.functions.lines import field_value, split_fields
+from officine.functions.lines import field_count
 from officine.operators.joins import broadcast_if_small
-from officine.operators.parsing import drop_bad_lines, measure_files
+from officine.operators.parsing import conform_columns, drop_bad_lines, split_lines
 from officine.schemas import FEEDS, Feed
 from officine.sources.feeds import Delivery, by_feed, in_fetch_order
 from officine.sources.files import Files, unique_child
 from officine.sources.tables import literal_table, read_table
 
+_HEAD_LINES = 100
 _DETAILS = "delivery_id long, feed string, fetched_at timestamp_ntz, file_width int, load_no int"
 
 
@@ -32,7 +33,7 @@ class Archive:
     def __init__(self, deliveries: DataFrame, lines: DataFrame):
         self.spark = lines.sparkSession
         self.deliveries = deliveries
-        self.lines = lines.withColumn("block", F.lit(0))
+        self.lines = lines
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Archive:
@@ -50,7 +51,7 @@ class Archive:
         return [delivery for delivery in self.listing if delivery.feed in names]
 
     def usable(self, feeds: Iterable[Feed] = FEEDS.values()) -> list[Delivery]:
-        """The measured deliveries of some feeds that succeeded and hold a record, in fetch order."""
+        """The deliveries of some feeds that succeeded and hold a record, in fetch order and with their widths."""
         return self._keep_usable(self.attempts(feeds))
 
     def first_usable(self, feeds: Iterable[Feed] = FEEDS.values()) -> list[Delivery]:
@@ -71,19 +72,37 @@ class Archive:
         return in_fetch_order(found)
 
     def _keep_usable(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
-        lines = self._lines_of([delivery for delivery in deliveries if delivery.succeeded])
-        sizes = {
-            row.delivery_id: {"file_width": row.file_width, "n_records": row.n_records}
-            for row in measure_files(lines).collect()
-            if row.n_records
-        }
-        return [replace(delivery, **sizes[delivery.delivery_id]) for delivery in deliveries if delivery.delivery_id in sizes]
+        widths = self._widths([delivery for delivery in deliveries if delivery.succeeded])
+        return [
+            replace(delivery, file_width=widths[delivery.delivery_id])
+            for delivery in deliveries
+            if delivery.delivery_id in widths
+        ]
+
+    @cached_property
+    def _first_line_ids(self) -> dict[int, int]:
+        """The lowest `line_id` of each delivery that has lines. The lines' bytes are not read for this."""
+        return dict(self._lines_of(self.listing).groupBy("delivery_id").min("line_id").collect())
+
+    def _widths(self, deliveries: Sequence[Delivery]) -> dict[int, int]:
+        """The number of fields in the first non-blank line of each delivery that has one.
+
+        The head of a delivery nearly always settles this. All its lines are searched only if it does not.
+        """
+        filled = [delivery for delivery in deliveries if delivery.delivery_id in self._first_line_ids]
+        if not filled:
+            return {}
+        starts = {delivery.delivery_id: self._first_line_ids[delivery.delivery_id] for delivery in filled}
+        heads = (f"(delivery_id = {key} AND line_id < {start + _HEAD_LINES})" for key, start in starts.items())
+        widths = _first_widths(self.lines.where(" OR ".join(heads)))
+        unsettled = [delivery for delivery in filled if delivery.delivery_id not in widths]
+        return {**widths, **_first_widths(self._lines_of(unsettled))} if unsettled else widths
 
     def _lines_of(self, deliveries: Iterable[Delivery]) -> DataFrame:
         return self.lines.where(F.col("delivery_id").isin([delivery.delivery_id for delivery in deliveries]))
 
     def described_lines(self, usable: Sequence[Delivery]) -> DataFrame:
-        """All lines of measured deliveries, with their `feed`, `fetched_at`, `file_width` and `load_no`.
+        """All lines of usable deliveries, with their `feed`, `fetched_at`, `file_width` and `load_no`.
 
         `load_no` counts each feed's deliveries in fetch order, from 1.
         """
@@ -96,19 +115,13 @@ class Archive:
         return self._lines_of(usable).join(table, "delivery_id")
 
     def kept_lines(self, usable: Sequence[Delivery]) -> DataFrame:
-        """The described lines that a load would keep."""
-        return drop_bad_lines(self.described_lines(usable), F.col("file_width"))
-
-    def split_lines(self, usable: Sequence[Delivery]) -> DataFrame:
-        """The kept lines of any feeds, each split into the array `fields`, to be read with `field_value`."""
-        fields = computed_once(split_fields(F.col("line_bytes")))
-        return self.kept_lines(usable).withColumn("fields", fields).drop("line_bytes")
+        """The described lines that a load would keep, each split into `fields`."""
+        return drop_bad_lines(split_lines(self.described_lines(usable)), F.col("file_width"))
 
     def records(self, feed: Feed, usable: Sequence[Delivery]) -> DataFrame:
-        """The kept lines of one feed, with a column per field. A `complete` one is as wide as its file."""
-        lines = self.split_lines([delivery for delivery in usable if delivery.feed == feed.name])
-        named = {name: field_value("fields", index) for index, name in enumerate(feed.layout)}
-        return lines.withColumns({**named, "complete": F.expr("size(fields) = file_width")}).drop("fields")
+        """The kept lines of one feed, with a column for each field of its layout."""
+        own = [delivery for delivery in usable if delivery.feed == feed.name]
+        return conform_columns(self.kept_lines(own), feed.layout)
 
     def land(self, deliveries: Sequence[Delivery], landing_dir: str) -> list[Delivery]:
         """Write deliveries out as the tab-separated files that were fetched, and return them with their paths.
@@ -117,12 +130,12 @@ class Archive:
         has no lines gets no path.
         """
         folder = unique_child(f"{landing_dir}/files", "landed")
-        lines = self._lines_of(delivery for delivery in deliveries if delivery.succeeded)
         (
-            lines.repartitionByRange("delivery_id", "line_id")
+            self._lines_of(delivery for delivery in deliveries if delivery.succeeded)
+            .repartitionByRange("delivery_id", "line_id")
             .sortWithinPartitions("delivery_id", "line_id")
             .withColumn("place", F.monotonically_increasing_id())
-            .select("delivery_id", _keep_byte_order_marks(lines).cast("string").alias("value"))
+            .select("delivery_id", _keep_byte_order_marks(self._first_line_ids.values()).cast("string").alias("value"))
             .write.partitionBy("delivery_id")
             .option("maxRecordsPerFile", 0)
             .text(folder, lineSep="\n")
@@ -132,10 +145,14 @@ class Archive:
         return [replace(delivery, path=paths.get(delivery.delivery_id)) for delivery in deliveries]
 
 
-def _keep_byte_order_marks(lines: DataFrame) -> Column:
+def _first_widths(lines: DataFrame) -> dict[int, int]:
+    counted = lines.withColumn("fields", computed_once(field_count(F.col("line_bytes")))).where("fields > 0")
+    return dict(counted.groupBy("delivery_id").agg(F.min_by("fields", "line_id")).collect())
+
+
+def _keep_byte_order_marks(first_line_ids: Iterable[int]) -> Column:
     """The bytes to land. Readers swallow a byte order mark at the start of a part, so one there is written twice."""
     mark, line = F.lit(codecs.BOM_UTF8), F.col("line_bytes")
-    first_lines = [row[1] for row in lines.groupBy("delivery_id").min("line_id").collect()]
     first_in_task = F.col("place") == F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    starts_a_part = first_in_task | F.col("line_id").isin(first_lines)
+    starts_a_part = first_in_task | F.col("line_id").isin(list(first_line_ids))
     return F.when(F.startswith(line, mark) & starts_a_part, F.concat(mark, line)).otherwise(line)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from officine.operators.parsing import drop_blank_lines, split_lines
 from officine.schemas import ENCODING, FEEDS
 
 FIRST_HTTP_ERROR = 400
@@ -17,8 +19,8 @@ FIRST_HTTP_ERROR = 400
 class Delivery:
     """One attempt to fetch the whole file of one feed.
 
-    `fetched_at` is UTC without a zone. `path` is where the file has landed, if it has. `file_width` and
-    `n_records` are filled in once its lines have been measured.
+    `fetched_at` is UTC without a zone. `path` is where the file has landed, if it has. `file_width` is the
+    number of fields in its first non-blank line, once that is known.
     """
 
     delivery_id: int | None
@@ -28,7 +30,6 @@ class Delivery:
     path: str | None = None
     encoding: str = ENCODING
     file_width: int | None = None
-    n_records: int = 0
 
     @property
     def succeeded(self) -> bool:
@@ -66,18 +67,20 @@ def relocate(deliveries: Iterable[Delivery], paths: Mapping[str, str] | None) ->
     if unknown:
         raise ValueError(f"unknown feeds: {', '.join(unknown)}")
     return [
-        replace(delivery, path=paths[delivery.feed], http_status=200) if delivery.feed in paths else delivery
+        replace(delivery, path=paths[delivery.feed], http_status=200, file_width=None)
+        if delivery.feed in paths
+        else delivery
         for delivery in deliveries
     ]
 
 
-def read_feed(spark: SparkSession, path: str | None) -> DataFrame:
-    """The lines of one feed file as `line_bytes`, with `block` and `line_id` to keep their order.
+def read_feed(spark: SparkSession, path: str | None, encoding: str = ENCODING) -> DataFrame:
+    """The lines of one feed file, each split into `fields`, with `block` and `line_id` to keep their order.
 
     `path` is a file, or a folder of numbered parts such as `part-9` and `part-10`; without one there are no
-    lines. Large files are read in parallel. Only a line feed ends a line, and the bytes are left undecoded.
+    lines. Large files are read in parallel. Only a line feed ends a line, and quotes are ordinary characters.
     """
-    return spark.read.text(path or [], lineSep="\n").selectExpr(
+    lines = spark.read.text(path or [], lineSep="\n").selectExpr(
         "CAST(value AS BINARY) AS line_bytes",
         """struct(
             octet_length(_metadata.file_name) AS name_length,
@@ -86,3 +89,19 @@ def read_feed(spark: SparkSession, path: str | None) -> DataFrame:
         ) AS block""",
         "monotonically_increasing_id() AS line_id",
     )
+    return split_lines(lines, encoding)
+
+
+def file_width(spark: SparkSession, path: str) -> int | None:
+    """The number of fields in a feed file's first non-blank line, or `None` if it has none.
+
+    The head of the first part nearly always settles this. The whole file is searched only if it does not.
+    """
+    parts = spark.read.text(path).inputFiles()
+    if not parts:
+        return None
+    first_part = unquote(min(parts, key=lambda part: (len(part), part)))
+    head = drop_blank_lines(read_feed(spark, first_part)).selectExpr("block.start", "size(fields) AS width").first()
+    if head and head.start == 0:
+        return head.width
+    return drop_blank_lines(read_feed(spark, path)).selectExpr("min_by(size(fields), (block, line_id))").first()[0]

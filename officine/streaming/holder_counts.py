@@ -31,7 +31,7 @@ def track_holder_counts(products: DataFrame, landing_dir: str, output_dir: str)
         if releases.last_number() > 0:
             owners = spark.read.schema(stored.schema).parquet(f"{releases.current()}/owners")
         records = intake.records().where("cis IS NOT NULL").withColumn("marketed", is_marketed())
-        _write_counts(write_table(upsert_by_key(owners, records, "cis").drop("added_by"), f"{folder}/owners"), folder)
+        _write_counts(write_table(upsert_by_key(owners, records, "cis"), f"{folder}/owners"), folder)
 
     follow_feed(spark, PRODUCTS, landing_dir, output_dir, write)
     if releases.current() is None:

@@ -6,7 +6,7 @@ All of it is made up for the tests, including the broken markup, the mangled tex
 import random
 from datetime import datetime
 
-from officine.schemas import FEEDS
+from officine.schemas import COMPOSITIONS, FEEDS, PRODUCTS
 from tests.helpers import archive_of
 
 CODES = [f"{number:03d}" for number in range(60)] + ["1", "01", " 001", "001 ", "", "é", "NA"]
@@ -80,13 +80,14 @@ def awkward_tables(seed):
         return {name: None if draw.random() < 0.08 else draw.choice(POOLS.get(name, TEXTS)) for name in feed.layout}
 
     def stored(feed):
-        records = [record(feed) for _ in range(200 if feed.key else 90)]
+        records = [record(feed) for _ in range(200 if feed.key or feed is COMPOSITIONS else 90)]
+        records = [row for row in records if feed is not PRODUCTS or row["cis"] != "orphan"]
         records += draw.sample(records, 30)
         if feed.key:
             keyless = [row for row in records if row[feed.key] is None]
             records = keyless + list({row[feed.key]: row for row in records if row[feed.key] is not None}.values())
         else:
-            records = [{**row, "id": number} for row, number in zip(records, draw.sample(range(-50, 900), 120))]
+            records = [{**row, "id": number} for row, number in zip(records, draw.sample(range(-50, 900), 230))]
         return [{**row, "updated_at": draw.choice(STAMPS)} for row in records]
 
     def line(row, feed, surplus):
