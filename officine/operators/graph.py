@@ -1,19 +1,22 @@
-"""Graph algorithms as iterated joins.
+"""Connected components and shortest paths as iterated joins.
 
 Iterations are written to the shared folder, which keeps plans short and lets a job outlive any executor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officine.operators.joins import lookup, union_all
-from officine.sources.scratch import ScratchTable
+from officine.sources.scratch import ScratchTable, materialise
 
 STEPS_PER_WRITE = 5
+# A search that needs more iterations than this is following long chains, and starts to take shortcuts.
+PLAIN_ITERATIONS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,96 +28,76 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     remaining = ScratchTable(edges.select("a", "b"), "edges")
-    for seed in count():
-        merged = _merge_with_neighbours(remaining.rows, seed)
-        levels.append(merged)
-        contracted = (
-            _follow(_follow(remaining.rows, "a", merged), "b", merged)
-            .where("a != b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        )
-        spent, remaining = remaining, ScratchTable(contracted.distinct(), "edges")
-        spent.drop()
-        if remaining.rows.isEmpty():
-            break
+    while not levels or not remaining.rows.isEmpty():
+        merges = materialise(_merge_with_neighbours(remaining.rows, seed=len(levels)), "merges")
+        levels.append(merges)
+        moved = _follow(_follow(remaining.rows, "a", merges), "b", merges)
+        remaining.replace(moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     remaining.drop()
     labels = levels.pop()
-    for level in reversed(levels):
-        labels = _follow(level, "target", labels)
+    for merges in reversed(levels):
+        labels = _follow(merges, "target", labels)
     return labels.withColumnRenamed("target", "component")
 
 
 def _merge_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Map each `node` to the `target` that it merges into, three pointers away."""
+    ends = (F.expr(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)") for end in ("a", "b"))
     pointers = (
-        edges.selectExpr(
-            f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node)) AS low",
-            "explode(array(a, b)) AS node",
-        )
+        edges.select(F.least(*ends).alias("lower"), F.expr("explode(array(a, b)) AS node"))
         .groupBy("node")
-        .agg(F.min("low")["node"].alias("target"))
+        .agg(F.expr("min(lower).node AS target"))
     )
-    return ScratchTable(_follow(_follow(pointers, "target", pointers), "target", pointers), "merges").rows
+    return _follow(_follow(pointers, "target", pointers), "target", pointers)
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace each node in `column` by its target, if it has one."""
-    moves = pointers.select(F.col("node").alias(column), F.col("target").alias("_next"))
+    moves = pointers.selectExpr(f"node AS {column}", "target AS _next")
     return lookup(rows, moves, [column]).withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def nearest_sources(starts: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Spread labels (`node`, `distance`, `source`) along the arcs (`node`, `neighbour`, `length`).
+    """Spread labels (`node`, `distance`, `source`) along two-way arcs (`node`, `neighbour`, `length`).
 
     Every node that can be reached ends with its least distance, and the lowest source at that distance. Only
     labels that have just improved are spread again, until none does; there is no limit on distance.
     """
     stays = "struct(node, node AS neighbour, 0 AS length)"
     moves = ScratchTable(arcs.selectExpr(f"inline(array(struct(node, neighbour, length), {stays}))").distinct(), "arcs")
+    shortcuts = _ever_longer_shortcuts(moves.rows.where("node != neighbour"))
     labels = ScratchTable(starts.selectExpr("node", "struct(distance, source) AS label", "true AS fresh"), "labels")
-    while not labels.rows.where("fresh").isEmpty():
+    for iteration in count():
         reached = labels.rows.where("fresh")
+        if reached.isEmpty():
+            break
+        ways = moves.rows if iteration < PLAIN_ITERATIONS else union_all([moves.rows, next(shortcuts)])
         for _ in range(STEPS_PER_WRITE):
             reached = (
-                lookup(moves.rows, reached, ["node"], "inner")
+                lookup(ways, reached, ["node"], "inner")
                 .groupBy(F.col("neighbour").alias("node"))
                 .agg(F.expr("min(struct(label.distance + length AS distance, label.source AS source)) AS label"))
             )
         # Between equal labels the known one wins, because false sorts before true.
-        merged = (
-            union_all([labels.rows.withColumn("fresh", F.lit(False)), reached.withColumn("fresh", F.lit(True))])
-            .groupBy("node")
-            .agg(F.min(F.struct("label", "fresh")).alias("best"))
-        )
-        spent, labels = labels, ScratchTable(merged.select("node", "best.*"), "labels")
-        spent.drop()
+        offers = union_all([labels.rows.withColumn("fresh", F.lit(False)), reached.withColumn("fresh", F.lit(True))])
+        labels.replace(offers.groupBy("node").agg(F.expr("min(struct(label, fresh)) AS best")).select("node", "best.*"))
     moves.drop()
     return labels.rows.select("node", "label.*")
 
 
-def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each `node`, its number of `neighbours` and its weighted PageRank `score` after so many iterations.
+def _ever_longer_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Paths through nodes that have just two arcs, first of 4 arcs, then of 16, and so on.
 
-    `arcs` (`node`, `neighbour`, `weight`) lists every link once in each direction. The scores add up to 1.
+    There is only one way on through such a node, so there are never more paths than arcs. They are real paths,
+    and thus change how soon a search ends but not what it finds.
     """
-    links = ScratchTable(arcs, "links")
-    nodes = ScratchTable(links.rows.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("neighbours")), "scores")
-    share = 1 / max(nodes.rows.count(), 1)
-    scores = nodes.rows.withColumn("score", F.lit(share))
-    for iteration in range(1, iterations + 1):
-        # Links are symmetric, so the ones that arrive at a node also give its own total weight.
-        scores = (
-            lookup(links.rows, scores.selectExpr("node", "score / total AS per_weight"), ["node"], "inner")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                F.expr("sum(weight) AS total"),
-                F.expr("count(*) AS neighbours"),
-                (F.expr("sum(per_weight * weight)") * damping + (1 - damping) * share).alias("score"),
-            )
-        )
-        if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
-            spent, nodes = nodes, ScratchTable(scores, "scores")
-            spent.drop()
-            scores = nodes.rows
-    links.drop()
-    return scores.select("node", "neighbours", "score")
+    corridor = arcs.groupBy("node").count().where("count = 2")
+    steps = lookup(arcs, corridor, ["node"], "left_semi")
+    paths = ScratchTable(steps.selectExpr("*", "neighbour AS second", "node AS last_but_one"), "shortcuts")
+    while True:
+        for _ in range(2):
+            onward = paths.rows.selectExpr("node AS neighbour", "struct(*) AS next")
+            doubled = lookup(paths.rows, onward, ["neighbour"], "inner").where("next.second != last_but_one")
+            length = "length + next.length AS length"
+            paths.replace(doubled.selectExpr("node", "next.neighbour", length, "second", "next.last_but_one"))
+        yield paths.rows.select(*arcs.columns)

@@ -1,33 +1,48 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size, whose members may each bring any number of values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from officine.operators.joins import lookup
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per non-null key, the number of rows `n` and the `median` of a non-negative whole-number column.
 
-    For an even number, the median is the mean of the middle two values. No task sees a whole group: values are
-    counted in bands, the counts show which bands hold the middle, and only those bands are sorted. A band is
-    the integer square root of its values, so a window spans at most twice the root of the greatest value.
+def band_of(value: str) -> Column:
+    """The integer square root. Up to a greatest value v there are √v such bands, each of at most 2√v values."""
+    return F.floor(F.sqrt(value))
+
+
+def exact_medians(members: DataFrame, keys: Sequence[str], values: DataFrame, member: str, value: str) -> DataFrame:
+    """Per group, the number `n` and the `median` of its members' values, which are non-negative whole numbers.
+
+    `members` holds distinct, non-null rows of `keys` and `member`, and `values` holds rows of `member` and
+    `value`. For an even number of values, the median is the mean of the middle two.
+
+    Groups are never joined to all their values, which would be quadratic for a member that has many values and
+    is in many groups. Counts per band show which bands hold a group's middle, and only those are looked into.
+    For the same reason no task sees a whole group.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("weight")).withColumn("band", F.floor(F.sqrt(value)))
+    counts = values.groupBy(member, value).agg(F.count("*").alias("weight")).withColumn("band", band_of(value))
+    weight = F.sum("weight").alias("weight")
+    holds_the_middle = F.expr("2 * through >= n AND 2 * (through - weight) <= n")
+
     group = Window.partitionBy(*keys)
-    bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("n", F.sum("weight").over(group))
-        .withColumn("through", F.sum("weight").over(group.orderBy("band")))
+    middle_bands = (
+        lookup(members, counts.groupBy(member, "band").agg(weight), [member], "inner")
+        .groupBy(*keys, "band")
+        .agg(weight)
+        .withColumns({"n": F.sum("weight").over(group), "through": F.sum("weight").over(group.orderBy("band"))})
+        .where(holds_the_middle)
+        .selectExpr(*keys, "band", "n", "through - weight AS before")
     )
-    holds_the_middle = F.expr("2 * through >= n AND 2 * (through - weight) <= n")
-    middle_bands = bands.where(holds_the_middle).selectExpr(*keys, "band", "n", "through - weight AS before")
     in_band = Window.partitionBy(*keys, "band").orderBy(value)
     return (
-        counts.join(middle_bands, [*keys, "band"])
+        lookup(lookup(members, middle_bands, keys, "inner"), counts, [member, "band"], "inner")
+        .groupBy(*middle_bands.columns, value)
+        .agg(weight)
         .withColumn("through", F.col("before") + F.sum("weight").over(in_band))
         .where(holds_the_middle)
         .groupBy(*keys, "n")

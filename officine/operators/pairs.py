@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from officine.operators.joins import oversized_groups, with_parts
 
+TILE_SIZE = 128
 
-def count_together(contents: DataFrame, basket: str, item: str, tile_size: int = 128) -> DataFrame:
+
+def count_together(contents: DataFrame, tile_size: int | None = TILE_SIZE) -> DataFrame:
     """For each two items that share a basket, `item_a < item_b` and the number of `baskets` with both.
 
-    `contents` holds distinct, non-null (basket, item) rows and is read twice. Every pair formed here is a row of
-    the result; nothing is formed only to be filtered out. Equal baskets are expanded once and weighted by their
-    number. A basket of more than `tile_size` items is cut into parts, and each two parts make a tile of their
-    own, so no task holds a large basket or produces more than a tile's worth of its pairs at a time.
+    `contents` holds distinct, non-null rows of `basket` and `item`, and is read twice. Every pair formed here is
+    a row of the result; none is a candidate to be filtered out. Equal baskets are expanded once and weighted by
+    their number. A basket of more than `tile_size` items is cut into parts, and each two parts make a tile of
+    their own, so its pairs come from many tasks and no task holds it whole. `None` vouches that all are small.
     """
-    parted = with_parts(contents, oversized_groups(contents, basket, tile_size), basket).selectExpr(
-        basket, item, f"pmod(hash({item}), parts) AS part", "explode(sequence(0, parts - 1)) AS partner"
-    )
-    tiles = parted.groupBy(
-        basket, F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high")
-    ).agg(
-        F.expr(f"sort_array(collect_list(IF(part <= partner, {item}, NULL))) AS lows"),
-        F.expr(f"sort_array(collect_list(IF(part > partner, {item}, NULL))) AS highs"),
+    if tile_size is None:
+        parted = contents.withColumn("parts", F.lit(1))
+    else:
+        parted = with_parts(contents, oversized_groups(contents, "basket", tile_size), "basket")
+    tiles = (
+        parted.selectExpr("*", "pmod(hash(item), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
+        .groupBy("basket", F.expr("least(part, partner) AS low"), F.expr("greatest(part, partner) AS high"))
+        .agg(
+            F.expr("sort_array(collect_list(IF(part <= partner, item, NULL))) AS lows"),
+            F.expr("sort_array(collect_list(IF(part > partner, item, NULL))) AS highs"),
+        )
     )
     distinct_tiles = (
         tiles.where("size(lows) + size(highs) > 1")
@@ -33,6 +38,6 @@ def count_together(contents: DataFrame, basket: str, item: str, tile_size: int =
     return (
         distinct_tiles.selectExpr("*", "posexplode(lows) AS (place, one)")
         .selectExpr("copies", "one", "explode(IF(diagonal, slice(lows, place + 2, size(lows)), highs)) AS other")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .groupBy(F.expr("least(one, other) AS item_a"), F.expr("greatest(one, other) AS item_b"))
         .agg(F.sum("copies").alias("baskets"))
     )

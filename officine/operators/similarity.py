@@ -70,8 +70,9 @@ def _candidates(postings: DataFrame, per_key: int) -> DataFrame:
         .where(F.col("rank") <= per_key)
         .selectExpr("item", "variant", "owner AS other", "size AS other_size", "mask AS other_mask")
     )
+    # The optimiser's size estimates miss the explosion above, and must not tempt it to broadcast either side.
     return (
-        lookup(keyed, offers, ["item", "variant"], "inner")
+        lookup(keyed, offers.hint("merge"), ["item", "variant"], "inner")
         .where("owner != other")
         .groupBy("owner", "other", "size", "other_size", F.expr("bit_count(mask & other_mask) AS common"))
         .agg(F.expr("count(DISTINCT IF(bit = 0, item, NULL)) AS rare"))

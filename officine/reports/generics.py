@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from officine.functions.values import from_cents, slashed_date
 from officine.operators.graph import connected_components
 from officine.operators.joins import broadcast_if_small, lookup, union_all
 from officine.operators.limits import check_size, first_rows
-from officine.operators.median import exact_medians
+from officine.operators.median import band_of, exact_medians
 from officine.reports.terms import group_members, group_roles, priced_packs
 from officine.sources.catalogue import Catalogue
 from officine.sources.scratch import materialise
@@ -47,9 +47,8 @@ def generic_groups(catalogue: Catalogue, limit: int | None = 50) -> DataFrame:
 
 def generic_price_gap(catalogue: Catalogue) -> DataFrame:
     """Per group with priced packs on both sides, the exact median price of its generics and of its originators."""
-    packs = lookup(priced_packs(catalogue).select("cis", "cents"), group_roles(catalogue), ["cis"], "inner")
     return (
-        exact_medians(packs, ["id_groupe", "originator"], "cents")
+        exact_medians(group_roles(catalogue), ["id_groupe", "originator"], priced_packs(catalogue), "cis", "cents")
         .groupBy("id_groupe")
         .agg(
             F.expr("max(IF(originator, n, NULL)) AS originator_packs"),
@@ -63,13 +62,24 @@ def generic_price_gap(catalogue: Catalogue) -> DataFrame:
 
 
 def price_outliers(catalogue: Catalogue, factor: int = 10) -> DataFrame:
-    """The packs priced more than `factor` times above or below the exact median of a group that they are in."""
-    prices = priced_packs(catalogue).select("cip13", "cis", "cents")
-    packs = materialise(lookup(prices, group_members(catalogue), ["cis"], "inner"), "group-packs")
+    """The packs priced more than `factor` times above or below the exact median of a group that they are in.
+
+    A group meets a product's packs only in those price bands that hold an outlier.
+    """
+    packs = materialise(priced_packs(catalogue).select("cip13", "cis", "cents"), "prices")
+    packs = packs.withColumn("band", band_of("cents"))
+    members = group_members(catalogue)
+    medians = exact_medians(members, ["id_groupe"], packs, "cis", "cents")
+    extents = packs.groupBy("cis", "band").agg(F.min("cents").alias("lowest"), F.max("cents").alias("highest"))
     cents, median = F.col("cents"), F.col("median")
+
+    def far_off(lowest: Column, highest: Column) -> Column:
+        return (lowest * factor < median) | (highest > median * factor)
+
+    suspects = lookup(lookup(members, medians, ["id_groupe"], "inner"), extents, ["cis"], "inner")
     return (
-        lookup(packs, exact_medians(packs, ["id_groupe"], "cents"), ["id_groupe"], "inner")
-        .where((cents > median * factor) | (cents * factor < median))
+        lookup(suspects.where(far_off(F.col("lowest"), F.col("highest"))), packs, ["cis", "band"], "inner")
+        .where(far_off(cents, cents))
         .select(
             "id_groupe",
             "cip13",

@@ -54,7 +54,7 @@ def product_detail(catalogue: Catalogue, cis: str | None = None, max_children: i
 def answer_details(catalogue: Catalogue, requests: DataFrame) -> DataFrame:
     """The record for every detail request in a table of requests. `found` is false for an unknown product."""
     asked = requests.where(F.col("route") == "detail").select("request_id", "cis")
-    narrowed = Catalogue(catalogue.spark, lambda name: catalogue[name].join(asked.select("cis"), "cis", "left_semi"))
+    narrowed = Catalogue(catalogue.spark, lambda name: lookup(catalogue[name], asked, ["cis"], "left_semi"))
     records = product_detail(narrowed)
     answers = lookup(asked, records.withColumn("cis", F.col("specialite.cis")), ["cis"])
     return answers.selectExpr("request_id", "cis", "specialite IS NOT NULL AS found", *records.columns)

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from officine.functions.fingerprints import set_fingerprint
 from officine.functions.text import non_blank
-from officine.operators.graph import page_rank
+from officine.operators.centrality import shared_basket_rank
 from officine.operators.joins import lookup
 from officine.operators.pairs import count_together
 from officine.reports.terms import active_components, active_substances, is_marketed, with_named_holder
@@ -37,12 +38,17 @@ def substance_supply(catalogue: Catalogue) -> DataFrame:
     )
 
 
+def _as_baskets(catalogue: Catalogue) -> DataFrame:
+    """Each product as a `basket` of its active substances."""
+    return materialise(active_substances(catalogue).toDF("basket", "item"), "substances")
+
+
 def substance_pairs(catalogue: Catalogue) -> DataFrame:
     """The active substances that occur together in products. `lift` is 1 if they do so as often as by chance."""
-    contents = materialise(active_substances(catalogue), "substances")
-    n_products = contents.agg(F.count_distinct("cis")).scalar()
-    usage = contents.groupBy("code_substance").count()
-    pairs = count_together(contents, "cis", "code_substance").toDF("code_a", "code_b", "nb_both")
+    contents = _as_baskets(catalogue)
+    n_products = contents.agg(F.count_distinct("basket")).scalar()
+    usage = contents.groupBy("item").count()
+    pairs = count_together(contents).toDF("code_a", "code_b", "nb_both")
     pairs = lookup(pairs, usage.toDF("code_a", "nb_a"), ["code_a"])
     pairs = lookup(pairs, usage.toDF("code_b", "nb_b"), ["code_b"])
     return pairs.withColumn("lift", F.expr("double(nb_both)") * n_products / F.expr("double(nb_a) * nb_b"))
@@ -50,20 +56,17 @@ def substance_pairs(catalogue: Catalogue) -> DataFrame:
 
 def substance_centrality(catalogue: Catalogue, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each combined substance, where a link weighs as much as the products with both ends."""
-    pairs = count_together(materialise(active_substances(catalogue), "substances"), "cis", "code_substance")
-    arcs = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (node, neighbour)", "baskets AS weight")
-    return page_rank(arcs, iterations, damping).toDF("code_substance", "nb_partners", "score")
+    ranks = shared_basket_rank(_as_baskets(catalogue), iterations, damping)
+    return ranks.toDF("code_substance", "nb_partners", "score")
 
 
 def equivalent_products(catalogue: Catalogue) -> DataFrame:
     """Class products by form, active substances and doses, and count the marketed alternatives to each.
 
-    A formula is never gathered into a list. It is known by its size and a 192-bit fingerprint that does not
-    depend on the order of its parts, so two different ones are as good as certain to differ.
+    A formula is never gathered into a list; it is known by its `set_fingerprint`.
     """
     parts = active_components(catalogue).select("cis", "code_substance", "dosage").distinct()
-    hashes = ", ".join(f"bit_xor(xxhash64({seed}, code_substance, dosage IS NULL, dosage))" for seed in range(3))
-    formulas = parts.groupBy("cis").agg(F.expr(f"struct(count(*), {hashes}) AS formula"))
+    formulas = parts.groupBy("cis").agg(set_fingerprint("code_substance", "dosage").alias("formula"))
     products = catalogue.products.select("cis", "forme_pharma", is_marketed().cast("long").alias("marketed"))
     members = materialise(products.join(formulas, "cis"), "formulas")
     classes = members.groupBy("forme_pharma", "formula").agg(

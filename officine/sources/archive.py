@@ -34,6 +34,7 @@ class Archive:
         self.spark = lines.sparkSession
         self.deliveries = deliveries
         self.lines = lines
+        self._starts: dict[int, int | None] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Archive:
@@ -79,23 +80,26 @@ class Archive:
             if delivery.delivery_id in widths
         ]
 
-    @cached_property
-    def _first_line_ids(self) -> dict[int, int]:
+    def _first_line_ids(self, deliveries: Sequence[Delivery]) -> dict[int, int]:
         """The lowest `line_id` of each delivery that has lines. The lines' bytes are not read for this."""
-        return dict(self._lines_of(self.listing).groupBy("delivery_id").min("line_id").collect())
+        unseen = [delivery for delivery in deliveries if delivery.delivery_id not in self._starts]
+        if unseen:
+            found = dict(self._lines_of(unseen).groupBy("delivery_id").min("line_id").collect())
+            self._starts.update({delivery.delivery_id: found.get(delivery.delivery_id) for delivery in unseen})
+        starts = {delivery.delivery_id: self._starts[delivery.delivery_id] for delivery in deliveries}
+        return {key: start for key, start in starts.items() if start is not None}
 
     def _widths(self, deliveries: Sequence[Delivery]) -> dict[int, int]:
         """The number of fields in the first non-blank line of each delivery that has one.
 
         The head of a delivery nearly always settles this. All its lines are searched only if it does not.
         """
-        filled = [delivery for delivery in deliveries if delivery.delivery_id in self._first_line_ids]
-        if not filled:
+        starts = self._first_line_ids(deliveries)
+        if not starts:
             return {}
-        starts = {delivery.delivery_id: self._first_line_ids[delivery.delivery_id] for delivery in filled}
         heads = (f"(delivery_id = {key} AND line_id < {start + _HEAD_LINES})" for key, start in starts.items())
         widths = _first_widths(self.lines.where(" OR ".join(heads)))
-        unsettled = [delivery for delivery in filled if delivery.delivery_id not in widths]
+        unsettled = [delivery for delivery in deliveries if delivery.delivery_id in starts.keys() - widths.keys()]
         return {**widths, **_first_widths(self._lines_of(unsettled))} if unsettled else widths
 
     def _lines_of(self, deliveries: Iterable[Delivery]) -> DataFrame:
@@ -130,12 +134,14 @@ class Archive:
         has no lines gets no path.
         """
         folder = unique_child(f"{landing_dir}/files", "landed")
+        fetched = [delivery for delivery in deliveries if delivery.succeeded]
+        content = _keep_byte_order_marks(self._first_line_ids(fetched).values())
         (
-            self._lines_of(delivery for delivery in deliveries if delivery.succeeded)
+            self._lines_of(fetched)
             .repartitionByRange("delivery_id", "line_id")
             .sortWithinPartitions("delivery_id", "line_id")
             .withColumn("place", F.monotonically_increasing_id())
-            .select("delivery_id", _keep_byte_order_marks(self._first_line_ids.values()).cast("string").alias("value"))
+            .select("delivery_id", content.cast("string").alias("value"))
             .write.partitionBy("delivery_id")
             .option("maxRecordsPerFile", 0)
             .text(folder, lineSep="\n")

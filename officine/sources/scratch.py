@@ -35,10 +35,20 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame, label: str):
+        self._label = label
+        self._write(rows)
+
+    def _write(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        self._folder = Files(spark).temporary_folder(shared_folder(spark), label)
+        self._folder = Files(spark).temporary_folder(shared_folder(spark), self._label)
         self.rows = write_table(rows, f"{self._folder.path}/rows")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Move on to new rows, which may be computed from the present ones, and free the space of those."""
+        earlier = self._folder
+        self._write(rows)
+        earlier.remove()
+
     def drop(self) -> None:
         """Free the space now rather than when the application ends."""
         self._folder.remove()

@@ -5,14 +5,17 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from officine.operators.graph import connected_components, nearest_sources, page_rank
+from officine.operators.centrality import shared_basket_rank
+from officine.operators.graph import connected_components, nearest_sources
 from officine.operators.joins import lookup
 from officine.operators.median import exact_medians
 from officine.operators.numbering import number_rows
 from officine.operators.pairs import count_together
 from officine.operators.typos import one_edit_pairs
+from officine.sources.scratch import ScratchTable
 from officine.sources.tables import literal_table
 from tests.helpers import AS_IF_LARGE, rows, settings
 
@@ -40,18 +43,24 @@ def test_rows_are_numbered_across_partitions_ties_and_groups(spark, draw):
 
 
 def test_medians_are_exact(spark, draw):
-    groups = {key: [draw.choice([0, 8, 9, draw.randrange(10**11)]) for _ in range(key)] for key in range(1, 60)}
-    table = literal_table(spark, [(key, value) for key, group in groups.items() for value in group], "key int, v long")
-    assert sorted(rows(exact_medians(table, ["key"], "v"))) == [
-        (key, len(group), statistics.median(group)) for key, group in groups.items()
-    ]
+    values = [(draw.randrange(40), draw.choice([0, 8, 9, 10, draw.randrange(10**11)])) for _ in range(150)]
+    groups = {key: draw.sample(range(45), draw.randint(1, 5)) for key in range(80)}
+    medians = exact_medians(
+        literal_table(spark, [(key, member) for key in groups for member in groups[key]], "key int, member int"),
+        ["key"],
+        literal_table(spark, values, "member int, value long"),
+        "member",
+        "value",
+    )
+    pooled = {key: [value for member, value in values if member in groups[key]] for key in groups}
+    assert sorted(rows(medians)) == [(key, len(pool), statistics.median(pool)) for key, pool in pooled.items() if pool]
 
 
 @pytest.mark.parametrize("tile_size", [1, 4, 128])
 def test_pairs_are_counted_whatever_the_tile_size(spark, draw, tile_size):
     baskets = [draw.sample(range(40), size) for size in (1, 2, 2, 3, 5, 9, 30)] + [[1, 2, 3]] * 20
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    counted = count_together(literal_table(spark, contents, "basket int, item int"), "basket", "item", tile_size)
+    counted = count_together(literal_table(spark, contents, "basket int, item int"), tile_size)
     expected = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
     assert sorted(rows(counted)) == sorted((*pair, count) for pair, count in expected.items())
 
@@ -98,10 +107,31 @@ def test_the_nearest_source_is_found_at_any_distance(spark, draw):
     assert sorted(rows(found)) == sorted((node, *label) for node, label in expected.items())
 
 
-def test_page_rank_after_one_iteration(spark):
-    arcs = literal_table(spark, [(1, 2, 3), (2, 1, 3), (2, 3, 1), (3, 2, 1)], "node int, neighbour int, weight int")
-    assert sorted(rows(page_rank(arcs, iterations=1, damping=0.5))) == [
-        (1, 1, pytest.approx(1 / 6 + 1 / 8)),
-        (2, 2, pytest.approx(1 / 6 + 1 / 3)),
-        (3, 1, pytest.approx(1 / 6 + 1 / 24)),
-    ]
+def test_a_ring_of_thousands_of_hops_is_searched_in_few_iterations(spark, monkeypatch):
+    size, writes, replace = 6000, [], ScratchTable.replace
+    monkeypatch.setattr(ScratchTable, "replace", lambda table, new: writes.append(replace(table, new)))
+    arcs = [(node, (node + step) % size, 1) for node in range(size) for step in (1, -1)]
+    found = nearest_sources(
+        literal_table(spark, [(0, 0, "a")], "node int, distance int, source string"),
+        literal_table(spark, arcs, "node int, neighbour int, length int"),
+    )
+    assert sorted(rows(found)) == [(node, min(node, size - node), "a") for node in range(size)]
+    assert len(writes) < 25
+
+
+@pytest.mark.parametrize("hub_size", [1, 4, 128])
+def test_ranks_and_partners_do_not_depend_on_which_baskets_are_hubs(spark, draw, hub_size):
+    baskets = [draw.sample(range(30), size) for size in (1, 2, 2, 3, 3, 4, 4, 8, 12, 12)] + [[0, 1], [0, 1], [30]]
+    weights = np.zeros((31, 31))
+    for one, other in (pair for basket in baskets for pair in itertools.permutations(basket, 2)):
+        weights[one, other] += 1
+    items = np.flatnonzero(weights.any(axis=0))
+    weights = weights[np.ix_(items, items)]
+    scores = np.full(len(items), 1 / len(items))
+    for _ in range(6):
+        scores = 0.2 / len(items) + 0.8 * weights @ (scores / weights.sum(axis=0))
+
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    ranks = shared_basket_rank(literal_table(spark, contents, "basket int, item int"), 6, 0.8, hub_size)
+    expected = np.column_stack([items, np.count_nonzero(weights, axis=0), scores])
+    np.testing.assert_allclose(sorted(rows(ranks)), expected, rtol=1e-12)
