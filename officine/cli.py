@@ -120,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("data_dir", help="a store, or a folder of <table>.parquet")
 
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("store", help="the folder of the store, which is created if it is missing")
+
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("landing_dir", help="the folder in which downloads are announced")
+
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("feed_dir", help="the folder with the seven downloaded files")
     files.add_argument("--path", metavar="FEED=PATH", help="read one feed from elsewhere", **repeatable)
@@ -134,14 +140,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("start", _refresh, "create the store, and load it if it has no products", files, result).add_argument("store")
-    command("refresh", _refresh, "load downloaded files into the store", files, result).add_argument("store")
-    command("announce", _announce, "queue downloaded files for the next catch-up", files).add_argument("landing_dir")
-
-    catch_up = command("catch-up", _catch_up, "load every file announced since the last run", result)
-    catch_up.add_argument("landing_dir")
-    catch_up.add_argument("store")
-
+    command("start", _refresh, "create the store, and load it if it has no products", files, store, result)
+    command("refresh", _refresh, "load downloaded files into the store", files, store, result)
+    command("announce", _announce, "queue downloaded files for the next catch-up", files, landing)
+    command("catch-up", _catch_up, "load every file announced since the last run", landing, store, result)
     command("publish", _publish, "publish the standard reports as JSON", tables, result).add_argument("report_dir")
     command("detail", _detail, "show a product with all its child rows", tables, result).add_argument("cis")
 

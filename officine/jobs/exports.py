@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from officine.functions.evaluation import computed_once
+from officine.functions.keys import keyless_number
 from officine.functions.lines import field_count
 from officine.operators.joins import union_all
 from officine.operators.numbering import number_rows
@@ -38,12 +39,12 @@ def summarise_documents(documents: DataFrame) -> DataFrame:
     """One row per exported product, with the lengths of its lists and its sorted pack codes."""
     lists = [feed.name for feed in CHILD_FEEDS]
     return (
-        documents.selectExpr(
+        documents.select(
             "specialite.cis",
             "specialite.denomination",
-            "IF(specialite.cis IS NULL, monotonically_increasing_id(), NULL) AS keyless",
-            "presentations.cip13 AS pack_codes",
-            *(f"size({name}) AS {name}" for name in lists),
+            keyless_number("specialite.cis").alias("keyless"),
+            F.col("presentations.cip13").alias("pack_codes"),
+            *(F.size(name).alias(name) for name in lists),
         )
         .groupBy("cis", "denomination", "keyless")
         .agg(

@@ -46,8 +46,8 @@ class Intake:
         """
         chosen = self.usable if deliveries is None else deliveries
         no_file = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
-        lines = union_all(self._kept_lines(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
-        return conform_columns(lines, self.feed.layout)
+        files = (self._kept_lines(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
+        return conform_columns(union_all(files), self.feed.layout)
 
     def _kept_lines(self, delivery: Delivery, load_no: int) -> DataFrame:
         kept = drop_bad_lines(read_feed(self.spark, delivery.path, delivery.encoding), delivery.file_width)

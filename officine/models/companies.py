@@ -6,14 +6,14 @@ keys, which merges mere spellings. Keys are then linked on evidence, and every c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
 from officine.functions.text import name_key, plain_capitals
 from officine.operators.graph import connected_components
 from officine.operators.joins import lookup, union_all
-from officine.operators.loading import last_per_key
+from officine.operators.loading import upsert_history
 from officine.operators.parsing import conform_columns
 from officine.operators.typos import one_edit_pairs
 from officine.reports.terms import active_components, with_named_holder
@@ -23,7 +23,7 @@ from officine.sources.catalogue import Catalogue
 from officine.sources.scratch import materialise
 
 # Words that give a company's legal form or trade, and do not tell one company from another.
-FORM_WORDS = ("AB", "AG", "BV", "GMBH", "INC", "LABORATOIRE", "LABORATOIRES", "LIMITED", "LTD", "NV", "PLC", "SA", "SARL", "SAS", "SPA")
+FORM_WORDS = "AB AG BV GMBH INC LABORATOIRE LABORATOIRES LIMITED LTD NV PLC SA SARL SAS SPA".split()
 
 # Shorter names are often one letter apart by chance.
 MIN_TYPO_LENGTH = 8
@@ -73,17 +73,16 @@ def _holdings(catalogue: Catalogue, archive: Archive) -> DataFrame:
     A record that is short of fields may have another field in the holder's place, so it is no evidence.
     """
     complete = archive.kept_lines(archive.usable([PRODUCTS])).where("size(fields) = file_width")
-    rows = union_all([catalogue.products.withColumn("load_no", F.lit(0)), conform_columns(complete, PRODUCTS.layout)])
-    rows = with_named_holder(rows).where("cis IS NOT NULL OR load_no = 0")
-    keyless = F.when(F.col("cis").isNull(), F.monotonically_increasing_id()).alias("keyless")
-    states = last_per_key(rows.select("cis", keyless, "load_no", "line_id", "titulaire"), ["cis", "keyless", "load_no"], ["line_id"])
-    following = F.lead("titulaire").over(Window.partitionBy("cis", "keyless").orderBy("load_no"))
-    return states.select("cis", "titulaire", following.alias("next")).where("NOT titulaire <=> next")
+    fetched = with_named_holder(conform_columns(complete, PRODUCTS.layout)).where("cis IS NOT NULL")
+    history = upsert_history(with_named_holder(catalogue.products), fetched, "cis", ["titulaire"])
+    return history.selectExpr("cis", "titulaire", "next.titulaire AS next").where("NOT titulaire <=> next")
 
 
 def _mentions(holdings: DataFrame) -> DataFrame:
     """One row per holder value and company that it names, with the products that the value `holds` and `has_held`."""
-    values = holdings.groupBy("titulaire").agg(F.expr("count_if(next IS NULL) AS holds"), F.expr("count(*) AS has_held"))
+    values = holdings.groupBy("titulaire").agg(
+        F.expr("count_if(next IS NULL) AS holds"), F.expr("count(*) AS has_held")
+    )
     names = F.transform(F.split(_repair_encoding(F.col("titulaire")), ";"), lambda name: F.trim(name))
     return (
         values.withColumn("members", computed_once(F.array_distinct(F.array_remove(names, ""))))
@@ -106,7 +105,8 @@ def _links(catalogue: Catalogue, holdings: DataFrame, mentions: DataFrame) -> Da
     sole = mentions.where("NOT joint").select("titulaire", "key")
     portfolios = lookup(holdings, sole, ["titulaire"], "inner")
     links = union_all([_confirmed(_look_alikes(keys), portfolios, catalogue), _renamings(portfolios, sole)])
-    return links.groupBy("key").agg(F.expr("max(struct(parent_size, parent, evidence)) AS best")).select("key", "best.*")
+    strongest = F.expr("max(struct(parent_size, parent, evidence)) AS link")
+    return links.groupBy("key").agg(strongest).select("key", "link.*")
 
 
 def _look_alikes(keys: DataFrame) -> DataFrame:

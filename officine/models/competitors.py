@@ -13,7 +13,8 @@ from officine.sources.catalogue import Catalogue
 def holder_ranges(catalogue: Catalogue) -> DataFrame:
     """The distinct pairs of holder (`titulaire`) and active substance of its products (`code_substance`)."""
     holders = with_named_holder(catalogue.products).select("cis", "titulaire")
-    return lookup(active_components(catalogue), holders, ["cis"], "inner").select("titulaire", "code_substance").distinct()
+    components = lookup(active_components(catalogue), holders, ["cis"], "inner")
+    return components.select("titulaire", "code_substance").distinct()
 
 
 def closest_competitors(catalogue: Catalogue, top: int = 5, min_range: int = 5) -> DataFrame:

@@ -33,8 +33,8 @@ def predict_reimbursement_rate(catalogue: Catalogue, buckets: int = 2**16) -> Da
         F.expr("min_by(xxhash64(code_substance), id) AS substance"),
         F.expr("min_by(xxhash64(code_substance, dosage), id) AS dosed_substance"),
     )
-    products = catalogue.products.where("cis IS NOT NULL").select("cis", *PRODUCT_TRAITS).join(substances, "cis", "left")
-    examples = _packs_with(catalogue, products).select(
+    products = catalogue.products.where("cis IS NOT NULL").select("cis", *PRODUCT_TRAITS)
+    examples = _packs_with(catalogue, products.join(substances, "cis", "left")).select(
         "cip13",
         "cis",
         "held_out",
@@ -71,7 +71,9 @@ def predict_pack_price(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
         )
         .select("cip13", "cis", "held_out", "actual_price", "log_units", *categories)
     )
-    hasher = FeatureHasher(inputCols=["log_units", *categories], categoricalCols=categories, outputCol="features", numFeatures=buckets)
+    hasher = FeatureHasher(
+        inputCols=["log_units", *categories], categoricalCols=categories, outputCol="features", numFeatures=buckets
+    )
     featured = hasher.transform(materialise(examples, "examples"))
     training = training_rows(featured, "actual_price").withColumn("label", F.log("actual_price"))
     if training.isEmpty():

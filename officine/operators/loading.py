@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from officine.functions.keys import keyless_number
 from officine.operators.joins import union_all
 from officine.operators.numbering import number_in_scan_order
 
@@ -31,12 +32,24 @@ def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str, *summaries:
     rows = union_all(
         [current.withColumn("load_no", F.lit(0)), incoming.select(*current.columns, "load_no", "block", "line_id")]
     )
-    # A number of its own keeps each keyless row apart and spreads such rows over all tasks.
-    rows = rows.withColumn("_keyless", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    rows = rows.withColumn("_keyless", keyless_number(key))
     merged = last_per_key(rows, [key, "_keyless"], ["load_no", "block", "line_id"], *summaries)
     return merged.select(*current.columns, *merged.columns[len(rows.columns) :])
 
 
+def upsert_history(current: DataFrame, incoming: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Every row that upserting load by load would leave in the table for a time, and what takes its place.
+
+    `incoming` has `load_no` (from 1) and `line_id`. The result has the key, `load_no` and the `values`, and the
+    same in the struct `next`, which is null for a row that stays. A key has at most one row per load.
+    """
+    rows = union_all([current.withColumn("load_no", F.lit(0)), incoming])
+    rows = rows.select(key, keyless_number(key).alias("_keyless"), "load_no", "line_id", *values)
+    successor = F.lead(F.struct("load_no", *values)).over(Window.partitionBy(key, "_keyless").orderBy("load_no"))
+    loaded = last_per_key(rows, [key, "_keyless", "load_no"], ["line_id"])
+    return loaded.select(key, "load_no", *values, successor.alias("next"))
+
+
 def highest_id(table: DataFrame) -> int:
     """The greatest `id` in a table, or 0 if it is empty."""
     return table.agg(F.max("id")).first()[0] or 0

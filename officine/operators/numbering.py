@@ -21,7 +21,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[
     """Number rows from 1, ascending by the `order` columns with nulls first.
 
     The count starts again for each value of the `per` columns, which must be few and not null. Rows that tie take
-    consecutive numbers. However large a group or a tie is, it spreads over as many tasks as it needs.
+    consecutive numbers. However large a group or a tie is, it spreads over as many tasks as it needs. The rows must
+    come from a scan, so that a task that is run again spreads them in the same way.
     """
     ranked = (
         rows.withColumn("_tie", F.monotonically_increasing_id())

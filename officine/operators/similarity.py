@@ -82,7 +82,9 @@ def _candidates(postings: DataFrame, per_key: int) -> DataFrame:
 
 def _count_shared(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     """The exact overlap of each pair, found by looking up the items of its smaller set in the larger."""
-    sided = pairs.selectExpr("*", "IF(size < other_size, owner, other) AS small", "IF(size < other_size, other, owner) AS large")
+    sided = pairs.selectExpr(
+        "*", "IF(size < other_size, owner, other) AS small", "IF(size < other_size, other, owner) AS large"
+    )
     probes = lookup(sided, postings.selectExpr("owner AS small", "item"), ["small"], "inner")
     hits = lookup(probes, postings.selectExpr("owner AS large", "item"), ["large", "item"], "inner")
     return hits.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))

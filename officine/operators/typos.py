@@ -29,7 +29,8 @@ def one_edit_pairs(words: DataFrame, column: str) -> DataFrame:
     )
 
     def side(id_column: str, suffix: str) -> DataFrame:
-        return words.select(F.xxhash64(column).alias(id_column), *(F.col(name).alias(name + suffix) for name in words.columns))
+        renamed = (F.col(name).alias(name + suffix) for name in words.columns)
+        return words.select(F.xxhash64(column).alias(id_column), *renamed)
 
     lower, higher = F.col(f"{column}_a"), F.col(f"{column}_b")
     return (

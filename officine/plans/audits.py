@@ -32,6 +32,16 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.approx_feed_coverage(Archive.read(spark, data_dir))
 
 
+def truncated_deliveries(spark: SparkSession, data_dir: str, min_share: float = 0.8) -> DataFrame:
+    """The deliveries that are so much smaller than usual that they have probably broken off."""
+    return feed_checks.truncated_deliveries(open_catalogue(spark, data_dir), Archive.read(spark, data_dir), min_share)
+
+
+def feed_encoding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each delivery that are not really Latin-1."""
+    return feed_checks.feed_encoding_check(Archive.read(spark, data_dir))
+
+
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each child table refers to the product table."""
     return quality.orphan_audit(open_catalogue(spark, data_dir))

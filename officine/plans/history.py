@@ -27,6 +27,11 @@ def product_version_history(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(versions, output_dir or work_folder(spark, "product-versions"))
 
 
+def holder_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that changed hands, counted per old and new holder."""
+    return changes.holder_transfers(open_catalogue(spark, data_dir), Archive.read(spark, data_dir))
+
+
 def pack_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in a pack's price between fetches."""
     return changes.pack_price_changes(Archive.read(spark, data_dir))

@@ -73,7 +73,8 @@ all_rows AS (
 -- Every table as it stands after each number of loads, from none to all.
 states AS (
     SELECT feed, after_load, fields, updated_at, after_load = max(after_load) OVER (PARTITION BY feed) AS at_end
-    FROM all_rows JOIN (SELECT DISTINCT feed, load_no AS after_load FROM all_rows) USING (feed) JOIN layouts USING (feed)
+    FROM all_rows JOIN (SELECT DISTINCT feed, load_no AS after_load FROM all_rows) USING (feed)
+    JOIN layouts USING (feed)
     WHERE load_no = after_load OR (load_no < after_load AND key_place IS NOT NULL)
     QUALIFY key_value IS NULL
         OR row_number() OVER (PARTITION BY feed, after_load, key_value ORDER BY load_no DESC, line_id DESC) = 1

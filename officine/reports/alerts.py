@@ -90,7 +90,9 @@ def _arcs_between_groups(members: DataFrame) -> DataFrame:
 
     A product in two groups links them directly. A product in more becomes a hub between them.
     """
-    shared = members.groupBy("cis").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = members.groupBy("cis").agg(
+        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")
+    )
     direct = shared.where("n = 2").selectExpr("stack(2, low, high, 1, high, low, 1) AS (node, neighbour, length)")
     through_hubs = (
         lookup(members, shared.where("n > 2").select("cis"), ["cis"], "left_semi")

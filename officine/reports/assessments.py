@@ -35,9 +35,8 @@ def latest_assessments(catalogue: Catalogue) -> DataFrame:
     return (
         opinions.groupBy("cis")
         .agg(F.max("smr").alias("smr"), F.max("asmr").alias("asmr"))
-        .selectExpr(
-            "cis", "smr.day AS smr_date", "smr.grade AS valeur_smr", "asmr.day AS asmr_date", "asmr.grade AS valeur_asmr"
-        )
+        .select("cis", "smr.day", "smr.grade", "asmr.day", "asmr.grade")
+        .toDF("cis", "smr_date", "valeur_smr", "asmr_date", "valeur_asmr")
     )
 
 
@@ -49,15 +48,12 @@ def benefit_at_pack_launch(catalogue: Catalogue) -> DataFrame:
     """
     declared_on = computed_once(slashed_date(F.col("date_declaration_commercialisation")))
     packs = catalogue.packs.select("cip13", "cis", "taux_remboursement", declared_on.alias("declared_on"))
-    events = union_all(
-        [
-            packs.where("cis IS NOT NULL AND declared_on IS NOT NULL").selectExpr("cis", "declared_on", "true AS launch"),
-            _opinions(catalogue.benefit, "valeur_smr").selectExpr("cis", "opinion.day AS declared_on", "opinion"),
-        ]
-    )
+    launches = packs.where("cis IS NOT NULL AND declared_on IS NOT NULL").withColumn("launch", F.lit(True))
+    opinions = _opinions(catalogue.benefit, "valeur_smr").withColumn("declared_on", F.col("opinion.day"))
     so_far = Window.partitionBy("cis").orderBy("declared_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_force = (
-        events.groupBy("cis", "declared_on")
+        union_all([launches, opinions])
+        .groupBy("cis", "declared_on")
         .agg(F.max("opinion").alias("opinion"), F.max("launch").alias("launch"))
         .withColumn("opinion", F.last("opinion", ignorenulls=True).over(so_far))
         .where("launch AND opinion IS NOT NULL")

@@ -11,6 +11,7 @@ from officine.functions.evaluation import computed_once
 from officine.functions.values import from_cents, price_cents
 from officine.operators.joins import union_all
 from officine.operators.loading import last_per_key
+from officine.reports.terms import with_named_holder
 from officine.schemas import KEYED_FEEDS, PACKS, PRODUCTS, SNAPSHOT_FEEDS, Feed
 from officine.sources.archive import Archive
 from officine.sources.catalogue import Catalogue
@@ -37,12 +38,14 @@ def product_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
     fetched = _as_loaded(archive, PRODUCTS, newest, fields).select("cis", F.struct(*fields).alias("new"))
     stored = catalogue.products.where("cis IS NOT NULL").select("cis", F.struct(*fields).alias("old"))
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in fields)
+    added, missing = F.col("old").isNull(), F.col("new").isNull()
+    change_type = F.when(added, "added").when(missing, "missing").otherwise("changed")
+    changed_columns = F.when(added | missing, F.array()).otherwise(F.expr(f"array_compact(array({differing}))"))
     return (
         (stored if newest else stored.limit(0))
         .join(fetched, "cis", "full")
         .where("NOT old <=> new")
-        .withColumn("change_type", F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'missing' ELSE 'changed' END"))
-        .selectExpr("cis", "change_type", f"IF(change_type = 'changed', array_compact(array({differing})), array()) AS changed_columns")
+        .select("cis", change_type.alias("change_type"), changed_columns.alias("changed_columns"))
     )
 
 
@@ -67,6 +70,26 @@ def product_versions(archive: Archive) -> DataFrame:
     )
 
 
+def holder_transfers(catalogue: Catalogue, archive: Archive) -> DataFrame:
+    """How many products went from each holder to each other one since the stored table, and when that showed.
+
+    A fetch that leaves the holder out is passed over. Names compare exactly, so a new spelling counts as a move.
+    """
+    stored = catalogue.products.where("cis IS NOT NULL").selectExpr("cis", "titulaire", "0 AS load_no")
+    fetched = _as_loaded(archive, PRODUCTS, archive.usable([PRODUCTS]), ["titulaire"])
+    return (
+        with_named_holder(union_all([stored, fetched]))
+        .withColumn("from_holder", F.lag("titulaire").over(Window.partitionBy("cis").orderBy("load_no")))
+        .where("from_holder != titulaire")
+        .groupBy("from_holder", F.col("titulaire").alias("to_holder"))
+        .agg(
+            F.count_distinct("cis").alias("nb_medicaments"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
 def pack_price_changes(archive: Archive) -> DataFrame:
     """Every change in a pack's price between fetches. A fetch without a well-formed price is passed over."""
     new, old = F.col("cents"), F.col("old_cents")

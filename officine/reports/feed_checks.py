@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from officine.functions.evaluation import computed_once
 from officine.functions.lines import field_count, field_value, line_text
 from officine.operators.joins import union_all
-from officine.schemas import FEEDS, KEYED_FEEDS
+from officine.schemas import ENCODING, FEEDS, KEYED_FEEDS, Feed
 from officine.sources.archive import Archive
+from officine.sources.catalogue import Catalogue
 from officine.sources.feeds import FIRST_HTTP_ERROR
 
 
@@ -94,7 +95,11 @@ def feed_key_conflicts(archive: Archive) -> DataFrame:
         .groupBy("delivery_id", "key_value", "feed", "version")
         .agg(F.count("*").alias("copies"), F.max("line_id").alias("line_id"))
         .groupBy("delivery_id", "key_value", "feed")
-        .agg(F.sum("copies").alias("n_records"), F.count("*").alias("n_versions"), F.max("line_id").alias("winning_line_id"))
+        .agg(
+            F.sum("copies").alias("n_records"),
+            F.count("*").alias("n_versions"),
+            F.max("line_id").alias("winning_line_id"),
+        )
         .where("n_records > 1")
     )
 
@@ -112,10 +117,56 @@ def approx_feed_coverage(archive: Archive) -> DataFrame:
         .groupBy("feed", "delivery_id")
         .agg(F.count("*").alias("n_records"), F.theta_sketch_agg(cis, precision).alias("sketch"))
     )
+    return sketches.groupingSets([["feed", "delivery_id"], ["feed"]], "feed", "delivery_id").agg(
+        F.sum("n_records").alias("n_records"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("approx_products"),
+    )
+
+
+def truncated_deliveries(catalogue: Catalogue, archive: Archive, min_share: float = 0.8, memory: int = 3) -> DataFrame:
+    """The usable deliveries with far fewer records than usual, which have probably broken off.
+
+    Such a file passes every other check, and as a snapshot it would wipe out the rows that it lacks. The usual
+    size is the largest of the `memory` loads before it, the first of which is the stored table's last load.
+    """
+
+    def stored_size(feed: Feed) -> DataFrame:
+        table = catalogue[feed.name]
+        if feed.key:
+            table = table.where(F.col("updated_at") == table.agg(F.max("updated_at")).scalar())
+        return table.selectExpr(f"'{feed.name}' AS feed", "0 AS load_no", "count(*) AS n_records")
+
+    fetched = (
+        archive.kept_lines(archive.usable())
+        .groupBy("delivery_id", "feed", "fetched_at", "load_no")
+        .agg(F.count("*").alias("n_records"))
+    )
+    before = Window.partitionBy("feed").orderBy("load_no").rowsBetween(-memory, -1)
     return (
-        sketches.groupingSets([["feed", "delivery_id"], ["feed"]], "feed", "delivery_id")
+        union_all([fetched, *map(stored_size, FEEDS.values())])
+        .withColumn("usual_records", F.max("n_records").over(before))
+        .withColumn("share", F.try_divide("n_records", "usual_records"))
+        .where(F.col("share") < min_share)
+        .drop("load_no")
+    )
+
+
+def feed_encoding_check(archive: Archive) -> DataFrame:
+    """Per usable delivery, the lines that reading them as Latin-1 will garble.
+
+    Of the lines with other than ASCII bytes, `n_utf8` are valid UTF-8, which Latin-1 prose hardly ever is.
+    `n_windows` of the rest have a byte that is a control code in Latin-1 but punctuation in Windows-1252.
+    """
+    line, text = F.col("line_bytes"), F.col("text")
+    non_ascii, utf8 = F.octet_length(text) > F.octet_length(line), F.is_valid_utf8(line.cast("string"))
+    return (
+        archive.described_lines(archive.usable())
+        .withColumn("text", F.decode(line, ENCODING))
+        .groupBy("delivery_id", "feed")
         .agg(
-            F.sum("n_records").alias("n_records"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("approx_products"),
+            F.count("*").alias("n_lines"),
+            F.count_if(non_ascii).alias("n_non_ascii"),
+            F.count_if(non_ascii & utf8).alias("n_utf8"),
+            F.count_if(~utf8 & text.rlike(r"[\x80-\x9F]")).alias("n_windows"),
         )
     )

@@ -123,10 +123,11 @@ def holder_scorecard(catalogue: Catalogue) -> DataFrame:
         ]
     )
     own = products.select("titulaire", F.lit(1).alias("products"), is_marketed().cast("int").alias("marketed"))
+    counters = ("products", "marketed", "packs", "reimbursed", "alerts")
     per_code = (
         union_all([lookup(facts, products.select("cis", "titulaire"), ["cis"], "inner"), own])
         .groupBy("titulaire", "code_substance", "id_groupe")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("products", "marketed", "packs", "reimbursed", "alerts")))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters))
     )
     return per_code.groupBy("titulaire").agg(
         F.sum("products").alias("nb_medicaments"),

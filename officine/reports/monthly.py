@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from officine.operators.joins import broadcast_if_small, union_all
-from officine.operators.loading import last_per_key
+from officine.operators.loading import upsert_history
 from officine.reports.overview import HEADLINE_COUNTS
 from officine.reports.terms import is_marketed, is_reimbursed
 from officine.schemas import ALERTS, GROUPS, PACKS, PRODUCTS, Feed
@@ -33,25 +33,23 @@ def overview_by_month(catalogue: Catalogue, archive: Archive) -> DataFrame:
         for feed in feeds
     ]
 
-    def states(feed: Feed, **values: Column) -> DataFrame:
+    def states(feed: Feed, *columns: str) -> GroupedData:
         loads = sorted({load_no for _, name, load_no in month_ends if name == feed.name})
-        stored = catalogue[feed.name].withColumn("load_no", F.lit(0))
-        rows = union_all([stored, archive.records(feed, usable)]).withColumns(values)
-        counted = _upserted(rows, feed.key, list(values), loads) if feed.key else _replaced(rows, list(values), loads)
-        return counted.groupBy(F.lit(feed.name).alias("feed"), "load_no")
+        rows = _rows_after(loads, feed, catalogue[feed.name], archive.records(feed, usable), columns)
+        return rows.groupBy(F.lit(feed.name).alias("feed"), "load_no")
 
     counts = union_all(
         [
-            states(PRODUCTS, holder=F.col("titulaire"), marketed=is_marketed()).agg(
-                F.expr("sum(count) AS total_medicaments"),
-                F.expr("sum(IF(marketed, count, 0)) AS commercialises"),
-                F.expr("count(DISTINCT holder) AS laboratoires"),
+            states(PRODUCTS, "titulaire", "etat_commercialisation").agg(
+                F.count("*").alias("total_medicaments"),
+                F.count_if(is_marketed()).alias("commercialises"),
+                F.count_distinct("titulaire").alias("laboratoires"),
             ),
-            states(PACKS, product=F.when(is_reimbursed(), F.col("cis"))).agg(
-                F.expr("count(DISTINCT product) AS rembourses_secu")
+            states(PACKS, "cis", "taux_remboursement").agg(
+                F.count_distinct(F.when(is_reimbursed(), F.col("cis"))).alias("rembourses_secu")
             ),
-            states(GROUPS, code=F.col("id_groupe")).agg(F.expr("count(code) AS groupes_generiques")),
-            states(ALERTS).agg(F.expr("sum(count) AS alertes_retraits")),
+            states(GROUPS, "id_groupe").agg(F.count_distinct("id_groupe").alias("groupes_generiques")),
+            states(ALERTS).agg(F.count("*").alias("alertes_retraits")),
         ]
     )
     months = literal_table(archive.spark, month_ends, "month_start date, feed string, load_no int")
@@ -66,22 +64,16 @@ def _month(delivery: Delivery) -> date:
     return delivery.fetched_at.date().replace(day=1)
 
 
-def _replaced(rows: DataFrame, values: Sequence[str], loads: Sequence[int]) -> DataFrame:
-    """How often each combination of `values` occurs in a snapshot table after each of the given loads."""
-    return rows.where(F.col("load_no").isin(list(loads))).groupBy("load_no", *values).count()
-
-
-def _upserted(rows: DataFrame, key: str, values: Sequence[str], loads: Sequence[int]) -> DataFrame:
-    """The `values` in a keyed table after each of the given loads, with a `count` to be summed.
-
-    A row is there from its own load until the next load with its key. Rows without a key stay for good.
-    """
-    keyed = rows.select(key, F.when(F.col(key).isNull(), F.monotonically_increasing_id()).alias("keyless"), "load_no", "line_id", *values)
-    replaced_by = F.lead("load_no").over(Window.partitionBy(key, "keyless").orderBy("load_no"))
+def _rows_after(
+    loads: list[int], feed: Feed, stored: DataFrame, records: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Some columns of a table as it stands after each of the given loads, which `load_no` tells apart."""
+    if not feed.key:
+        snapshots = union_all([stored.withColumn("load_no", F.lit(0)), records])
+        return snapshots.where(F.col("load_no").isin(loads)).select("load_no", *columns)
     return (
-        last_per_key(keyed, [key, "keyless", "load_no"], ["line_id"])
-        .select(*values, F.col("load_no").alias("since"), replaced_by.alias("until"))
-        .withColumn("load_no", F.explode(F.lit(list(loads)).cast("array<int>")))
-        .where("load_no >= since AND (until IS NULL OR load_no < until)")
-        .selectExpr("load_no", *values, "1 AS count")
+        upsert_history(stored, records, feed.key, columns)
+        .withColumn("as_of", F.explode(F.lit(loads).cast("array<int>")))
+        .where("as_of >= load_no AND (next IS NULL OR as_of < next.load_no)")
+        .selectExpr("as_of AS load_no", *columns)
     )

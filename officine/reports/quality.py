@@ -58,7 +58,10 @@ def column_profile(catalogue: Catalogue) -> DataFrame:
         cells.groupBy("column_no", "value")
         .count()
         .groupBy("column_no")
-        .agg(F.expr("max(length(value)) AS max_length"), *(F.expr(f"{total} AS {name}") for name, total in counts.items()))
+        .agg(
+            F.expr("max(length(value)) AS max_length"),
+            *(F.expr(f"{total} AS {name}") for name, total in counts.items()),
+        )
     )
     names = literal_table(
         catalogue.spark,

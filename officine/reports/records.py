@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from officine.functions.keys import keyless_number
 from officine.operators.joins import lookup, oversized_groups, union_all, with_parts
 from officine.schemas import CHILD_FEEDS, PRODUCTS
 from officine.sources.catalogue import Catalogue
 
 MAX_CHILDREN = 100_000
 RECORD_SCHEMA = StructType(
-    [StructField("specialite", PRODUCTS.schema), *(StructField(feed.name, ArrayType(feed.schema)) for feed in CHILD_FEEDS)]
+    [StructField("specialite", PRODUCTS.schema)]
+    + [StructField(feed.name, ArrayType(feed.schema)) for feed in CHILD_FEEDS]
 )
 
 
@@ -24,24 +26,45 @@ def product_detail(catalogue: Catalogue, cis: str | None = None, max_children: i
     A record has to fit in memory. So a product with more than `max_children` child rows is spread over several
     records, numbered by `part`, which together hold all of them. Every other product has just part 0.
     """
+    chosen = catalogue
     if cis is not None:
-        whole = catalogue
-        catalogue = Catalogue(whole.spark, lambda name: whole[name].where(F.col("cis") == cis))
-    children = union_all(
+        chosen = Catalogue(catalogue.spark, lambda name: catalogue[name].where(F.col("cis") == cis))
+    return _nest(_parents(chosen), _children(chosen), max_children)
+
+
+def answer_details(catalogue: Catalogue, requests: DataFrame) -> DataFrame:
+    """The record for every detail request in a table of requests. `found` is false for an unknown product."""
+    asked = requests.where(F.col("route") == "detail").select("request_id", "cis")
+    records = _nest(
+        lookup(_parents(catalogue), asked, ["cis"], "left_semi"),
+        lookup(_children(catalogue), asked, ["cis"], "left_semi"),
+        MAX_CHILDREN,
+    )
+    answers = lookup(asked, records.withColumn("cis", F.col("specialite.cis")), ["cis"])
+    return answers.selectExpr("request_id", "cis", "specialite IS NOT NULL AS found", *records.columns)
+
+
+def _parents(catalogue: Catalogue) -> DataFrame:
+    whole_row = F.struct(*PRODUCTS.columns)
+    return catalogue.products.select("cis", whole_row.alias("specialite"), keyless_number("cis").alias("keyless"))
+
+
+def _children(catalogue: Catalogue) -> DataFrame:
+    """All child rows, each whole in the column of its table, with a `draw` that can deal it to a part."""
+    rows = union_all(
         catalogue[feed.name].where("cis IS NOT NULL").select("cis", F.struct(*feed.columns).alias(feed.name))
         for feed in CHILD_FEEDS
     )
+    return rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _nest(parents: DataFrame, children: DataFrame, max_children: int) -> DataFrame:
+    """Gather all seven tables in one shuffle. A group without a product holds only orphans, and is left out."""
     oversized = oversized_groups(children, "cis", max_children)
-    products = catalogue.products.select(
-        "cis",
-        F.struct(*PRODUCTS.columns).alias("specialite"),
-        F.when(F.col("cis").isNull(), F.monotonically_increasing_id()).alias("keyless"),
-    )
-    dealt = children.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
     rows = union_all(
         [
-            with_parts(products, oversized, "cis").withColumn("part", F.expr("explode(sequence(0, parts - 1))")),
-            with_parts(dealt, oversized, "cis").withColumn("part", F.expr("int(pmod(draw, parts))")),
+            with_parts(parents, oversized, "cis").withColumn("part", F.expr("explode(sequence(0, parts - 1))")),
+            with_parts(children, oversized, "cis").withColumn("part", F.expr("int(pmod(draw, parts))")),
         ]
     )
     return (
@@ -49,12 +72,3 @@ def product_detail(catalogue: Catalogue, cis: str | None = None, max_children: i
         .agg(*(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in RECORD_SCHEMA.names))
         .selectExpr("explode(specialite) AS specialite", *(feed.name for feed in CHILD_FEEDS), "part")
     )
-
-
-def answer_details(catalogue: Catalogue, requests: DataFrame) -> DataFrame:
-    """The record for every detail request in a table of requests. `found` is false for an unknown product."""
-    asked = requests.where(F.col("route") == "detail").select("request_id", "cis")
-    narrowed = Catalogue(catalogue.spark, lambda name: lookup(catalogue[name], asked, ["cis"], "left_semi"))
-    records = product_detail(narrowed)
-    answers = lookup(asked, records.withColumn("cis", F.col("specialite.cis")), ["cis"])
-    return answers.selectExpr("request_id", "cis", "specialite IS NOT NULL AS found", *records.columns)

@@ -76,7 +76,8 @@ def search_products(
 
 def refused_searches(requests: DataFrame) -> DataFrame:
     """The search requests whose limit or offset is out of range, each with the `reason`."""
-    return _check_searches(requests).where("reason IS NOT NULL").select("request_id", "row_limit", "row_offset", "reason")
+    refused = _check_searches(requests).where("reason IS NOT NULL")
+    return refused.select("request_id", "row_limit", "row_offset", "reason")
 
 
 def answer_searches(catalogue: Catalogue, requests: DataFrame) -> DataFrame:

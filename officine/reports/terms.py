@@ -45,7 +45,8 @@ def active_substances(catalogue: Catalogue) -> DataFrame:
 
 def group_members(catalogue: Catalogue) -> DataFrame:
     """The distinct pairs of generic group (`id_groupe`) and product (`cis`)."""
-    return catalogue.memberships.where("id_groupe IS NOT NULL AND cis IS NOT NULL").select("id_groupe", "cis").distinct()
+    complete = catalogue.memberships.where("id_groupe IS NOT NULL AND cis IS NOT NULL")
+    return complete.select("id_groupe", "cis").distinct()
 
 
 def group_roles(catalogue: Catalogue) -> DataFrame:

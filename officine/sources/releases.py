@@ -1,11 +1,12 @@
-"""Outputs that are replaced as a whole: written aside, then published in one step."""
+"""Outputs that change in one step: each release is written aside and then published."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from officine.sources.files import Files, unique_child
 
@@ -18,6 +19,7 @@ class Releases:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._files = Files(spark)
         self._root = root
 
@@ -34,6 +36,15 @@ class Releases:
         """The folders of all published releases, oldest first."""
         return [self._folder(int(name)) for name in self._files.names(f"{self._root}/published")]
 
+    def read(self, schema: StructType | str, table: str = "") -> DataFrame:
+        """The Parquet rows of the current release, or of one `table` in it. There are none before the first."""
+        folder = self.current()
+        return self._spark.read.schema(schema).parquet(*([f"{folder}/{table}"] if folder else []))
+
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows of all releases, for an output in which each release adds to the earlier ones."""
+        return self._spark.read.schema(schema).parquet(*self.history())
+
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Offer a new folder to write to, and publish it if the block ends without an error."""

@@ -9,7 +9,6 @@ from officine.jobs.intake import Intake
 from officine.operators.joins import union_all
 from officine.schemas import ALERTS
 from officine.sources.releases import Releases
-from officine.sources.tables import literal_table
 from officine.streaming.arrivals import follow_feed
 
 TIMELINE_SCHEMA = "cis string, type_info string, lien_html string, delivery_id long, first_seen timestamp_ntz"
@@ -28,8 +27,7 @@ def track_new_alerts(stored_alerts: DataFrame, landing_dir: str, output_dir: str
 
 def read_alert_timeline(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every alert announced so far, with the delivery in which it was first seen."""
-    folders = Releases(spark, output_dir).history()
-    return spark.read.schema(TIMELINE_SCHEMA).parquet(*folders) if folders else literal_table(spark, [], TIMELINE_SCHEMA)
+    return Releases(spark, output_dir).read_all(TIMELINE_SCHEMA)
 
 
 def first_sightings(known: DataFrame, records: DataFrame) -> DataFrame:
@@ -39,12 +37,13 @@ def first_sightings(known: DataFrame, records: DataFrame) -> DataFrame:
     """
     sightings = union_all([known.selectExpr(*ALERTS.layout, "0 AS load_no"), records])
     return (
-        sightings.groupBy(*ALERTS.layout)
+        sightings.dropna(how="all", subset=list(ALERTS.layout))
+        .groupBy(*ALERTS.layout)
         .agg(
             F.min("load_no").alias("first_load"),
             F.min_by("delivery_id", "load_no").alias("delivery_id"),
             F.min_by("updated_at", "load_no").alias("first_seen"),
         )
-        .where(F.when(F.col("first_load") > 0, F.coalesce(*ALERTS.layout)).isNotNull())
+        .where("first_load > 0")
         .drop("first_load")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from officine.schemas import TABLE_SCHEMAS
 from officine.sources.feeds import FIRST_HTTP_ERROR
 from officine.sources.releases import Releases
-from officine.sources.tables import literal_table
+from officine.streaming.arrivals import catch_up
 
 VOLUME_SCHEMA = "feed string, month_start date, n_deliveries long, n_lines long, n_bytes long, longest_line int"
 
@@ -16,7 +16,7 @@ VOLUME_SCHEMA = "feed string, month_start date, n_deliveries long, n_lines long,
 def track_feed_volume(
     deliveries: DataFrame, lines_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> None:
-    """Add the lines in the new Parquet files under `lines_dir` to the monthly totals in `output_dir`.
+    """Add the lines in the new Parquet files of `lines_dir`, which may be a glob, to the totals in `output_dir`.
 
     The stream's state has one row per delivery, whatever its size. It never expires, so lines may come in any
     order and however late. Only the lines of successful fetches count.
@@ -42,7 +42,7 @@ def track_feed_volume(
         with releases.publishing() as folder:
             volume.write.parquet(folder)
 
-    source = spark.readStream.schema(TABLE_SCHEMAS["feed_lines"]).option("recursiveFileLookup", "true")
+    source = spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     length = F.octet_length("line_bytes")
@@ -51,11 +51,9 @@ def track_feed_volume(
         .groupBy("delivery_id")
         .agg(F.count("*").alias("n_lines"), F.sum(length).alias("n_bytes"), F.max(length).alias("longest_line"))
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{output_dir}/checkpoint")
 
 
 def read_feed_volume(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals per feed and month of fetch, as of the last batch."""
-    folder = Releases(spark, output_dir).current()
-    return spark.read.schema(VOLUME_SCHEMA).parquet(folder) if folder else literal_table(spark, [], VOLUME_SCHEMA)
+    return Releases(spark, output_dir).read(VOLUME_SCHEMA)

@@ -27,9 +27,7 @@ def track_holder_counts(products: DataFrame, landing_dir: str, output_dir: str)
     stored = products.where("cis IS NOT NULL").select("cis", "titulaire", is_marketed().alias("marketed"))
 
     def write(intake: Intake, folder: str) -> None:
-        owners = stored
-        if releases.last_number() > 0:
-            owners = spark.read.schema(stored.schema).parquet(f"{releases.current()}/owners")
+        owners = releases.read(stored.schema, "owners") if releases.last_number() > 0 else stored
         records = intake.records().where("cis IS NOT NULL").withColumn("marketed", is_marketed())
         _write_counts(write_table(upsert_by_key(owners, records, "cis"), f"{folder}/owners"), folder)
 
@@ -41,12 +39,13 @@ def track_holder_counts(products: DataFrame, landing_dir: str, output_dir: str)
 
 def read_holder_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each holder's products and marketed products, as of the last batch."""
-    folder = Releases(spark, output_dir).current()
-    if folder is None:
-        raise FileNotFoundError(f"no counts have been written to {output_dir}")
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts")
+    return Releases(spark, output_dir).read(COUNTS_SCHEMA, "counts")
 
 
 def _write_counts(owners: DataFrame, folder: str) -> None:
-    counts = with_named_holder(owners).groupBy("titulaire")
-    counts.agg(F.count("*").alias("nb"), F.count_if("marketed").alias("commercialises")).write.parquet(f"{folder}/counts")
+    counts = (
+        with_named_holder(owners)
+        .groupBy("titulaire")
+        .agg(F.count("*").alias("nb"), F.count_if("marketed").alias("commercialises"))
+    )
+    counts.write.parquet(f"{folder}/counts")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from officine.jobs.intake import Intake
 from officine.operators.joins import union_all
-from officine.operators.loading import last_per_key
 from officine.schemas import PACKS
 from officine.sources.releases import Releases
-from officine.sources.tables import literal_table
 from officine.streaming.arrivals import follow_feed
 
+VALUES = ("cis", "taux_remboursement", "prix_sans_honoraires")
 STATE_SCHEMA = """
     cip13 string, cis string, taux_remboursement string, prix_sans_honoraires string,
     updated_at timestamp_ntz, delivery_id long, first_seen timestamp_ntz, n_deliveries long
@@ -23,14 +22,15 @@ def track_pack_prices(spark: SparkSession, landing_dir: str, output_dir: str) ->
     """Merge newly landed pack files into the table of current prices in `output_dir`."""
 
     def write(intake: Intake, folder: str) -> None:
-        merge_prices(_state(spark, output_dir), intake.records(), len(intake.usable)).write.parquet(folder)
+        state = Releases(spark, output_dir).read(STATE_SCHEMA)
+        merge_prices(state, intake.records(), len(intake.usable)).write.parquet(folder)
 
     follow_feed(spark, PACKS, landing_dir, output_dir, write)
 
 
 def read_pack_prices(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each pack's latest fetched values, when it was first fetched and how many deliveries have held it."""
-    return _state(spark, output_dir).drop("delivery_id")
+    return Releases(spark, output_dir).read(STATE_SCHEMA).drop("delivery_id")
 
 
 def merge_prices(state: DataFrame, records: DataFrame, n_loads: int) -> DataFrame:
@@ -39,19 +39,15 @@ def merge_prices(state: DataFrame, records: DataFrame, n_loads: int) -> DataFram
     The state remembers which fetch each row came from. So a late file only wins over older values, and no
     watermark is needed: no file is too late to count.
     """
-    fresh = records.where("cip13 IS NOT NULL").withColumns({"first_seen": F.col("updated_at"), "n_deliveries": F.lit(0)})
-    rows = union_all([state, fresh.select(*state.columns, "load_no", "block", "line_id")])
-    new_deliveries = " + ".join(f"max(IF(load_no = {load_no}, 1, 0))" for load_no in range(1, n_loads + 1))
-    merged = last_per_key(
-        rows,
-        ["cip13"],
-        ["updated_at", "delivery_id", "block", "line_id"],
-        F.min("first_seen").alias("earliest"),
-        F.expr(f"sum(n_deliveries) + {new_deliveries} AS deliveries"),
+    new_deliveries = " + ".join(f"max(IF(load_no = {load}, 1, 0))" for load in range(1, n_loads + 1))
+    latest = [f"latest.{name}" for name in (*VALUES, "updated_at", "delivery_id")]
+    return (
+        union_all([state, records.where("cip13 IS NOT NULL")])
+        .groupBy("cip13")
+        .agg(
+            F.max(F.struct("updated_at", "delivery_id", "block", "line_id", *VALUES)).alias("latest"),
+            F.expr("min(coalesce(first_seen, updated_at)) AS first_seen"),
+            F.expr(f"coalesce(max(n_deliveries), 0) + {new_deliveries} AS n_deliveries"),
+        )
+        .select("cip13", *latest, "first_seen", "n_deliveries")
     )
-    return merged.withColumns({"first_seen": F.col("earliest"), "n_deliveries": F.col("deliveries")}).select(*state.columns)
-
-
-def _state(spark: SparkSession, output_dir: str) -> DataFrame:
-    folder = Releases(spark, output_dir).current()
-    return spark.read.schema(STATE_SCHEMA).parquet(folder) if folder else literal_table(spark, [], STATE_SCHEMA)

@@ -30,7 +30,12 @@ CASES = {
         "-" + "9" * 60: Decimal(-(10**15)),
         **dict.fromkeys(["abc", "-", ".", "\xa01", "NaN", "Infinity", "1e-999999999", "0e999999999"], Decimal(0)),
     },
-    values.rate_pct: {"65%": 65, "100 %": 100, "007%": 7, **dict.fromkeys(["65", "65  %", " 65%", "1000%", "65%\n", None])},
+    values.rate_pct: {
+        "65%": 65,
+        "100 %": 100,
+        "007%": 7,
+        **dict.fromkeys(["65", "65  %", " 65%", "1000%", "65%\n", None]),
+    },
     values.year_suffix: {"99/99/1995": "1995", "1995": "1995", **dict.fromkeys(["995", "1995 ", "2001-05-17", None])},
     values.slashed_date: {
         "29/02/2020": date(2020, 2, 29),

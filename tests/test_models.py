@@ -87,7 +87,11 @@ def test_no_training_rows_give_null_and_one_gives_its_label(spark, training_rows
         ],
         smr=[{"code_dossier_has": code, "valeur_smr": "Faible", "libelle_smr": "?"} for code in codes],
     )
-    labels = {packs.predict_reimbursement_rate: 12, packs.predict_pack_price: 12.0, opinions.classify_benefit_opinions: "Faible"}
+    labels = {
+        packs.predict_reimbursement_rate: 12,
+        packs.predict_pack_price: 12.0,
+        opinions.classify_benefit_opinions: "Faible",
+    }
     for model, label in labels.items():
         assert {row[-1] for row in rows(model(catalogue))} == {label if training_rows else None}
 
@@ -174,7 +178,8 @@ def test_planted_themes_are_told_apart(spark):
     draw = random.Random(3)
     texts = [f"N{number} : " + " et une ".join(draw.sample(themes[number % 2], 3)) for number in range(200)]
     texts += [f"Dossier {number}" for number in range(500)]
-    catalogue = catalogue_of(spark, smr=[{"libelle_smr": text} for text in texts], asmr=[{"libelle_asmr": texts[0]}, {}])
+    smr = [{"libelle_smr": text} for text in texts]
+    catalogue = catalogue_of(spark, smr=smr, asmr=[{"libelle_asmr": texts[0]}, {}])
     tags = opinions.assessment_topics(catalogue, topics=2, min_weight=0.5).collect()
     assert len(tags) == len(texts) + 1
     for tag in tags:

@@ -75,7 +75,8 @@ def test_ids_follow_the_lines_across_splits_and_parts(spark, tmp_path):
     folder.mkdir()
     for part in range(12):
         numbers = range(part * 2000, (part + 1) * 2000)
-        (folder / f"part-{part}").write_text("".join(f"{number}\ta\tb\n\n{number}\tis\ttoo\twide\n" for number in numbers))
+        lines = (f"{number}\ta\tb\n\n{number}\tis\ttoo\twide\n" for number in numbers)
+        (folder / f"part-{part}").write_text("".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}), fixed_file_splits(spark):
         numbered = rows(assign_ids(records_at(spark, folder), start=10).select("id", "cis"))
     assert sorted(numbered) == [(number + 11, str(number)) for number in range(24000)]
@@ -85,8 +86,9 @@ def test_ids_are_refused_if_the_splits_move(spark, tmp_path):
     (tmp_path / "feed.txt").write_text("1\ta\tb\n" * 5000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         numbered = assign_ids(records_at(spark, tmp_path / "feed.txt"), start=0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}), pytest.raises(Exception, match="input changed"):
-        numbered.collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        with pytest.raises(Exception, match="input changed"):
+            numbered.collect()
 
 
 def test_ids_are_refused_after_a_shuffle(spark, tmp_path):
@@ -111,7 +113,9 @@ def test_a_compressed_file_is_read(spark, tmp_path):
 def test_landing_keeps_every_line_and_its_order(spark, tmp_path):
     every_byte = bytes(byte for byte in range(256) if byte != 10)
     content = [b"\xef\xbb\xbf%d" % number for number in range(300)] + [b"", every_byte, b" "]
-    tables = archive_of(("alertes", FETCHED, 200, content), ("smr", FETCHED, 200, content), ("smr", FETCHED, 500, [b"x"]))
+    tables = archive_of(
+        ("alertes", FETCHED, 200, content), ("smr", FETCHED, 200, content), ("smr", FETCHED, 500, [b"x"])
+    )
     tables["feed_lines"].reverse()
     archive = Archive.read(spark, write_tables(tmp_path / "data", **tables))
     with settings(spark, AS_IF_LARGE):
@@ -120,4 +124,5 @@ def test_landing_keeps_every_line_and_its_order(spark, tmp_path):
     for delivery in landed:
         lines = read_feed(spark, delivery.path)
         assert len(lines.inputFiles()) > 1
-        assert ["\t".join(row.fields).encode("latin-1") for row in lines.orderBy("block", "line_id").collect()] == content
+        in_order = lines.orderBy("block", "line_id").collect()
+        assert ["\t".join(row.fields).encode("latin-1") for row in in_order] == content

@@ -1,6 +1,7 @@
 """Loading feed files into a store."""
 
 import gzip
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -79,13 +80,15 @@ def test_loading_again_changes_only_the_rows_without_a_key(store, deliver):
 def test_all_packs_of_a_product_reach_their_own_columns(store, deliver):
     packs = [{"cis": "1", "cip7": "7", "cip13": "131"}, {"cis": "1", "cip7": "7", "cip13": "132"}]
     refresh(store, [deliver(PACKS, FIRST, *packs)])
-    assert sorted(rows(store.catalogue().packs.select("cip13", "cis", "cip7"))) == [("131", "1", "7"), ("132", "1", "7")]
+    loaded = store.catalogue().packs.select("cip13", "cis", "cip7")
+    assert sorted(rows(loaded)) == [("131", "1", "7"), ("132", "1", "7")]
 
 
 def test_a_snapshot_replaces_all_rows_and_never_reuses_an_id(store, deliver):
     refresh(store, [deliver(ALERTS, FIRST, {"cis": "1"}, {"cis": "2"}, {"cis": "3"})])
     refresh(store, [deliver(ALERTS, SECOND, {"cis": "9"}, {"cis": "9"})])
-    assert sorted(rows(store.catalogue().alerts.select("id", "cis", "updated_at"))) == [(4, "9", SECOND), (5, "9", SECOND)]
+    loaded = store.catalogue().alerts.select("id", "cis", "updated_at")
+    assert sorted(rows(loaded)) == [(4, "9", SECOND), (5, "9", SECOND)]
 
 
 @pytest.mark.parametrize("feed", [PRODUCTS, ALERTS], ids=lambda feed: feed.name)
@@ -101,7 +104,7 @@ def test_a_backlog_gives_what_its_loads_give_one_by_one(spark, store, deliver, t
     refresh(store, reversed(backlog))
 
     def outcome(loaded):
-        log = [(entry.id, entry.status, entry.rows_inserted, entry.table_rows, entry.max_id) for entry in loaded.entries]
+        log = [replace(entry, location=None) for entry in loaded.entries]
         return log, sorted(map(repr, rows(loaded.catalogue()[feed.name])))
 
     assert outcome(store) == outcome(one_by_one)

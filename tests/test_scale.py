@@ -72,7 +72,9 @@ def test_a_product_with_many_packs_in_many_groups_does_not_multiply_them(spark):
     size = 100_000
     catalogue = Catalogue.of(
         spark,
-        presentations=spark.range(size).selectExpr("string(id % 2) AS cis", "concat(id % 4, ',00') AS prix_sans_honoraires"),
+        presentations=spark.range(size).selectExpr(
+            "string(id % 2) AS cis", "concat(id % 4, ',00') AS prix_sans_honoraires"
+        ),
         generiques=spark.range(size).selectExpr(
             "string(id div 2) AS id_groupe", "string(id % 2) AS cis", "string(id % 2) AS type_generique"
         ),

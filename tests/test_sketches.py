@@ -28,7 +28,7 @@ def test_feed_coverage_is_exact_for_small_counts(spark, data_dir):
 
 
 def test_feed_coverage_of_large_counts_is_close_and_ignores_repeats(spark):
-    listing = [{"delivery_id": key, "feed": "alertes", "fetched_at": STORED_AT, "http_status": 200} for key in (0, 1, 2)]
+    listing = [{"delivery_id": key, "feed": "alertes", "fetched_at": STORED_AT, "http_status": 200} for key in range(3)]
 
     def estimates(copies, partitions):
         lines = spark.range(0, 300_000 * copies, 1, partitions).selectExpr(

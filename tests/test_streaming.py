@@ -67,7 +67,7 @@ def test_batch_boundaries_do_not_change_the_result(spark, awkward_dir, plan, wav
     assert_matches_statement(spark, plan, awkward_dir, waves=waves)
 
 
-def test_a_crashed_stream_ends_with_the_tables_and_log_of_a_batch_load(spark, awkward_dir, landed, tmp_path, monkeypatch):
+def test_a_crashed_stream_ends_like_a_batch_load(spark, awkward_dir, landed, tmp_path, monkeypatch):
     landing_dir, deliveries = landed
     batch = Store.create(spark, str(tmp_path / "batch"), awkward_dir)
     refresh(batch, deliveries)
@@ -119,6 +119,16 @@ def test_feed_volume_counts_each_line_once_across_a_crash(spark, awkward_dir, tm
     assert_same_rows(rows(read_feed_volume(spark, output_dir)), expected)
 
 
+def test_an_archive_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+    archive = Archive.read(spark, awkward_dir)
+    archive.deliveries.write.parquet(f"{tmp_path}/deliveries.parquet")
+    archive.lines.repartition(5).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    volume = streams.stream_feed_volume(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(rows(volume), query_rows(awkward_dir, statement_for(streams.stream_feed_volume)))
+    assert len(Releases(spark, f"{tmp_path}/output/feed_volume").history()) == 2
+    assert not (tmp_path / "output" / "landing").exists()
+
+
 def test_a_late_file_is_counted_but_does_not_overwrite_a_newer_price(spark, tmp_path):
     old, new = datetime(2020, 1, 1), datetime(2025, 1, 1)
     archive = archive_of(
