@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from officine.jobs.refresh import RefreshFailed, refresh_all
 from officine.plans.directory import PLANS
 from officine.reports.records import product_detail
 from officine.reports.search import PAGE_SIZE, search_products
-from officine.schemas import ENCODING
+from officine.schemas import ENCODING, ERROR
 from officine.session import build_session
 from officine.sources.feeds import folder_deliveries, relocate
 from officine.sources.store import ConcurrentLoad, Store, entries_table, open_catalogue
@@ -28,7 +29,10 @@ from officine.streaming.refresh import refresh_stream
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Its result goes to standard output as JSON lines, or to a folder with `--output`."""
+    """Run one command. Its result goes to standard output as JSON lines, or to a folder with `--output`.
+
+    The exit status is 1 after a failure, and 3 if a load went through but had to skip a feed.
+    """
     options = _parser().parse_args(arguments)
     if options.command == "plans":
         for name, plan in PLANS.items():
@@ -40,10 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.run(build_session(), options)
         if result is not None:
             _deliver(result, options)
-    except (ValueError, FileNotFoundError, RefreshFailed, ConcurrentLoad) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, RefreshFailed, ConcurrentLoad) as error:
         print(f"officine: {error}", file=sys.stderr)
         return 1
-    return 0
+    skipped_a_feed = options.run in (_refresh, _catch_up) and not result.where(F.col("status") == ERROR).isEmpty()
+    return 3 if skipped_a_feed else 0
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -99,7 +104,10 @@ def _run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name, text in options.set:
         if name not in accepted:
             raise ValueError(f"{options.plan} has no parameter {name}; it takes: {', '.join(accepted) or 'none'}")
-        parameters[name] = text if accepted[name].annotation.startswith("str") else json.loads(text)
+        try:
+            parameters[name] = text if accepted[name].annotation.startswith("str") else json.loads(text)
+        except json.JSONDecodeError as error:
+            raise ValueError(f"{name} takes {accepted[name].annotation}, written as JSON; got {text}") from error
     return plan(spark, options.data_dir, **parameters)
 
 
@@ -130,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("feed_dir", help="the folder with the seven downloaded files")
     files.add_argument("--path", metavar="FEED=PATH", help="read one feed from elsewhere", **repeatable)
     files.add_argument("--fetched-at", type=datetime.fromisoformat, help="the UTC time of the download; default: now")
-    files.add_argument("--encoding", default=ENCODING)
+    files.add_argument("--encoding", type=str.upper, choices=(ENCODING, "UTF-8"), default=ENCODING)
 
     parser = argparse.ArgumentParser(prog="officine", description="Load and analyse a medicines catalogue.")
     commands = parser.add_subparsers(dest="command", required=True)

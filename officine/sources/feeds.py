@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -74,13 +75,18 @@ def relocate(deliveries: Iterable[Delivery], paths: Mapping[str, str] | None) ->
     ]
 
 
+def _raw_lines(spark: SparkSession, path: str | None) -> DataFrame:
+    """The text at exactly this path: Spark would take brackets and stars in it for a pattern."""
+    return spark.read.text(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) if path else [], lineSep="\n")
+
+
 def read_feed(spark: SparkSession, path: str | None, encoding: str = ENCODING) -> DataFrame:
     """The lines of one feed file, each split into `fields`, with `block` and `line_id` to keep their order.
 
     `path` is a file, or a folder of numbered parts such as `part-9` and `part-10`; without one there are no
     lines. Large files are read in parallel. Only a line feed ends a line, and quotes are ordinary characters.
     """
-    lines = spark.read.text(path or [], lineSep="\n").selectExpr(
+    lines = _raw_lines(spark, path).selectExpr(
         "CAST(value AS BINARY) AS line_bytes",
         """struct(
             octet_length(_metadata.file_name) AS name_length,
@@ -97,7 +103,7 @@ def file_width(spark: SparkSession, path: str) -> int | None:
 
     The head of the first part nearly always settles this. The whole file is searched only if it does not.
     """
-    parts = spark.read.text(path).inputFiles()
+    parts = _raw_lines(spark, path).inputFiles()
     if not parts:
         return None
     first_part = unquote(min(parts, key=lambda part: (len(part), part)))

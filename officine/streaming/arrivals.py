@@ -32,6 +32,7 @@ def announce(spark: SparkSession, landing_dir: str, deliveries: Iterable[Deliver
         if delivery.feed not in FEEDS:
             raise ValueError(f"unknown feed: {delivery.feed}")
         receipt = {name: getattr(delivery, name) for name in RECEIPT_SCHEMA.names}
+        receipt["path"] = delivery.path and files.absolute(delivery.path)
         name = f"{delivery.fetched_at:%Y%m%dT%H%M%S%f}-{delivery.feed}-{delivery.delivery_id}.json"
         with suppress(FileExistsError):
             files.create_text(f"{landing_dir}/receipts/{name}", json.dumps(receipt, default=datetime.isoformat))

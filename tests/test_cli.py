@@ -11,8 +11,8 @@ from tests.helpers import feed_line
 
 @pytest.fixture
 def run(spark, capsys):
-    def command(*arguments):
-        assert main([str(argument) for argument in arguments]) == 0
+    def command(*arguments, status=0):
+        assert main([str(argument) for argument in arguments]) == status
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return command
@@ -35,7 +35,7 @@ def test_a_catalogue_is_started_refreshed_searched_and_published(run, tmp_path):
     assert {row["executed_at"] for row in log} == {"2025-02-01T07:00:00.000000"}
 
     run("announce", download(tmp_path / "third", "3"), landing, "--path", f"smr={tmp_path}/absent.txt")
-    assert [row["status"] for row in run("catch-up", landing, store)].count("OK") == 6
+    assert [row["status"] for row in run("catch-up", landing, store, status=3)].count("OK") == 6
     assert run("catch-up", landing, store) == []
 
     assert [row["cis"] for row in run("search", store, "-q", "thÉ", "--offset", 1)] == ["2", "3"]
@@ -56,6 +56,8 @@ def test_a_result_can_go_to_a_folder(spark, run, awkward_dir, tmp_path):
         ("search", ["--limit", "501"], "limit must be at most 500"),
         ("detail", ["orphan"], "unknown product"),
         ("run", ["top_holders", "--set", "size=3"], "it takes: top"),
+        ("run", ["top_holders", "--set", "top=many"], "top takes int"),
+        ("run", ["top_holders", "--output", "."], "already exists"),
     ],
 )
 def test_bad_requests_are_explained(spark, awkward_dir, capsys, command, rest, message):

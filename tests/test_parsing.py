@@ -71,7 +71,7 @@ def test_any_bytes_are_read_as_a_line_by_line_reader_would(spark, tmp_path_facto
 
 
 def test_ids_follow_the_lines_across_splits_and_parts(spark, tmp_path):
-    folder = tmp_path / "a folder é"
+    folder = tmp_path / "a folder [é] 100%"
     folder.mkdir()
     for part in range(12):
         numbers = range(part * 2000, (part + 1) * 2000)

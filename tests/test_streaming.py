@@ -1,11 +1,13 @@
 """Streams give the same results however their input is batched, and whenever they crash."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from officine import Archive, Store, open_catalogue, refresh
+from officine import Archive, Delivery, Store, open_catalogue, refresh
 from officine.plans import streams
 from officine.plans.sql import statement_for
 from officine.schemas import FEEDS, PACKS
@@ -129,6 +131,12 @@ def test_an_archive_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_p
     assert not (tmp_path / "output" / "landing").exists()
 
 
+def test_a_receipt_names_its_file_wherever_the_stream_runs(spark, tmp_path):
+    announce(spark, str(tmp_path), [Delivery(1, "smr", datetime(2025, 1, 1), path="downloads/smr.txt")])
+    (receipt,) = (tmp_path / "receipts").glob("*.json")
+    assert json.loads(receipt.read_text())["path"] == f"file:{Path.cwd()}/downloads/smr.txt"
+
+
 def test_a_late_file_is_counted_but_does_not_overwrite_a_newer_price(spark, tmp_path):
     old, new = datetime(2020, 1, 1), datetime(2025, 1, 1)
     archive = archive_of(
