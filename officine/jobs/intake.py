@@ -38,18 +38,25 @@ class Intake:
             else:
                 self.refused[delivery] = "file has no records"
 
-    def records(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
-        """The records of all usable deliveries, or of some of them.
+    def lines(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
+        """The lines of all usable deliveries, or of some of them, split into `fields`.
 
-        Besides the layout's columns and `updated_at` they have their `delivery_id`, and their order in `load_no`,
-        which counts the deliveries from 1, `block` and `line_id`.
+        They have their file's `delivery_id`, `file_width` and `updated_at`, and their order in `load_no`, which
+        counts the deliveries from 1, `block` and `line_id`.
         """
         chosen = self.usable if deliveries is None else deliveries
         no_file = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
-        files = (self._kept_lines(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
-        return conform_columns(union_all(files), self.feed.layout)
+        return union_all(self._read(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
 
-    def _kept_lines(self, delivery: Delivery, load_no: int) -> DataFrame:
-        kept = drop_bad_lines(read_feed(self.spark, delivery.path, delivery.encoding), delivery.file_width)
-        origin = {"delivery_id": F.lit(delivery.delivery_id).cast("long"), "load_no": F.lit(load_no)}
-        return stamp_load(kept, delivery.fetched_at).withColumns(origin)
+    def records(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
+        """Those of the `lines` that a load keeps, with the layout's columns in place of `fields`."""
+        return conform_columns(drop_bad_lines(self.lines(deliveries), F.col("file_width")), self.feed.layout)
+
+    def _read(self, delivery: Delivery, load_no: int) -> DataFrame:
+        origin = {
+            "delivery_id": F.lit(delivery.delivery_id).cast("long"),
+            "file_width": F.lit(delivery.file_width),
+            "load_no": F.lit(load_no),
+        }
+        lines = read_feed(self.spark, delivery.path, delivery.encoding)
+        return stamp_load(lines, delivery.fetched_at).withColumns(origin)

@@ -25,12 +25,13 @@ GRADES = ("Insuffisant", "Faible", "Modéré", "Important", "Majeur")
 TERMS_PER_TOPIC = 5
 BATCHES = 20
 MIN_BATCH_TEXTS = 1000
+_MARKUP = "</?[a-z][^<>]*>"
 _TAGS = "text_key string, topic_id int, weight double, topic_terms array<string>"
 
 
 def words(text: Column) -> Column:
     """All words of a text in small letters, without markup, digits or punctuation."""
-    return F.regexp_extract_all(F.regexp_replace(F.lower(text), "</?[a-z][^<>]*>", " "), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), _MARKUP, " "), F.lit(r"\p{L}+"), 0)
 
 
 def _with_word_pairs(texts: DataFrame) -> DataFrame:
@@ -74,22 +75,23 @@ def assessment_topics(
 
 
 def _phrases(texts: DataFrame) -> DataFrame:
-    """Per `text_key`, the `phrases` of two neighbouring words within a sentence, neither of them a stop word."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("french"))
-    plain = F.regexp_replace(F.lower("text"), r"</?[a-z][^<>]*>|\p{L}*['’\x92]", ".")
-    cut = F.regexp_replace(plain, rf"(?<!\p{{L}})(?:{stop_words})(?!\p{{L}})", ".")
-    overlapping_pairs = F.lit(r"(?<!\p{L})(?=(\p{L}++ \p{L}+))")
-    return texts.select("text_key", F.regexp_extract_all(cut, overlapping_pairs, 1).alias("phrases"))
+    """Per `text_key`, the `phrases` of two words that only a space separates."""
+    plain = F.regexp_replace(F.lower("text"), _MARKUP, ".")
+    overlapping_pairs = F.lit(r"(?=(\p{L}++ \p{L}+))\p{L}+|\p{L}+")
+    return texts.select("text_key", F.regexp_extract_all(plain, overlapping_pairs, 1).alias("phrases"))
 
 
 def _expressions(texts: DataFrame, n_texts: int, vocabulary: int) -> list[str]:
     """The phrases that can make a theme, among the `vocabulary` most common ones.
 
-    Such a phrase recurs without being the house style, and it is a fixed expression: it accounts for over a third
-    of the uses of one of its words, which rules out words that merely happen to meet.
+    Such a phrase has no stop word and recurs without being the house style. It is also a fixed expression: it
+    accounts for over a third of the uses of one of its words, which rules out words that merely happen to meet.
     """
     counts = texts.select(F.explode(F.array_distinct("phrases")).alias("phrase")).groupBy("phrase").count()
-    common = counts.where("count > 1").orderBy(F.desc("count"), "phrase").take(vocabulary)
+    stop_words = F.split(F.lit(" ".join(["", *StopWordsRemover.loadDefaultStopWords("french")])), " ")
+    recurring = counts.where("count > 1").withColumn("words", computed_once(F.split("phrase", " ")))
+    recurring = recurring.where(~F.arrays_overlap("words", stop_words)).drop("words")
+    common = recurring.orderBy(F.desc("count"), "phrase").take(vocabulary)
     uses = Counter()
     for phrase, count in common:
         uses.update(dict.fromkeys(enumerate(phrase.split(" ")), count))

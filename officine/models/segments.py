@@ -48,6 +48,8 @@ def holder_segments(catalogue: Catalogue, segments: int = 5, seed: int = 0) -> D
     profiles = materialise(holder_profiles(catalogue), "profiles")
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
+    # Small holders share a few profiles, so the iterations run over the distinct ones, weighted by their number.
+    points = assembler.transform(profiles.groupBy(*SHARES).count())
+    model = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment").fit(points)
+    return model.transform(assembler.transform(profiles)).drop("features")

@@ -56,8 +56,8 @@ def highest_id(table: DataFrame) -> int:
 
 
 def assign_ids(records: DataFrame, start: int) -> DataFrame:
-    """Give the records of one feed file consecutive ids in file order, the first being `start + 1`."""
-    return number_in_scan_order(records, "block", "id", start)
+    """Give the records of feed files consecutive ids in load and line order, the first being `start + 1`."""
+    return number_in_scan_order(records, ["load_no", "block"], "id", start)
 
 
 def replace_snapshot(current: DataFrame, incoming: DataFrame, skipped_ids: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from officine.functions.evaluation import computed_once
 from officine.operators.joins import lookup
 
 
@@ -25,7 +26,8 @@ def exact_medians(members: DataFrame, keys: Sequence[str], values: DataFrame, me
     is in many groups. Counts per band show which bands hold a group's middle, and only those are looked into.
     For the same reason no task sees a whole group.
     """
-    counts = values.groupBy(member, value).agg(F.count("*").alias("weight")).withColumn("band", band_of(value))
+    counts = values.groupBy(member, value).agg(F.count("*").alias("weight"))
+    counts = counts.withColumn("band", computed_once(band_of(value)))
     weight = F.sum("weight").alias("weight")
     holds_the_middle = F.expr("2 * through >= n AND 2 * (through - weight) <= n")
 

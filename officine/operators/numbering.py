@@ -30,29 +30,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[
         .sortWithinPartitions(*per, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias(name))
     )
-    return _close_gaps(materialise(ranked, "sorted"), per, "_block", name, 0).drop("_block")
+    return _close_gaps(materialise(ranked, "sorted"), per, ["_block"], name, 0).drop("_block")
 
 
-def number_in_scan_order(rows: DataFrame, block: str, name: str, start: int = 0) -> DataFrame:
+def number_in_scan_order(
+    rows: DataFrame, block: Sequence[str], name: str, start: int = 0, per: Sequence[str] = ()
+) -> DataFrame:
     """Number rows from `start + 1` as they come out of a file scan, without a shuffle.
 
-    `block` names each row's file split and sorts in file order. The rows may have been filtered and projected
-    since the scan, but not shuffled. They are scanned twice, so use the result inside `fixed_file_splits`.
+    The `block` columns name each row's file split and sort in file order. The rows may have been filtered and
+    projected since, but not shuffled. They are scanned twice, so use the result inside `fixed_file_splits`.
     """
-    return _close_gaps(rows.withColumn(name, F.monotonically_increasing_id()), (), block, name, start)
+    return _close_gaps(rows.withColumn(name, F.monotonically_increasing_id()), per, block, name, start)
 
 
-def _close_gaps(rows: DataFrame, per: Sequence[str], block: str, name: str, start: int) -> DataFrame:
+def _close_gaps(rows: DataFrame, per: Sequence[str], block: Sequence[str], name: str, start: int) -> DataFrame:
     """Turn numbers that are consecutive within each block into numbers that are consecutive across blocks."""
-    keys = [*per, block]
+    keys = [*per, *block]
     extents = rows.groupBy(*keys).agg(F.min(name), F.max(name), F.count("*")).collect()
     numbered = defaultdict(lambda: start)
     shifts = []
-    for *group, label, first, last, size in sorted(extents):
+    for *label, first, last, size in sorted(extents):
         if last - first + 1 != size:
             raise ValueError("rows must be numbered before they are shuffled")
-        shifts.append((*group, label, numbered[tuple(group)] + 1 - first))
-        numbered[tuple(group)] += size
+        group = tuple(label[: len(per)])
+        shifts.append((*label, numbered[group] + 1 - first))
+        numbered[group] += size
     schema = StructType([rows.schema[key] for key in keys]).add("_shift", LongType())
     table = broadcast_if_small(literal_table(rows.sparkSession, shifts, schema), len(shifts))
     shift = F.coalesce("_shift", F.raise_error("the input changed while it was being numbered"))

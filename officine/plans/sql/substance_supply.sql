@@ -5,5 +5,5 @@ WITH shares AS (
 )
 SELECT code_substance, sum(n)::BIGINT AS nb_medicaments, count(*) AS nb_laboratoires,
     first(titulaire ORDER BY n DESC, titulaire) AS top_holder, max(share) AS top_share,
-    sum(share * share) AS concentration
+    sum(n * n) / (sum(n) * sum(n)) AS concentration
 FROM shares GROUP BY code_substance

@@ -1,6 +1,6 @@
 """The steps of a load one by one, for finding out where a line is lost or changed before anything is committed.
 
-Each plan lands a feed's newest usable delivery and returns it as it stands after the step of the same name.
+Each plan lands all deliveries of a feed and returns them as they stand after the step of the same name.
 """
 
 from __future__ import annotations
@@ -12,72 +12,70 @@ from officine.jobs.intake import Intake
 from officine.operators import loading, parsing
 from officine.operators.numbering import number_in_scan_order
 from officine.plans.workspace import Workspace
-from officine.schemas import ALERTS, COMPOSITIONS, FEEDS, GROUPS, PACKS, PRODUCTS
+from officine.schemas import ALERTS, COMPOSITIONS, GROUPS, PACKS, PRODUCTS, feed_named
 from officine.session import fixed_file_splits
-from officine.sources import feeds
 from officine.sources.scratch import materialise
 from officine.sources.store import open_catalogue
 
 
-def _newest(spark: SparkSession, data_dir: str, feed: str) -> Intake:
-    workspace = Workspace(spark, data_dir)
-    return Intake(spark, FEEDS[feed], workspace.land(workspace.archive.last_usable([FEEDS[feed]])))
-
-
-def _numbered_lines(intake: Intake) -> DataFrame:
-    lines = feeds.read_feed(intake.spark, intake.usable[0].path if intake.usable else None)
-    with fixed_file_splits(intake.spark):
-        return materialise(number_in_scan_order(lines, "block", "line_no").select("line_no", "fields"), "lines")
+def _landed(spark: SparkSession, data_dir: str, name: str) -> Intake:
+    feed, workspace = feed_named(name), Workspace(spark, data_dir)
+    return Intake(spark, feed, workspace.land(workspace.archive.attempts([feed])))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
-    """Every line of the file, numbered, decoded and split into its fields."""
-    return _numbered_lines(_newest(spark, data_dir, feed))
+    """Every line of the usable files, numbered, decoded and split into its fields, with its file's width."""
+    with fixed_file_splits(spark):
+        lines = number_in_scan_order(_landed(spark, data_dir, feed).lines(), ["block"], "line_no", per=["load_no"])
+        return materialise(lines.select("delivery_id", "file_width", "line_no", "fields"), "lines")
 
 
-def drop_bad_lines(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
-    """The lines that are neither blank nor wider than the first, with their numbers in the file."""
-    intake = _newest(spark, data_dir, feed)
-    return parsing.drop_bad_lines(_numbered_lines(intake), intake.usable[0].file_width if intake.usable else 0)
+def drop_bad_lines(spark: SparkSession, data_dir: str, feed: str = GROUPS.name) -> DataFrame:
+    """The lines that are neither blank nor wider than their file's first, with their numbers in the file."""
+    return parsing.drop_bad_lines(read_feed(spark, data_dir, feed), F.col("file_width"))
 
 
 def conform_columns(spark: SparkSession, data_dir: str, feed: str = PACKS.name) -> DataFrame:
     """The kept lines as records of the feed's layout."""
-    return _newest(spark, data_dir, feed).records().select(*FEEDS[feed].layout)
+    intake = _landed(spark, data_dir, feed)
+    return intake.records().select("delivery_id", *intake.feed.layout)
 
 
 def stamp_load(spark: SparkSession, data_dir: str, feed: str = GROUPS.name) -> DataFrame:
     """The records with the time of their fetch."""
-    return _newest(spark, data_dir, feed).records().select(*FEEDS[feed].layout, "updated_at")
+    intake = _landed(spark, data_dir, feed)
+    return intake.records().select(*intake.feed.layout, "updated_at")
 
 
 def assign_ids(spark: SparkSession, data_dir: str, feed: str = ALERTS.name, start: int = 0) -> DataFrame:
-    """The records with consecutive ids in file order."""
-    records = _newest(spark, data_dir, feed).records()
+    """The records with consecutive ids, which run on from one file to the next."""
+    intake = _landed(spark, data_dir, feed)
     with fixed_file_splits(spark):
-        return materialise(loading.assign_ids(records, start).select("id", *FEEDS[feed].layout), "numbered")
+        numbered = loading.assign_ids(intake.records(), start)
+        return materialise(numbered.select("id", "delivery_id", *intake.feed.layout), "numbered")
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
-    """A keyed table with the records upserted. `added_by` is 1 for a row that is new and 0 for the others."""
-    if not FEEDS[feed].key:
+    """A keyed table with the records upserted. `added_by` is the load that brought a row's key, 0 for a stored one."""
+    key = feed_named(feed).key
+    if not key:
         raise ValueError(f"{feed} has no key")
-    records = _newest(spark, data_dir, feed).records()
-    current = open_catalogue(spark, data_dir)[feed]
-    return loading.upsert_by_key(current, records, FEEDS[feed].key, F.min("load_no").alias("added_by"))
+    current, records = open_catalogue(spark, data_dir)[feed], _landed(spark, data_dir, feed).records()
+    return loading.upsert_by_key(current, records, key, F.min("load_no").alias("added_by"))
 
 
 def replace_snapshot(spark: SparkSession, data_dir: str, feed: str = COMPOSITIONS.name) -> DataFrame:
-    """A snapshot table replaced by the records, or as it is if there are none."""
-    if FEEDS[feed].key:
+    """A snapshot table replaced by its newest usable file, or as it is if there is none."""
+    if feed_named(feed).key:
         raise ValueError(f"{feed} is not a snapshot")
-    current = open_catalogue(spark, data_dir)[feed]
-    intake = _newest(spark, data_dir, feed)
+    current, intake = open_catalogue(spark, data_dir)[feed], _landed(spark, data_dir, feed)
+    if not intake.usable:
+        return current
     with fixed_file_splits(spark):
-        return materialise(loading.replace_snapshot(current, intake.records()), feed) if intake.usable else current
+        return materialise(loading.replace_snapshot(current, intake.records(intake.usable[-1:])), feed)
 
 
 def log_load(spark: SparkSession, data_dir: str, feed: str = ALERTS.name) -> DataFrame:
-    """The whole load log, after the delivery has been loaded into a store made for the occasion."""
+    """The whole load log, after the usable files have been loaded into a store made for the occasion."""
     workspace = Workspace(spark, data_dir)
-    return workspace.load(workspace.archive.last_usable([FEEDS[feed]])).catalogue().log
+    return workspace.load(workspace.archive.usable([feed_named(feed)])).catalogue().log

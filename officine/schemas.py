@@ -164,3 +164,9 @@ TABLE_SCHEMAS = {
         cis=StringType(),
     ),
 }
+
+
+def feed_named(name: str) -> Feed:
+    if name not in FEEDS:
+        raise ValueError(f"unknown feed: {name}; the feeds are {', '.join(FEEDS)}")
+    return FEEDS[name]

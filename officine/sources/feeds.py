@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from officine.operators.parsing import drop_blank_lines, split_lines
-from officine.schemas import ENCODING, FEEDS
+from officine.schemas import ENCODING, FEEDS, feed_named
 
 FIRST_HTTP_ERROR = 400
 
@@ -48,9 +48,7 @@ def by_feed(deliveries: Iterable[Delivery]) -> dict[str, list[Delivery]]:
     return {name: backlog for name, backlog in backlogs.items() if backlog}
 
 
-def folder_deliveries(
-    feed_dir: str, fetched_at: datetime | None = None, encoding: str = ENCODING
-) -> list[Delivery]:
+def folder_deliveries(feed_dir: str, fetched_at: datetime | None = None, encoding: str = ENCODING) -> list[Delivery]:
     """One delivery per feed for a folder of downloaded files, stamped now unless a time is given."""
     stamp = fetched_at or datetime.now(timezone.utc)
     if stamp.tzinfo:
@@ -63,10 +61,7 @@ def folder_deliveries(
 
 def relocate(deliveries: Iterable[Delivery], paths: Mapping[str, str] | None) -> list[Delivery]:
     """Read the feeds named in `paths` from there instead of where they landed."""
-    paths = paths or {}
-    unknown = sorted(paths.keys() - FEEDS.keys())
-    if unknown:
-        raise ValueError(f"unknown feeds: {', '.join(unknown)}")
+    paths = {feed_named(name).name: path for name, path in (paths or {}).items()}
     return [
         replace(delivery, path=paths[delivery.feed], http_status=200, file_width=None)
         if delivery.feed in paths

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from officine.jobs.intake import Intake
-from officine.schemas import FEEDS, TABLE_SCHEMAS, Feed
+from officine.schemas import TABLE_SCHEMAS, Feed, feed_named
 from officine.sources.feeds import Delivery, in_fetch_order
 from officine.sources.files import Files
 from officine.sources.releases import Releases
@@ -29,11 +29,10 @@ def announce(spark: SparkSession, landing_dir: str, deliveries: Iterable[Deliver
     """Write the receipts of deliveries whose files are complete. Announcing one again changes nothing."""
     files = Files(spark)
     for delivery in in_fetch_order(deliveries):
-        if delivery.feed not in FEEDS:
-            raise ValueError(f"unknown feed: {delivery.feed}")
+        feed = feed_named(delivery.feed)
         receipt = {name: getattr(delivery, name) for name in RECEIPT_SCHEMA.names}
         receipt["path"] = delivery.path and files.absolute(delivery.path)
-        name = f"{delivery.fetched_at:%Y%m%dT%H%M%S%f}-{delivery.feed}-{delivery.delivery_id}.json"
+        name = f"{delivery.fetched_at:%Y%m%dT%H%M%S%f}-{feed.name}-{delivery.delivery_id}.json"
         with suppress(FileExistsError):
             files.create_text(f"{landing_dir}/receipts/{name}", json.dumps(receipt, default=datetime.isoformat))
 

@@ -198,7 +198,7 @@ def test_a_store_goes_on_from_the_ids_of_its_seed(spark, tmp_path, deliver):
 
 
 def test_an_unknown_feed_cannot_be_relocated(spark, feed_dir, tmp_path):
-    with pytest.raises(ValueError, match="unknown feeds: tarifs"):
+    with pytest.raises(ValueError, match="unknown feed: tarifs"):
         refresh_all(spark, str(feed_dir), str(tmp_path / "store"), paths={"tarifs": "x"})
 
 
