@@ -55,7 +55,7 @@ def classify_benefit_opinions(catalogue: Catalogue, buckets: int = 2**16) -> Dat
 
 
 def assessment_topics(
-    catalogue: Catalogue, topics: int = 10, min_weight: float = 0.25, vocabulary: int = 10_000, seed: int = 0
+    catalogue: Catalogue, topics: int = 8, min_weight: float = 0.25, vocabulary: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """Tag every benefit and added-benefit opinion with its themes, one row per opinion and theme.
 
@@ -112,7 +112,16 @@ def _tag_texts(texts: DataFrame, topics: int, min_weight: float, vocabulary: int
     counted = CountVectorizerModel.from_vocabulary(terms, "phrases", "features", binary=True).transform(texts)
     # Mini-batches are large enough to be steady, and together at least as large as the corpus.
     batch_share = min(1.0, max(1 / BATCHES, MIN_BATCH_TEXTS / n_texts))
-    model = LDA(k=topics, seed=seed, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
+    model = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=BATCHES,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        # On texts this short, a sparser prior locks each phrase into whichever theme it starts in.
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+    ).fit(counted)
     themes = model.describeTopics(TERMS_PER_TOPIC).collect()
     names = literal_table(
         spark,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
 from officine.functions.lines import field_count
-from officine.operators.joins import broadcast_if_small
+from officine.operators.joins import broadcast_if_small, union_all
 from officine.operators.parsing import conform_columns, drop_bad_lines, split_lines
 from officine.schemas import FEEDS, Feed
 from officine.sources.feeds import Delivery, by_feed, in_fetch_order
@@ -20,6 +20,7 @@ from officine.sources.files import Files, unique_child
 from officine.sources.tables import literal_table, read_table
 
 _HEAD_LINES = 100
+_HEADS_PER_SCAN = 32
 _DETAILS = "delivery_id long, feed string, fetched_at timestamp_ntz, file_width int, load_no int"
 
 
@@ -97,9 +98,12 @@ class Archive:
         starts = self._first_line_ids(deliveries)
         if not starts:
             return {}
-        heads = (f"(delivery_id = {key} AND line_id < {start + _HEAD_LINES})" for key, start in starts.items())
-        widths = _first_widths(self.lines.where(" OR ".join(heads)))
-        unsettled = [delivery for delivery in deliveries if delivery.delivery_id in starts.keys() - widths.keys()]
+        # As plain comparisons, the heads reach the Parquet reader, which then skips the pages in between.
+        heads = [f"(delivery_id = {key} AND line_id < {start + _HEAD_LINES})" for key, start in starts.items()]
+        scans = (" OR ".join(heads[at : at + _HEADS_PER_SCAN]) for at in range(0, len(heads), _HEADS_PER_SCAN))
+        widths = _first_widths(union_all(map(self.lines.where, scans)))
+        all_blank = starts.keys() - widths.keys()
+        unsettled = [delivery for delivery in deliveries if delivery.delivery_id in all_blank]
         return {**widths, **_first_widths(self._lines_of(unsettled))} if unsettled else widths
 
     def _lines_of(self, deliveries: Iterable[Delivery]) -> DataFrame:
