@@ -1,4 +1,8 @@
-"""Telling sets apart without gathering them."""
+"""Telling rows and sets apart without moving them.
+
+A fingerprint is three 64-bit hashes. Equal inputs give equal fingerprints, and different ones are as good as
+certain not to, even among trillions. The hashes are not meant to withstand input that is forged to collide.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def set_fingerprint(*columns: str) -> Column:
-    """An aggregate over distinct rows that is equal for equal sets and as good as certain to differ otherwise.
-
-    It consists of the set's size and 192 bits of hash that do not depend on the order of its rows. So it can be
-    computed piecewise, and it stays the same size however large the set is.
-    """
+def _hashes(columns: tuple[str, ...]) -> list[str]:
     # Hash functions skip nulls, so each value comes with whether it is one.
     row = ", ".join(f"{name} IS NULL, {name}" for name in columns)
-    hashes = ", ".join(f"bit_xor(xxhash64({seed}, {row})) AS hash_{seed}" for seed in range(3))
-    return F.expr(f"struct(count(*) AS size, {hashes})")
+    return [f"xxhash64({seed}, {row})" for seed in range(3)]
+
+
+def row_fingerprint(*columns: str) -> Column:
+    """A stand-in for the values of a row, however long they are. Null differs from the empty string."""
+    return F.struct(*map(F.expr, _hashes(columns)))
+
+
+def set_fingerprint(*columns: str) -> Column:
+    """An aggregate that stands for a set of distinct rows. It ignores their order, so it is computed piecewise."""
+    return F.struct(*(F.expr(f"bit_xor({value})") for value in _hashes(columns)))

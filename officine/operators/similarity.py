@@ -53,6 +53,7 @@ def _candidates(postings: DataFrame, per_key: int) -> DataFrame:
 
     A key is an item and a `variant`: either a subset of the set's more common items or, if negative, the set's
     size class, through which large sets find each other. A key offers `per_key` sets however many file under it.
+    The bound counts common items by the two masks, and rare ones by a 64-bit sketch of the keys where they met.
     """
     keyed = postings.withColumn("rest", F.expr("mask & (bit - 1)"))
     keyed = keyed.withColumn("choices", F.expr(f"shiftleft(1, least(bit_count(rest), {COMPANIONS}))"))
@@ -75,7 +76,7 @@ def _candidates(postings: DataFrame, per_key: int) -> DataFrame:
         lookup(keyed, offers.hint("merge"), ["item", "variant"], "inner")
         .where("owner != other")
         .groupBy("owner", "other", "size", "other_size", F.expr("bit_count(mask & other_mask) AS common"))
-        .agg(F.expr("count(DISTINCT IF(bit = 0, item, NULL)) AS rare"))
+        .agg(F.expr("bit_count(bit_or(IF(bit = 0, shiftleft(1L, hash(item)), 0))) AS rare"))
         .selectExpr("owner", "other", "size", "other_size", "common + rare AS shared")
     )
 

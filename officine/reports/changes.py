@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
+from officine.functions.fingerprints import row_fingerprint
 from officine.functions.values import from_cents, price_cents
 from officine.operators.joins import union_all
 from officine.operators.loading import last_per_key
@@ -35,7 +36,8 @@ def product_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
     """
     fields = [name for name in PRODUCTS.layout if name != PRODUCTS.key]
     newest = archive.last_usable([PRODUCTS])
-    fetched = _as_loaded(archive, PRODUCTS, newest, fields).select("cis", F.struct(*fields).alias("new"))
+    records = archive.records(PRODUCTS, newest).where("cis IS NOT NULL")
+    fetched = records.groupBy("cis").agg(F.max_by(F.struct(*fields), "line_id").alias("new"))
     stored = catalogue.products.where("cis IS NOT NULL").select("cis", F.struct(*fields).alias("old"))
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in fields)
     added, missing = F.col("old").isNull(), F.col("new").isNull()
@@ -113,7 +115,8 @@ def pack_price_changes(archive: Archive) -> DataFrame:
 def snapshot_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
     """How many rows each usable snapshot file adds, removes and keeps, against the file or stored table before it.
 
-    Rows are compared whole and repeats count. One aggregation finds how often each row occurs in each snapshot.
+    Rows are compared whole and repeats count. One aggregation finds how often each row occurs in each snapshot,
+    and it shuffles the rows' fingerprints, not their texts.
     """
     backlogs = by_feed(archive.usable(SNAPSHOT_FEEDS))
     none = literal_table(archive.spark, [], "delivery_id long, feed string, n_added long, n_removed long, n_kept long")
@@ -127,7 +130,7 @@ def snapshot_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
 
 def _compare_snapshots(catalogue: Catalogue, archive: Archive, feed: Feed, backlog: Sequence[Delivery]) -> DataFrame:
     rows = union_all([catalogue[feed.name].withColumn("load_no", F.lit(0)), archive.records(feed, backlog)])
-    copies = rows.groupBy(*feed.layout).agg(
+    copies = rows.groupBy(row_fingerprint(*feed.layout)).agg(
         *(F.expr(f"count_if(load_no = {load_no}) AS in_{load_no}") for load_no in range(len(backlog) + 1))
     )
     totals = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
+from officine.functions.fingerprints import row_fingerprint
 from officine.functions.lines import field_count, field_value, line_text
 from officine.operators.joins import union_all
 from officine.schemas import ENCODING, FEEDS, KEYED_FEEDS, Feed
@@ -77,15 +78,15 @@ def rejected_lines(archive: Archive) -> DataFrame:
 def feed_key_conflicts(archive: Archive) -> DataFrame:
     """The keys that a product or pack file holds more than once, with the line that an upsert would keep.
 
-    `n_versions` is 1 if the records merely repeat. Records are told apart by a digest, to keep the shuffle small.
+    `n_versions` is 1 if the records merely repeat. Records are told apart by fingerprint, to keep the shuffle small.
     """
     usable = archive.usable(KEYED_FEEDS)
     records = union_all(
-        archive.records(feed, usable).selectExpr(
+        archive.records(feed, usable).select(
             "delivery_id",
-            f"{feed.key} AS key_value",
+            F.col(feed.key).alias("key_value"),
             "feed",
-            f"unhex(md5(array_join(array({', '.join(feed.layout)}), chr(9), ''))) AS version",
+            row_fingerprint(*feed.layout).alias("version"),
             "line_id",
         )
         for feed in KEYED_FEEDS

@@ -25,6 +25,9 @@ from officine.sources.catalogue import Catalogue
 from officine.sources.files import Files, unique_child
 from officine.sources.tables import literal_table, read_json, read_table, table_path
 
+# Bloom filters let a look-up of one product skip nearly all of a table, whatever order its rows are in.
+_PRODUCT_INDEX = {"parquet.bloom.filter.enabled#cis": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 ENTRY_SCHEMA = (
     StructType(list(LOG_SCHEMA))
     .add("delivery_id", LongType())
@@ -108,7 +111,7 @@ class Store:
     def write(self, feed: Feed, rows: DataFrame) -> str:
         """Write a new version of a table and return its location. Nobody reads it before it is committed."""
         location = unique_child(feed.name, "version")
-        rows.select(*feed.columns).write.parquet(f"{self.root}/{location}")
+        rows.select(*feed.columns).write.options(**_PRODUCT_INDEX).parquet(f"{self.root}/{location}")
         return location
 
     def commit(self, entries: Sequence[LogEntry]) -> list[LogEntry]:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from officine import Archive, Catalogue, Delivery, open_catalogue
+from officine import Archive, Catalogue, Delivery, Store, open_catalogue
 from officine.jobs.intake import Intake
 from officine.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from officine.operators.loading import replace_snapshot, upsert_by_key
@@ -16,7 +16,7 @@ from officine.plans.directory import PLANS
 from officine.reports import assessments, generics, holders, search
 from officine.schemas import ALERTS, PRODUCTS
 from officine.sources.scratch import ScratchTable, shared_folder
-from tests.helpers import STORED_AT, rows, settings
+from tests.helpers import STORED_AT, query_rows, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTING_MODULES = {module.__name__ for module in (audits, dashboard, history, market, products)}
@@ -54,6 +54,15 @@ def test_filters_and_column_choices_reach_the_scans(spark, awkward_dir):
     assert "In(delivery_id" in plan_of(archive.records(PRODUCTS, archive.usable()))
 
 
+def test_a_large_table_is_written_with_a_bloom_filter_on_the_product_code(spark, empty_dir, tmp_path):
+    alerts = spark.range(0, 200_000, 1, 1).selectExpr(
+        "id", "string(id) AS cis", "'' AS type_info", "'' AS lien_html", "localtimestamp() AS updated_at"
+    )
+    location = Store.create(spark, str(tmp_path), empty_dir).write(ALERTS, alerts)
+    chunks = f"parquet_metadata('{tmp_path}/{location}/*.parquet')"
+    assert query_rows(empty_dir, f"SELECT path_in_schema FROM {chunks} WHERE bloom_filter_length > 0") == [("cis",)]
+
+
 @pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, hot_key):
     facts = spark.range(0, 300_000, 1, 8).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, string(id % 1000)) AS key")
