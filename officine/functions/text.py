@@ -53,3 +53,18 @@ def link_target(html: Column) -> Column:
     """The first properly quoted `href` value in a piece of HTML, as written. Null if there is none."""
     attribute = F.regexp_substr(html, F.lit("""(?i)href=(?:"[^"]*"|'[^']*')"""))
     return F.regexp_extract(attribute, r"(?s)=.(.*).", 1)
+
+
+def words(text: Column) -> Column:
+    """All words of a text in small letters, without markup, digits or punctuation."""
+    return F.regexp_extract_all(_prose(text), F.lit(r"\p{L}+"), 0)
+
+
+def phrases(text: Column) -> Column:
+    """Every two words of a text that only a space separates, in small letters."""
+    word_and_the_next = r"(?=(\p{L}++ \p{L}+))?\p{L}+"
+    return F.array_remove(F.regexp_extract_all(_prose(text), F.lit(word_and_the_next), 1), "")
+
+
+def _prose(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), "</?[a-z][^<>]*>", ".")

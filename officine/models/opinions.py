@@ -1,42 +1,18 @@
-"""Learning from the prose of the assessments: the grade that an opinion implies, and recurring themes."""
+"""Learning the benefit grade from the prose of an assessment."""
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import NGram
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from officine.functions.evaluation import computed_once
-from officine.functions.text import non_blank
+from officine.functions.text import non_blank, words
 from officine.models.learning import classify, is_held_out
-from officine.operators.joins import broadcast_if_small, lookup, union_all
-from officine.schemas import ADDED_BENEFIT, BENEFIT
 from officine.sources.catalogue import Catalogue
-from officine.sources.scratch import materialise
-from officine.sources.tables import literal_table
 
 # The benefit grades, from lowest to highest.
 GRADES = ("Insuffisant", "Faible", "Modéré", "Important", "Majeur")
 
-TERMS_PER_TOPIC = 5
-BATCHES = 20
-MIN_BATCH_TEXTS = 1000
-_MARKUP = "</?[a-z][^<>]*>"
-_TAGS = "text_key string, topic_id int, weight double, topic_terms array<string>"
-
-
-def words(text: Column) -> Column:
-    """All words of a text in small letters, without markup, digits or punctuation."""
-    return F.regexp_extract_all(F.regexp_replace(F.lower(text), _MARKUP, " "), F.lit(r"\p{L}+"), 0)
-
-
-def _with_word_pairs(texts: DataFrame) -> DataFrame:
-    return NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)
-
 
 def classify_benefit_opinions(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
     """Each benefit opinion's listed grade and the grade that its words and word pairs imply.
@@ -50,90 +26,6 @@ def classify_benefit_opinions(catalogue: Catalogue, buckets: int = 2**16) -> Dat
         F.when(grade.isin(*GRADES), grade).alias("actual_grade"),
         words(F.col("libelle_smr")).alias("words"),
     )
-    examples = _with_word_pairs(opinions).withColumn("tokens", F.concat("words", "pairs"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(opinions)
+    examples = paired.withColumn("tokens", F.concat("words", "pairs"))
     return classify(examples, "actual_grade", "predicted_grade", buckets).drop("words", "pairs", "tokens")
-
-
-def assessment_topics(
-    catalogue: Catalogue, topics: int = 8, min_weight: float = 0.25, vocabulary: int = 10_000, seed: int = 0
-) -> DataFrame:
-    """Tag every benefit and added-benefit opinion with its themes, one row per opinion and theme.
-
-    Themes are learned by latent Dirichlet allocation over two-word phrases, and `topic_terms` gives a theme's
-    most typical ones. An opinion gets its strongest theme and any other with at least `min_weight` of it. One
-    without a recurring phrase gets a single row with no theme. Each distinct text is learned and tagged once,
-    so a dossier that covers many products does not become a theme of its own.
-    """
-    opinions = union_all(
-        catalogue[feed.name].selectExpr(f"'{feed.name}' AS table_name", "id", "cis", f"libelle_{feed.name} AS text")
-        for feed in (BENEFIT, ADDED_BENEFIT)
-    )
-    opinions = opinions.where(non_blank(F.col("text"))).withColumn("text_key", F.md5("text"))
-    texts = opinions.select("text").distinct().select(F.md5("text").alias("text_key"), "text")
-    tags = _tag_texts(materialise(_phrases(texts), "phrases"), topics, min_weight, vocabulary, seed)
-    return lookup(opinions, tags, ["text_key"]).select("table_name", "id", "cis", "topic_id", "topic_terms", "weight")
-
-
-def _phrases(texts: DataFrame) -> DataFrame:
-    """Per `text_key`, the `phrases` of two words that only a space separates."""
-    plain = F.regexp_replace(F.lower("text"), _MARKUP, ".")
-    overlapping_pairs = F.lit(r"(?=(\p{L}++ \p{L}+))\p{L}+|\p{L}+")
-    return texts.select("text_key", F.regexp_extract_all(plain, overlapping_pairs, 1).alias("phrases"))
-
-
-def _expressions(texts: DataFrame, n_texts: int, vocabulary: int) -> list[str]:
-    """The phrases that can make a theme, among the `vocabulary` most common ones.
-
-    Such a phrase has no stop word and recurs without being the house style. It is also a fixed expression: it
-    accounts for over a third of the uses of one of its words, which rules out words that merely happen to meet.
-    """
-    counts = texts.select(F.explode(F.array_distinct("phrases")).alias("phrase")).groupBy("phrase").count()
-    stop_words = F.split(F.lit(" ".join(["", *StopWordsRemover.loadDefaultStopWords("french")])), " ")
-    recurring = counts.where("count > 1").withColumn("words", computed_once(F.split("phrase", " ")))
-    recurring = recurring.where(~F.arrays_overlap("words", stop_words)).drop("words")
-    common = recurring.orderBy(F.desc("count"), "phrase").take(vocabulary)
-    uses = Counter()
-    for phrase, count in common:
-        uses.update(dict.fromkeys(enumerate(phrase.split(" ")), count))
-    return [
-        phrase
-        for phrase, count in common
-        if n_texts // 1000 <= count <= max(10, n_texts // 6)
-        and any(3 * count > uses[word] for word in enumerate(phrase.split(" ")))
-    ]
-
-
-def _tag_texts(texts: DataFrame, topics: int, min_weight: float, vocabulary: int, seed: int) -> DataFrame:
-    spark = texts.sparkSession
-    n_texts = texts.count()
-    terms = _expressions(texts, n_texts, vocabulary)
-    if not terms:
-        return literal_table(spark, [], _TAGS)
-    counted = CountVectorizerModel.from_vocabulary(terms, "phrases", "features", binary=True).transform(texts)
-    # Mini-batches are large enough to be steady, and together at least as large as the corpus.
-    batch_share = min(1.0, max(1 / BATCHES, MIN_BATCH_TEXTS / n_texts))
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=BATCHES,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-        # On texts this short, a sparser prior locks each phrase into whichever theme it starts in.
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-    ).fit(counted)
-    themes = model.describeTopics(TERMS_PER_TOPIC).collect()
-    names = literal_table(
-        spark,
-        [(theme.topic, [terms[index] for index in theme.termIndices]) for theme in themes],
-        "topic_id int, topic_terms array<string>",
-    )
-    weight = F.col("weight")
-    return (
-        model.transform(counted)
-        .select("text_key", computed_once(vector_to_array("topicDistribution")).alias("weights"))
-        .selectExpr("text_key", "array_max(weights) AS strongest", "posexplode(weights) AS (topic_id, weight)")
-        .where((weight > 0) & (weight >= F.least("strongest", F.lit(min_weight))))
-        .join(broadcast_if_small(names, topics), "topic_id")
-        .drop("strongest")
-    )

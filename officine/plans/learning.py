@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from officine.models import companies, competitors, opinions, packs, segments
+from officine.models import companies, competitors, opinions, packs, segments, topics
 from officine.sources.archive import Archive
 from officine.sources.store import open_catalogue
 
@@ -26,7 +26,7 @@ def classify_benefit_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assessment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of each opinion."""
-    return opinions.assessment_topics(open_catalogue(spark, data_dir))
+    return topics.assessment_topics(open_catalogue(spark, data_dir))
 
 
 def holder_segments(spark: SparkSession, data_dir: str) -> DataFrame:

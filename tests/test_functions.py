@@ -44,6 +44,8 @@ CASES = {
     },
     values.compact_date: {"99991231": date(9999, 12, 31), **dict.fromkeys(["20210229", "18991231", "202001011", None])},
     text.name_key: {"Labo. d'Été-2 ": "LABODETE2", "ýÿæß": "Y", "": "", None: None},
+    text.words: {"L'ÉTÉ<br>2 < 3 mg.": ["l", "été", "mg"], "": [], None: None},
+    text.phrases: {"Un gain NET, <b>très</b> bref effet": ["un gain", "gain net", "bref effet"], None: None},
     text.link_target: {
         "<a HREF='/a?x=1&amp;y'>": "/a?x=1&amp;y",
         "href=\"/open href='/b'": "/b",

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from officine import Catalogue, open_catalogue
-from officine.models import opinions, packs
+from officine.models import opinions, packs, topics
 from officine.plans import learning
 from officine.schemas import PRODUCTS
 from tests.helpers import archive_of, catalogue_of, feed_line, query_rows, read_rows, rows, write_tables
@@ -180,15 +180,26 @@ def test_planted_themes_are_told_apart(spark):
     texts += [f"Dossier {number}" for number in range(500)]
     smr = [{"libelle_smr": text} for text in texts]
     catalogue = catalogue_of(spark, smr=smr, asmr=[{"libelle_asmr": texts[0]}, {}])
-    tags = opinions.assessment_topics(catalogue, topics=2, min_weight=0.5).collect()
+    tags = topics.assessment_topics(catalogue).collect()
     assert len(tags) == len(texts) + 1
     for tag in tags:
         if tag.id <= 200:
-            assert set(tag.topic_terms[:4]) == set(themes[(tag.id - 1) % 2])
+            assert (set(tag.topic_terms), tag.weight) == (set(themes[(tag.id - 1) % 2]), 1)
         else:
             assert tag.topic_id is None
 
 
+def test_themes_follow_the_grades_that_they_never_saw(spark, sample_dir):
+    grades = {row["id"]: row["valeur_smr"] for row in read_rows(sample_dir, "smr")}
+    tags = learning.assessment_topics(spark, sample_dir).where("table_name = 'smr' AND topic_id <= 4 AND weight > 0.5")
+    by_theme = defaultdict(Counter)
+    for tag in tags.collect():
+        by_theme[tag.topic_id][grades[tag.id]] += 1
+    leading = [(*counts.most_common(1)[0], counts.total()) for counts in by_theme.values()]
+    assert len({grade for grade, _, _ in leading}) == 4
+    assert all(count > total / 2 for _, count, total in leading)
+
+
 def test_companies_are_merged_on_evidence_and_kept_apart_without(spark, tmp_path):
     # Made-up holders, with deliberate misspellings and one name in the wrong encoding.
     portfolios = {
