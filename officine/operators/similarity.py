@@ -1,11 +1,13 @@
-"""Each set's most similar other sets by Jaccard similarity, in work that grows linearly with the input.
+"""Each set's most similar other sets by Jaccard similarity, without comparing all of them.
 
 Comparing all sets that share an item is quadratic as soon as one item is common. This search rests on a bound
 instead: among the sets that share some given items with mine, the smallest guarantee the highest similarity.
 So every set files itself under a few combinations of its items, each combination names its smallest sets, and
 only those become candidates. The similarity of the candidates that remain is then counted exactly.
 
-The choice is approximate. On long-tailed data it finds over 95% of the best possible total similarity.
+How good the choice is depends on the data, so it is measured and not assumed. The true best matches of some
+probe sets are worked out exactly, and the search is widened until it comes close enough to them. On long-tailed
+data the narrowest search does; at its widest, the search is exact.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from officine.operators.joins import broadcast_if_small, lookup
-from officine.sources.scratch import materialise
+from officine.sources.scratch import ScratchTable, materialise
 from officine.sources.tables import literal_table
 
 # The most common items get one bit each in a set's mask, which must fit a positive long.
@@ -23,15 +25,43 @@ COMMON_ITEMS = 63
 # An item is combined with up to so many of its set's common items. Small sets have the closest matches to find.
 COMPANIONS = "CASE WHEN size <= 16 THEN 4 WHEN size <= 64 THEN 2 ELSE 0 END"
 MOST_COMPANIONS = 4
+PROBES = 50
 
 
-def most_similar_sets(contents: DataFrame, top: int, min_size: int = 1) -> DataFrame:
-    """Up to `top` matches per set, as `owner`, `other`, `place`, `shared` and `similarity`.
+def most_similar_sets(contents: DataFrame, top: int, min_size: int = 1, quality: float = 0.95) -> DataFrame:
+    """Up to `top` matches for every set, as `owner`, `other`, `place`, `shared` and `similarity`.
 
-    `contents` holds distinct, non-null rows of `owner` and `item`. Sets below `min_size` take no part.
+    `contents` holds distinct, non-null rows of `owner` and `item`. Sets below `min_size` take no part. On the
+    probes, the similarities add up to at least the share `quality` of the best possible.
     """
+    if top < 1 or not 0 < quality < 1:
+        raise ValueError("top must be positive, and quality between 0 and 1")
     postings = _postings(materialise(contents, "sets"), min_size)
-    shortlist = _best(_candidates(postings, top + 1), 2 * top + 2).drop("shared", "similarity", "place")
+    ideal = _ideal_totals(postings, top)
+    found = F.sum(F.when(F.col("owner").isin(list(ideal)), F.col("similarity")))
+    breadth = top + 1
+    matches = ScratchTable(_search(postings, top, breadth), "matches")
+    while (matches.rows.agg(found).first()[0] or 0) < quality * sum(ideal.values()):
+        breadth *= 4
+        matches.replace(_search(postings, top, breadth))
+    return matches.rows
+
+
+def _ideal_totals(postings: DataFrame, top: int) -> dict:
+    """The summed similarity of the true best matches of each probe, at a cost that is linear in the input."""
+    probes = postings.select("owner").distinct().orderBy(F.xxhash64("owner")).limit(PROBES)
+    theirs = postings.selectExpr("item", "owner AS other", "size AS other_size")
+    overlaps = (
+        lookup(theirs, postings.join(broadcast_if_small(probes, PROBES), "owner"), ["item"], "inner")
+        .where("owner != other")
+        .groupBy("owner", "other", "size", "other_size")
+        .agg(F.count("*").alias("shared"))
+    )
+    return dict(_best(overlaps, top).groupBy("owner").sum("similarity").collect())
+
+
+def _search(postings: DataFrame, top: int, breadth: int) -> DataFrame:
+    shortlist = _best(_candidates(postings, breadth), 2 * breadth).drop("shared", "similarity", "place")
     return _best(_count_shared(shortlist, postings), top).select("owner", "other", "place", "shared", "similarity")
 
 

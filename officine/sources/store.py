@@ -1,6 +1,7 @@
 """A folder of catalogue tables that can be refreshed while they are being read.
 
-    <root>/store.json                      the tables that the store started from
+    <root>/store.json                      where the store started from
+    <root>/<table>.parquet                 the starting table, unless that lies in another folder
     <root>/<table>/version-<unique>/       the Parquet written by one load
     <root>/scrape_log/<first id>.json      the log rows of one load
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from officine.operators.loading import highest_id
 from officine.schemas import CATALOGUE_SCHEMAS, FEEDS, LOG, LOG_SCHEMA, OK, Feed
 from officine.session import run_all
 from officine.sources.catalogue import Catalogue
@@ -66,7 +68,7 @@ class Store:
         self._files = Files(spark)
         self._log_dir = f"{root}/{LOG}"
         origin = json.loads(self._files.read_text(_marker(root)))
-        self._seed_dir = origin["seed_dir"] or f"{root}/empty"
+        self._seed_dir = origin["seed_dir"] or root
         self._last_seed_id = origin["last_log_id"]
         logged = self._own_log().collect() if self._files.names(self._log_dir) else []
         self.entries = sorted((LogEntry(**row.asDict()) for row in logged), key=lambda entry: entry.id)
@@ -75,17 +77,19 @@ class Store:
     def create(cls, spark: SparkSession, root: str, seed_dir: str | None = None) -> Store:
         """Open the store at `root`, creating it first if there is none.
 
-        A new store starts from the tables in `seed_dir`, which are read in place and never changed. Without
-        one, it gets the seven tables and the log, empty but with their schemas.
+        A new store starts from the tables in `seed_dir`, or else from those that `root` already holds. They are
+        read in place and never changed. In `root`, missing ones are created empty, with their schemas.
         """
         files = Files(spark)
         if not files.exists(_marker(root)):
-            if seed_dir:
-                last_id = read_table(spark, seed_dir, LOG).agg(F.max("id")).first()[0]
-                origin = {"seed_dir": files.absolute(seed_dir), "last_log_id": last_id or 0}
-            else:
-                _create_empty_tables(spark, f"{root}/empty")
-                origin = {"seed_dir": None, "last_log_id": 0}
+            if seed_dir is None:
+                _create_missing_tables(spark, root)
+            elif files.exists(_marker(seed_dir)):
+                raise ValueError(f"{seed_dir} is itself a store; load into it directly")
+            origin = {
+                "seed_dir": seed_dir and files.absolute(seed_dir),
+                "last_log_id": highest_id(read_table(spark, seed_dir or root, LOG)),
+            }
             files.make_folder(f"{root}/{LOG}")
             files.create_text(_marker(root), json.dumps(origin))
         return cls(spark, root)
@@ -156,7 +160,7 @@ def _marker(root: str) -> str:
     return f"{root}/store.json"
 
 
-def _create_empty_tables(spark: SparkSession, folder: str) -> None:
+def _create_missing_tables(spark: SparkSession, folder: str) -> None:
     def create(name: str) -> None:
         literal_table(spark, [], CATALOGUE_SCHEMAS[name]).write.mode("ignore").parquet(table_path(folder, name))
 

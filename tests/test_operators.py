@@ -14,6 +14,7 @@ from officine.operators.joins import lookup
 from officine.operators.median import exact_medians
 from officine.operators.numbering import number_rows
 from officine.operators.pairs import count_together
+from officine.operators.similarity import most_similar_sets
 from officine.operators.typos import one_edit_pairs
 from officine.sources.scratch import ScratchTable
 from officine.sources.tables import literal_table
@@ -78,6 +79,23 @@ def test_all_words_one_edit_apart_are_found(spark):
     assert sorted(rows(found)) == sorted({tuple(sorted(pair)) for pair in edits if pair[0] != pair[1]})
 
 
+@pytest.mark.parametrize("shape", ["no item is common", "sets have twins", "a third are the same"])
+def test_similar_sets_are_nearly_the_best_on_any_data(spark, draw, shape):
+    sets = [draw.sample(range(300), draw.randint(5, 25)) for _ in range(900)]
+    if shape == "sets have twins":
+        sets = sets[:150] * 6
+    elif shape == "a third are the same":
+        sets[:300] = [sets[0]] * 300
+    matrix = np.array([np.isin(range(300), items) for items in sets], dtype=float)
+    shared = matrix @ matrix.T
+    similarity = shared / (np.add.outer(shared.diagonal(), shared.diagonal()) - shared) - np.eye(len(sets))
+
+    contents = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    matches = most_similar_sets(literal_table(spark, contents, "owner int, item int"), top=5).collect()
+    assert all(match.similarity == similarity[match.owner, match.other] for match in matches)
+    assert sum(match.similarity for match in matches) >= 0.93 * np.sort(similarity)[:, -5:].sum()
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, draw):
     names = [str(number) for number in draw.sample(range(10**6), 1500)]
     chain, star, loop = names[:1000], names[1000:1499], names[1499:]

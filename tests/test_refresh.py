@@ -11,7 +11,7 @@ from officine.jobs.refresh import RefreshFailed
 from officine.plans import loads
 from officine.schemas import ALERTS, CATALOGUE_SCHEMAS, FEEDS, PACKS, PRODUCTS
 from officine.sources.store import ConcurrentLoad
-from tests.helpers import STORED_AT, archive_of, assert_matches_statement, feed_line, rows, write_tables
+from tests.helpers import STORED_AT, archive_of, assert_matches_statement, feed_line, rows, table_of, write_tables
 
 FIRST, SECOND, THIRD = (datetime(2025, month, 1, 7, 0, 0, 500) for month in (2, 3, 4))
 
@@ -47,7 +47,7 @@ def reopened(store):
 def test_a_new_store_has_all_tables_with_their_schemas(spark, tmp_path):
     catalogue = Store.create(spark, str(tmp_path)).catalogue()
     for name, schema in CATALOGUE_SCHEMAS.items():
-        assert spark.read.parquet(f"{tmp_path}/empty/{name}.parquet").schema == catalogue[name].schema == schema
+        assert spark.read.parquet(f"{tmp_path}/{name}.parquet").schema == catalogue[name].schema == schema
         assert catalogue[name].isEmpty()
 
 
@@ -197,6 +197,17 @@ def test_a_store_goes_on_from_the_ids_of_its_seed(spark, tmp_path, deliver):
     assert rows(open_catalogue(spark, seed).alerts.select("id", "cis")) == [(70, "old")]
 
 
+def test_a_folder_of_tables_becomes_a_store_without_losing_them(spark, tmp_path, deliver):
+    root = str(tmp_path / "tables")
+    table_of(spark, "specialites", [{"cis": "old"}]).write.parquet(f"{root}/specialites.parquet")
+    refresh(Store.create(spark, root), [deliver(PRODUCTS, FIRST, {"cis": "new"})])
+    catalogue = open_catalogue(spark, root)
+    assert sorted(rows(catalogue.products.select("cis"))) == [("new",), ("old",)]
+    assert catalogue.packs.isEmpty()
+    with pytest.raises(ValueError, match="itself a store"):
+        Store.create(spark, str(tmp_path / "other"), seed_dir=root)
+
+
 def test_an_unknown_feed_cannot_be_relocated(spark, feed_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown feed: tarifs"):
         refresh_all(spark, str(feed_dir), str(tmp_path / "store"), paths={"tarifs": "x"})
