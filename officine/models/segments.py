@@ -51,5 +51,6 @@ def holder_segments(catalogue: Catalogue, segments: int = 5, seed: int = 0) -> D
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
     # Small holders share a few profiles, so the iterations run over the distinct ones, weighted by their number.
     points = assembler.transform(profiles.groupBy(*SHARES).count())
-    model = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment").fit(points)
-    return model.transform(assembler.transform(profiles)).drop("features")
+    # The default solver fails if it is left with fewer centres than segments.
+    means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", weightCol="count", predictionCol="segment")
+    return means.fit(points).transform(assembler.transform(profiles)).drop("features")

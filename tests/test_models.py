@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from officine import Catalogue, open_catalogue
-from officine.models import opinions, packs, topics
+from officine.models import opinions, packs, segments, topics
 from officine.plans import learning
 from officine.schemas import PRODUCTS
 from tests.helpers import archive_of, catalogue_of, feed_line, query_rows, read_rows, rows, write_tables
@@ -145,6 +145,14 @@ def test_segments_are_tight_and_profiles_exact(spark, request, folder):
     assert own.sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("profiles", [1, 2])
+def test_fewer_profiles_than_segments(spark, profiles):
+    products = [{"cis": f"{holder}{number}", "titulaire": holder} for holder in "ABC" for number in range(3)]
+    catalogue = catalogue_of(spark, specialites=products, alertes=[{"cis": "C0"}] * (profiles - 1))
+    found = dict(rows(segments.holder_segments(catalogue).select("titulaire", "segment")))
+    assert found["A"] == found["B"] and len(set(found.values())) == profiles
+
+
 @pytest.mark.parametrize("folder", ["large_sample_dir", "awkward_dir"])
 def test_competitors_are_exactly_scored_and_nearly_the_best(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
