@@ -17,25 +17,50 @@ def one_edit_pairs(words: DataFrame, column: str) -> DataFrame:
     belong to the result, and a key never has more strings than the alphabet has characters, plus one. Only
     hashes are shuffled; the pairs that they give are checked on the strings themselves.
     """
-    keys = words.selectExpr(
-        f"{column} AS word", f"xxhash64({column}) AS id", f"explode(sequence(0, 2 * length({column}))) AS cut"
-    ).selectExpr("id", "xxhash64(left(word, int(cut div 2)), substr(word, int((cut + 1) div 2) + 1)) AS key")
+    keys = _edit_keys(words.selectExpr(f"{column} AS word"))
     pairs = (
-        keys.toDF("id_one", "key")
-        .join(keys.toDF("id_other", "key").hint("merge"), "key")
+        keys.toDF("id_one", "key", "place")
+        .join(keys.toDF("id_other", "key", "place").hint("merge"), ["key", "place"])
         .where("id_one != id_other")
-        .select("id_one", "id_other")
-        .distinct()
+        .groupBy("id_one", "id_other")
+        .agg(F.min("place").alias("place"))
     )
 
     def side(id_column: str, suffix: str) -> DataFrame:
         renamed = (F.col(name).alias(name + suffix) for name in words.columns)
         return words.select(F.xxhash64(column).alias(id_column), *renamed)
 
-    lower, higher = F.col(f"{column}_a"), F.col(f"{column}_b")
+    lower, higher, before = F.col(f"{column}_a"), F.col(f"{column}_b"), F.col("place")
+    after = F.greatest(F.length(lower), F.length(higher)) - before - 1
     return (
         pairs.join(side("id_one", "_a"), "id_one")
         .join(side("id_other", "_b"), "id_other")
-        .where((lower < higher) & (F.levenshtein(lower, higher, 1) == 1))
-        .drop("id_one", "id_other")
+        .where((lower < higher) & (F.abs(F.length(lower) - F.length(higher)) <= 1))
+        .where((F.left(lower, before) == F.left(higher, before)) & (F.right(lower, after) == F.right(higher, after)))
+        .drop(*pairs.columns)
+    )
+
+
+def _edit_keys(words: DataFrame) -> DataFrame:
+    """Each word's `id` with the `key` and `place` of every gap (`skip` is 0) and every character (`skip` is 1).
+
+    Hashing the whole word for each key would be quadratic in its length. So it is cut into about √n pieces, and
+    what lies around a piece is hashed once for all the keys within it.
+    """
+    return (
+        words.selectExpr("word", "xxhash64(word) AS id", "explode(array(0, 1)) AS skip")
+        .selectExpr("*", "length(word) - skip AS kept", "int(sqrt(length(word) - skip)) + 16 AS size")
+        .where("kept >= 0")
+        .selectExpr("*", "explode(sequence(0, kept, size)) AS start")
+        .selectExpr(
+            "id",
+            "skip",
+            "xxhash64(left(word, start), substr(word, start + size + skip + 1)) AS around",
+            "substr(word, start + 1, size + skip) AS piece",
+            "least(size - 1, kept - start) AS last_cut",
+        )
+        .selectExpr("*", "explode(sequence(0, last_cut)) AS cut")
+        .selectExpr(
+            "id", "xxhash64(around, left(piece, cut), substr(piece, cut + skip + 1)) AS key", "start + cut AS place"
+        )
     )

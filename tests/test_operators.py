@@ -79,6 +79,16 @@ def test_all_words_one_edit_apart_are_found(spark):
     assert sorted(rows(found)) == sorted({tuple(sorted(pair)) for pair in edits if pair[0] != pair[1]})
 
 
+@pytest.mark.parametrize(("length", "step"), [(20, 1), (81, 1), (30_000, 7500)])
+def test_an_edit_is_found_anywhere_in_a_long_word(spark, length, step):
+    word = "".join(chr(0x100 + place % 5000) for place in range(length))
+    places = [*range(0, length, step), length - 1]
+    edited = {word[:place] + new + word[place + 1 :] for place in places for new in ("", "x", word[place] + "y")}
+    words = literal_table(spark, [(each,) for each in {word, *edited}], "word string")
+    pairs = rows(one_edit_pairs(words, "word"))
+    assert {one if other == word else other for one, other in pairs if word in (one, other)} == edited
+
+
 @pytest.mark.parametrize("shape", ["no item is common", "sets have twins", "a third are the same"])
 def test_similar_sets_are_nearly_the_best_on_any_data(spark, draw, shape):
     sets = [draw.sample(range(300), draw.randint(5, 25)) for _ in range(900)]
