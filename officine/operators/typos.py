@@ -55,6 +55,7 @@ def _edit_keys(words: DataFrame) -> DataFrame:
         .selectExpr(
             "id",
             "skip",
+            "start",
             "xxhash64(left(word, start), substr(word, start + size + skip + 1)) AS around",
             "substr(word, start + 1, size + skip) AS piece",
             "least(size - 1, kept - start) AS last_cut",
