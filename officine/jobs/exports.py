@@ -32,6 +32,7 @@ def write_product_documents(catalogue: Catalogue, path: str, max_children: int =
 
 
 def read_product_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Exported documents with their declared schema, and whether each one is `continued` from another."""
     return read_json(spark, path, StructType(list(RECORD_SCHEMA)).add("continued", BooleanType()))
 
 

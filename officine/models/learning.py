@@ -17,6 +17,7 @@ def is_held_out(code: Column) -> Column:
 
 
 def training_rows(examples: DataFrame, label: str) -> DataFrame:
+    """The examples that have a label and are not `held_out`."""
     return examples.where(~F.col("held_out") & F.col(label).isNotNull())
 
 

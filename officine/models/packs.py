@@ -47,8 +47,9 @@ def predict_reimbursement_rate(catalogue: Catalogue, buckets: int = 2**16) -> Da
 def predict_pack_price(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
     """Each pack's listed price and the price to expect, to the cent.
 
-    The model is a ridge regression of the log price on the pack's size and rate, the product's traits and the
-    first word of its name, and its generic group and role. Categories are hashed, which fixes the model's size.
+    The model is a ridge regression of the log price on the pack's size, the product's traits and the first word of
+    its name, and its generic group and role. Categories are hashed, which fixes the model's size. The rate is left
+    out on purpose: a pack that lacks its price usually lacks its rate too.
     """
     roles = catalogue.memberships.groupBy("cis").agg(
         F.expr("min(xxhash64(id_groupe)) AS generic_group"), F.expr("min_by(xxhash64(type_generique), id) AS role")
@@ -58,14 +59,13 @@ def predict_pack_price(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
         .select("cis", *PRODUCT_TRAITS, F.substring_index("denomination", " ", 1).alias("brand"))
         .join(roles, "cis", "left")
     )
-    categories = [*PRODUCT_TRAITS, "brand", "generic_group", "role", "rate"]
+    categories = [*PRODUCT_TRAITS, "brand", "generic_group", "role"]
     units = F.regexp_extract("libelle", "[0-9]{1,9}", 0).try_cast("double")
     examples = (
         _packs_with(catalogue, products)
         .withColumns(
             {
                 "actual_price": F.nullif(price(F.col("prix_sans_honoraires")), F.lit(0)),
-                "rate": rate_pct(F.col("taux_remboursement")),
                 "log_units": F.log1p(F.coalesce(units, F.lit(1.0))),
             }
         )

@@ -18,8 +18,10 @@ from officine.reports.terms import (
 )
 from officine.sources.catalogue import Catalogue
 
+# The most holders that the generic ranking and the yearly history may be asked for.
 MAX_RANKED_HOLDERS = 100
 MAX_CHARTED_HOLDERS = 30
+# Shares of fewer products than this say too little.
 SMALLEST_PORTFOLIO = 3
 
 # The labels of the generic split.

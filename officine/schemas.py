@@ -167,6 +167,7 @@ TABLE_SCHEMAS = {
 
 
 def feed_named(name: str) -> Feed:
+    """The feed of a table, for a name that a user gave."""
     if name not in FEEDS:
         raise ValueError(f"unknown feed: {name}; the feeds are {', '.join(FEEDS)}")
     return FEEDS[name]

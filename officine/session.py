@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,28 +14,36 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and the sizing to `spark-submit` unless they are given."""
-    builder = SparkSession.builder.appName("officine").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("officine").config(map={"spark.ui.enabled": "false", **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
-    """Make every scan of the same files cut them into the same splits.
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def fixed_file_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, make every scan of the same files cut them into the same splits.
 
     By default the split size follows the number of live cores, so two scans disagree if an executor is lost
     or added between them.
     """
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    key = "spark.sql.files.minPartitionNum"
+    return settings(spark, {key: spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)})
 
 
 @contextmanager

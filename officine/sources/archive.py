@@ -39,6 +39,7 @@ class Archive:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Archive:
+        """The archive kept as `deliveries.parquet` and `feed_lines.parquet` in `data_dir`."""
         return cls(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "feed_lines"))
 
     @cached_property

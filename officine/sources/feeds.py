@@ -38,6 +38,7 @@ class Delivery:
 
 
 def in_fetch_order(deliveries: Iterable[Delivery]) -> list[Delivery]:
+    """Oldest fetch first, which need not be the order of arrival. The id breaks ties."""
     return sorted(deliveries, key=lambda delivery: (delivery.fetched_at, delivery.delivery_id or 0))
 
 

@@ -153,6 +153,7 @@ def open_catalogue(spark: SparkSession, path: str) -> Catalogue:
 
 
 def entries_table(spark: SparkSession, entries: Sequence[LogEntry]) -> DataFrame:
+    """Log entries as a DataFrame."""
     return literal_table(spark, map(astuple, entries), ENTRY_SCHEMA)
 
 

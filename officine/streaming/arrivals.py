@@ -13,7 +13,7 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from officine.jobs.intake import Intake
@@ -37,9 +37,9 @@ def announce(spark: SparkSession, landing_dir: str, deliveries: Iterable[Deliver
             files.create_text(f"{landing_dir}/receipts/{name}", json.dumps(receipt, default=datetime.isoformat))
 
 
-def catch_up(stream: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Run a stream from its checkpoint through everything that is there now, and then end it."""
-    stream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+def catch_up(stream: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
+    """Start a stream that goes from its checkpoint through everything that is there now, and then ends."""
+    return stream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
 def process_arrivals(
@@ -56,7 +56,7 @@ def process_arrivals(
         apply(in_fetch_order(Delivery(**row.asDict()) for row in receipts.collect()), batch_id)
 
     stream = spark.readStream.schema(RECEIPT_SCHEMA).option("mode", "FAILFAST").json(f"{landing_dir}/receipts")
-    catch_up(stream.writeStream.foreachBatch(handle), checkpoint_dir)
+    catch_up(stream.writeStream.foreachBatch(handle), checkpoint_dir).awaitTermination()
 
 
 def follow_feed(

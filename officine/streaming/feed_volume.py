@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officine.schemas import TABLE_SCHEMAS
+from officine.session import settings
 from officine.sources.feeds import FIRST_HTTP_ERROR
 from officine.sources.releases import Releases
 from officine.streaming.arrivals import catch_up
 
+# A stream keeps one store per shuffle partition. A cluster's thousands would be far too many for this state.
+STATE_STORES = 4
 VOLUME_SCHEMA = "feed string, month_start date, n_deliveries long, n_lines long, n_bytes long, longest_line int"
 
 
@@ -51,7 +54,9 @@ def track_feed_volume(
         .groupBy("delivery_id")
         .agg(F.count("*").alias("n_lines"), F.sum(length).alias("n_bytes"), F.max(length).alias("longest_line"))
     )
-    catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{output_dir}/checkpoint")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)}):
+        query = catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{output_dir}/checkpoint")
+    query.awaitTermination()
 
 
 def read_feed_volume(spark: SparkSession, output_dir: str) -> DataFrame:

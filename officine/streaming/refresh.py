@@ -12,6 +12,9 @@ def refresh_stream(store: Store, landing_dir: str, checkpoint_dir: str | None =
 
     The checkpoint remembers which files have been seen. The store's own log remembers which have been loaded, so
     a batch that is repeated after a crash, or even after losing the checkpoint, loads nothing twice.
+
+    Failed, missing and empty files are logged and passed over. A file that cannot be read at all fails the run
+    once the other feeds are in, and is tried again until it has been repaired or taken away.
     """
     known = len(store.entries)
     process_arrivals(

@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -104,18 +103,6 @@ def assert_matches_statement(spark, plan, data_dir, **arguments):
     assert_same_rows(rows(result), wanted, ordered="\nORDER BY" in statement)
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 # Makes small inputs take the paths of large ones: many splits, many partitions and no automatic broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

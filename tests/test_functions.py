@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from officine.functions import text, values
+from officine.session import settings
 from officine.sources.tables import literal_table
-from tests.helpers import rows, settings
+from tests.helpers import rows
 
 CASES = {
     values.price: {

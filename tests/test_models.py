@@ -96,6 +96,22 @@ def test_no_training_rows_give_null_and_one_gives_its_label(spark, training_rows
         assert {row[-1] for row in rows(model(catalogue))} == {label if training_rows else None}
 
 
+def test_planted_rates_and_prices_are_learned_and_gaps_filled(spark):
+    forms = {"sirop": (30, 2), "injectable": (100, 200), None: (65, 20)}
+    products = [{"cis": str(number), "forme_pharma": list(forms)[number % 3]} for number in range(300)]
+    listed = [(product["cis"], *forms[product["forme_pharma"]]) for product in products]
+    presentations = [
+        {"cip13": cis, "cis": cis, "taux_remboursement": f"{rate} %", "prix_sans_honoraires": f"{price},00"}
+        for cis, rate, price in listed[:270]
+    ]
+    presentations += [{"cip13": cis, "cis": cis, "prix_sans_honoraires": "prix libre"} for cis, _, _ in listed[270:]]
+    catalogue = catalogue_of(spark, specialites=products, presentations=presentations)
+    rates = dict(rows(packs.predict_reimbursement_rate(catalogue).select("cis", "predicted_rate")))
+    prices = dict(rows(packs.predict_pack_price(catalogue).select("cis", "predicted_price")))
+    assert rates == {cis: rate for cis, rate, _ in listed}
+    assert prices == pytest.approx({cis: price for cis, _, price in listed}, rel=0.15)
+
+
 def test_the_grade_follows_the_whole_text_in_any_case(spark):
     filler = "texte " * 10_000
     texts = [("D2", "Faible", "gain faible"), ("D2", "Majeur", "gain décisif"), ("D2", "Faible", "gain faible")]

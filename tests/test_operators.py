@@ -16,9 +16,10 @@ from officine.operators.numbering import number_rows
 from officine.operators.pairs import count_together
 from officine.operators.similarity import most_similar_sets
 from officine.operators.typos import one_edit_pairs
+from officine.session import settings
 from officine.sources.scratch import ScratchTable
 from officine.sources.tables import literal_table
-from tests.helpers import AS_IF_LARGE, rows, settings
+from tests.helpers import AS_IF_LARGE, rows
 
 
 @pytest.fixture

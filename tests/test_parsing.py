@@ -12,10 +12,10 @@ from officine.functions.lines import NULL_TOKENS
 from officine.jobs.intake import Intake
 from officine.operators.loading import assign_ids
 from officine.schemas import ALERTS
-from officine.session import fixed_file_splits
+from officine.session import fixed_file_splits, settings
 from officine.sources.archive import Archive
 from officine.sources.feeds import Delivery, file_width, read_feed
-from tests.helpers import AS_IF_LARGE, archive_of, rows, settings, write_tables
+from tests.helpers import AS_IF_LARGE, archive_of, rows, write_tables
 
 FETCHED = datetime(2025, 9, 28, 2, 30, 0, 1)
 

@@ -15,8 +15,9 @@ from officine.plans import audits, dashboard, history, market, products
 from officine.plans.directory import PLANS
 from officine.reports import assessments, generics, holders, search
 from officine.schemas import ALERTS, PRODUCTS
+from officine.session import settings
 from officine.sources.scratch import ScratchTable, shared_folder
-from tests.helpers import STORED_AT, query_rows, rows, settings
+from tests.helpers import STORED_AT, query_rows, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTING_MODULES = {module.__name__ for module in (audits, dashboard, history, market, products)}

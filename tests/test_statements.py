@@ -4,7 +4,8 @@ import pytest
 
 from officine.plans.directory import PLANS
 from officine.plans.sql import statement_for
-from tests.helpers import AS_IF_LARGE, assert_matches_statement, settings
+from officine.session import settings
+from tests.helpers import AS_IF_LARGE, assert_matches_statement
 
 each_plan = pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if statement_for(plan)])
 
