@@ -1,4 +1,7 @@
-"""Keys that may be missing."""
+"""Generated keys that spread rows over tasks.
+
+Use them on rows that have not been shuffled since their scan, so that a task that is run again gives the same keys.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,10 @@ from pyspark.sql import functions as F
 
 
 def keyless_number(key: str) -> Column:
-    """A number of its own for each row whose key is null, and null for the others.
-
-    Grouping by both keeps such rows apart and spreads them over all tasks. Use it on rows that have not been
-    shuffled since their scan, so that a task that is run again gives them the same numbers.
-    """
+    """A number of its own for each row whose key is null. Grouping by both keeps such rows apart."""
     return F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+
+
+def scan_draw() -> Column:
+    """An evenly spread number that differs even between exact copies of a row."""
+    return F.xxhash64(F.monotonically_increasing_id())

@@ -16,7 +16,7 @@ from officine.operators.joins import lookup, union_all
 from officine.operators.loading import upsert_history
 from officine.operators.parsing import conform_columns
 from officine.operators.typos import one_edit_pairs
-from officine.reports.terms import active_components, with_named_holder
+from officine.reports.terms import active_substances, with_named_holder
 from officine.schemas import ENCODING, PRODUCTS
 from officine.sources.archive import Archive
 from officine.sources.catalogue import Catalogue
@@ -130,7 +130,7 @@ def _confirmed(look_alikes: DataFrame, portfolios: DataFrame, catalogue: Catalog
     is_slip = F.col("size") <= F.col("parent_size") * MAX_SLIP_SHARE
     doubtful = pairs.where(~is_slip)
     concerned = lookup(portfolios, doubtful.selectExpr("explode(array(key, parent)) AS key"), ["key"], "left_semi")
-    ranges = lookup(active_components(catalogue), concerned.select("cis", "key"), ["cis"], "inner")
+    ranges = lookup(active_substances(catalogue), concerned.select("cis", "key"), ["cis"], "inner")
     ranges = ranges.select("key", "code_substance").distinct()
     parent_ranges = ranges.selectExpr("key AS parent", "code_substance", "true AS shared")
     overlapping = (

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from officine.operators.joins import lookup
 from officine.operators.similarity import most_similar_sets
-from officine.reports.terms import active_components, with_named_holder
+from officine.reports.terms import active_substances, with_named_holder
 from officine.sources.catalogue import Catalogue
 
 
 def holder_ranges(catalogue: Catalogue) -> DataFrame:
     """The distinct pairs of holder (`titulaire`) and active substance of its products (`code_substance`)."""
     holders = with_named_holder(catalogue.products).select("cis", "titulaire")
-    components = lookup(active_components(catalogue), holders, ["cis"], "inner")
+    components = lookup(active_substances(catalogue), holders, ["cis"], "inner")
     return components.select("titulaire", "code_substance").distinct()
 
 

@@ -22,9 +22,9 @@ def shared_basket_rank(contents: DataFrame, iterations: int, damping: float, hub
 
     `contents` holds distinct, non-null rows of `basket` and `item`, both of one type, and is read several times.
     """
-    hubs = oversized_groups(contents, "basket", hub_size)
-    spokes = None if hubs.isEmpty() else materialise(lookup(contents, hubs, ["basket"], "left_semi"), "spokes")
-    small = contents if spokes is None else lookup(contents, hubs, ["basket"], "left_anti")
+    hubs = oversized_groups(contents, ["basket"], hub_size)
+    spokes = None if hubs is None else materialise(lookup(contents, hubs, ["basket"], "left_semi"), "spokes")
+    small = contents if hubs is None else lookup(contents, hubs, ["basket"], "left_anti")
     links = count_together(small, tile_size=None).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (giver, item)",
         "false AS hub",

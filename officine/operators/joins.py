@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from officine.functions.keys import scan_draw
 from officine.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,12 +44,39 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def oversized_groups(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The keys with more than `max_rows` rows, and the number of `parts` that brings each down to that size."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
-    return materialise(sizes.select(key, F.ceil(F.col("count") / max_rows).cast("int").alias("parts")), "oversized")
+def salted_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` for scanned facts that may repeat exactly, and cannot be counted instead since each is wanted.
+
+    Adaptive execution goes by bytes, and copies compress to nearly nothing. So frequent keys are found by their
+    number of rows. Their facts are dealt out over several tasks, each of which gets the key's rows of `table`.
+    """
+    frequent = oversized_groups(facts, keys, ROWS_PER_TASK)
+    if frequent is None:
+        return lookup(facts, table, keys, how)
+    dealt = deal_to_parts(facts.withColumn("draw", scan_draw()), frequent, keys)
+    return lookup(dealt, copy_to_parts(table, frequent, keys), [*keys, "part"], how).drop("part")
+
+
+def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than `max_rows` rows, if any, and the number of `parts` that brings each to that size."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+    table = materialise(sizes.selectExpr(*keys, f"int(ceil(count / {max_rows})) AS parts"), "oversized")
+    n_keys = table.count()
+    return broadcast_if_small(table, n_keys) if n_keys else None
+
+
+def with_parts(rows: DataFrame, oversized: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Add the number of `parts` that each row's group is cut into: 1 unless it is among the `oversized_groups`."""
+    if oversized is None:
+        return rows.withColumn("parts", F.lit(1))
+    return lookup(rows, oversized, keys, null_is_a_key=True).fillna({"parts": 1})
+
+
+def deal_to_parts(rows: DataFrame, oversized: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Give each row the `part` of its group that its `draw` points to."""
+    return with_parts(rows, oversized, keys).withColumn("part", F.expr("int(pmod(draw, parts))")).drop("draw", "parts")
 
 
-def with_parts(rows: DataFrame, oversized: DataFrame, key: str) -> DataFrame:
-    """Add the number of `parts` that each row's group is cut into: 1 unless `oversized_groups` lists it."""
-    return lookup(rows, oversized, [key]).withColumn("parts", F.coalesce("parts", F.lit(1)))
+def copy_to_parts(rows: DataFrame, oversized: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every `part` of its group."""
+    return with_parts(rows, oversized, keys).withColumn("part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")

@@ -18,12 +18,10 @@ def count_together(contents: DataFrame, tile_size: int | None = TILE_SIZE) -> Da
     their number. A basket of more than `tile_size` items is cut into parts, and each two parts make a tile of
     their own, so its pairs come from many tasks and no task holds it whole. `None` vouches that all are small.
     """
-    if tile_size is None:
-        parted = contents.withColumn("parts", F.lit(1))
-    else:
-        parted = with_parts(contents, oversized_groups(contents, "basket", tile_size), "basket")
+    oversized = oversized_groups(contents, ["basket"], tile_size) if tile_size else None
     tiles = (
-        parted.selectExpr("*", "pmod(hash(item), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
+        with_parts(contents, oversized, ["basket"])
+        .selectExpr("*", "pmod(hash(item), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
         .groupBy("basket", F.expr("least(part, partner) AS low"), F.expr("greatest(part, partner) AS high"))
         .agg(
             F.expr("sort_array(collect_list(IF(part <= partner, item, NULL))) AS lows"),

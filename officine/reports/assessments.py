@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
 from officine.functions.values import compact_date, rate_pct, slashed_date
-from officine.operators.joins import lookup, union_all
+from officine.operators.joins import salted_lookup, union_all
 from officine.sources.catalogue import Catalogue
 
 
@@ -58,7 +58,7 @@ def benefit_at_pack_launch(catalogue: Catalogue) -> DataFrame:
         .withColumn("opinion", F.last("opinion", ignorenulls=True).over(so_far))
         .where("launch AND opinion IS NOT NULL")
     )
-    return lookup(packs, in_force, ["cis", "declared_on"]).selectExpr(
+    return salted_lookup(packs, in_force, ["cis", "declared_on"]).selectExpr(
         *packs.columns, "opinion.id AS smr_id", "opinion.day AS smr_date", "opinion.grade AS valeur_smr"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from officine.functions.values import from_cents, slashed_date
 from officine.operators.graph import connected_components
-from officine.operators.joins import broadcast_if_small, lookup, union_all
+from officine.operators.joins import broadcast_if_small, lookup, salted_lookup, union_all
 from officine.operators.limits import check_size, first_rows
 from officine.operators.median import band_of, exact_medians
 from officine.reports.terms import group_members, group_roles, priced_packs
@@ -78,7 +78,7 @@ def price_outliers(catalogue: Catalogue, factor: int = 10) -> DataFrame:
 
     suspects = lookup(lookup(members, medians, ["id_groupe"], "inner"), extents, ["cis"], "inner")
     return (
-        lookup(suspects.where(far_off(F.col("lowest"), F.col("highest"))), packs, ["cis", "band"], "inner")
+        salted_lookup(packs, suspects.where(far_off(F.col("lowest"), F.col("highest"))), ["cis", "band"], "inner")
         .where(far_off(cents, cents))
         .select(
             "id_groupe",
@@ -129,8 +129,9 @@ def generic_families(catalogue: Catalogue) -> DataFrame:
     """
     members = catalogue.memberships.where("id_groupe IS NOT NULL").select("id_groupe", "cis")
     homes = materialise(members.where("cis IS NOT NULL").groupBy("cis").agg(F.min("id_groupe").alias("home")), "homes")
-    links = lookup(members, homes, ["cis"], "inner").where("id_groupe != home").select("id_groupe", "home").distinct()
-    components = connected_components(links.toDF("a", "b")).toDF("id_groupe", "component")
+    away = lookup(group_members(catalogue), homes, ["cis"], "inner").where("id_groupe != home")
+    links = away.selectExpr("id_groupe AS a", "home AS b").distinct()
+    components = connected_components(links).toDF("id_groupe", "component")
     sizes = (
         union_all([members.selectExpr("id_groupe", "0 AS n"), homes.selectExpr("home AS id_groupe", "1 AS n")])
         .groupBy("id_groupe")

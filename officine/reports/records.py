@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from officine.functions.keys import keyless_number
-from officine.operators.joins import lookup, oversized_groups, union_all, with_parts
+from officine.functions.keys import keyless_number, scan_draw
+from officine.operators.joins import copy_to_parts, deal_to_parts, lookup, oversized_groups, union_all
 from officine.schemas import CHILD_FEEDS, PRODUCTS
 from officine.sources.catalogue import Catalogue
 
@@ -55,18 +55,13 @@ def _children(catalogue: Catalogue) -> DataFrame:
         catalogue[feed.name].where("cis IS NOT NULL").select("cis", F.struct(*feed.columns).alias(feed.name))
         for feed in CHILD_FEEDS
     )
-    return rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    return rows.withColumn("draw", scan_draw())
 
 
 def _nest(parents: DataFrame, children: DataFrame, max_children: int) -> DataFrame:
     """Gather all seven tables in one shuffle. A group without a product holds only orphans, and is left out."""
-    oversized = oversized_groups(children, "cis", max_children)
-    rows = union_all(
-        [
-            with_parts(parents, oversized, "cis").withColumn("part", F.expr("explode(sequence(0, parts - 1))")),
-            with_parts(children, oversized, "cis").withColumn("part", F.expr("int(pmod(draw, parts))")),
-        ]
-    )
+    oversized = oversized_groups(children, ["cis"], max_children)
+    rows = union_all([copy_to_parts(parents, oversized, ["cis"]), deal_to_parts(children, oversized, ["cis"])])
     return (
         rows.groupBy("cis", "keyless", "part")
         .agg(*(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in RECORD_SCHEMA.names))

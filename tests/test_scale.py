@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from officine import Archive, Catalogue, Delivery, Store, open_catalogue
 from officine.jobs.intake import Intake
-from officine.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from officine.operators import joins
+from officine.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salted_lookup
 from officine.operators.loading import replace_snapshot, upsert_by_key
 from officine.plans import audits, dashboard, history, market, products
 from officine.plans.directory import PLANS
@@ -17,7 +18,7 @@ from officine.reports import assessments, generics, holders, search
 from officine.schemas import ALERTS, PRODUCTS
 from officine.session import settings
 from officine.sources.scratch import ScratchTable, shared_folder
-from tests.helpers import STORED_AT, query_rows, rows
+from tests.helpers import STORED_AT, assert_matches_statement, query_rows, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTING_MODULES = {module.__name__ for module in (audits, dashboard, history, market, products)}
@@ -78,6 +79,24 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, hot_key):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_exact_copies_are_salted_over_many_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    facts = spark.range(0, 60_000, 1, 4).selectExpr(f"IF(id % 3 = 0, {hot_key}, string(id)) AS key")
+    table = facts.distinct().withColumn("value", F.upper("key"))
+    as_planned = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**NO_BROADCAST, **as_planned}):
+        joined = salted_lookup(facts, table, ["key"]).where("value <=> upper(key)")
+        per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 60_000 and max(per_task) < 6000
+
+
+@pytest.mark.parametrize("plan", [market.price_outliers, market.benefit_at_pack_launch])
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, plan):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    assert_matches_statement(spark, plan, awkward_dir)
+
+
 def test_a_product_with_many_packs_in_many_groups_does_not_multiply_them(spark):
     size = 100_000
     catalogue = Catalogue.of(
