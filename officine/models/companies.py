@@ -37,7 +37,7 @@ MIN_RENAMED_SHARE = 0.8
 
 
 def resolve_holder_companies(catalogue: Catalogue, archive: Archive) -> DataFrame:
-    """Map every holder value, stored or fetched, to the companies behind it. A joint holder has a row for each.
+    """Map every stored or fetched holder value to the companies that it names. A joint holder has a row for each.
 
     `member` is the name as the value spells it, and `company` the company's most used current name.
     `nb_medicaments` counts the products that the value holds after the last fetch. `evidence` tells how the
@@ -47,7 +47,7 @@ def resolve_holder_companies(catalogue: Catalogue, archive: Archive) -> DataFram
     mentions = materialise(_mentions(holdings), "mentions")
     links = materialise(_links(catalogue, holdings, mentions), "links")
     components = connected_components(links.selectExpr("key AS a", "parent AS b")).toDF("key", "component")
-    resolved = lookup(lookup(mentions, components, ["key"]), links.select("key", "evidence"), ["key"])
+    resolved = lookup(mentions, components.join(links.select("key", "evidence"), "key", "left"), ["key"])
     resolved = resolved.withColumn("component", F.coalesce("component", "key"))
     names = resolved.groupBy("component").agg(
         F.expr("min(struct(evidence IS NOT NULL, joint, -holds, -has_held, member, key)) AS best")

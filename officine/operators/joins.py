@@ -32,7 +32,8 @@ def lookup(
 
     Adaptive execution splits an overloaded partition over many tasks, but only if both sides come straight from
     a shuffle and no later step counts on the join's partitioning. A plain join next to an aggregate on the same
-    key breaks these conditions. A null-safe comparison has a partitioning of its own and always meets them.
+    key breaks these conditions. A null-safe comparison has a partitioning of its own and so meets them, unless a
+    second lookup on the same keys follows at once.
     """
     if not null_is_a_key:
         present = reduce(lambda left, right: left & right, (F.col(key).isNotNull() for key in keys))

@@ -1,6 +1,6 @@
 """Batch loads of archived deliveries.
 
-Each plan lands the deliveries that it needs as files in `<output_dir>/landing` and loads them into the store in
+A load lands the deliveries that it needs as files in `<output_dir>/landing` and takes them into the store in
 `<output_dir>/store`. The tables in `data_dir` are the store's starting point and are never changed.
 """
 
@@ -19,7 +19,19 @@ from officine.operators.joins import union_all
 from officine.plans.workspace import Workspace
 from officine.reports.holders import holder_generic_ratio
 from officine.reports.overview import table_sizes
-from officine.schemas import ADDED_BENEFIT, ALERTS, BENEFIT, COMPOSITIONS, FEEDS, GROUPS, OK, PACKS, PRODUCTS, Feed
+from officine.schemas import (
+    ADDED_BENEFIT,
+    ALERTS,
+    BENEFIT,
+    COMPOSITIONS,
+    FEEDS,
+    GROUPS,
+    OK,
+    PACKS,
+    PRODUCTS,
+    Feed,
+    feed_named,
+)
 from officine.sources.archive import Archive
 from officine.sources.feeds import by_feed, relocate
 from officine.sources.scratch import work_folder
@@ -118,9 +130,10 @@ def refresh_resume(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     deliveries = workspace.land(workspace.archive.first_usable())
+    finished_in_time = list(FEEDS)[: list(FEEDS.values()).index(feed_named(stop_at))]
 
     def stop(load: Load) -> None:
-        if list(FEEDS).index(load.feed.name) >= list(FEEDS).index(stop_at):
+        if load.feed.name not in finished_in_time:
             raise _Stopped
 
     def sizes(store: Store, name: str) -> DataFrame:
@@ -129,7 +142,7 @@ def refresh_resume(
     store = workspace.open_store()
     before = sizes(store, "rows_before")
     with suppress(_Stopped):
-        refresh(store, deliveries, approve=stop, parallel_feeds=list(FEEDS).index(stop_at) + 1)
+        refresh(store, deliveries, approve=stop, parallel_feeds=len(finished_in_time) + 1)
 
     store = workspace.open_store()
     at_stop = sizes(store, "rows_at_stop")
