@@ -5,16 +5,13 @@ Each task numbers its own block of rows. One count per block then says by how mu
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from officine.operators.joins import broadcast_if_small
 from officine.sources.scratch import materialise
-from officine.sources.tables import literal_table
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()) -> DataFrame:
@@ -47,16 +44,13 @@ def number_in_scan_order(
 def _close_gaps(rows: DataFrame, per: Sequence[str], block: Sequence[str], name: str, start: int) -> DataFrame:
     """Turn numbers that are consecutive within each block into numbers that are consecutive across blocks."""
     keys = [*per, *block]
-    extents = rows.groupBy(*keys).agg(F.min(name), F.max(name), F.count("*")).collect()
-    numbered = defaultdict(lambda: start)
-    shifts = []
-    for *label, first, last, size in sorted(extents):
-        if last - first + 1 != size:
-            raise ValueError("rows must be numbered before they are shuffled")
-        group = tuple(label[: len(per)])
-        shifts.append((*label, numbered[group] + 1 - first))
-        numbered[group] += size
-    schema = StructType([rows.schema[key] for key in keys]).add("_shift", LongType())
-    table = broadcast_if_small(literal_table(rows.sparkSession, shifts, schema), len(shifts))
+    extents = rows.groupBy(*keys).agg(F.min(name).alias("_first"), F.max(name).alias("_last"), F.count("*").alias("_n"))
+    so_far = Window.partitionBy(*per).orderBy(*block).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gapless = F.when(F.expr("_last - _first + 1 = _n"), start + F.sum("_n").over(so_far) - F.col("_last"))
+    shifts = materialise(extents.select(*keys, gapless.alias("_shift")), "shifts")
+    n_blocks, n_gapless = shifts.agg(F.count("*"), F.count("_shift")).first()
+    if n_gapless < n_blocks:
+        raise ValueError("rows must be numbered before they are shuffled")
     shift = F.coalesce("_shift", F.raise_error("the input changed while it was being numbered"))
-    return rows.join(table, keys, "left").withColumn(name, F.col(name) + shift).select(*rows.columns)
+    shifted = rows.join(broadcast_if_small(shifts, n_blocks), keys, "left")
+    return shifted.withColumn(name, F.col(name) + shift).select(*rows.columns)
