@@ -53,12 +53,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` rather than replace one."""
         system, located = self._locate(path)
         draft = self._path_class(unique_child(posixpath.dirname(path), ".draft"))
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(located) or not system.rename(draft, located):

@@ -57,3 +57,11 @@ class ScratchTable:
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, and keep them for as long as the application runs."""
     return ScratchTable(rows, label).rows
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now.
+
+    It does so only once their plans are garbage, which an idle JVM may not notice for half an hour.
+    """
+    spark._jvm.System.gc()
