@@ -104,16 +104,22 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     for name, pattern, decode in _ESCAPES:
         done = 0
         while first := pattern.search(layer.text, done):
-            start, end = layer.text.rfind("\n", 0, first.start()) + 1, layer.text.find("\n", first.end())
-            done = len(layer.text) if end < 0 else end
+            start, done = layer.text.rfind("\n", 0, first.start()) + 1, _line_end(layer.text, first.end())
+            while pattern.search(layer.text, done, further := _line_end(layer.text, done + 1)):
+                done = further
             text, to_parent = _unescape(layer.text, start, done, pattern, decode)
             if text and text != layer.text[start:done]:
                 yield layer.inner(text, name, to_parent)
     yield from _base64_payloads(layer)
 
 
+def _line_end(text: str, start: int) -> int:
+    end = text.find("\n", start)
+    return len(text) if end < 0 else end
+
+
 def _unescape(text: str, start: int, end: int, pattern: re.Pattern, decode: Callable[[str], str]):
-    """One line with its escapes replaced, and the map back. Plain stretches shift and escapes map as a whole."""
+    """Some lines with their escapes replaced, and the map back. Plain stretches shift and escapes map as a whole."""
     parts, begins, sources, size = [], [], [], 0
 
     def add(part: str, source: Span, is_escape: bool) -> None:
