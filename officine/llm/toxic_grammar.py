@@ -51,10 +51,10 @@ def _cued(cue: Symbol, reach: int, reads: Symbol, weight: float) -> Transducer:
 
 
 def _target_arc(state, symbol):
-    """A match is aimed if a target is up to four words before it, or else up to two words after it."""
+    """A match is aimed if a target is up to six words before it, or else up to two words after it."""
     targeted, unaimed = state
     if symbol == Symbol.TARGET:
-        return (4, 0), symbol, AIMED * (unaimed > 0)
+        return (6, 0), symbol, AIMED * (unaimed > 0)
     if symbol == Symbol.MATCH:
         return (targeted, 0 if targeted else 2), symbol, AIMED * (targeted > 0)
     return (max(targeted - 1, 0), max(unaimed - 1, 0)), symbol, 0.0

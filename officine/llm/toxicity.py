@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officine.llm.tasks import annotate, map_partitions, slices
@@ -25,6 +25,8 @@ MAX_CANDIDATES = 50_000
 MAX_EXAMPLES = 50_000
 MIN_PRECISION = 0.6
 MIN_GAIN = 0.5
+# The odds that a word is an insult, before its texts are looked at.
+INSULT_ODDS = 1 / 5000
 # The chance that a word is abuse with no context to go by: before any label is seen, and at most.
 INSULT_PRIOR, VIOLENCE_PRIOR, SUREST = 0.15, 0.005, 0.9
 PRIOR_TEXTS = 2
@@ -106,20 +108,25 @@ def train_toxicity(
     clearly to toxic texts, and the choice among those is fitted on at most `max_examples` toxic texts.
     """
     labelled = examples.select((F.col(label).cast("int") == 1).alias("toxic"), F.make_valid_utf8(text).alias("text"))
-    texts = ScratchTable(labelled.dropna().sortWithinPartitions("toxic"), "examples")
+    texts = ScratchTable(labelled.dropna(), "examples")
     counts = ScratchTable(_count_words(texts.rows), "words")
     listed = F.col("word").isin(list(_LISTED))
-    leaning = counts.rows.where(~listed).orderBy(F.expr("n_toxic / (n_texts - n_toxic + 1)").desc(), "word")
-    candidates = leaning.take(max_candidates)
+    toxic_share = texts.rows.agg(F.expr("(count_if(toxic) + 1) / (count(*) + 2)")).first()[0]
+    weighed = counts.rows.withColumn("chance", _chance(listed, toxic_share))
+    candidates = weighed.where(~listed).orderBy(F.desc("chance"), F.desc("n_toxic"), "word").take(max_candidates)
     chosen = _choose_insults(texts.rows.where("toxic"), candidates, max_examples)
-    chosen += [row for row in counts.rows.where(listed).collect() if _LISTED[row.word] == Symbol.INSULT]
+    chosen += [row for row in weighed.where(listed).collect() if _LISTED[row.word] == Symbol.INSULT]
     texts.drop()
     counts.drop()
-    return ToxicityModel({word: _chance(n_toxic, n_texts) for word, n_texts, n_toxic in chosen})
+    return ToxicityModel({row.word: row.chance for row in chosen})
 
 
-def _chance(n_toxic: int, n_texts: int) -> float:
-    return min((n_toxic + PRIOR_TEXTS * INSULT_PRIOR) / (n_texts + PRIOR_TEXTS), SUREST)
+def _chance(listed: Column, toxic_share: float) -> Column:
+    """The smoothed share of a word's texts that are toxic, times the probability that this is no accident."""
+    for_it, against_it = math.log(1 - SUREST + SUREST / toxic_share), math.log(1 - SUREST)
+    log_odds = math.log(INSULT_ODDS) + F.col("n_toxic") * for_it + F.expr("n_texts - n_toxic") * against_it
+    share = (F.col("n_toxic") + PRIOR_TEXTS * INSULT_PRIOR) / (F.col("n_texts") + PRIOR_TEXTS)
+    return F.least(share, F.lit(SUREST)) * F.when(listed, 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -163,7 +170,7 @@ def _choose_insults(toxic_texts: DataFrame, candidates: list, max_examples: int)
     words, texts = sample.flatten().to_numpy(), pc.list_parent_indices(sample).to_numpy()
     # A word is not credited with one of its texts, since a word of a single text explains nothing else.
     uses = np.bincount(words, minlength=len(candidates))
-    trust = np.array([row.n_toxic / row.n_texts for row in candidates]) ** 2 * (1 - 1 / np.maximum(uses, 1))
+    trust = np.array([row.chance for row in candidates]) * (1 - 1 / np.maximum(uses, 1))
     worth, chosen = np.ones(len(sample)), []
     while (gains := trust * np.bincount(words, worth[texts], len(candidates))).max() >= MIN_GAIN:
         best = gains.argmax()
