@@ -6,8 +6,9 @@ split recursively, first across the cluster and then within tasks, and the last
 Unrelated texts are all at a distance of almost 1 from each other, so a document that serves as a pivot can only
 tell apart what is near it. Two kinds of pivots therefore alternate:
 
-- Single shingles divide the far field. Each is a region, which most documents have to themselves. Shared regions
-  that have the same lowest member are merged, so that close documents meet a few times and not once per shingle.
+- Single shingles divide the far field. Each is a region, which most documents have to themselves. Windows are wider
+  than they need to be, so that a document can stay out of its most crowded regions, which come from stock phrases.
+  Regions with the same lowest member are merged, so that close documents meet a few times and not once per shingle.
 - Documents divide a region that is too large for a task, with windows from the triangle inequality. Whatever is
   near none of them goes back to single shingles, with those that are common in that region ordered last.
 
@@ -34,7 +35,7 @@ from officine.llm.tasks import annotate, key_runs, map_partitions
 from officine.llm.tokens import list_array, offsets_of
 from officine.operators.graph import connected_components
 from officine.operators.joins import lookup, union_all
-from officine.sources.scratch import materialise, release_shuffles
+from officine.sources.scratch import ScratchTable, materialise, release_shuffles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -42,6 +43,8 @@ THRESHOLD = 0.8
 BLOCK_DOCUMENTS = 512
 SHINGLES_PER_DOCUMENT = 1024
 
+_WINDOW = "pivots array<long>, spare int"
+
 
 class JaccardJoin:
     """The join of documents with themselves at a similarity of `threshold` or more.
@@ -68,13 +71,15 @@ class JaccardJoin:
         def describe(texts):
             sets = shingle_sets(texts, width)
             ids = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
-            return sizes_of(sets), ids, _lists([space.shingle_window(shingles) for shingles in sets])
+            windows = _lists([space.shingle_window(shingles) for shingles in sets])
+            return sizes_of(sets), ids, windows, space.spare_pivots(sizes_of(sets))
 
         self._space, self._width, self._block_documents = space, width, block_documents
         named = F.col(doc_id).alias("doc_id"), F.col(text).alias("text")
         self._rows = docs.select(F.struct("*").alias("row"), *row_key(doc_id, text), *named)
-        described = annotate(self._rows, "text", describe, "n_shingles long, set_id binary, pivots array<long>")
-        self._documents = materialise(described.drop("row", "text"), "documents")
+        described = annotate(self._rows, "text", describe, f"n_shingles long, set_id binary, {_WINDOW}")
+        described = described.drop("row", "text")
+        self._documents = materialise(described.withColumn("member", F.xxhash64("set_id")), "documents")
 
     def members(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles`, and the `set_id` that it shares with its copies, null if empty."""
@@ -97,7 +102,7 @@ class JaccardJoin:
 
     def _with_leaders(self) -> DataFrame:
         components = connected_components(self._join(spanning=True)).withColumnRenamed("node", "set_id")
-        placed = lookup(self._documents.drop("pivots"), components, ["set_id"]).withColumns(
+        placed = lookup(self._documents.drop("pivots", "spare", "member"), components, ["set_id"]).withColumns(
             {
                 "component": F.coalesce("component", "set_id"),
                 "standing": F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY),
@@ -110,7 +115,7 @@ class JaccardJoin:
     def _join(self, spanning: bool) -> DataFrame:
         """Pairs (`a`, `b`) of set ids: all links, or if `spanning` only enough pairs to connect the same sets."""
         spark = self._rows.sparkSession
-        regions = _shingle_regions(self._documents.select(F.xxhash64("set_id").alias("member"), "pivots"))
+        regions = _shingle_regions(self._documents.withColumn("window", F.col("member")))
         sets = self._fetch_sets(regions)
         ready, pairs, earlier_load = [], [], float("inf")
         while True:
@@ -141,7 +146,7 @@ class JaccardJoin:
             return [_lists(shingle_sets(texts, width))]
 
         wanted = (
-            lookup(self._documents.withColumn("member", F.xxhash64("set_id")), regions, ["member"], "left_semi")
+            lookup(self._documents, regions, ["member"], "left_semi")
             .groupBy("member", "set_id", "n_shingles")
             .agg(F.min(F.struct(*ROW_KEY)).alias("example"))
             .select("member", "set_id", "n_shingles", "example.*")
@@ -157,13 +162,24 @@ def _lists(sets: Sets) -> pa.Array:
 
 
 def _shingle_regions(windows: DataFrame) -> DataFrame:
-    """From the one-shingle `pivots` of each `member`, the merged `region`s in which it is not alone."""
-    entries = windows.select("member", F.explode("pivots").alias("pivot"))
-    shared = entries.groupBy("pivot").agg(F.min("member").alias("region"), F.max("member").alias("last"))
-    merged = lookup(entries, shared.where("region < last"), ["pivot"], "inner").select("region", "member")
-    regions = materialise(merged.distinct(), "regions")
-    release_shuffles(regions.sparkSession)
-    return regions
+    """From each `window` of a `member`, less its most crowded pivots, the merged `region`s where it is not alone."""
+    spark = windows.sparkSession
+    entries = windows.select("window", F.explode("pivots").alias("pivot"))
+    table = ScratchTable(entries.groupBy("pivot").count().where("count > 1"), "regions")
+    release_shuffles(spark)
+    table.replace(
+        lookup(entries, table.rows, ["pivot"], "inner")
+        .groupBy("window")
+        .agg(F.expr("sort_array(collect_set(struct(count, pivot)), false).pivot AS shared"))
+        .join(windows.select("window", "member", "spare").distinct(), "window")
+        .selectExpr("member", "explode(slice(shared, spare + 1, size(shared))) AS pivot")
+    )
+    release_shuffles(spark)
+    extremes = table.rows.groupBy("pivot").agg(F.min("member").alias("region"), F.max("member").alias("last"))
+    merged = lookup(table.rows, extremes.where("region < last"), ["pivot"], "inner")
+    table.replace(merged.select("region", "member").distinct())
+    release_shuffles(spark)
+    return table.rows
 
 
 def _with_blocks(regions: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
@@ -233,7 +249,8 @@ def _split(crowded: DataFrame, sets: DataFrame, space: JaccardSpace) -> DataFram
             return space.shingle_window(shingles[np.argsort(commonness[uses.index.get_indexer(shingles)], kind="stable")])
 
         windows = [window(shingles) if home < 0 else shingles[:0] for shingles, home in zip(own, homes)]
-        yield *rows.select(["member", "set_id"]).filter(~in_sample).columns, near, _lists(windows)
+        named = rows.select(["task", "member", "set_id"]).filter(~in_sample).columns
+        yield *named, near, _lists(windows), space.spare_pivots(sizes_of(own))
 
     place_in_region = F.row_number().over(Window.partitionBy("region").orderBy("member"))
     samples = crowded.withColumn("place", place_in_region).where(F.col("place") <= SAMPLE_SIZE)
@@ -243,8 +260,8 @@ def _split(crowded: DataFrame, sets: DataFrame, space: JaccardSpace) -> DataFram
             crowded.selectExpr("region", "member", "false AS in_sample", "pmod(member, home_blocks) AS block"),
         ]
     ).selectExpr("xxhash64(region, block) AS task", "member", "in_sample")
-    schema = "member long, set_id binary, near array<struct<pivot: binary, guest: boolean>>, pivots array<long>"
-    return _per_task(entries, sets, place, schema)
+    schema = f"task long, member long, set_id binary, near array<struct<pivot: binary, guest: boolean>>, {_WINDOW}"
+    return _per_task(entries, sets, place, schema).withColumn("window", F.xxhash64("task", "member"))
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, space: JaccardSpace, spanning: bool) -> DataFrame:

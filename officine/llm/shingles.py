@@ -87,13 +87,23 @@ class JaccardSpace:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
     def shingle_window(self, in_order: np.ndarray) -> np.ndarray:
-        """The one-shingle pivots whose regions a set must be copied to.
+        """The one-shingle pivots whose regions may hold a set's partners.
 
-        A set is equally near to all its own shingles and its home is the first. A set linked to it has so many of
-        them that the first which both have is among these.
+        A set is equally near to all its own shingles. A partner has so many of them that it must have some of these
+        first ones: at least one more than the set's `spare_pivots`, all of which are in its own window too.
         """
-        needed = -(-len(in_order) * self.threshold.numerator // self.threshold.denominator)
-        return in_order[: len(in_order) - needed + 1]
+        size = len(in_order)
+        return in_order[: size - self._least_overlap(size) + self._widening(size) + 1]
+
+    def spare_pivots(self, sizes: np.ndarray) -> np.ndarray:
+        """How many regions of its window a set can stay out of, if all sets avoid the most crowded ones."""
+        return self._widening(self._least_overlap(sizes))
+
+    def _least_overlap(self, sizes):
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
+
+    def _widening(self, sizes):
+        return np.clip(self._least_overlap(sizes) - 1, 0, np.int64(sizes * self.radius / 2) + 4)
 
     def choose_pivots(self, sample: Sets) -> list[int]:
         """The most central sets of a sample, so far apart that no window reaches another pivot's region."""
