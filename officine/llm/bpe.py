@@ -1,71 +1,101 @@
 """Byte-level BPE as a tree reduction over a monoid.
 
-The encodings of byte strings form a monoid: the empty encoding is its unit, and `Codec.join` turns the encodings
+The encodings of byte strings form a monoid: the empty encoding is its unit, and a join turns the encodings
 of two strings into that of their concatenation. So a string is encoded by encoding its halves and joining them.
 
 A join looks only at the seam. Merging is local, so a sequence of tokens is the encoding of its bytes exactly if
 every two neighbours are the encoding of theirs. If re-encoding a window around the seam leaves the window's first
 and last tokens as they were, every pair of neighbours comes from a true encoding, and nothing outside can change.
+
+The trees of all distinct words in a slice are reduced together, level by level, as array operations.
 """
 
 from __future__ import annotations
 
 import heapq
-from array import array
+import sys
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from officine.llm.tasks import annotate
-from officine.llm.tokens import list_array, offsets_of, text_bytes
+from officine.llm.tokens import list_array, offsets_of, ranges, text_bytes
 from officine.llm.vocabulary import read_pieces
 
 # The split pattern that the public byte-level rank files were made with. No token crosses two of its matches.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTION = regex.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+_SPACE = 1
 
 LEAF_BYTES = 4
 LEAF_TOKENS = 1024
-SLICE_BYTES = 4 << 20
-MEMO_ENTRIES = 250_000
-MEMO_KEY_BYTES = 48
+SLICE_BYTES = 2 << 20
+# Windows up to this size are merged side by side. A longer one would take as many array steps as it has bytes.
+SHORT_WINDOW = 64
 
-Ids = tuple[int, ...]
+# An encoding is held as one cell per byte: the id of the byte's token times this, plus its place in that token.
+_CELL = 1 << 32
+_NO_MERGE = 2**31 - 1
 
 
-class _Memo(dict):
-    """The results of a function of short byte strings. It starts afresh when it is full."""
+@cache
+def _character_classes() -> bytes:
+    """For each code point, whether the split pattern reads it as white space (1), letter (2), number (3) or else."""
+    everything, classes = "".join(map(chr, range(sys.maxunicode + 1))), np.zeros(sys.maxunicode + 1, np.uint8)
+    for run in regex.finditer(r"(\s+)|(\p{L}+)|(\p{N}+)", everything):
+        classes[run.start() : run.end()] = run.lastindex
+    return classes.tobytes()
 
-    def __init__(self, function):
-        self._function = function
 
-    def __missing__(self, key: bytes):
-        value = self._function(key)
-        if len(key) <= MEMO_KEY_BYTES:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+def _match_bounds(data: bytes, offsets: np.ndarray, classes: bytes) -> np.ndarray:
+    """Where the matches of `SPLIT_PATTERN` begin in texts that are laid end to end, followed by their total length."""
+    codes = np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer(data.translate(classes[:256]), np.uint8).copy()
+    wide = np.flatnonzero(codes > 127)
+    code_points = np.frombuffer(codes[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    kinds[wide] = np.frombuffer(classes, np.uint8)[code_points][np.cumsum(codes[wide] >= 0xC0) - 1]
+
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = kinds[1:] != kinds[:-1]
+    is_bound[offsets] = False
+    # The last of some white space parts from it, and a plain space goes with what follows.
+    last = np.flatnonzero(is_bound[1:] & (kinds == _SPACE))
+    is_bound[last + 1] = codes[last] != ord(" ")
+    for _ in range(2):
+        last -= codes[last] & 0xC0 == 0x80
+    is_bound[last] = is_bound[offsets] = True
+
+    quotes = np.flatnonzero(is_bound[:-1] & (codes == ord("'")))
+    for start, text_end in zip(quotes.tolist(), offsets[np.searchsorted(offsets, quotes, "right")].tolist()):
+        if contraction := _CONTRACTION.match(data, start, text_end):
+            is_bound[start + 1], is_bound[contraction.end()] = False, True
+    return np.flatnonzero(is_bound)
 
 
 class Codec:
     """Encodes and decodes with the pieces of one vocabulary. A piece's rank is its id and its merge priority."""
 
     def __init__(self, pieces: list[bytes]):
-        self._pieces = pieces
         self._piece_array = pa.array(pieces, pa.large_binary())
+        self._lengths = np.fromiter(map(len, pieces), np.int64)
         self._ranks = {piece: rank for rank, piece in enumerate(pieces) if piece}
-        self._windows = _Memo(self.merge)
-        self._subtrees = _Memo(self.reduce)
-        self._words = _Memo(self._encode_word)
-
-    def __reduce__(self):
-        return Codec, (self._pieces,)
-
-    def merge(self, data: bytes) -> Ids:
-        """Encode a leaf or a window: keep merging the neighbours that make the lowest rank, leftmost first."""
+        self._classes = _character_classes()
+        self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)])
+        merges = {
+            self._ranks[piece[:cut]] * len(pieces) + self._ranks[piece[cut:]]: rank
+            for piece, rank in self._ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in self._ranks and piece[cut:] in self._ranks
+        }
+        self._pairs, self._merged = pd.Index(np.fromiter(merges, np.int64)), np.array([*merges.values(), _NO_MERGE])
+
+    def merge(self, data: bytes) -> list[int]:
+        """Encode one window: keep merging the neighbours that make the lowest rank, leftmost first."""
         rank_of, size = self._ranks.get, len(data)
         end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
         queue = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
@@ -80,45 +110,80 @@ class Codec:
                 heapq.heappush(queue, (rank, start_before[start], end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end_of[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(end_of) if end])
-
-    def join(self, left: Ids, right: Ids) -> Ids:
-        """The monoid's operation. The window doubles on each side until its outermost token there is stable."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = left[-back:] + right[:ahead]
-            seam = self._windows[b"".join([self._pieces[token] for token in window])]
-            left_stable = seam[0] == window[0] or back >= len(left)
-            right_stable = seam[-1] == window[-1] or ahead >= len(right)
-            if left_stable and right_stable:
-                return left[:-back] + seam + right[ahead:]
-            back, ahead = back if left_stable else 2 * back, ahead if right_stable else 2 * ahead
-
-    def reduce(self, data: bytes) -> Ids:
-        """Encode the two halves of `data` and join them."""
-        if len(data) <= LEAF_BYTES:
-            return self._windows[data]
-        half = len(data) // 2
-        return self.join(self._subtrees[data[:half]], self._subtrees[data[half:]])
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for match in map(str.encode, SPLIT_PATTERN.findall(word.decode())):
-            rank = self._ranks.get(match)
-            ids.extend(self.reduce(match) if rank is None else (rank,))
-        return ids.tobytes()
+        return [rank_of(data[start:end]) for start, end in enumerate(end_of) if end]
+
+    def _merge_side_by_side(self, data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What `merge` does, for many windows at once. Each token's id stands at its first byte, and -1 elsewhere."""
+        tokens, at = np.full(len(data), -1), ranges(starts, sizes)
+        tokens[at] = self._byte_ids[np.frombuffer(data, np.uint8)[at]]
+        while len(sizes):
+            ids, bounds = tokens[at], offsets_of(sizes)
+            ranks = self._merged[self._pairs.get_indexer(ids * len(self._lengths) + np.roll(ids, -1))]
+            ranks[bounds[1:] - 1] = _NO_MERGE
+            lowest, places = np.divmod(np.minimum.reduceat(ranks * _CELL + np.arange(len(at)), bounds[:-1]), _CELL)
+            merging = lowest < _NO_MERGE
+            places, stays = places[merging], np.repeat(merging, sizes)
+            tokens[at[places]], tokens[at[places + 1]], stays[places + 1] = lowest[merging], -1, False
+            at, sizes = at[stays], sizes[merging] - 1
+        return tokens
+
+    def _encode_windows(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of the distinct windows, each encoded by itself, and where those of every window begin."""
+        sizes = ends - starts
+        contents = np.frombuffer(data, np.uint8)[ranges(starts, sizes)]
+        windows = _binary_array(contents, offsets_of(sizes)).dictionary_encode()
+        distinct, offsets = text_bytes(windows.dictionary)
+        short = np.diff(offsets) <= SHORT_WINDOW
+        tokens = self._merge_side_by_side(distinct, offsets[:-1][short], np.diff(offsets)[short])
+        for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
+            ids = self.merge(distinct[start:end])
+            tokens[start : start + len(ids)] = ids
+        ids = tokens[tokens >= 0]
+        return ranges(ids * _CELL, self._lengths[ids]), offsets[windows.indices.to_numpy()]
+
+    def _reduce(self, data: bytes, cells: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Fill in the cells of disjoint strings: leaves directly, and the others by joining their encoded halves."""
+        sizes = ends - starts
+        leaf = sizes <= LEAF_BYTES
+        fresh, firsts = self._encode_windows(data, starts[leaf], ends[leaf])
+        cells[ranges(starts[leaf], sizes[leaf])] = fresh[ranges(firsts, sizes[leaf])]
+        if not leaf.all():
+            starts, ends = starts[~leaf], ends[~leaf]
+            seams = (starts + ends) // 2
+            self._reduce(data, cells, np.concatenate([starts, seams]), np.concatenate([seams, ends]))
+            self._join(data, cells, starts, seams, ends)
+
+    def _join(self, data: bytes, cells: np.ndarray, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
+        """The monoid's operation. A window of whole tokens doubles on each side until its outermost there is stable."""
+        back, ahead = np.ones_like(seams), np.ones_like(seams)
+        while len(seams):
+            low, high = np.maximum(seams - back, starts), np.minimum(seams + ahead, ends) - 1
+            low, high = low - cells[low] % _CELL, high - cells[high] % _CELL + self._lengths[cells[high] // _CELL]
+            fresh, firsts = self._encode_windows(data, low, high)
+            left_stable = (fresh[firsts] == cells[low]) | (low == starts)
+            right_stable = (fresh[firsts + high - low - 1] == cells[high - 1]) | (high == ends)
+            done = left_stable & right_stable
+            cells[ranges(low[done], (high - low)[done])] = fresh[ranges(firsts[done], (high - low)[done])]
+            back, ahead = (seams - low) * (2 - left_stable), (high - seams) * (2 - right_stable)
+            starts, seams, ends, back, ahead = (column[~done] for column in (starts, seams, ends, back, ahead))
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of byte strings that are not split any further. One that is a piece is that piece."""
+        data, offsets = text_bytes(words)
+        starts, ends, cells = offsets[:-1], offsets[1:], np.ones(len(data), np.int64)
+        whole = pc.fill_null(pc.index_in(words, self._piece_array), -1).to_numpy().astype(np.int64)
+        cells[starts[whole >= 0]] = whole[whole >= 0] * _CELL
+        self._reduce(data, cells, starts[whole < 0], ends[whole < 0])
+        heads = np.flatnonzero(cells % _CELL == 0)
+        return list_array(np.searchsorted(heads, offsets), (cells[heads] // _CELL).astype(np.int32))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Across matches of the split pattern, joining is plain concatenation."""
         data, offsets = text_bytes(texts)
-        cuts = _word_cuts(data, offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(map(self._words.__getitem__, words.dictionary.to_numpy(False)), pa.large_binary())
-        packed, word_offsets = text_bytes(encoded.take(words.indices))
-        return list_array(word_offsets[np.searchsorted(cuts, offsets)] // 4, np.frombuffer(packed, np.int32))
+        bounds = _match_bounds(data, offsets, self._classes)
+        matches = _binary_array(data, bounds).dictionary_encode()
+        ids = self.encode_words(matches.dictionary).take(matches.indices)
+        return list_array(ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)], ids.values)
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes of each list of ids. An id that is not in the vocabulary is an error."""
@@ -134,18 +199,8 @@ class Codec:
         return list(map(concatenate, bounds, bounds[1:]))
 
 
-def _word_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
-    """Places where a text can be cut without changing the pattern's matches, so that equal words are encoded once.
-
-    They are before white space that follows a visible character, and before a space that precedes one.
-    """
-    codes = np.frombuffer(data, np.uint8)
-    visible, space = (codes > 32) & (codes < 127), codes == 32
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    is_cut[:-2] |= space[:-1] & visible[1:] & ~is_cut[1:-1]
-    is_cut[1:-1] |= visible[:-1] & (space | (codes == 10))[1:]
-    return np.flatnonzero(is_cut)
+def _binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", round_trip: bool = False) -> DataFrame:
