@@ -4,55 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
 
 from officine.functions.evaluation import computed_once
-from officine.functions.keys import keyless_number
 from officine.functions.lines import field_count
 from officine.operators.joins import union_all
 from officine.operators.numbering import number_rows
 from officine.operators.parsing import conform_columns, split_lines
-from officine.reports.records import MAX_CHILDREN, RECORD_SCHEMA, product_detail
+from officine.reports.records import RECORD_SCHEMA, product_detail
 from officine.schemas import CHILD_FEEDS, FEEDS, Feed
 from officine.session import run_all
 from officine.sources.archive import Archive
 from officine.sources.catalogue import Catalogue
-from officine.sources.tables import JSON_OPTIONS, read_json, write_table
+from officine.sources.tables import read_json, write_json, write_table
 
 
-def write_product_documents(catalogue: Catalogue, path: str, max_children: int = MAX_CHILDREN) -> None:
-    """Write every product as one line of JSON with its six child lists, under `<path>/continued=false`.
-
-    The rows of a product that has more than `max_children` go on in further documents under `continued=true`,
-    because no reader could hold them as one line.
-    """
-    records = product_detail(catalogue, max_children=max_children)
-    documents = records.selectExpr(*RECORD_SCHEMA.names, "part > 0 AS continued")
-    documents.write.options(**JSON_OPTIONS).partitionBy("continued").json(path)
+def write_product_documents(catalogue: Catalogue, path: str) -> None:
+    """Write every product as one line of JSON with its six complete child lists."""
+    write_json(product_detail(catalogue), path)
 
 
 def read_product_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Exported documents with their declared schema, and whether each one is `continued` from another."""
-    return read_json(spark, path, StructType(list(RECORD_SCHEMA)).add("continued", BooleanType()))
+    """Exported documents with their declared schema."""
+    return read_json(spark, path, RECORD_SCHEMA)
 
 
 def summarise_documents(documents: DataFrame) -> DataFrame:
-    """One row per exported product, with the lengths of its lists and its sorted pack codes."""
-    lists = [feed.name for feed in CHILD_FEEDS]
-    return (
-        documents.select(
-            "specialite.cis",
-            "specialite.denomination",
-            keyless_number("specialite.cis").alias("keyless"),
-            F.col("presentations.cip13").alias("pack_codes"),
-            *(F.size(name).alias(name) for name in lists),
-        )
-        .groupBy("cis", "denomination", "keyless")
-        .agg(
-            *(F.expr(f"sum({name}) AS nb_{name}") for name in lists),
-            F.expr("sort_array(array_compact(flatten(collect_list(pack_codes)))) AS pack_codes"),
-        )
-        .drop("keyless")
+    """One row per document, with the lengths of its lists and its sorted pack codes."""
+    return documents.selectExpr(
+        "specialite.cis",
+        "specialite.denomination",
+        *(f"bigint(size({feed.name})) AS nb_{feed.name}" for feed in CHILD_FEEDS),
+        "sort_array(array_compact(presentations.cip13)) AS pack_codes",
     )
 
 

@@ -6,64 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from officine.functions.keys import keyless_number, scan_draw
-from officine.operators.joins import copy_to_parts, deal_to_parts, lookup, oversized_groups, union_all
+from officine.functions.keys import keyless_number
+from officine.operators.joins import lookup, union_all
 from officine.schemas import CHILD_FEEDS, PRODUCTS
 from officine.sources.catalogue import Catalogue
 
-MAX_CHILDREN = 100_000
+# Up to so many codes are handed to the scans as a filter. More are joined.
+MAX_PUSHED_CODES = 1000
 RECORD_SCHEMA = StructType(
     [StructField("specialite", PRODUCTS.schema)]
     + [StructField(feed.name, ArrayType(feed.schema)) for feed in CHILD_FEEDS]
 )
 
 
-def product_detail(catalogue: Catalogue, cis: str | None = None, max_children: int = MAX_CHILDREN) -> DataFrame:
+def product_detail(catalogue: Catalogue, cis: str | None = None) -> DataFrame:
     """The record of one product, or of every product: `specialite` and one list of whole rows per child table.
 
     Packs are sorted by code and the other lists by id. An unknown product gives no row, even if orphans name it.
-
-    A record has to fit in memory. So a product with more than `max_children` child rows is spread over several
-    records, numbered by `part`, which together hold all of them. Every other product has just part 0.
+    A record is one row however many children it has, so the largest must fit in an executor's memory.
     """
-    chosen = catalogue
-    if cis is not None:
-        chosen = Catalogue(catalogue.spark, lambda name: catalogue[name].where(F.col("cis") == cis))
-    return _nest(_parents(chosen), _children(chosen), max_children)
+    return _nest(catalogue if cis is None else _restricted(catalogue, [cis]))
 
 
 def answer_details(catalogue: Catalogue, requests: DataFrame) -> DataFrame:
     """The record for every detail request in a table of requests. `found` is false for an unknown product."""
     asked = requests.where(F.col("route") == "detail").select("request_id", "cis")
-    records = _nest(
-        lookup(_parents(catalogue), asked, ["cis"], "left_semi"),
-        lookup(_children(catalogue), asked, ["cis"], "left_semi"),
-        MAX_CHILDREN,
-    )
-    answers = lookup(asked, records.withColumn("cis", F.col("specialite.cis")), ["cis"])
-    return answers.selectExpr("request_id", "cis", "specialite IS NOT NULL AS found", *records.columns)
+    codes = [row.cis for row in asked.select("cis").dropna().distinct().take(MAX_PUSHED_CODES + 1)]
+    if len(codes) <= MAX_PUSHED_CODES:
+        chosen = _restricted(catalogue, codes)
+    else:
+        chosen = Catalogue(catalogue.spark, lambda name: lookup(catalogue[name], asked, ["cis"], "left_semi"))
+    answers = lookup(asked, _nest(chosen).withColumn("cis", F.col("specialite.cis")), ["cis"])
+    return answers.selectExpr("request_id", "cis", "specialite IS NOT NULL AS found", *RECORD_SCHEMA.names)
 
 
-def _parents(catalogue: Catalogue) -> DataFrame:
-    whole_row = F.struct(*PRODUCTS.columns)
-    return catalogue.products.select("cis", whole_row.alias("specialite"), keyless_number("cis").alias("keyless"))
+def _restricted(catalogue: Catalogue, codes: list[str]) -> Catalogue:
+    return Catalogue(catalogue.spark, lambda name: catalogue[name].where(F.col("cis").isin(codes)))
 
 
-def _children(catalogue: Catalogue) -> DataFrame:
-    """All child rows, each whole in the column of its table, with a `draw` that can deal it to a part."""
-    rows = union_all(
+def _nest(catalogue: Catalogue) -> DataFrame:
+    """Gather all seven tables in one shuffle. A group without a product holds only orphans, and is left out."""
+    whole_row = F.struct(*PRODUCTS.columns)
+    parents = catalogue.products.select("cis", whole_row.alias("specialite"), keyless_number("cis").alias("keyless"))
+    children = (
         catalogue[feed.name].where("cis IS NOT NULL").select("cis", F.struct(*feed.columns).alias(feed.name))
         for feed in CHILD_FEEDS
     )
-    return rows.withColumn("draw", scan_draw())
-
-
-def _nest(parents: DataFrame, children: DataFrame, max_children: int) -> DataFrame:
-    """Gather all seven tables in one shuffle. A group without a product holds only orphans, and is left out."""
-    oversized = oversized_groups(children, ["cis"], max_children)
-    rows = union_all([copy_to_parts(parents, oversized, ["cis"]), deal_to_parts(children, oversized, ["cis"])])
     return (
-        rows.groupBy("cis", "keyless", "part")
+        union_all([parents, *children])
+        .groupBy("cis", "keyless")
         .agg(*(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in RECORD_SCHEMA.names))
-        .selectExpr("explode(specialite) AS specialite", *(feed.name for feed in CHILD_FEEDS), "part")
+        .selectExpr("explode(specialite) AS specialite", *(feed.name for feed in CHILD_FEEDS))
     )
