@@ -1,38 +1,38 @@
 """Recurring themes in the assessment opinions, by co-word analysis.
 
 Opinions are only a sentence or two long, which is too little for a model that estimates a mixture per text. So the
-evidence is pooled: a theme is a set of fixed expressions that occur together more often than by chance.
+evidence is pooled: a theme is a set of fixed expressions that occur together more often than by chance. The
+expressions, their links and the themes are all tables, so there may be any number of each.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
 from officine.functions.fingerprints import row_fingerprint
 from officine.functions.text import non_blank, phrases
-from officine.operators.joins import broadcast_if_small, lookup, union_all
+from officine.operators.graph import cluster_by_lift
+from officine.operators.joins import lookup, union_all
+from officine.operators.numbering import number_rows
 from officine.schemas import ADDED_BENEFIT, BENEFIT
 from officine.sources.catalogue import Catalogue
 from officine.sources.scratch import materialise
-from officine.sources.tables import literal_table
 
 TERMS_PER_TOPIC = 5
+# Two expressions occur together if they are at most so many expressions apart, which is a few sentences.
+CONTEXT = 12
 
 
-def assessment_topics(catalogue: Catalogue, min_lift: float = 2.0, vocabulary: int = 1000) -> DataFrame:
+def assessment_topics(catalogue: Catalogue, min_lift: float = 2.0) -> DataFrame:
     """Tag every benefit and added-benefit opinion with its themes, one row per opinion and theme.
 
-    Themes are numbered from the most used, and `topic_terms` gives a theme's most common expressions. `weight` is
-    the share of the opinion's expressions that belong to the theme. An opinion without any has one row with no
-    theme. A lower `min_lift` gives fewer, broader themes. Each distinct text counts once, so a dossier that
-    covers many products does not become a theme of its own.
+    `weight` is the theme's share of the opinion's expressions, where an expression counts for less the more texts
+    have it. Themes are numbered from the weightiest, and `topic_terms` gives a theme's most common expressions. An
+    opinion without any has one row with no theme. A lower `min_lift` gives fewer, broader themes. Each distinct text
+    counts once, so a dossier that covers many products does not become a theme of its own.
     """
     opinions = union_all(
         catalogue[feed.name].selectExpr(f"'{feed.name}' AS table_name", "id", "cis", f"libelle_{feed.name} AS text")
@@ -41,82 +41,63 @@ def assessment_topics(catalogue: Catalogue, min_lift: float = 2.0, vocabulary: i
     text_key = row_fingerprint("text").alias("text_key")
     distinct_phrases = F.array_distinct(phrases(F.col("text"))).alias("phrases")
     texts = materialise(opinions.select("text").distinct().select(text_key, distinct_phrases), "phrases")
+    occurrences = texts.select("text_key", F.posexplode("phrases").alias("place", "phrase"))
+    expressions = materialise(_fixed_expressions(occurrences, texts.count()), "expressions")
 
-    themes = _discover_themes(texts, min_lift, vocabulary)
-    members = [(term, number, terms[:TERMS_PER_TOPIC]) for number, terms in enumerate(themes, 1) for term in terms]
-    glossary = literal_table(catalogue.spark, members, "phrase string, topic_id int, topic_terms array<string>")
+    links = _links(lookup(occurrences, expressions, ["phrase"], "inner"))
+    members = expressions.join(cluster_by_lift(links, min_lift).toDF("phrase", "theme"), "phrase")
     tags = (
-        texts.select("text_key", F.explode("phrases").alias("phrase"))
-        .join(broadcast_if_small(glossary, len(members)), "phrase")
+        lookup(occurrences, _numbered(materialise(members, "members")), ["phrase"], "inner")
         .groupBy("text_key", "topic_id", "topic_terms")
-        .count()
-        .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("text_key")))
+        .agg(F.sum("rarity").alias("weight"))
+        .withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("text_key")))
     )
-    tagged = lookup(opinions.select("table_name", "id", "cis", text_key), tags, ["text_key"])
-    return tagged.drop("text_key", "count")
-
-
-def _discover_themes(texts: DataFrame, min_lift: float, vocabulary: int) -> list[list[str]]:
-    """The expressions of each theme. The texts are reduced to one matrix, whose side is at most `vocabulary`."""
-    n_texts = texts.count()
-    uses = _fixed_expressions(texts, n_texts, vocabulary)
-    terms = list(uses)
-    if len(terms) < 2:
-        return [[term] for term in terms]
-    vectors = CountVectorizerModel.from_vocabulary(terms, "phrases", "features").transform(texts)
-    correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
-    share = np.array(list(uses.values())) / n_texts
-    spread = np.sqrt(share * (1 - share))
-    together = correlation * np.outer(spread, spread) + np.outer(share, share)
-    themes = [[terms[index] for index in sorted(group)] for group in _group(together, share, min_lift)]
-    return sorted(themes, key=lambda theme: -sum(map(uses.get, theme)))
-
-
-def _fixed_expressions(texts: DataFrame, n_texts: int, vocabulary: int) -> dict[str, int]:
-    """The phrases that can make a theme with their numbers of texts, most common first.
-
-    Such a phrase has no stop word and recurs without being the house style. It is also fixed: it accounts for
-    over a third of the uses of one of its words, which rules out words that merely happen to meet.
+    return lookup(opinions.select("table_name", "id", "cis", text_key), tags, ["text_key"]).drop("text_key")
+
+
+def _fixed_expressions(occurrences: DataFrame, n_texts: int) -> DataFrame:
+    """The phrases that can make a theme, with the `uses` and the `rarity` of each.
+
+    Such a phrase has no stop word and is in more than one text. It is also fixed: it accounts for over a third of
+    the uses of one of its words, which rules out words that merely happen to meet.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("french"))), " ")
-    common = (
-        texts.select(F.explode("phrases").alias("phrase"))
-        .groupBy("phrase")
-        .count()
-        .where(F.col("count") >= max(2, n_texts // 1000))
+    halves = (
+        occurrences.groupBy("phrase")
+        .agg(F.count("*").alias("uses"))
+        .where("uses > 1")
         .withColumn("words", computed_once(F.split("phrase", " ")))
         .where(~F.arrays_overlap("words", stop_words))
-        .orderBy(F.desc("count"), "phrase")
-        .take(vocabulary)
+        .select("phrase", "uses", F.posexplode("words").alias("side", "word"))
+    )
+    words = halves.groupBy("side", "word").agg(F.sum("uses").alias("word_uses"))
+    fixed = lookup(halves, words, ["side", "word"], "inner").where("3 * uses > word_uses")
+    # In thousandths, so that sums do not depend on their order.
+    rarity = F.ceil(1000 * F.log((n_texts + 1) / F.col("uses")))
+    return fixed.select("phrase", "uses", rarity.alias("rarity")).distinct()
+
+
+def _links(occurrences: DataFrame) -> DataFrame:
+    """A row (`a`, `b`) whenever two expressions occur together. Those that overlap are one wording, not a meeting."""
+    return (
+        occurrences.groupBy("text_key")
+        .agg(F.expr("sort_array(collect_list(struct(place, phrase))).phrase AS in_order"))
+        .select("in_order", F.posexplode("in_order").alias("place", "a"))
+        .select("a", F.explode(F.slice("in_order", F.col("place") + 2, CONTEXT)).alias("b"))
+        .where("substring_index(a, ' ', -1) != substring_index(b, ' ', 1)")
     )
-    word_uses = Counter()
-    for _, count, words in common:
-        word_uses.update(dict.fromkeys(enumerate(words), count))
-    return {
-        phrase: count
-        for phrase, count, words in common
-        if count <= max(10, n_texts // 6) and any(3 * count > word_uses[word] for word in enumerate(words))
-    }
-
 
-def _group(together: np.ndarray, share: np.ndarray, min_lift: float) -> list[list[int]]:
-    """Keep merging the two groups of expressions that meet most often against chance, down to `min_lift`.
 
-    `together` is the share of texts with both of two expressions. Two that are hardly ever apart are pieces of
-    one longer expression, and start as one.
-    """
-    inseparable = together >= 0.9 * np.maximum.outer(share, share)
-    first_piece = inseparable.argmax(axis=1)
-    groups = {first: np.flatnonzero(first_piece == first).tolist() for first in np.unique(first_piece)}
-    counted = np.isin(np.arange(len(share)), list(groups))
-    links = np.where(inseparable, 0, together) * np.outer(counted, counted)
-    totals = links.sum(axis=1)
-    while True:
-        lift = links * totals.sum() / np.maximum(np.outer(totals, totals), 1e-12)
-        one, other = np.unravel_index(lift.argmax(), lift.shape)
-        if lift[one, other] <= min_lift:
-            return list(groups.values())
-        groups[one] += groups.pop(other)
-        totals[one], totals[other] = totals[one] + totals[other], 0
-        links[one] = links[:, one] = links[one] + links[other]
-        links[other] = links[:, other] = links[one, one] = 0
+def _numbered(members: DataFrame) -> DataFrame:
+    """The expressions of the themes that have more than one, with their `topic_id` and `topic_terms`."""
+    most_used_first = Window.partitionBy("theme").orderBy(F.desc("uses"), "phrase")
+    terms = (
+        members.withColumn("rank", F.row_number().over(most_used_first))
+        .where(F.col("rank") <= TERMS_PER_TOPIC)
+        .groupBy("theme")
+        .agg(F.expr("sort_array(collect_list(struct(rank, phrase))).phrase AS topic_terms"))
+        .where("size(topic_terms) > 1")
+    )
+    themes = members.groupBy("theme").agg(F.expr("-sum(uses * rarity) AS lightness")).join(terms, "theme")
+    numbered = number_rows(materialise(themes, "themes"), ["lightness", "theme"], "topic_id")
+    return lookup(members, numbered, ["theme"], "inner").select("phrase", "rarity", F.col("topic_id").cast("int"), "topic_terms")

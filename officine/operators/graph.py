@@ -1,4 +1,4 @@
-"""Connected components and shortest paths as iterated joins.
+"""Connected components, clusters and shortest paths as iterated joins.
 
 Iterations are written to the shared folder, which keeps plans short and lets a job outlive any executor.
 """
@@ -17,6 +17,8 @@ from officine.sources.scratch import ScratchTable, materialise
 STEPS_PER_WRITE = 5
 # A search that needs more iterations than this is following long chains, and starts to take shortcuts.
 PLAIN_ITERATIONS = 3
+# A cluster joins another only if they meet at least this often for each meeting within it.
+MIN_COHESION = 0.1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,6 +59,41 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     return lookup(rows, moves, [column]).withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
+def cluster_by_lift(meetings: DataFrame, min_lift: float) -> DataFrame:
+    """Give each `node` of the meetings (`a`, `b`) a `cluster`, which is one of the nodes.
+
+    Two clusters have a lift above 1 if they meet more often than their numbers of meetings would have them. Each
+    cluster joins the busier one with which it has the highest lift above `min_lift`, until none does. Since it
+    joins only one, and no busier one joins it, a small cluster cannot bridge two large ones.
+
+    Among many rare clusters any meeting has a high lift. So single meetings are no evidence, and nor are those that
+    are few against a cluster's own.
+    """
+    both_ways = meetings.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    links = ScratchTable(both_ways.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1"), "links")
+    total = links.rows.agg(F.sum("n")).first()[0] or 0
+    labels = materialise(links.rows.selectExpr("a AS node", "a AS cluster").distinct(), "nodes")
+    while True:
+        busy = links.rows.groupBy("a").agg(F.expr("sum(n) AS busy_a"), F.expr("sum(IF(a = b, n, 0)) AS within"))
+        weighed = lookup(lookup(links.rows, busy, ["a"]), busy.selectExpr("a AS b", "busy_a AS busy_b"), ["b"])
+        best = (
+            weighed.where("busy_a < busy_b OR busy_a = busy_b AND a < b")
+            .withColumn("lift", F.expr("n / busy_a / busy_b") * total)
+            .where((F.col("lift") > min_lift) & (F.col("n") >= MIN_COHESION * F.col("within")))
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.expr("max(struct(lift, b)).b AS target"))
+        )
+        pointers = materialise(best, "joins")
+        if pointers.isEmpty():
+            links.drop()
+            return labels
+        while not lookup(pointers, pointers.selectExpr("node AS target"), ["target"], "left_semi").isEmpty():
+            pointers = materialise(_follow(_follow(pointers, "target", pointers), "target", pointers), "joins")
+        labels = _follow(labels, "cluster", pointers)
+        moved = _follow(_follow(links.rows, "a", pointers), "b", pointers)
+        links.replace(moved.groupBy("a", "b").agg(F.sum("n").alias("n")))
+
+
 def nearest_sources(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     """Spread labels (`node`, `distance`, `source`) along two-way arcs (`node`, `neighbour`, `length`).
 
