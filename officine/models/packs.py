@@ -5,9 +5,9 @@ Packs are held out by product, so that the accuracy on held-out rows is that on
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officine.functions.values import price, rate_pct
@@ -19,6 +19,8 @@ from officine.sources.scratch import materialise
 
 PRODUCT_TRAITS = ("forme_pharma", "voies_admin", "type_amm", "surveillance_renforcee")
 LOWEST_PRICE, HIGHEST_PRICE = 0.01, 1e9
+# Keeps the size of a pack finite when its label holds a code or endless digits.
+MOST_UNITS = 1e12
 
 
 def _packs_with(catalogue: Catalogue, products: DataFrame) -> DataFrame:
@@ -27,19 +29,31 @@ def _packs_with(catalogue: Catalogue, products: DataFrame) -> DataFrame:
     return lookup(packs, products, ["cis"], "inner")
 
 
+def _hashed_tokens(children: DataFrame, buckets: int, *features: str) -> DataFrame:
+    """Per product, the `hashed` features of all its child rows. However many those are, there are at most `buckets`."""
+    hashes = F.array(*(F.expr(f"pmod(xxhash64({place}, {feature}), {buckets})") for place, feature in enumerate(features)))
+    distinct = F.collect_set("bucket").cast("array<string>")
+    return children.select("cis", F.explode(hashes).alias("bucket")).groupBy("cis").agg(distinct.alias("hashed"))
+
+
+def _product_tokens() -> Column:
+    return F.concat(named_tokens(*PRODUCT_TRAITS), F.coalesce("hashed", F.array(F.lit("none"))))
+
+
+def _all_matches(column: str, pattern: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(pattern), 0)
+
+
 def predict_reimbursement_rate(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
-    """Each pack's listed rate and the rate to expect from its product's form, route, procedure and substances."""
-    substances = active_components(catalogue).groupBy("cis").agg(
-        F.expr("min_by(xxhash64(code_substance), id) AS substance"),
-        F.expr("min_by(xxhash64(code_substance, dosage), id) AS dosed_substance"),
-    )
+    """Each pack's listed rate and the rate to expect from its product's form, route, procedure and all substances."""
+    substances = _hashed_tokens(active_components(catalogue), buckets, "code_substance", "code_substance, dosage")
     products = catalogue.products.where("cis IS NOT NULL").select("cis", *PRODUCT_TRAITS)
     examples = _packs_with(catalogue, products.join(substances, "cis", "left")).select(
         "cip13",
         "cis",
         "held_out",
         rate_pct(F.col("taux_remboursement")).alias("actual_rate"),
-        named_tokens(*PRODUCT_TRAITS, "substance", "dosed_substance").alias("tokens"),
+        _product_tokens().alias("tokens"),
     )
     return classify(materialise(examples, "examples"), "actual_rate", "predicted_rate", buckets).drop("tokens")
 
@@ -47,34 +61,28 @@ def predict_reimbursement_rate(catalogue: Catalogue, buckets: int = 2**16) -> Da
 def predict_pack_price(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
     """Each pack's listed price and the price to expect, to the cent.
 
-    The model is a ridge regression of the log price on the pack's size, the product's traits and the first word of
-    its name, and its generic group and role. Categories are hashed, which fixes the model's size. The rate is left
-    out on purpose: a pack that lacks its price usually lacks its rate too.
+    The model is a ridge regression of the log price on the pack's size, which is the product of the numbers in its
+    label, on every word of that label and of the product's name, on the product's traits, and on each of its generic
+    groups with its role there. Tokens are hashed, which fixes the model's size. The rate is left out on purpose: a
+    pack that lacks its price usually lacks its rate too.
     """
-    roles = catalogue.memberships.groupBy("cis").agg(
-        F.expr("min(xxhash64(id_groupe)) AS generic_group"), F.expr("min_by(xxhash64(type_generique), id) AS role")
-    )
-    products = (
-        catalogue.products.where("cis IS NOT NULL")
-        .select("cis", *PRODUCT_TRAITS, F.substring_index("denomination", " ", 1).alias("brand"))
-        .join(roles, "cis", "left")
-    )
-    categories = [*PRODUCT_TRAITS, "brand", "generic_group", "role"]
-    units = F.regexp_extract("libelle", "[0-9]{1,9}", 0).try_cast("double")
-    examples = (
-        _packs_with(catalogue, products)
-        .withColumns(
-            {
-                "actual_price": F.nullif(price(F.col("prix_sans_honoraires")), F.lit(0)),
-                "log_units": F.log1p(F.coalesce(units, F.lit(1.0))),
-            }
-        )
-        .select("cip13", "cis", "held_out", "actual_price", "log_units", *categories)
-    )
-    hasher = FeatureHasher(
-        inputCols=["log_units", *categories], categoricalCols=categories, outputCol="features", numFeatures=buckets
+    roles = _hashed_tokens(catalogue.memberships, buckets, "id_groupe", "type_generique", "id_groupe, type_generique")
+    products = catalogue.products.where("cis IS NOT NULL").select("cis", "denomination", *PRODUCT_TRAITS)
+    name_words, label_words = (_all_matches(column, r"[\p{L}\p{N}]+") for column in ("denomination", "libelle"))
+    label_tokens = F.transform(label_words, lambda word: F.concat(F.lit("libelle="), word))
+    numbers = _all_matches("libelle", "[1-9][0-9]*").cast("array<double>")
+    log_units = F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.log(number))
+    examples = _packs_with(catalogue, products.join(roles, "cis", "left")).select(
+        "cip13",
+        "cis",
+        "held_out",
+        F.nullif(price(F.col("prix_sans_honoraires")), F.lit(0)).alias("actual_price"),
+        F.least(log_units, F.log(F.lit(MOST_UNITS))).alias("log_units"),
+        F.concat(_product_tokens(), name_words, label_tokens).alias("tokens"),
     )
-    featured = hasher.transform(materialise(examples, "examples"))
+    hasher = HashingTF(inputCol="tokens", outputCol="present", numFeatures=buckets, binary=True)
+    assembler = VectorAssembler(inputCols=["log_units", "present"], outputCol="features")
+    featured = assembler.transform(hasher.transform(materialise(examples, "examples")))
     training = training_rows(featured, "actual_price").withColumn("label", F.log("actual_price"))
     if training.isEmpty():
         scored = featured.withColumn("predicted_price", F.lit(None).cast("double"))
