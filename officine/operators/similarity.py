@@ -1,13 +1,11 @@
 """Each set's most similar other sets by Jaccard similarity, without comparing all of them.
 
-Comparing all sets that share an item is quadratic as soon as one item is common. This search rests on a bound
-instead: among the sets that share some given items with mine, the smallest guarantee the highest similarity.
-So every set files itself under a few combinations of its items, each combination names its smallest sets, and
-only those become candidates. The similarity of the candidates that remain is then counted exactly.
-
-How good the choice is depends on the data, so it is measured and not assumed. The true best matches of some
-probe sets are worked out exactly, and the search is widened until it comes close enough to them. On long-tailed
-data the narrowest search does; at its widest, the search is exact.
+Comparing all sets that share an item is quadratic as soon as one item is common. So a cheap first pass finds each
+set a few good matches, and the last of them becomes the bar that any other must clear.
+
+With items ordered from rare to common, two sets share at most what both have left at the first item that they have
+in common. That bound depends only on the item, on the sizes and on what is left, so it is tested on whole classes
+of sets. The second pass looks into the classes that could clear a set's bar, and no others.
 """
 
 from __future__ import annotations
@@ -16,109 +14,104 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from officine.operators.joins import broadcast_if_small, lookup
-from officine.sources.scratch import ScratchTable, materialise
+from officine.functions.fingerprints import set_fingerprint
+from officine.operators.joins import broadcast_if_small, lookup, union_all
+from officine.operators.numbering import number_rows
+from officine.sources.scratch import materialise
 from officine.sources.tables import literal_table
 
 # The most common items get one bit each in a set's mask, which must fit a positive long.
 COMMON_ITEMS = 63
-# An item is combined with up to so many of its set's common items. Small sets have the closest matches to find.
-COMPANIONS = "CASE WHEN size <= 16 THEN 4 WHEN size <= 64 THEN 2 ELSE 0 END"
-MOST_COMPANIONS = 4
-PROBES = 50
+# Up to this rank Spark trims a window's groups before the shuffle, which keeps a common item out of one task.
+MAX_TOP = 999
 
 
 def most_similar_sets(contents: DataFrame, top: int, min_size: int = 1, quality: float = 0.95) -> DataFrame:
     """Up to `top` matches for every set, as `owner`, `other`, `place`, `shared` and `similarity`.
 
-    `contents` holds distinct, non-null rows of `owner` and `item`. Sets below `min_size` take no part. On the
-    probes, the similarities add up to at least the share `quality` of the best possible.
+    `contents` holds distinct, non-null rows of `owner` and `item`. Sets below `min_size` take no part. For every
+    set and place, the similarity is exact and at least the share `quality` of the best possible at that place.
     """
-    if top < 1 or not 0 < quality < 1:
-        raise ValueError("top must be positive, and quality between 0 and 1")
+    if not 1 <= top <= MAX_TOP or not 0 < quality <= 1:
+        raise ValueError(f"top must be from 1 to {MAX_TOP}, and quality above 0 and at most 1")
     postings = _postings(materialise(contents, "sets"), min_size)
-    ideal = _ideal_totals(postings, top)
-    found = F.sum(F.when(F.col("owner").isin(list(ideal)), F.col("similarity")))
-    breadth = top + 1
-    matches = ScratchTable(_search(postings, top, breadth), "matches")
-    while (matches.rows.agg(found).first()[0] or 0) < quality * sum(ideal.values()):
-        breadth *= 4
-        matches.replace(_search(postings, top, breadth))
-    return matches.rows
-
-
-def _ideal_totals(postings: DataFrame, top: int) -> dict:
-    """The summed similarity of the true best matches of each probe, at a cost that is linear in the input."""
-    probes = postings.select("owner").distinct().orderBy(F.xxhash64("owner")).limit(PROBES)
-    theirs = postings.selectExpr("item", "owner AS other", "size AS other_size")
-    overlaps = (
-        lookup(theirs, postings.join(broadcast_if_small(probes, PROBES), "owner"), ["item"], "inner")
-        .where("owner != other")
-        .groupBy("owner", "other", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-    )
-    return dict(_best(overlaps, top).groupBy("owner").sum("similarity").collect())
-
-
-def _search(postings: DataFrame, top: int, breadth: int) -> DataFrame:
-    shortlist = _best(_candidates(postings, breadth), 2 * breadth).drop("shared", "similarity", "place")
-    return _best(_count_shared(shortlist, postings), top).select("owner", "other", "place", "shared", "similarity")
+    seeds = materialise(_best(_count_shared(_promising_pairs(postings, top), postings), top), "seeds")
+    bars = seeds.where(F.col("place") == top).select("owner", (F.col("similarity") / quality).alias("bar"))
+    challengers = _challengers(postings, bars, top).join(seeds, ["owner", "other"], "left_anti")
+    matches = _best(union_all([seeds, _count_shared(challengers, postings)]), top)
+    return matches.select("owner", "other", "place", "shared", "similarity")
 
 
 def _postings(contents: DataFrame, min_size: int) -> DataFrame:
-    """Each row with its item's `bit`, 0 for a rare item, and its set's `size` and `mask` of common items."""
-    common = contents.groupBy("item").count().orderBy(F.desc("count"), "item").take(COMMON_ITEMS)
+    """Each row with its item's `bit` (0 if rare), its set's `size`, `mask` and `content`, and the items `left`."""
+    uses = contents.groupBy("item").agg(F.count("*").alias("uses"))
+    common = uses.orderBy(F.desc("uses"), F.desc("item")).take(COMMON_ITEMS)
     bits = literal_table(
         contents.sparkSession,
         [(row.item, 1 << place) for place, row in enumerate(common)],
         StructType([contents.schema["item"]]).add("bit", LongType()),
     )
-    marked = contents.join(broadcast_if_small(bits, COMMON_ITEMS), "item", "left").fillna({"bit": 0})
-    sets = marked.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-    return materialise(lookup(marked, sets.where(F.col("size") >= min_size), ["owner"], "inner"), "postings")
-
+    marked = lookup(contents, uses, ["item"], "inner").join(broadcast_if_small(bits, COMMON_ITEMS), "item", "left")
+    in_order = number_rows(materialise(marked.fillna({"bit": 0}), "items"), ["owner", "uses", "item"], "position")
+    sets = in_order.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.bit_or("bit").alias("mask"),
+        set_fingerprint("item").alias("content"),
+        F.max("position").alias("end"),
+    )
+    described = lookup(in_order, sets.where(F.col("size") >= min_size), ["owner"], "inner")
+    kept = described.selectExpr("owner", "item", "bit", "size", "mask", "content", "end - position + 1 AS left")
+    return materialise(kept, "postings")
 
-def _candidates(postings: DataFrame, per_key: int) -> DataFrame:
-    """Candidate pairs with a lower bound of their `shared` items.
 
-    A key is an item and a `variant`: either a subset of the set's more common items or, if negative, the set's
-    size class, through which large sets find each other. A key offers `per_key` sets however many file under it.
-    The bound counts common items by the two masks, and rare ones by a 64-bit sketch of the keys where they met.
-    """
-    keyed = postings.withColumn("rest", F.expr("mask & (bit - 1)"))
-    keyed = keyed.withColumn("choices", F.expr(f"shiftleft(1, least(bit_count(rest), {COMPANIONS}))"))
-    for place in range(MOST_COMPANIONS):
-        keyed = keyed.withColumns({f"bit_{place}": F.expr("rest & -rest"), "rest": F.expr("rest & (rest - 1)")})
-    subset = " + ".join(f"bit_{place} * getbit(choice, {place})" for place in range(MOST_COMPANIONS))
-    keyed = keyed.withColumn("choice", F.expr("explode(sequence(-1, choices - 1))")).selectExpr(
-        *postings.columns, f"IF(choice < 0, -1 - floor(log2(size)), {subset}) AS variant"
-    )
-    most_promising = Window.partitionBy("item", "variant").orderBy(
-        F.expr("IF(variant < 0, 0, size)"), F.bit_count("mask").desc(), F.xxhash64("owner", "item", "variant")
-    )
+def _promising_pairs(postings: DataFrame, top: int) -> DataFrame:
+    """Pair each set with the smallest ones that have an item of its own, alone or with the same common items."""
+    keyed = postings.withColumn("companions", F.expr("explode(array(-1L, mask & (bit - 1)))"))
+    smallest_first = Window.partitionBy("item", "companions").orderBy("size", F.desc("left"), "owner")
     offers = (
-        keyed.withColumn("rank", F.row_number().over(most_promising))
-        .where(F.col("rank") <= per_key)
-        .selectExpr("item", "variant", "owner AS other", "size AS other_size", "mask AS other_mask")
+        keyed.withColumn("rank", F.row_number().over(smallest_first))
+        .where(F.col("rank") <= top + 1)
+        .selectExpr("item", "companions", "owner AS other")
     )
     # The optimiser's size estimates miss the explosion above, and must not tempt it to broadcast either side.
-    return (
-        lookup(keyed, offers.hint("merge"), ["item", "variant"], "inner")
-        .where("owner != other")
-        .groupBy("owner", "other", "size", "other_size", F.expr("bit_count(mask & other_mask) AS common"))
-        .agg(F.expr("bit_count(bit_or(IF(bit = 0, shiftleft(1L, hash(item)), 0))) AS rare"))
-        .selectExpr("owner", "other", "size", "other_size", "common + rare AS shared")
+    pairs = lookup(keyed, offers.hint("merge"), ["item", "companions"], "inner")
+    return pairs.where("owner != other").select("owner", "other").distinct()
+
+
+def _challengers(postings: DataFrame, bars: DataFrame, top: int) -> DataFrame:
+    """All pairs whose similarity could exceed the owner's `bar`. Of equal sets, `top` and one more are enough."""
+    sets = postings.where("left = 1").withColumn("twin", F.expr("row_number() OVER (PARTITION BY content ORDER BY owner)"))
+    offered = lookup(postings, sets.where(F.col("twin") <= top + 1).select("owner"), ["owner"], "left_semi")
+    offers = offered.selectExpr("item", "size AS other_size", "left AS other_left", "owner AS other")
+    classes = offers.drop("other").distinct()
+    still_open = lookup(postings, bars, ["owner"]).fillna({"bar": 0}).where("left / size > bar")
+    hopeful = (
+        lookup(still_open, classes, ["item"], "inner")
+        .withColumn("most", F.least("left", "other_left"))
+        .where("most / (size + other_size - most) > bar")
     )
+    pairs = lookup(hopeful, offers, classes.columns, "inner")
+    return pairs.where("owner != other").select("owner", "other").distinct()
 
 
 def _count_shared(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    """The exact overlap of each pair, found by looking up the items of its smaller set in the larger."""
-    sided = pairs.selectExpr(
-        "*", "IF(size < other_size, owner, other) AS small", "IF(size < other_size, other, owner) AS large"
+    """The exact overlap of each pair: common items by the masks, and the smaller set's rare ones by looking them up."""
+    sets = postings.where("left = 1").select("owner", "size", "mask")
+    sized = lookup(lookup(pairs, sets, ["owner"], "inner"), sets.toDF("other", "other_size", "other_mask"), ["other"])
+    sided = sized.selectExpr(
+        "owner",
+        "other",
+        "size",
+        "other_size",
+        "bit_count(mask & other_mask) AS common",
+        "IF(size < other_size, owner, other) AS small",
+        "IF(size < other_size, other, owner) AS large",
     )
-    probes = lookup(sided, postings.selectExpr("owner AS small", "item"), ["small"], "inner")
-    hits = lookup(probes, postings.selectExpr("owner AS large", "item"), ["large", "item"], "inner")
-    return hits.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    # A set's first item is always looked up, so that a pair stays even if its smaller set has no rare item.
+    sought = postings.where("bit = 0 OR left = size").selectExpr("owner AS small", "item")
+    held = postings.where("bit = 0").selectExpr("owner AS large", "item", "true AS held")
+    looked_up = lookup(lookup(sided, sought, ["small"], "inner"), held, ["large", "item"])
+    return looked_up.groupBy("owner", "other", "size", "other_size").agg(F.expr("max(common) + count(held) AS shared"))
 
 
 def _best(pairs: DataFrame, top: int) -> DataFrame:
