@@ -8,6 +8,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from officine.schemas import ENCODING
+
 # The accented capitals of Latin-1 that have a plain letter, and those letters.
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
 UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUY"
@@ -49,6 +51,12 @@ def name_key(name: Column) -> Column:
     return F.regexp_replace(plain_capitals(name), "[^A-Z0-9]+", "")
 
 
+def repair_encoding(text: Column) -> Column:
+    """Undo the reading of UTF-8 as Latin-1, which turns `É` into two other characters."""
+    repaired = F.try_validate_utf8(F.encode(text, ENCODING).cast("string"))
+    return F.coalesce(F.when(~text.rlike(r"[^\x00-\xFF]"), repaired), text)
+
+
 def link_target(html: Column) -> Column:
     """The first properly quoted `href` value in a piece of HTML, as written. Null if there is none."""
     attribute = F.regexp_substr(html, F.lit("""(?i)href=(?:"[^"]*"|'[^']*')"""))

@@ -6,18 +6,18 @@ keys, which merges mere spellings. Keys are then linked on evidence, and every c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
-from officine.functions.text import name_key, plain_capitals
+from officine.functions.text import name_key, plain_capitals, repair_encoding
 from officine.operators.graph import connected_components
 from officine.operators.joins import lookup, union_all
 from officine.operators.loading import upsert_history
 from officine.operators.parsing import conform_columns
 from officine.operators.typos import one_edit_pairs
 from officine.reports.terms import active_substances, with_named_holder
-from officine.schemas import ENCODING, PRODUCTS
+from officine.schemas import PRODUCTS
 from officine.sources.archive import Archive
 from officine.sources.catalogue import Catalogue
 from officine.sources.scratch import materialise
@@ -25,12 +25,12 @@ from officine.sources.scratch import materialise
 # Words that give a company's legal form or trade, and do not tell one company from another.
 FORM_WORDS = "AB AG BV GMBH INC LABORATOIRE LABORATOIRES LIMITED LTD NV PLC SA SARL SAS SPA".split()
 
-# Shorter names are often one letter apart by chance.
-MIN_TYPO_LENGTH = 8
 # A look-alike with at most this share of the other name's products is taken for a slip.
 MAX_SLIP_SHARE = 0.25
-# A larger look-alike needs this share of its substances in the other name's range.
+# A look-alike needs this share of its substances in the other name's range.
 MIN_RANGE_OVERLAP = 0.5
+# Each letter of a slip makes up for this much of that share, since long names are rarely alike by chance.
+OVERLAP_PER_LETTER = 1 / 16
 # A name that is left without products was renamed if so many of them, and such a share, went to one other name.
 MIN_RENAMED_PRODUCTS = 3
 MIN_RENAMED_SHARE = 0.8
@@ -83,7 +83,7 @@ def _mentions(holdings: DataFrame) -> DataFrame:
     values = holdings.groupBy("titulaire").agg(
         F.expr("count_if(next IS NULL) AS holds"), F.expr("count(*) AS has_held")
     )
-    names = F.transform(F.split(_repair_encoding(F.col("titulaire")), ";"), lambda name: F.trim(name))
+    names = F.transform(F.split(repair_encoding(F.col("titulaire")), ";"), lambda name: F.trim(name))
     return (
         values.withColumn("members", computed_once(F.array_distinct(F.array_remove(names, ""))))
         .selectExpr(*values.columns, "size(members) > 1 AS joint", "explode(members) AS member")
@@ -91,12 +91,6 @@ def _mentions(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _repair_encoding(text: Column) -> Column:
-    """Undo the reading of UTF-8 as Latin-1, which turns `É` into two other characters."""
-    repaired = F.try_validate_utf8(F.encode(text, ENCODING).cast("string"))
-    return F.coalesce(F.when(~text.rlike(r"[^\x00-\xFF]"), repaired), text)
-
-
 def _links(catalogue: Catalogue, holdings: DataFrame, mentions: DataFrame) -> DataFrame:
     """Tie each `key` to at most one `parent`, so that a doubtful name cannot bridge two companies."""
     plain = F.replace(plain_capitals(F.col("member")), F.lit("."))
@@ -111,7 +105,7 @@ def _links(catalogue: Catalogue, holdings: DataFrame, mentions: DataFrame) -> Da
 
 def _look_alikes(keys: DataFrame) -> DataFrame:
     """Keys that resemble a larger `parent`: one typing error apart, or equal but for the legal form."""
-    typos = one_edit_pairs(keys.where(F.length("key") >= MIN_TYPO_LENGTH).drop("stem"), "key").selectExpr(
+    typos = one_edit_pairs(keys.drop("stem"), "key").selectExpr(
         "sort_array(array(struct(size_a AS size, key_a AS key), struct(size_b AS size, key_b AS key))) AS pair"
     )
     largest = keys.where("stem != ''").groupBy("stem").agg(F.expr("max(struct(size, key)) AS larger"))
@@ -125,10 +119,11 @@ def _look_alikes(keys: DataFrame) -> DataFrame:
 
 
 def _confirmed(look_alikes: DataFrame, portfolios: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The look-alikes that are rare enough to be slips, or whose substances are mostly the parent's too."""
-    pairs = materialise(look_alikes, "look-alikes")
+    """The look-alikes that share enough of their substances with the parent, which for a long slip is none."""
     is_slip = F.col("size") <= F.col("parent_size") * MAX_SLIP_SHARE
-    doubtful = pairs.where(~is_slip)
+    needed = MIN_RANGE_OVERLAP - F.when(is_slip, F.length("key") * OVERLAP_PER_LETTER).otherwise(0)
+    pairs = materialise(look_alikes.withColumn("needed", needed), "look-alikes")
+    doubtful = pairs.where("needed > 0")
     concerned = lookup(portfolios, doubtful.selectExpr("explode(array(key, parent)) AS key"), ["key"], "left_semi")
     ranges = lookup(active_substances(catalogue), concerned.select("cis", "key"), ["cis"], "inner")
     ranges = ranges.select("key", "code_substance").distinct()
@@ -137,9 +132,9 @@ def _confirmed(look_alikes: DataFrame, portfolios: DataFrame, catalogue: Catalog
         lookup(lookup(ranges, doubtful, ["key"], "inner"), parent_ranges, ["parent", "code_substance"])
         .groupBy(*pairs.columns)
         .agg(F.expr("count_if(shared) / count(*) AS overlap"))
-        .where(F.col("overlap") >= MIN_RANGE_OVERLAP)
+        .where("overlap >= needed")
     )
-    return union_all([pairs.where(is_slip), overlapping])
+    return union_all([pairs.where("needed <= 0"), overlapping])
 
 
 def _renamings(portfolios: DataFrame, sole: DataFrame) -> DataFrame:
