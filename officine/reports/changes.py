@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from officine.functions.evaluation import computed_once
 from officine.functions.fingerprints import row_fingerprint
+from officine.functions.text import repair_encoding
 from officine.functions.values import from_cents, price_cents
-from officine.operators.joins import union_all
+from officine.operators.joins import broadcast_if_small, union_all
 from officine.operators.loading import last_per_key
 from officine.reports.terms import with_named_holder
 from officine.schemas import KEYED_FEEDS, PACKS, PRODUCTS, SNAPSHOT_FEEDS, Feed
@@ -75,12 +76,14 @@ def product_versions(archive: Archive) -> DataFrame:
 def holder_transfers(catalogue: Catalogue, archive: Archive) -> DataFrame:
     """How many products went from each holder to each other one since the stored table, and when that showed.
 
-    A fetch that leaves the holder out is passed over. Names compare exactly, so a new spelling counts as a move.
+    A fetch that leaves the holder out is passed over. A name that came in UTF-8 is repaired first. Otherwise names
+    compare exactly, so a new spelling counts as a move.
     """
     stored = catalogue.products.where("cis IS NOT NULL").selectExpr("cis", "titulaire", "0 AS load_no")
     fetched = _as_loaded(archive, PRODUCTS, archive.usable([PRODUCTS]), ["titulaire"])
     return (
         with_named_holder(union_all([stored, fetched]))
+        .withColumn("titulaire", repair_encoding(F.col("titulaire")))
         .withColumn("from_holder", F.lag("titulaire").over(Window.partitionBy("cis").orderBy("load_no")))
         .where("from_holder != titulaire")
         .groupBy("from_holder", F.col("titulaire").alias("to_holder"))
@@ -115,35 +118,33 @@ def pack_price_changes(archive: Archive) -> DataFrame:
 def snapshot_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
     """How many rows each usable snapshot file adds, removes and keeps, against the file or stored table before it.
 
-    Rows are compared whole and repeats count. One aggregation finds how often each row occurs in each snapshot,
-    and it shuffles the rows' fingerprints, not their texts.
+    Rows are compared whole and repeats count. One aggregation finds how often each row occurs before and after each
+    load. It shuffles the rows' fingerprints, not their texts, and is no wider for a longer backlog.
     """
-    backlogs = by_feed(archive.usable(SNAPSHOT_FEEDS))
-    none = literal_table(archive.spark, [], "delivery_id long, feed string, n_added long, n_removed long, n_kept long")
-    compared = (
-        _compare_snapshots(catalogue, archive, feed, backlogs[feed.name])
+    usable = archive.usable(SNAPSHOT_FEEDS)
+    listed = [
+        (delivery.delivery_id, name, load_no)
+        for name, backlog in by_feed(usable).items()
+        for load_no, delivery in enumerate(backlog, 1)
+    ]
+    loads = broadcast_if_small(literal_table(archive.spark, listed, "delivery_id long, feed string, step int"), len(listed))
+    rows = union_all(
+        snapshot.select(F.lit(feed.name).alias("feed"), "load_no", row_fingerprint(*feed.layout).alias("row"))
         for feed in SNAPSHOT_FEEDS
-        if feed.name in backlogs
+        for snapshot in (catalogue[feed.name].withColumn("load_no", F.lit(0)), archive.records(feed, usable))
     )
-    return union_all([none, *compared])
-
-
-def _compare_snapshots(catalogue: Catalogue, archive: Archive, feed: Feed, backlog: Sequence[Delivery]) -> DataFrame:
-    rows = union_all([catalogue[feed.name].withColumn("load_no", F.lit(0)), archive.records(feed, backlog)])
-    copies = rows.groupBy(row_fingerprint(*feed.layout)).agg(
-        *(F.expr(f"count_if(load_no = {load_no}) AS in_{load_no}") for load_no in range(len(backlog) + 1))
-    )
-    totals = (
-        f"""struct(
-            {delivery.delivery_id}L AS delivery_id,
-            '{feed.name}' AS feed,
-            sum(greatest(in_{before + 1} - in_{before}, 0)) AS n_added,
-            sum(greatest(in_{before} - in_{before + 1}, 0)) AS n_removed,
-            sum(least(in_{before}, in_{before + 1})) AS n_kept
-        )"""
-        for before, delivery in enumerate(backlog)
+    return (
+        rows.selectExpr("*", "explode(array(load_no, load_no + 1)) AS step")
+        .join(loads, ["feed", "step"])
+        .groupBy("delivery_id", "feed", "row")
+        .agg(F.expr("count_if(load_no < step) AS before"), F.expr("count_if(load_no = step) AS after"))
+        .groupBy("delivery_id", "feed")
+        .agg(
+            F.expr("sum(greatest(after - before, 0)) AS n_added"),
+            F.expr("sum(greatest(before - after, 0)) AS n_removed"),
+            F.expr("sum(least(before, after)) AS n_kept"),
+        )
     )
-    return copies.agg(F.array(*map(F.expr, totals)).alias("deliveries")).select(F.inline("deliveries"))
 
 
 def delisted_entries(catalogue: Catalogue) -> DataFrame:
