@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from officine.functions.text import contains_pattern, fold_ascii
@@ -17,7 +17,7 @@ from officine.operators.limits import check_size
 from officine.operators.numbering import number_rows
 from officine.schemas import PRODUCTS
 from officine.sources.catalogue import Catalogue
-from officine.sources.scratch import materialise
+from officine.sources.scratch import ScratchTable, materialise
 from officine.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -26,7 +26,9 @@ PAGE_SIZE = 100
 MAX_PAGE_SIZE = 500
 SEARCHES_PER_SCAN = 64
 # Up to this depth, each task keeping its own first rows is the cheapest way to a page.
-SHALLOW_ROWS = 10_000
+SHALLOW_ROWS = 1000
+# A deeper page is closed in on by samples of this size, until only as many other rows are sorted with it.
+SAMPLE_ROWS = 1000
 SORT_ORDER = ("denomination", *(name for name in PRODUCTS.columns if name != "denomination"))
 
 
@@ -39,9 +41,13 @@ class Search:
     statut: str | None
     etat: str | None
     titulaire: str | None
-    row_limit: int
+    row_limit: int | None
     row_offset: int
 
+    @property
+    def is_deep(self) -> bool:
+        return self.row_offset + self.row_limit > SHALLOW_ROWS
+
     def condition(self) -> Column:
         """Whether a row of `_searchable` passes all filters."""
         exact = {"statut_amm": self.statut, "etat_commercialisation": self.etat}
@@ -67,11 +73,15 @@ def search_products(
     """
     check_size("limit", limit, MAX_PAGE_SIZE)
     check_size("offset", offset)
-    search = Search(0, q, statut, etat, titulaire, 2**62 if limit is None else limit, offset)
-    if search.row_offset + search.row_limit > SHALLOW_ROWS:
-        return _pages(catalogue.products, [search]).orderBy("match_no").select(*PRODUCTS.columns)
+    search = Search(0, q, statut, etat, titulaire, limit, offset)
     matches = _searchable(catalogue.products).where(search.condition()).select(*PRODUCTS.columns)
-    return matches.orderBy(*SORT_ORDER).offset(offset).limit(limit)
+    if limit is None:
+        page = number_rows(matches, SORT_ORDER, "match_no").where(F.col("match_no") > offset)
+    elif search.is_deep:
+        page = _deep_pages(catalogue.products, [search])
+    else:
+        return matches.orderBy(*SORT_ORDER).offset(offset).limit(limit)
+    return page.orderBy("match_no").select(*PRODUCTS.columns)
 
 
 def refused_searches(requests: DataFrame) -> DataFrame:
@@ -94,9 +104,12 @@ def answer_searches(catalogue: Catalogue, requests: DataFrame) -> DataFrame:
             else:
                 yield Search(*arguments)
 
-    searches = accepted()
-    batches = iter(lambda: list(islice(searches, SEARCHES_PER_SCAN)), [])
-    return union_all([_pages(catalogue.products, batch) for batch in batches] or [_no_pages(catalogue.products)])
+    searches, pages = accepted(), [_no_pages(catalogue.products)]
+    while batch := list(islice(searches, SEARCHES_PER_SCAN)):
+        for is_deep, answer in ((False, _first_pages), (True, _deep_pages)):
+            if alike := [search for search in batch if search.is_deep == is_deep]:
+                pages.append(answer(catalogue.products, alike))
+    return union_all(pages)
 
 
 def catalogue_pages(catalogue: Catalogue, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -123,61 +136,110 @@ def _check_searches(requests: DataFrame) -> DataFrame:
 
 
 def _searchable(products: DataFrame) -> DataFrame:
-    """Add the folded name and holder, and `_shelf`: a coarse place in name order, as on a dictionary's edge."""
-    return products.withColumns(
-        {
-            "_name": fold_ascii(F.col("denomination")),
-            "_holder": fold_ascii(F.col("titulaire")),
-            "_shelf": F.expr("coalesce(left(denomination, 3), '')"),
-        }
-    )
+    return products.withColumns({"_name": fold_ascii(F.col("denomination")), "_holder": fold_ascii(F.col("titulaire"))})
+
+
+def _matches(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Each search's number with each of its matches, as a struct `row` that sorts in search order."""
+    passed = F.array_compact(F.array(*(F.when(search.condition(), number) for number, search in enumerate(searches))))
+    return _searchable(products).select(F.explode(passed).alias("search"), F.struct(*SORT_ORDER).alias("row"))
+
 
+def _requests(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Each search's number and id, and the places of the `first` and the `last` match on its page."""
+    listed = [
+        (number, search.request_id, search.row_offset + 1, search.row_offset + search.row_limit)
+        for number, search in enumerate(searches)
+        if search.row_limit
+    ]
+    return literal_table(products.sparkSession, listed, "search int, request_id long, first long, last long")
 
-def _pages(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """Answer searches at any depth: count the matches per shelf, then sort only the shelves that hold a page."""
-    searchable = _searchable(products)
-    conditions = {number: search.condition() for number, search in enumerate(searches)}
-    spans = _locate_pages(searchable, searches, conditions)
-    if not spans:
-        return _no_pages(products)
-    wanted = {span.search: F.col("_shelf").between(span.low, span.high) & conditions[span.search] for span in spans}
-    candidates = searchable.select(F.explode(_passed(wanted)).alias("search"), *PRODUCTS.columns)
-    pages = literal_table(
-        products.sparkSession,
-        [(span.search, span.request_id, span.before, span.row_offset, span.row_limit) for span in spans],
-        "search int, request_id long, before long, row_offset long, row_limit long",
+
+def _page_rows(numbered: DataFrame) -> DataFrame:
+    return numbered.selectExpr("request_id", "bigint(match_no)", *(f"row.{name}" for name in PRODUCTS.columns))
+
+
+def _first_pages(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Answer shallow searches in one scan, in which each task passes on only its first matches."""
+    return _page_rows(
+        _matches(products, searches)
+        .withColumn("match_no", F.row_number().over(Window.partitionBy("search").orderBy("row")))
+        .where(F.col("match_no") <= max(search.row_offset + search.row_limit for search in searches))
+        .join(broadcast_if_small(_requests(products, searches), len(searches)), "search")
+        .where("match_no BETWEEN first AND last")
     )
-    return (
-        number_rows(materialise(candidates, "matches"), SORT_ORDER, "row_no", per=["search"])
-        .join(broadcast_if_small(pages, len(spans)), "search")
-        .where("before + row_no - row_offset BETWEEN 1 AND row_limit")
-        .selectExpr("request_id", "before + row_no AS match_no", *PRODUCTS.columns)
+
+
+def _deep_pages(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """Answer searches at any depth, sorting only a short span of matches around each page.
+
+    A span lies between two cuts, `low` and `high`, and a cut just before (`side` -1) or after (`side` 1) all copies
+    of a whole row. So spans shrink alike whether names differ early, late or not at all.
+    """
+    matches = _matches(products, searches).withColumn("at", F.expr("struct(row, 0 AS side)"))
+    uncut = F.lit(None).cast(matches.schema["at"].dataType)
+    whole = matches.groupBy("search").count().join(_requests(products, searches), "search").where("count >= first")
+    start = {"low": uncut, "high": uncut, "before": F.lit(0), "spare": F.col("count")}
+    spans = ScratchTable(whole.withColumns(start), "spans")
+
+    def within(bounds: DataFrame) -> DataFrame:
+        inside = "coalesce(at > low, true) AND coalesce(at < high, true)"
+        return matches.join(broadcast_if_small(bounds, len(searches)), "search").where(inside)
+
+    for seed in count():
+        if spans.rows.where(F.col("spare") > SAMPLE_ROWS).isEmpty():
+            break
+        cut = materialise(spans.rows.join(_choose_cuts(within(spans.rows), seed), "search"), "cuts")
+        spans.replace(_narrowed(within(cut), cut))
+    so_far = F.sum("copies").over(Window.partitionBy("search").orderBy("row")) + F.col("before")
+    return _page_rows(
+        within(spans.rows)
+        .groupBy("search", "request_id", "first", "last", "before", "row")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("end", so_far)
+        .where("end >= first AND end - copies < last")
+        .withColumn("match_no", F.expr("explode(sequence(greatest(end - copies + 1, first), least(end, last)))"))
     )
 
 
-def _passed(conditions: Mapping[int, Column]) -> Column:
-    """The numbers of the conditions that a row passes."""
-    return F.array_compact(F.array(*(F.when(condition, number) for number, condition in conditions.items())))
+def _choose_cuts(spanned: DataFrame, seed: int) -> DataFrame:
+    """Per search, the `cuts` around two sampled rows that very likely enclose its page (Floyd and Rivest, 1975)."""
 
+    def sampled_near(place: str, sign: str) -> str:
+        expected = f"({place} - before) / count * size(sample)"
+        return f"sample[int(greatest(least({expected} {sign} sqrt(size(sample)), size(sample) - 1), 0))]"
 
-def _locate_pages(searchable: DataFrame, searches: Sequence[Search], conditions: Mapping[int, Column]) -> list[Row]:
-    """One row per search that has a page: its shelves, from `low` to `high`, and its matches `before` them."""
-    requests = literal_table(
-        searchable.sparkSession,
-        [(number, search.request_id, search.row_offset, search.row_limit) for number, search in enumerate(searches)],
-        "search int, request_id long, row_offset long, row_limit long",
-    )
+    chosen = (sampled_near("first", "-"), sampled_near("last", "+"))
+    cuts = ", ".join(f"struct({row} AS row, {side} AS side)" for row in chosen for side in (-1, 1))
+    draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     return (
-        searchable.select("_shelf", F.explode(_passed(conditions)).alias("search"))
-        .groupBy("search", "_shelf")
+        spanned.withColumn("draw", draw)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("search").orderBy("draw")))
+        .where(F.col("rank") <= SAMPLE_ROWS)
+        .groupBy("search", "first", "last", "before", "count")
+        .agg(F.sort_array(F.collect_list("row")).alias("sample"))
+        .selectExpr("search", f"sort_array(array_distinct(array({cuts}))) AS cuts")
+    )
+
+
+def _narrowed(spanned: DataFrame, spans: DataFrame) -> DataFrame:
+    """Count the matches between the cuts and keep the blocks that reach the page. Odd blocks hold copies of one row."""
+    blocks = (
+        spanned.groupBy("search", "first", "last", "before", F.expr("size(filter(cuts, cut -> cut < at)) AS block"))
         .count()
-        .withColumn("before", F.sum("count").over(Window.partitionBy("search").orderBy("_shelf")) - F.col("count"))
-        .join(broadcast_if_small(requests, len(searches)), "search")
-        .where("before + count > row_offset AND before < row_offset + row_limit")
-        .groupBy(*requests.columns)
-        .agg(F.min("_shelf").alias("low"), F.max("_shelf").alias("high"), F.min("before").alias("before"))
-        .collect()
+        .withColumn("end", F.sum("count").over(Window.partitionBy("search").orderBy("block")) + F.col("before"))
+        .where("end >= first AND end - count < last")
+    )
+    off_page = "greatest(first - 1 - (end - count), 0) + greatest(end - last, 0)"
+    kept = blocks.groupBy("search").agg(
+        F.expr("min(block) AS lowest"),
+        F.expr("max(block) AS highest"),
+        F.expr("min(end - count) AS before"),
+        F.expr("sum(count) AS count"),
+        F.expr(f"sum(IF(block % 2 = 0, {off_page}, 0)) AS spare"),
     )
+    bounds = {"low": F.expr("coalesce(get(cuts, lowest - 1), low)"), "high": F.expr("coalesce(get(cuts, highest), high)")}
+    return spans.drop("before", "count", "spare").join(kept, "search").withColumns(bounds).drop("cuts", "lowest", "highest")
 
 
 def _no_pages(products: DataFrame) -> DataFrame:
