@@ -32,6 +32,15 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def identity(self, path: str) -> str:
+        """A file's or folder's path, length and time of change, which tell it from a later one at the same path."""
+        system, located = self._locate(path)
+        if not system.exists(located):
+            return self.absolute(path)
+        length = system.getContentSummary(located).getLength()
+        changed = system.getFileStatus(located).getModificationTime()
+        return f"{self.absolute(path)} {length} {changed}"
+
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)

@@ -7,6 +7,7 @@ The stream follows these receipts, and each batch reads the files that its recei
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterable
 from contextlib import suppress
@@ -26,13 +27,19 @@ RECEIPT_SCHEMA = StructType(list(TABLE_SCHEMAS["deliveries"])).add("path", "stri
 
 
 def announce(spark: SparkSession, landing_dir: str, deliveries: Iterable[Delivery]) -> None:
-    """Write the receipts of deliveries whose files are complete. Announcing one again changes nothing."""
+    """Write the receipts of deliveries whose files are complete. Announcing one again changes nothing.
+
+    A delivery without an id is known by its file's path, length and time of change, whatever time it is stamped with.
+    """
     files = Files(spark)
     for delivery in in_fetch_order(deliveries):
         feed = feed_named(delivery.feed)
         receipt = {name: getattr(delivery, name) for name in RECEIPT_SCHEMA.names}
         receipt["path"] = delivery.path and files.absolute(delivery.path)
-        name = f"{delivery.fetched_at:%Y%m%dT%H%M%S%f}-{feed.name}-{delivery.delivery_id}.json"
+        if delivery.delivery_id is None and delivery.path and delivery.succeeded:
+            name = f"{feed.name}-{hashlib.sha256(files.identity(delivery.path).encode()).hexdigest()}.json"
+        else:
+            name = f"{delivery.fetched_at:%Y%m%dT%H%M%S%f}-{feed.name}-{delivery.delivery_id}.json"
         with suppress(FileExistsError):
             files.create_text(f"{landing_dir}/receipts/{name}", json.dumps(receipt, default=datetime.isoformat))
 
