@@ -80,6 +80,11 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return entries_table(spark, refresh_stream(Store.create(spark, options.store), options.landing_dir))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).superseded_versions(options.keep):
+        print(folder)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     publish_reports(open_catalogue(spark, options.data_dir), options.report_dir)
     return report_sizes(spark, options.report_dir)
@@ -155,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the standard reports as JSON", tables, result).add_argument("report_dir")
     command("detail", _detail, "show a product with all its child rows", tables, result).add_argument("cis")
 
+    superseded = command("superseded", _superseded, "list the replaced table folders that are safe to delete")
+    superseded.add_argument("store", help="the folder of the store")
+    superseded.add_argument("--keep", type=int, default=1, help="how many replaced versions of each table to spare")
+
     search = command("search", _search, "find products", tables, result)
     search.add_argument("-q", help="text in the name")
     search.add_argument("--statut", help="the exact authorisation status")

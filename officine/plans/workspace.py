@@ -9,19 +9,25 @@ from pyspark.sql import SparkSession
 from officine.jobs.refresh import refresh
 from officine.sources.archive import Archive
 from officine.sources.feeds import Delivery
+from officine.sources.files import Files
 from officine.sources.scratch import work_folder
 from officine.sources.store import Store
 
 
 class Workspace:
-    """The archive in `data_dir`, and the folders `landing` and `store` in `output_dir`."""
+    """The archive in `data_dir`, and the folders `landing` and `store` in `output_dir`.
+
+    Without an `output_dir`, the landed copies of the archive go away with the application.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.archive = Archive.read(spark, data_dir)
         self.root = output_dir or work_folder(spark, "load")
-        self.landing_dir = f"{self.root}/landing"
+        self.landing_dir = (
+            f"{self.root}/landing" if output_dir else Files(spark).temporary_folder(self.root, "landing").path
+        )
 
     def land(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
         return self.archive.land(deliveries, self.landing_dir)

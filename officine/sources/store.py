@@ -140,6 +140,19 @@ class Store:
         versions = (f"{name}/{version}" for name in FEEDS for version in self._files.names(f"{self.root}/{name}"))
         return [f"{self.root}/{version}" for version in versions if version not in current]
 
+    def superseded_versions(self, keep: int = 1) -> list[str]:
+        """The table folders that are safe to delete: those that later loads replaced, but for `keep` per table.
+
+        Only the log can name a folder here, so one that is still being written is never among them. The versions
+        kept are the latest, for readers that opened the store before the last load.
+        """
+        if keep < 0:
+            raise ValueError(f"keep must not be negative, got {keep}")
+        loads = [entry for entry in self.entries if entry.status == OK]
+        histories = ([*dict.fromkeys(load.location for load in loads if load.table_name == name)] for name in FEEDS)
+        replaced = (f"{self.root}/{location}" for history in histories for location in history[: -1 - keep])
+        return [folder for folder in replaced if self._files.exists(folder)]
+
     def _locations(self) -> dict[str, str]:
         return {entry.table_name: entry.location for entry in self.entries if entry.status == OK}
 
