@@ -47,11 +47,16 @@ def refresh_catalogue(
     newest = [backlog[-1] for backlog in by_feed(workspace.archive.listing).values()]
     store = workspace.open_store()
     added = refresh(store, relocate(workspace.land(newest), paths))
-    loads = entries_table(spark, [entry for entry in added if entry.status == OK]).drop("table_rows", "max_id")
-    return (
-        table_sizes(store.catalogue())
-        .join(loads, "table_name", "left")
-        .selectExpr("table_name", "id IS NOT NULL AS loaded", "rows_inserted", "executed_at", "table_rows", "max_id")
+    loaded = [entry for entry in added if entry.status == OK]
+    counted = table_sizes(store.catalogue(), skip={entry.table_name for entry in loaded})
+    counted = counted.toDF("table_name", "rows", "highest")
+    return counted.join(entries_table(spark, loaded), "table_name", "left").selectExpr(
+        "table_name",
+        "id IS NOT NULL AS loaded",
+        "rows_inserted",
+        "executed_at",
+        "coalesce(table_rows, rows) AS table_rows",
+        "coalesce(max_id, highest) AS max_id",
     )
 
 

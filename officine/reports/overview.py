@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +50,17 @@ def load_history(catalogue: Catalogue, limit: int | None = 50) -> DataFrame:
     return first_rows(catalogue.log, limit, F.desc("id"))
 
 
-def table_sizes(catalogue: Catalogue) -> DataFrame:
-    """The `table_rows` and `max_id` of each of the seven tables. A keyed or empty table has no `max_id`."""
+def table_sizes(catalogue: Catalogue, skip: Collection[str] = ()) -> DataFrame:
+    """The `table_rows` and `max_id` of each of the seven tables. A keyed or empty table has no `max_id`.
+
+    The tables in `skip` are not read, and count as empty.
+    """
     rows = (
         catalogue[name].selectExpr(f"{place} AS place", "1 AS n", "bigint(NULL) AS id" if feed.key else "id")
         for place, (name, feed) in enumerate(FEEDS.items())
+        if name not in skip
     )
-    zeros = catalogue.spark.range(0, len(FEEDS), 1, 1).selectExpr("int(id) AS place", "0 AS n")
+    zeros = catalogue.spark.range(0, len(FEEDS), 1, 1).selectExpr("int(id) AS place", "0 AS n", "bigint(NULL) AS id")
     return (
         union_all([zeros, *rows])
         .groupBy("place")
