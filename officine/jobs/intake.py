@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from officine.operators.joins import union_all
 from officine.operators.parsing import conform_columns, drop_bad_lines, stamp_load
 from officine.schemas import Feed
+from officine.session import fixed_file_splits
 from officine.sources.feeds import Delivery, file_width, in_fetch_order, read_feed
 from officine.sources.files import Files
 
@@ -23,7 +24,7 @@ class Intake:
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery]):
-        self.spark = spark
+        self._reader = fixed_file_splits(spark)
         self.feed = feed
         self.usable: list[Delivery] = []
         self.refused: dict[Delivery, str] = {}
@@ -58,5 +59,5 @@ class Intake:
             "file_width": F.lit(delivery.file_width),
             "load_no": F.lit(load_no),
         }
-        lines = read_feed(self.spark, delivery.path, delivery.encoding)
+        lines = read_feed(self._reader, delivery.path, delivery.encoding)
         return stamp_load(lines, delivery.fetched_at).withColumns(origin)

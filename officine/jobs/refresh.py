@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from officine.jobs.intake import Intake
 from officine.operators.loading import replace_snapshot, upsert_by_key
 from officine.schemas import ENCODING, ERROR, FEEDS, OK, Feed
-from officine.session import fixed_file_splits, running
+from officine.session import run_all, running
 from officine.sources.feeds import Delivery, by_feed, folder_deliveries, relocate
 from officine.sources.store import LogEntry, Store, entries_table
 
@@ -85,7 +85,7 @@ def refresh(
         return _prepare(store, FEEDS[name], catalogue[name], backlogs[name])
 
     added, failures = [], {}
-    with fixed_file_splits(store.spark), running(store.spark, prepare, backlogs, parallel_feeds) as loads:
+    with running(store.spark, prepare, backlogs, parallel_feeds) as loads:
         for load in loads:
             if approve:
                 approve(load)
@@ -139,38 +139,36 @@ def _prepare(store: Store, feed: Feed, current: DataFrame, backlog: Sequence[Del
     return Load(feed, sorted(entries, key=lambda entry: (entry.executed_at, entry.delivery_id or 0)))
 
 
+def _record_counts(intake: Intake, deliveries: Sequence[Delivery]) -> list[int]:
+    counted = intake.records(deliveries).groupBy("load_no").count().collect() if deliveries else []
+    return [size for _, size in sorted(counted)]
+
+
 def _write_upserted(store: Store, current: DataFrame, intake: Intake) -> list[LogEntry]:
-    """Upsert the backlog in one pass over its files.
+    """Upsert the backlog with one shuffle, while its records are counted for the log.
 
-    The figures for the log travel with each key and are added up as the table is written. Only that last stage
-    counts every row exactly once when lost tasks are run again.
+    Each key carries only the load that brought it, and these are tallied as the table is written. With a bin for
+    each load and one for the stored rows, that histogram is exact.
     """
-    loads = range(1, len(intake.usable) + 1)
     figures = Observation()
-    table = upsert_by_key(
-        current,
-        intake.records(),
-        intake.feed.key,
-        F.expr("min(load_no) AS added_by"),
-        *(F.expr(f"count_if(load_no = {load}) AS read_{load}") for load in loads),
-    ).observe(
-        figures,
-        *(F.expr(f"sum(read_{load}) AS read_{load}") for load in loads),
-        *(F.expr(f"count_if(added_by <= {load}) AS rows_{load}") for load in loads),
+    table = upsert_by_key(current, intake.records(), intake.feed.key, F.expr("min(load_no) AS added_by")).observe(
+        figures, F.expr(f"histogram_numeric(double(added_by), {len(intake.usable) + 1}) AS added")
     )
-    location = store.write(intake.feed, table)
-    counts = figures.get
+    jobs = [lambda: store.write(intake.feed, table), lambda: _record_counts(intake, intake.usable)]
+    location, read = run_all(store.spark, lambda job: job(), jobs)
+    added = [0] * (len(read) + 1)
+    for load_no, rows in figures.get["added"]:
+        added[round(load_no)] += round(rows)
     return [
-        log_load(delivery, counts[f"read_{load}"], table_rows=counts[f"rows_{load}"], location=location)
-        for load, delivery in zip(loads, intake.usable)
+        log_load(delivery, n_records, table_rows=rows, location=location)
+        for delivery, n_records, rows in zip(intake.usable, read, list(accumulate(added))[1:], strict=True)
     ]
 
 
 def _write_replaced(store: Store, current: DataFrame, intake: Intake) -> list[LogEntry]:
     """Write the newest snapshot. The earlier ones are only counted, for the log and for the ids that they use up."""
     *superseded, newest = intake.usable
-    counted = intake.records(superseded).groupBy("load_no").count().collect() if superseded else []
-    sizes = [size for _, size in sorted(counted)]
+    sizes = _record_counts(intake, superseded)
     figures = Observation()
     table = replace_snapshot(current, intake.records([newest]), skipped_ids=sum(sizes)).observe(
         figures, F.expr("count(*) AS size"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")

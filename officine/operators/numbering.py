@@ -36,7 +36,7 @@ def number_in_scan_order(
     """Number rows from `start + 1` as they come out of a file scan, without a shuffle.
 
     The `block` columns name each row's file split and sort in file order. The rows may have been filtered and
-    projected since, but not shuffled. They are scanned twice, so use the result inside `fixed_file_splits`.
+    projected since, but not shuffled. They are scanned twice, so read them through `fixed_file_splits`.
     """
     return _close_gaps(rows.withColumn(name, F.monotonically_increasing_id()), per, block, name, start)
 

@@ -1,6 +1,6 @@
 """The steps of a load one by one, for finding out where a line is lost or changed before anything is committed.
 
-Each plan lands all deliveries of a feed and returns them as they stand after the step of the same name.
+Each plan lands the deliveries of a feed and returns them as they stand after the step of the same name.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from officine.operators import loading, parsing
 from officine.operators.numbering import number_in_scan_order
 from officine.plans.workspace import Workspace
 from officine.schemas import ALERTS, COMPOSITIONS, GROUPS, PACKS, PRODUCTS, feed_named
-from officine.session import fixed_file_splits
-from officine.sources.scratch import materialise
 from officine.sources.store import open_catalogue
 
 
@@ -25,9 +23,8 @@ def _landed(spark: SparkSession, data_dir: str, name: str) -> Intake:
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
     """Every line of the usable files, numbered, decoded and split into its fields, with its file's width."""
-    with fixed_file_splits(spark):
-        lines = number_in_scan_order(_landed(spark, data_dir, feed).lines(), ["block"], "line_no", per=["load_no"])
-        return materialise(lines.select("delivery_id", "file_width", "line_no", "fields"), "lines")
+    lines = number_in_scan_order(_landed(spark, data_dir, feed).lines(), ["block"], "line_no", per=["load_no"])
+    return lines.select("delivery_id", "file_width", "line_no", "fields")
 
 
 def drop_bad_lines(spark: SparkSession, data_dir: str, feed: str = GROUPS.name) -> DataFrame:
@@ -50,9 +47,7 @@ def stamp_load(spark: SparkSession, data_dir: str, feed: str = GROUPS.name) -> D
 def assign_ids(spark: SparkSession, data_dir: str, feed: str = ALERTS.name, start: int = 0) -> DataFrame:
     """The records with consecutive ids, which run on from one file to the next."""
     intake = _landed(spark, data_dir, feed)
-    with fixed_file_splits(spark):
-        numbered = loading.assign_ids(intake.records(), start)
-        return materialise(numbered.select("id", "delivery_id", *intake.feed.layout), "numbered")
+    return loading.assign_ids(intake.records(), start).select("id", "delivery_id", *intake.feed.layout)
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name) -> DataFrame:
@@ -66,13 +61,12 @@ def upsert_by_key(spark: SparkSession, data_dir: str, feed: str = PRODUCTS.name)
 
 def replace_snapshot(spark: SparkSession, data_dir: str, feed: str = COMPOSITIONS.name) -> DataFrame:
     """A snapshot table replaced by its newest usable file, or as it is if there is none."""
-    if feed_named(feed).key:
+    snapshot, workspace = feed_named(feed), Workspace(spark, data_dir)
+    if snapshot.key:
         raise ValueError(f"{feed} is not a snapshot")
-    current, intake = open_catalogue(spark, data_dir)[feed], _landed(spark, data_dir, feed)
-    if not intake.usable:
-        return current
-    with fixed_file_splits(spark):
-        return materialise(loading.replace_snapshot(current, intake.records(intake.usable[-1:])), feed)
+    current = open_catalogue(spark, data_dir)[feed]
+    intake = Intake(spark, snapshot, workspace.land(workspace.archive.last_usable([snapshot])))
+    return loading.replace_snapshot(current, intake.records()) if intake.usable else current
 
 
 def log_load(spark: SparkSession, data_dir: str, feed: str = ALERTS.name) -> DataFrame:

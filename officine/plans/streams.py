@@ -6,7 +6,6 @@ just as it would under a monthly schedule.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from officine.plans.workspace import Workspace
 from officine.schemas import ALERTS, OK, PACKS, PRODUCTS
 from officine.sources.feeds import Delivery
 from officine.sources.store import entries_table, open_catalogue
-from officine.sources.tables import table_path
 from officine.streaming import alert_timeline, feed_volume, holder_counts, pack_prices, refresh
 from officine.streaming.arrivals import announce
 
@@ -81,17 +79,13 @@ def stream_feed_volume(
 ) -> DataFrame:
     """Files, lines and bytes per feed and month, counted as the lines stream in.
 
-    An archive of many files is streamed where it lies. A single file is dealt out into waves first.
+    The lines are dealt out over the waves by chance, so that every file is spread over all of them.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     table = f"{workspace.root}/feed_volume"
     deliveries, lines = workspace.archive.deliveries, workspace.archive.lines
-    n_files = len(lines.inputFiles())
-    if n_files > 1:
-        feed_volume.track_feed_volume(deliveries, table_path(data_dir, "feed_lines"), table, math.ceil(n_files / waves))
-    else:
-        wave_of_line = F.pmod(F.xxhash64("line_id"), F.lit(waves))
-        for wave in range(waves):
-            lines.where(wave_of_line == wave).write.parquet(f"{workspace.landing_dir}/wave-{wave}")
-            feed_volume.track_feed_volume(deliveries, f"{workspace.landing_dir}/wave-*", table)
+    wave_of_line = F.pmod(F.xxhash64("line_id"), F.lit(waves))
+    for wave in range(waves):
+        lines.where(wave_of_line == wave).write.parquet(f"{workspace.landing_dir}/wave-{wave}")
+        feed_volume.track_feed_volume(deliveries, f"{workspace.landing_dir}/wave-*", table)
     return feed_volume.read_feed_volume(spark, table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,30 +20,22 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def own_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed. The caller's session, and its other queries, are untouched."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        copy.conf.set(key, value)
+    return copy
 
 
-def fixed_file_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within a block, make every scan of the same files cut them into the same splits.
+def fixed_file_splits(spark: SparkSession) -> SparkSession:
+    """A session whose scans always cut the same files into the same splits, in whichever query they end up.
 
     By default the split size follows the number of live cores, so two scans disagree if an executor is lost
     or added between them.
     """
     key = "spark.sql.files.minPartitionNum"
-    return settings(spark, {key: spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)})
+    return own_session(spark, {key: spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)})
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officine.schemas import TABLE_SCHEMAS
-from officine.session import settings
+from officine.session import own_session
 from officine.sources.feeds import FIRST_HTTP_ERROR
 from officine.sources.releases import Releases
 from officine.streaming.arrivals import catch_up
@@ -45,7 +45,8 @@ def track_feed_volume(
         with releases.publishing() as folder:
             volume.write.parquet(folder)
 
-    source = spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
+    streaming = own_session(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)})
+    source = streaming.readStream.schema(TABLE_SCHEMAS["feed_lines"])
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     length = F.octet_length("line_bytes")
@@ -54,9 +55,8 @@ def track_feed_volume(
         .groupBy("delivery_id")
         .agg(F.count("*").alias("n_lines"), F.sum(length).alias("n_bytes"), F.max(length).alias("longest_line"))
     )
-    with settings(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)}):
-        query = catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{output_dir}/checkpoint")
-    query.awaitTermination()
+    stream = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    catch_up(stream, f"{output_dir}/checkpoint").awaitTermination()
 
 
 def read_feed_volume(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def track_pack_prices(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
     def write(intake: Intake, folder: str) -> None:
         state = Releases(spark, output_dir).read(STATE_SCHEMA)
-        merge_prices(state, intake.records(), len(intake.usable)).write.parquet(folder)
+        merge_prices(state, intake.records()).write.parquet(folder)
 
     follow_feed(spark, PACKS, landing_dir, output_dir, write)
 
@@ -33,13 +33,12 @@ def read_pack_prices(spark: SparkSession, output_dir: str) -> DataFrame:
     return Releases(spark, output_dir).read(STATE_SCHEMA).drop("delivery_id")
 
 
-def merge_prices(state: DataFrame, records: DataFrame, n_loads: int) -> DataFrame:
-    """Merge the records of loads 1 to `n_loads` into the state, in one shuffle.
+def merge_prices(state: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge the records of any number of loads into the state.
 
     The state remembers which fetch each row came from. So a late file only wins over older values, and no
     watermark is needed: no file is too late to count.
     """
-    new_deliveries = " + ".join(f"max(IF(load_no = {load}, 1, 0))" for load in range(1, n_loads + 1))
     latest = [f"latest.{name}" for name in (*VALUES, "updated_at", "delivery_id")]
     return (
         union_all([state, records.where("cip13 IS NOT NULL")])
@@ -47,7 +46,7 @@ def merge_prices(state: DataFrame, records: DataFrame, n_loads: int) -> DataFram
         .agg(
             F.max(F.struct("updated_at", "delivery_id", "block", "line_id", *VALUES)).alias("latest"),
             F.expr("min(coalesce(first_seen, updated_at)) AS first_seen"),
-            F.expr(f"coalesce(max(n_deliveries), 0) + {new_deliveries} AS n_deliveries"),
+            F.expr("coalesce(max(n_deliveries), 0) + count(DISTINCT load_no) AS n_deliveries"),
         )
         .select("cip13", *latest, "first_seen", "n_deliveries")
     )
