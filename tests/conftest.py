@@ -23,14 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -16,6 +17,22 @@ from officine.sources.tables import literal_table
 STORED_AT = datetime(2025, 1, 1, 7, 0, 0, 123456)
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def complete(name, rows):
     """Rows of a table from dictionaries that name only some columns. Ids count up and the rest is null."""
     columns = TABLE_SCHEMAS[name].names

@@ -1,6 +1,7 @@
 """The command line, from downloaded files to published reports."""
 
 import json
+import shutil
 
 import pytest
 
@@ -45,6 +46,28 @@ def test_a_catalogue_is_started_refreshed_searched_and_published(run, tmp_path):
     assert len(run("publish", store, tmp_path / "reports")) == 14
 
 
+def test_announcing_a_folder_again_loads_only_the_files_that_are_new(run, tmp_path):
+    folder, store, landing = download(tmp_path / "files", "1"), tmp_path / "store", tmp_path / "landing"
+    run("announce", folder, landing)
+    run("announce", folder, landing)
+    assert [row["status"] for row in run("catch-up", landing, store)] == ["OK"] * 7
+    (folder / FEEDS["smr"].file_name).write_bytes(b"2\n3\n")
+    run("announce", folder, landing)
+    assert [(row["table_name"], row["rows_inserted"]) for row in run("catch-up", landing, store)] == [("smr", 2)]
+
+
+def test_a_store_still_reads_once_its_superseded_folders_are_deleted(run, tmp_path, capsys):
+    store = tmp_path / "store"
+    for code in "12":
+        run("refresh", download(tmp_path / code, code), store)
+    assert main(["superseded", str(store), "--keep", "0"]) == 0
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(folder)
+    assert len(list(store.glob("*/version-*"))) == 7
+    assert [row["cis"] for row in run("search", store)] == ["1", "2"]
+    assert run("superseded", store, "--keep", 0) == []
+
+
 def test_a_result_can_go_to_a_folder(spark, run, awkward_dir, tmp_path):
     assert run("run", awkward_dir, "orphan_audit", "--output", tmp_path / "audit") == []
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 6

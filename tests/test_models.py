@@ -112,6 +112,47 @@ def test_planted_rates_and_prices_are_learned_and_gaps_filled(spark):
     assert prices == pytest.approx({cis: price for cis, _, price in listed}, rel=0.15)
 
 
+def test_a_rate_that_the_second_substance_sets_is_learned(spark):
+    rates = {str(number): (15, 65, 100)[number % 3] for number in range(300)}
+    catalogue = catalogue_of(
+        spark,
+        specialites=[{"cis": cis} for cis in rates],
+        presentations=[{"cip13": cis, "cis": cis, "taux_remboursement": f"{rate}%"} for cis, rate in rates.items()],
+        compositions=[
+            {"cis": cis, "code_substance": code, "nature_composant": "SA"}
+            for cis, rate in rates.items()
+            for code in ("in all", str(rate))
+        ],
+    )
+    assert dict(rows(packs.predict_reimbursement_rate(catalogue).select("cis", "predicted_rate"))) == rates
+
+
+@pytest.mark.parametrize("cause", ["a later word", "a later number", "a second group", "the role in a second group"])
+def test_a_price_is_learned_from_anywhere_in_the_input(spark, cause):
+    prices = {str(number): (2, 20, 200)[number % 3] for number in range(300)}
+
+    def clue(where, cis):
+        return prices[cis] if where == cause else 1
+
+    memberships = [{"cis": cis, "id_groupe": f"G{group}", "type_generique": "0"} for cis in prices for group in range(9)]
+    memberships += [
+        {"cis": cis, "id_groupe": f"{clue('a second group', cis)}", "type_generique": f"{role}"}
+        for cis in prices
+        for role in [clue("the role in a second group", cis)]
+    ]
+    catalogue = catalogue_of(
+        spark,
+        specialites=[{"cis": cis, "denomination": f"SAME NAME{clue('a later word', cis)}"} for cis in prices],
+        presentations=[
+            {"cip13": cis, "cis": cis, "libelle": f"1 x {clue('a later number', cis)}", "prix_sans_honoraires": f"{n},00"}
+            for cis, n in prices.items()
+        ],
+        generiques=memberships,
+    )
+    predicted = dict(rows(packs.predict_pack_price(catalogue).select("cis", "predicted_price")))
+    assert predicted == pytest.approx(prices, rel=0.15)
+
+
 def test_the_grade_follows_the_whole_text_in_any_case(spark):
     filler = "texte " * 10_000
     texts = [("D2", "Faible", "gain faible"), ("D2", "Majeur", "gain décisif"), ("D2", "Faible", "gain faible")]
@@ -213,6 +254,24 @@ def test_planted_themes_are_told_apart(spark):
             assert tag.topic_id is None
 
 
+def test_hundreds_of_themes_are_all_found_beside_one_in_a_third_of_the_texts(spark):
+    # Made-up opinions in made-up words, and one very long one that goes through all the themes.
+    def expression(theme, number):
+        stem = f"{theme:03}{number}".translate(str.maketrans("0123456789", "bcdfghjklm"))
+        return f"{stem}a {stem}o"
+
+    planted = [*range(400)] * 8 + [400] * 1600
+    texts = [
+        f"N{place} : " + " et ".join(expression(theme, number) for number in range(4) if number != place // 400 % 4)
+        for place, theme in enumerate(planted)
+    ]
+    everything = ". ".join(expression(theme, number) for theme in range(401) for number in range(4))
+    catalogue = catalogue_of(spark, smr=[{"libelle_smr": text} for text in texts], asmr=[{"libelle_asmr": everything}])
+    tags = topics.assessment_topics(catalogue).where("table_name = 'smr'").collect()
+    assert len(tags) == len(texts) and {tag.topic_id for tag in tags} == set(range(1, 402))
+    assert len({(planted[tag.id - 1], tag.topic_id) for tag in tags}) == 401
+
+
 def test_themes_follow_the_grades_that_they_never_saw(spark, sample_dir):
     grades = {row["id"]: row["valeur_smr"] for row in read_rows(sample_dir, "smr")}
     tags = learning.assessment_topics(spark, sample_dir).where("table_name = 'smr' AND topic_id <= 4 AND weight > 0.5")
@@ -272,6 +331,21 @@ def test_companies_are_merged_on_evidence_and_kept_apart_without(spark, tmp_path
     }
 
 
+def test_short_names_are_merged_only_if_their_substances_agree(spark, tmp_path):
+    # Made-up holders, one of them misspelt on purpose.
+    owned = [("SOLVANEX", "a")] * 200 + [("SOLVANX", "a")] + [("ABC", "b")] * 50 + [("ABD", "c")]
+    data_dir = write_tables(
+        tmp_path,
+        specialites=[{"cis": str(number), "titulaire": holder} for number, (holder, _) in enumerate(owned)],
+        compositions=[
+            {"cis": str(number), "code_substance": code, "nature_composant": "SA"}
+            for number, (_, code) in enumerate(owned)
+        ],
+    )
+    companies = dict(rows(learning.resolve_holder_companies(spark, data_dir).select("titulaire", "company")))
+    assert companies == {"SOLVANEX": "SOLVANEX", "SOLVANX": "SOLVANEX", "ABC": "ABC", "ABD": "ABD"}
+
+
 def test_every_stored_holder_belongs_to_a_company(spark, awkward_dir):
     resolved = learning.resolve_holder_companies(spark, awkward_dir).collect()
     stored = {product["titulaire"] for product in read_rows(awkward_dir, "specialites")}

@@ -14,12 +14,11 @@ from officine.operators.joins import lookup
 from officine.operators.median import exact_medians
 from officine.operators.numbering import number_rows
 from officine.operators.pairs import count_together
-from officine.operators.similarity import most_similar_sets
+from officine.operators.similarity import _count_shared, most_similar_sets
 from officine.operators.typos import one_edit_pairs
-from officine.session import settings
 from officine.sources.scratch import ScratchTable
 from officine.sources.tables import literal_table
-from tests.helpers import AS_IF_LARGE, rows
+from tests.helpers import AS_IF_LARGE, rows, settings
 
 
 @pytest.fixture
@@ -104,7 +103,22 @@ def test_similar_sets_are_nearly_the_best_on_any_data(spark, draw, shape):
     contents = [(owner, item) for owner, items in enumerate(sets) for item in items]
     matches = most_similar_sets(literal_table(spark, contents, "owner int, item int"), top=5).collect()
     assert all(match.similarity == similarity[match.owner, match.other] for match in matches)
-    assert sum(match.similarity for match in matches) >= 0.93 * np.sort(similarity)[:, -5:].sum()
+    best = np.sort(similarity)
+    assert len(matches) == 5 * len(sets)
+    assert all(match.similarity >= 0.95 * best[match.owner, -match.place] for match in matches)
+
+
+def test_an_item_in_every_set_does_not_pair_all_sets(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, postings):
+        compared.append(pairs.count())
+        return _count_shared(pairs, postings)
+
+    monkeypatch.setattr("officine.operators.similarity._count_shared", counting)
+    contents = spark.range(3000).selectExpr("id AS owner", "explode(array(-1L) || sequence(9 * id, 9 * id + id % 7)) item")
+    assert most_similar_sets(contents, top=5, quality=1).count() == 5 * 3000
+    assert sum(compared) < 10 * 3000
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, draw):

@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from officine.functions.lines import NULL_TOKENS
 from officine.jobs.intake import Intake
 from officine.operators.loading import assign_ids
+from officine.operators.numbering import number_in_scan_order
 from officine.schemas import ALERTS
-from officine.session import fixed_file_splits, settings
 from officine.sources.archive import Archive
 from officine.sources.feeds import Delivery, file_width, read_feed
-from tests.helpers import AS_IF_LARGE, archive_of, rows, write_tables
+from tests.helpers import AS_IF_LARGE, archive_of, rows, settings, write_tables
 
 FETCHED = datetime(2025, 9, 28, 2, 30, 0, 1)
 
@@ -77,15 +77,23 @@ def test_ids_follow_the_lines_across_splits_and_parts(spark, tmp_path):
         numbers = range(part * 2000, (part + 1) * 2000)
         lines = (f"{number}\ta\tb\n\n{number}\tis\ttoo\twide\n" for number in numbers)
         (folder / f"part-{part}").write_text("".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}), fixed_file_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         numbered = rows(assign_ids(records_at(spark, folder), start=10).select("id", "cis"))
     assert sorted(numbered) == [(number + 11, str(number)) for number in range(24000)]
 
 
-def test_ids_are_refused_if_the_splits_move(spark, tmp_path):
+def test_an_intake_keeps_its_splits_without_touching_the_session(spark, tmp_path):
     (tmp_path / "feed.txt").write_text("1\ta\tb\n" * 5000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         numbered = assign_ids(records_at(spark, tmp_path / "feed.txt"), start=0)
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert sorted(rows(spark.range(1).union(numbered.select("id")))) == [(number,) for number in range(5001)]
+
+
+def test_ids_are_refused_if_the_splits_move(spark, tmp_path):
+    (tmp_path / "feed.txt").write_text("1\ta\tb\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        numbered = number_in_scan_order(read_feed(spark, str(tmp_path / "feed.txt")), ["block"], "id")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         with pytest.raises(Exception, match="input changed"):
             numbered.collect()

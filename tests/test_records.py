@@ -1,16 +1,17 @@
 """Nested product records, their export, and pages of search results."""
 
 import json
-from collections import Counter
 from pathlib import Path
 
-from officine import open_catalogue
+import pytest
+
+from officine import Catalogue, open_catalogue
 from officine.jobs import exports
 from officine.plans import products
-from officine.plans.sql import statement_for
 from officine.reports import records, search
-from officine.schemas import CHILD_FEEDS
-from tests.helpers import assert_same_rows, query_rows, read_rows, rows
+from officine.schemas import CHILD_FEEDS, PRODUCTS
+from tests.helpers import assert_matches_statement, read_rows, rows, table_of
+from tests.plan_log import compute, executed_plans, nodes
 
 
 def nested_by_hand(data_dir):
@@ -39,7 +40,9 @@ def test_every_product_has_all_its_children_in_order(spark, awkward_dir):
     assert sorted(nested, key=repr) == sorted(nested_by_hand(awkward_dir), key=repr)
 
 
-def test_each_detail_request_gets_its_record_or_none(spark, awkward_dir):
+@pytest.mark.parametrize("pushed_codes", [1000, 1])
+def test_each_detail_request_gets_its_record_or_none(spark, awkward_dir, monkeypatch, pushed_codes):
+    monkeypatch.setattr(records, "MAX_PUSHED_CODES", pushed_codes)
     known = {record["specialite"]["cis"]: record for record in nested_by_hand(awkward_dir)}
     known.pop(None)
     expected = [
@@ -52,7 +55,7 @@ def test_each_detail_request_gets_its_record_or_none(spark, awkward_dir):
         for request in read_rows(awkward_dir, "user_requests")
         if request["route"] == "detail"
     ]
-    answers = products.requested_product_details(spark, awkward_dir).drop("part").orderBy("request_id")
+    answers = products.requested_product_details(spark, awkward_dir).orderBy("request_id")
     assert [row.asDict(recursive=True) for row in answers.collect()] == expected
 
 
@@ -62,25 +65,51 @@ def test_documents_survive_the_round_trip_with_their_nulls_and_empty_lists(spark
     expected = nested_by_hand(awkward_dir)
     assert sorted(as_dictionaries(exports.read_product_documents(spark, path)), key=repr) == sorted(expected, key=repr)
 
-    lines = [line for part in Path(path).glob("*/part-*") for line in part.read_bytes().splitlines()]
+    lines = [line for part in Path(path).glob("part-*") for line in part.read_bytes().splitlines()]
     as_json = json.loads(json.dumps(expected, default=lambda stamp: stamp.isoformat(timespec="microseconds")))
     assert sorted(map(json.loads, lines), key=repr) == sorted(as_json, key=repr)
 
 
-def test_a_product_with_too_many_children_is_continued_and_loses_none(spark, awkward_dir, tmp_path):
-    path = str(tmp_path / "documents")
-    exports.write_product_documents(open_catalogue(spark, awkward_dir), path, max_children=40)
-    documents = exports.read_product_documents(spark, path)
-    assert set(rows(documents.where("continued").select("specialite.cis"))) == {("007",)}
-    assert documents.where("NOT continued").count() == len(read_rows(awkward_dir, "specialites"))
-
-    def children(nested):
-        return Counter(repr(child) for record in nested for feed in CHILD_FEEDS for child in record[feed.name])
-
-    assert children(as_dictionaries(documents)) == children(nested_by_hand(awkward_dir))
-    assert max(children([record]).total() for record in as_dictionaries(documents)) < 60
-    expected = query_rows(awkward_dir, statement_for(products.export_product_records))
-    assert_same_rows(rows(exports.summarise_documents(documents)), expected)
+def test_a_product_with_very_many_children_is_one_record_one_answer_and_one_document(spark, tmp_path):
+    alerts = spark.range(100_001, 0, -1).selectExpr(
+        "id", "'1' AS cis", "'' AS type_info", "'' AS lien_html", "TIMESTAMP_NTZ '2025-01-01' AS updated_at"
+    )
+    catalogue = Catalogue.of(spark, specialites=table_of(spark, "specialites", [{"cis": "1"}]), alertes=alerts)
+    request = table_of(spark, "user_requests", [{"request_id": 1, "route": "detail", "cis": "1"}])
+    exports.write_product_documents(catalogue, str(tmp_path / "documents"))
+    documents = exports.read_product_documents(spark, str(tmp_path / "documents"))
+    for result in (records.product_detail(catalogue), records.answer_details(catalogue, request), documents):
+        assert rows(result.selectExpr("alertes.id = sequence(1L, 100001L)")) == [(True,)]
+
+
+def test_requested_codes_reach_all_seven_scans(spark, awkward_dir, tmp_path):
+    with executed_plans(spark, tmp_path / "log") as plans:
+        compute(products.requested_product_details(spark, awkward_dir))
+    scans = [node["metadata"] for node in nodes(plans) if "In(cis" in node["metadata"].get("PushedFilters", "")]
+    assert len({scan["ReadSchema"] for scan in scans}) == 7
+
+
+def test_requests_get_the_same_pages_when_all_count_as_deep(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(search, "SHALLOW_ROWS", 0)
+    monkeypatch.setattr(search, "SAMPLE_ROWS", 25)
+    assert_matches_statement(spark, products.search_products, awkward_dir)
+
+
+def test_deep_pages_sort_few_rows_though_names_share_a_prefix_and_a_third_are_copies(spark, monkeypatch):
+    spans, narrow = [], search._narrowed
+    monkeypatch.setattr(search, "_narrowed", lambda *tables: spans.append(narrow(*tables).collect()) or narrow(*tables))
+    name = "concat('PARACETAMOL ', 100000 + IF(id BETWEEN 20000 AND 39999, 20000, id)) AS denomination"
+    blank = table_of(spark, "specialites", []).drop("denomination")
+    named = spark.range(60_000).selectExpr(name).unionByName(blank, allowMissingColumns=True).select(*PRODUCTS.columns)
+    offsets = [5000, 19_995, 30_000, 50_000, 59_995, 70_000]
+    requests = [{"request_id": offset, "route": "search", "row_offset": offset, "row_limit": 10} for offset in offsets]
+    pages = search.answer_searches(Catalogue.of(spark, specialites=named), table_of(spark, "user_requests", requests))
+    assert sorted(rows(pages.select("request_id", "match_no", "denomination"))) == [
+        (offset, place + 1, f"PARACETAMOL {100_000 + (20_000 if 20_000 <= place < 40_000 else place)}")
+        for offset in offsets
+        for place in range(offset, min(offset + 10, 60_000))
+    ]
+    assert len(spans) <= 5 and all(span["count"] % 20_000 <= search.SAMPLE_ROWS + 10 for span in spans[-1])
 
 
 def test_shallow_and_deep_pages_join_up_to_the_whole_list(spark, awkward_dir, monkeypatch):
@@ -90,3 +119,4 @@ def test_shallow_and_deep_pages_join_up_to_the_whole_list(spark, awkward_dir, mo
     pages = [rows(search.search_products(catalogue, limit=20, offset=offset)) for offset in range(0, len(whole), 20)]
     assert len(pages) > 3
     assert [row for page in pages for row in page] == whole
+    assert rows(search.search_products(catalogue, limit=None, offset=3)) == whole[3:]

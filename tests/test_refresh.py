@@ -172,6 +172,13 @@ def test_a_stopped_load_is_invisible_and_is_finished_by_running_again(store, del
     assert restarted.unused_versions() == abandoned
 
 
+def test_current_recent_and_unfinished_versions_are_not_offered_for_deletion(store, deliver):
+    loaded = [refresh(store, [deliver(ALERTS, stamp, {"cis": "1"})])[0] for stamp in (FIRST, SECOND, THIRD)]
+    store.write(ALERTS, store.catalogue().alerts)
+    first, second, _ = (f"{store.root}/{entry.location}" for entry in loaded)
+    assert [store.superseded_versions(keep) for keep in range(3)] == [[first, second], [first], []]
+
+
 def test_an_open_catalogue_does_not_see_later_loads(store, deliver):
     refresh(store, [deliver(ALERTS, FIRST, {"cis": "1"})])
     catalogue = store.catalogue()

@@ -12,27 +12,64 @@ from officine.jobs.intake import Intake
 from officine.operators import joins
 from officine.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salted_lookup
 from officine.operators.loading import replace_snapshot, upsert_by_key
-from officine.plans import audits, dashboard, history, market, products
+from officine.plans import history, loads, market, steps, streams
 from officine.plans.directory import PLANS
 from officine.reports import assessments, generics, holders, search
-from officine.schemas import ALERTS, PRODUCTS
-from officine.session import settings
+from officine.schemas import ALERTS, COMPOSITIONS, PACKS, PRODUCTS
 from officine.sources.scratch import ScratchTable, shared_folder
-from tests.helpers import STORED_AT, assert_matches_statement, query_rows, rows
+from tests.helpers import (
+    STORED_AT,
+    archive_of,
+    assert_matches_statement,
+    feed_line,
+    query_rows,
+    rows,
+    settings,
+    write_tables,
+)
+from tests.plan_log import compute, executed_plans, feeding_exchange, nodes
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-REPORTING_MODULES = {module.__name__ for module in (audits, dashboard, history, market, products)}
 
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.__module__ in REPORTING_MODULES])
-def test_reports_have_no_cross_join_python_step_or_global_window(spark, awkward_dir, name):
-    plan = plan_of(PLANS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|ExistingRDD", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.mark.parametrize("name", PLANS)
+def test_no_executed_plan_has_a_cross_join_a_python_step_or_a_global_window(spark, awkward_dir, tmp_path, name):
+    with executed_plans(spark, tmp_path / "log") as plans:
+        compute(PLANS[name](spark, awkward_dir))
+    assert plans
+    for node in nodes(plans):
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", node["nodeName"])
+        # Spark itself hands over the batch of a stream as an RDD.
+        assert "ExistingRDD" not in node["nodeName"] or PLANS[name].__module__ == streams.__name__
+        # Numbering adds up its counts, of which there is one per task.
+        if node["nodeName"] == "Window" and "sum(_n#" not in node["simpleString"]:
+            assert "SinglePartition" not in feeding_exchange(node)
+
+
+@pytest.mark.parametrize(
+    ("plan", "feed"),
+    [(loads.load_products, PRODUCTS), (history.snapshot_changes, ALERTS), (streams.stream_late_pack_files, PACKS)],
+)
+def test_a_long_backlog_shuffles_rows_no_wider_than_a_short_one(spark, tmp_path, plan, feed):
+    def most_aggregates(deliveries):
+        archive = archive_of(*[(feed.name, STORED_AT, 200, [feed_line(feed, cis="1", cip13="1")])] * deliveries)
+        with executed_plans(spark, tmp_path / f"log{deliveries}") as plans:
+            assert_matches_statement(spark, plan, write_tables(tmp_path / str(deliveries), **archive))
+        return max(node["simpleString"].count("partial_") for node in nodes(plans))
+
+    assert most_aggregates(60) == most_aggregates(2)
+
+
+def test_only_the_newest_snapshot_is_landed(spark, tmp_path, monkeypatch):
+    landed, land = [], Archive.land
+    monkeypatch.setattr(Archive, "land", lambda self, files, folder: landed.extend(files) or land(self, files, folder))
+    archive = archive_of(*[(COMPOSITIONS.name, STORED_AT, status, [b"1"]) for status in (200, 200, 404)])
+    assert steps.replace_snapshot(spark, write_tables(tmp_path, **archive)).count() == 1
+    assert [delivery.delivery_id for delivery in landed] == [2]
 
 
 def test_a_backlog_is_upserted_with_one_shuffle_and_a_snapshot_replaced_with_none(spark, awkward_dir, tmp_path):
