@@ -11,7 +11,7 @@ level the anchor is the whole window, so a bucket holds one fragment however oft
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,6 @@ MAX_BUCKET_FRAGMENTS = 256
 _STRETCH = 1 << 16
 _BUCKETS_AT_ONCE = 1 << 17
 
-# From a suffix array and its fragments, yields columns of fragment number, offset, size and repeat id.
-Report = Callable[[EnhancedSuffixArray, list[bytes]], Iterator[tuple]]
-
 
 def remove_repeats(
     docs: DataFrame,
@@ -55,19 +52,8 @@ def remove_repeats(
     """
     content = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("content")
     texts = docs.select(F.struct("*").alias("row"), *row_key(doc_id, text), content)
-    pieces = _search(texts.drop("row"), min_length, max_bucket_fragments, _covered_runs)
-    # With starts and ends each sorted, a gap lies wherever a start is beyond the end before it.
-    runs = (
-        pieces.groupBy(*ROW_KEY)
-        .agg(F.expr("collect_set(struct(start, start + size AS end)) AS pieces"))
-        .selectExpr(*ROW_KEY, "sort_array(pieces.start) AS starts", "sort_array(pieces.end) AS ends")
-        .selectExpr(
-            *ROW_KEY,
-            "filter(starts, (place, i) -> coalesce(place > get(ends, i - 1), true)) AS start",
-            "filter(ends, (place, i) -> coalesce(get(starts, i + 1) > place, true)) AS end",
-        )
-    )
-    runs = materialise(runs.selectExpr(*ROW_KEY, "arrays_zip(start, end) AS removed"), "runs")
+    pieces = search_repeats(texts.drop("row"), min_length, max_bucket_fragments, merge=True)
+    runs = materialise(merge_pieces(pieces).drop("starts"), "runs")
     release_shuffles(docs.sparkSession)
     between_runs = """zip_with(array(0L) || removed.end, removed.start || array(n_bytes),
         (first, last) -> string(substring(content, first + 1, last - first)))"""
@@ -80,26 +66,28 @@ def remove_repeats(
     return unpack_row(cut, "n_bytes", "removed", "n_removed", "kept")
 
 
-def repeat_groups(
-    docs: DataFrame,
-    min_length: int = MIN_LENGTH,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    max_bucket_fragments: int = MAX_BUCKET_FRAGMENTS,
-) -> DataFrame:
-    """The repeats behind `remove_repeats`, one row per occurrence: `repeat_id`, `size`, `doc_id` and byte `start`.
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """Each text's pieces as one list of their `starts` and one of the maximal runs that they cover, `removed`."""
+    # With starts and ends each sorted, a gap lies wherever a start is beyond the end before it.
+    return (
+        pieces.groupBy(*ROW_KEY)
+        .agg(F.expr("collect_set(struct(start, start + size AS end)) AS pieces"))
+        .selectExpr(*ROW_KEY, "sort_array(pieces.start) AS starts", "sort_array(pieces.end) AS ends")
+        .selectExpr(
+            *ROW_KEY,
+            "starts",
+            "filter(starts, (place, i) -> coalesce(place > get(ends, i - 1), true)) AS start",
+            "filter(ends, (place, i) -> coalesce(get(starts, i + 1) > place, true)) AS end",
+        )
+        .selectExpr(*ROW_KEY, "starts", "arrays_zip(start, end) AS removed")
+    )
 
-    A repeat is maximal within its bucket, so a long one comes as a chain of overlapping pieces. Repeated rows are
-    listed once, and other columns are ignored.
-    """
-    texts = docs.select(*row_key(doc_id, text), F.col(text).cast("binary").alias("content"))
-    ids = docs.select(*row_key(doc_id, text), F.col(doc_id).alias("doc_id")).distinct()
-    occurrences = _search(texts, min_length, max_bucket_fragments, _occurrences).distinct()
-    return lookup(occurrences, ids, ROW_KEY, "inner").select("repeat_id", "size", "doc_id", "start")
 
+def search_repeats(texts: DataFrame, window: int, max_fragments: int, merge: bool, choices: int = 0) -> DataFrame:
+    """The pieces (`start`, `size`) of the `content` of keyed texts that are maximal repeats within their buckets.
 
-def _search(texts: DataFrame, window: int, max_fragments: int, report: Report, choices: int = 0) -> DataFrame:
-    """What `report` says of the repeats in the `content` of keyed texts: rows of `start`, `size` and `repeat_id`."""
+    Of those with one start only the longest is given. With `merge`, pieces that overlap are merged on the way.
+    """
     if not choices:
         texts, choices = texts.withColumn("copies", F.lit(1)), window - window // 3
     spark = texts.sparkSession
@@ -112,14 +100,14 @@ def _search(texts: DataFrame, window: int, max_fragments: int, report: Report, c
 
     crowded = oversized_groups(passages, ["key_a"], max_fragments) if choices > 1 else None
     if crowded is None:
-        found = _scan(passages, window, report)
+        found = _scan(passages, window, merge)
     else:
-        found = _scan(lookup(passages, crowded, ["key_a"], "left_anti"), window, report).unionByName(
-            _search(lookup(passages, crowded, ["key_a"], "left_semi"), window, max_fragments, report, choices // 16 or 1)
-        )
-    inside = found.toDF("anchor", "digest", "offset", "size", "repeat_id")
+        hot, calm = (lookup(passages, crowded, ["key_a"], how) for how in ("left_semi", "left_anti"))
+        deeper = search_repeats(hot, window, max_fragments, merge, choices // 16 or 1)
+        found = _scan(calm, window, merge).unionByName(deeper)
+    inside = found.toDF("anchor", "digest", "offset", "size")
     placed = lookup(fragments.rows.drop("size"), inside, ["anchor", "digest"], "inner")
-    return placed.selectExpr(*ROW_KEY, "start + offset AS start", "size", "repeat_id")
+    return placed.selectExpr(*ROW_KEY, "start + offset AS start", "size")
 
 
 def _fragments(texts: DataFrame, window: int, choices: int) -> DataFrame:
@@ -164,16 +152,16 @@ def _distinct_passages(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _scan(passages: DataFrame, window: int, report: Report) -> DataFrame:
+def _scan(passages: DataFrame, window: int, merge: bool) -> DataFrame:
     def scan(batches):
         for buckets in _whole_buckets(batches):
             contents = buckets["content"].to_pylist()
             array = EnhancedSuffixArray(contents, buckets["copies"].to_numpy() > 1, window)
-            for rows, *findings in report(array, contents):
-                yield *buckets.select(ROW_KEY).take(rows).columns, *findings
+            rows, starts, sizes = _pieces(array, max(map(len, contents)), merge)
+            yield *buckets.select(ROW_KEY).take(rows).columns, starts, sizes
 
     in_buckets = passages.repartition("key_a").sortWithinPartitions("key_a")
-    return map_partitions(in_buckets, scan, "key_a long, key_b long, start long, size long, repeat_id string")
+    return map_partitions(in_buckets, scan, "key_a long, key_b long, start long, size long")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,22 +177,15 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(waiting)
 
 
-def _occurrences(array: EnhancedSuffixArray, fragments: list[bytes]) -> Iterator[tuple]:
-    for length, members in array.maximal_repeats():
-        rows, offsets = array.fragment[members], array.offset[members]
-        repeat_id = xxhash.xxh3_128_hexdigest(fragments[rows[0]][offsets[0] : offsets[0] + length])
-        yield rows, offsets, np.full(len(rows), length), [repeat_id] * len(rows)
-
-
-def _covered_runs(array: EnhancedSuffixArray, fragments: list[bytes]) -> Iterator[tuple]:
-    """The occurrences of all maximal repeats, merged within each fragment before they are sent on."""
+def _pieces(array: EnhancedSuffixArray, longest: int, merge: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fragment, the offset and the size of the occurrences of all maximal repeats."""
     reach = np.zeros(len(array.offset), np.int64)
     for length, members in array.maximal_repeats():
         np.maximum(reach[members], length, out=reach[members])
-    if reach.any():
-        stride = 1 + max(map(len, fragments))
-        starts = (array.fragment * stride + array.offset)[reach > 0]
-        starts, ends = np.sort(starts), np.sort(starts + reach[reach > 0])
+    starts = (array.fragment * (longest + 1) + array.offset)[reach > 0]
+    ends = starts + reach[reach > 0]
+    if merge and len(starts):
+        starts, ends = np.sort(starts), np.sort(ends)
         gaps = starts[1:] > ends[:-1]
         starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
-        yield starts // stride, starts % stride, ends - starts, pa.nulls(len(starts))
+    return *np.divmod(starts, longest + 1), ends - starts

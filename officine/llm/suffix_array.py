@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from officine.llm.tokens import chain, eight_bytes, first_bytes, offsets_of, ranges, scramble
 
 # Stands for the byte before a fragment's start, and for bytes that differ.
-_DIVERSE = -1
+DIVERSE = -1
 _COMPARED_AT_ONCE = 128
 
 
@@ -85,33 +86,55 @@ class EnhancedSuffixArray:
         codes = np.frombuffer(data + bytes(_COMPARED_AT_ONCE), np.uint8)
         common = _common_prefixes(codes, starts, bounds[owners + 1] - starts)
         common[common < min_length] = 0
-        before = np.where(starts == bounds[owners], _DIVERSE, codes[starts - 1].astype(np.int64))
+        before = np.where(starts == bounds[owners], DIVERSE, codes[starts - 1].astype(np.int64))
 
         # A subtree whose suffixes all follow the same byte holds nothing maximal.
         subtree = np.cumsum(common == 0)
-        turns = (common > 0) & ((before != np.roll(before, 1)) | (before == _DIVERSE))
+        turns = (common > 0) & ((before != np.roll(before, 1)) | (before == DIVERSE))
         kept = np.isin(subtree, subtree[turns])
         self.fragment, self.offset = owners[kept], (starts - bounds[owners])[kept]
         self._common, self._before = common[kept], before[kept]
 
     def maximal_repeats(self) -> Iterator[tuple[int, slice]]:
-        """The length of each maximal repeat and the range of suffixes that are all its occurrences.
-
-        One pass with a stack visits the tree of common-prefix intervals bottom up (Abouelhoda, Kurtz and Ohlebusch,
-        2004). No interval can be extended to the right, nor to the left if its suffixes follow different bytes.
-        """
-        stack = [[0, 0, _DIVERSE]]
-        for last, (depth, before) in enumerate(zip([*self._common[1:].tolist(), 0], self._before.tolist())):
-            first = last
-            while depth < stack[-1][0]:
-                length, first, earlier = stack.pop()
-                before = before if before == earlier else _DIVERSE
-                if before == _DIVERSE:
-                    yield length, slice(first, last + 1)
-            if depth > stack[-1][0]:
-                stack.append([depth, first, before])
-            elif stack[-1][2] != before:
-                stack[-1][2] = _DIVERSE
+        """The length of each maximal repeat and the range of suffixes that are all its occurrences."""
+        return maximal_intervals(self._common.tolist(), self._before.tolist())
+
+
+def maximal_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, slice]]:
+    """The maximal repeats of sorted suffixes, from the prefix that each shares with the last and the byte before it.
+
+    One pass with a stack visits the tree of common-prefix intervals bottom up (Abouelhoda, Kurtz and Ohlebusch,
+    2004). No interval can be extended to the right, nor to the left if its suffixes follow different bytes.
+    """
+    stack = [[0, 0, DIVERSE]]
+    for last, (depth, byte) in enumerate(zip([*common[1:], 0], before)):
+        first = last
+        while depth < stack[-1][0]:
+            length, first, earlier = stack.pop()
+            byte = byte if byte == earlier else DIVERSE
+            if byte == DIVERSE:
+                yield length, slice(first, last + 1)
+        if depth > stack[-1][0]:
+            stack.append([depth, first, byte])
+        elif stack[-1][2] != byte:
+            stack[-1][2] = DIVERSE
+
+
+def outline(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:
+    """A block of sorted suffixes as the few runs that an interval from outside it can tell apart.
+
+    Such an interval can end only where the common prefix reaches a new low, seen from either end of the block. Each
+    run is given by its first and last suffix and the byte before all of them.
+    """
+    inner = np.array(common[1:], np.int64)
+    lows = [np.diff(np.minimum.accumulate(side), prepend=np.inf) < 0 for side in (inner, inner[::-1])]
+    for first, end in pairwise([0, *(np.flatnonzero(lows[0] | lows[1][::-1]) + 1).tolist(), len(common)]):
+        yield first, end - 1, before[first] if len(set(before[first:end])) == 1 else DIVERSE
+
+
+def common_prefix(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    return int(np.append(np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size), True).argmax())
 
 
 def _common_prefixes(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
