@@ -120,7 +120,7 @@ class JaccardJoin:
         ready, pairs, earlier_load = [], [], float("inf")
         while True:
             blocked = _with_blocks(regions.withColumn("guest", F.lit(False)), sets, self._block_documents)
-            blocked = materialise(blocked.withColumn("connected", F.lit(False)), "blocks")
+            blocked = materialise(blocked, "blocks")
             crowded = blocked.where("home_blocks > 1")
             load = crowded.agg(F.sum("home_blocks")).first()[0]
             if not load or load > 0.75 * earlier_load:
@@ -131,7 +131,7 @@ class JaccardJoin:
             near = placed.select("member", F.inline("near"))
             around_pivots = near.select(F.xxhash64("pivot").alias("region"), "member", "guest").distinct()
             ready.append(blocked.where("home_blocks = 1"))
-            ready.append(_with_blocks(around_pivots, sets, self._block_documents).withColumn("connected", F.lit(spanning)))
+            ready.append(_with_blocks(around_pivots, sets, self._block_documents, connected=spanning))
             if spanning:
                 at_home = placed.select("set_id", F.inline("near")).where("NOT guest")
                 pairs.append(at_home.selectExpr("pivot AS a", "set_id AS b"))
@@ -182,7 +182,7 @@ def _shingle_regions(windows: DataFrame) -> DataFrame:
     return table.rows
 
 
-def _with_blocks(regions: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
+def _with_blocks(regions: DataFrame, sets: DataFrame, block_documents: int, connected: bool = False) -> DataFrame:
     """Add how many blocks it takes to hold those at home in each member's region, and its guests."""
     weights = sets.select("member", F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1)).alias("weight"))
     load = F.least("weight", F.lit(block_documents))
@@ -192,7 +192,8 @@ def _with_blocks(regions: DataFrame, sets: DataFrame, block_documents: int) -> D
             for name, side in (("home_blocks", ~F.col("guest")), ("guest_blocks", F.col("guest")))
         )
     )
-    return lookup(regions, sizes.where("home_blocks > 0"), ["region"], "inner")
+    inhabited = sizes.where("home_blocks > 0").withColumn("connected", F.lit(connected))
+    return lookup(regions, inhabited, ["region"], "inner")
 
 
 def _tiles(regions: DataFrame) -> DataFrame:
@@ -246,7 +247,8 @@ def _split(crowded: DataFrame, sets: DataFrame, space: JaccardSpace) -> DataFram
         commonness = np.append(uses.to_numpy() - 1, 0)
 
         def window(shingles):
-            return space.shingle_window(shingles[np.argsort(commonness[uses.index.get_indexer(shingles)], kind="stable")])
+            rare_first = np.argsort(commonness[uses.index.get_indexer(shingles)], kind="stable")
+            return space.shingle_window(shingles[rare_first])
 
         windows = [window(shingles) if home < 0 else shingles[:0] for shingles, home in zip(own, homes)]
         named = rows.select(["task", "member", "set_id"]).filter(~in_sample).columns
@@ -254,12 +256,9 @@ def _split(crowded: DataFrame, sets: DataFrame, space: JaccardSpace) -> DataFram
 
     place_in_region = F.row_number().over(Window.partitionBy("region").orderBy("member"))
     samples = crowded.withColumn("place", place_in_region).where(F.col("place") <= SAMPLE_SIZE)
-    entries = union_all(
-        [
-            samples.selectExpr("region", "member", "true AS in_sample", "explode(sequence(0, home_blocks - 1)) AS block"),
-            crowded.selectExpr("region", "member", "false AS in_sample", "pmod(member, home_blocks) AS block"),
-        ]
-    ).selectExpr("xxhash64(region, block) AS task", "member", "in_sample")
+    to_all = samples.selectExpr("*", "true AS in_sample", "explode(sequence(0, home_blocks - 1)) AS block")
+    to_one = crowded.selectExpr("*", "false AS in_sample", "pmod(member, home_blocks) AS block")
+    entries = union_all([to_all, to_one]).selectExpr("xxhash64(region, block) AS task", "member", "in_sample")
     schema = f"task long, member long, set_id binary, near array<struct<pivot: binary, guest: boolean>>, {_WINDOW}"
     return _per_task(entries, sets, place, schema).withColumn("window", F.xxhash64("task", "member"))
 

@@ -52,7 +52,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them. The others are `held_out`."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "text", "lang")
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold("doc_id", 5, 0))
     model = train_languages(docs.where("NOT held_out AND doc_id IS NOT NULL"), vocabulary_path(MULTILINGUAL_RANKS))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -23,11 +23,13 @@ expected_ids = tiktoken.Encoding(
     "own", pat_str=SPLIT_PATTERN, mergeable_ranks={p: r for r, p in enumerate(PIECES)}, special_tokens={}
 ).encode_ordinary
 
-TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u180e\ufeff'stdé1٣.-字😀", "  ", "'ll", "'re", "ve", "the", "ing", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u180e\ufeff'stdé1٣.-字😀"]
+TRICKY += ["  ", "'ll", "'re", "ve", "the", "ing", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(TRICKY), max_size=40).map("".join) | st.text(st.characters(max_codepoint=0x7FF))
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=40).map("".join) | st.text(st.characters(max_codepoint=0x7FF))))
+@given(st.lists(TEXTS))
 def test_any_texts_encode_as_tiktoken_does_and_decode_again(texts):
     ids = CODEC.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(expected_ids, texts))

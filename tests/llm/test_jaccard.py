@@ -46,7 +46,8 @@ def crowded_texts():
 
 
 def test_shingle_sets_overlap_as_their_words_do():
-    texts = ["a b", "A\tb ", "a b c", "ab c", "a bc", "é", "É", "a\x00 b", "a a a a a", "a\xa0b", "x" * 99, "x" * 98 + "y"]
+    texts = ["a b", "A\tb ", "a b c", "ab c", "a bc", "é", "É", "a\x00 b", "a a a a a", "a\xa0b"]
+    texts += ["x" * 99, "x" * 98 + "y"]
     sets = [shingles_by_hand(text, 3) for text in texts]
     assert overlaps(shingle_sets(pa.array(texts), 3)).tolist() == [[len(a & b) for b in sets] for a in sets]
 

@@ -62,7 +62,8 @@ def test_the_training_sample_is_bounded_for_each_label(spark):
 
 def test_odd_rows(spark):
     english, french = "the weather is nice and the children play. ", "le temps est très beau et les enfants jouent. "
-    examples = [(english, "en"), (english, "en"), (french, "fr"), ("今天天气很好", "zh"), (None, "de"), ("1", "es"), ("a", None)]
+    examples = [(english, "en"), (english, "en"), (french, "fr"), ("今天天气很好", "zh")]
+    examples += [(None, "de"), ("1", "es"), ("a", None)]
     table = with_clashing_columns(literal_table(spark, examples, "text string, lang string"))
     model = train_languages(table, vocabulary_path(MULTILINGUAL_RANKS))
     assert model.languages == ["en", "fr", "zh"]

@@ -25,7 +25,7 @@ def assert_near_targets(sources, max_copies):
     for docs in sources.values():
         target = docs[0].target
         assert sum(doc.rate * doc.size for doc in docs) == pytest.approx(target, rel=TOLERANCE)
-        assert abs(sum(doc.taken for doc in docs) - target) <= max(max(doc.size for doc in docs) / 2, TOLERANCE * target)
+        assert sum(doc.taken for doc in docs) == pytest.approx(target, TOLERANCE, max(doc.size for doc in docs) / 2)
         assert all(abs(doc.copies - doc.rate) < 1 and doc.taken <= max_copies * doc.size for doc in docs)
 
 

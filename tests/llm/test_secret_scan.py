@@ -93,7 +93,8 @@ def test_a_decompression_bomb_is_reported_rather_than_passed():
 
 def test_harmless_encodings_are_left_alone():
     wrapped = [wrap("nothing to see in this sentence, token: short") for wrap in WRAPPERS.values()]
-    assert secrets_in(" ".join([*wrapped, "100%", "%zz", "\\u12", "&nope;", "H4sI" + "Q" * 40, "ſecret=abcdefgh"])) == []
+    broken = ["100%", "%zz", "\\u12", "&nope;", "H4sI" + "Q" * 40, "ſecret=abcdefgh"]
+    assert secrets_in(" ".join(wrapped + broken)) == []
 
 
 FRAGMENTS = [*"=:'\" \n%é", "token", "API_KEY", "AKIA", "ABCD1234", "0123456789abcdef", "%41", "%ff", "\\ud800", "eJwr"]
