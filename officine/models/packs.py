@@ -31,7 +31,7 @@ def _packs_with(catalogue: Catalogue, products: DataFrame) -> DataFrame:
 
 def _hashed_tokens(children: DataFrame, buckets: int, *features: str) -> DataFrame:
     """Per product, the `hashed` features of all its child rows. However many those are, there are at most `buckets`."""
-    hashes = F.array(*(F.expr(f"pmod(xxhash64({place}, {feature}), {buckets})") for place, feature in enumerate(features)))
+    hashes = F.array(*(F.expr(f"pmod(xxhash64({place}, {name}), {buckets})") for place, name in enumerate(features)))
     distinct = F.collect_set("bucket").cast("array<string>")
     return children.select("cis", F.explode(hashes).alias("bucket")).groupBy("cis").agg(distinct.alias("hashed"))
 

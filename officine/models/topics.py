@@ -100,4 +100,5 @@ def _numbered(members: DataFrame) -> DataFrame:
     )
     themes = members.groupBy("theme").agg(F.expr("-sum(uses * rarity) AS lightness")).join(terms, "theme")
     numbered = number_rows(materialise(themes, "themes"), ["lightness", "theme"], "topic_id")
-    return lookup(members, numbered, ["theme"], "inner").select("phrase", "rarity", F.col("topic_id").cast("int"), "topic_terms")
+    glossary = lookup(members, numbered, ["theme"], "inner")
+    return glossary.select("phrase", "rarity", F.col("topic_id").cast("int"), "topic_terms")

@@ -80,7 +80,8 @@ def _promising_pairs(postings: DataFrame, top: int) -> DataFrame:
 
 def _challengers(postings: DataFrame, bars: DataFrame, top: int) -> DataFrame:
     """All pairs whose similarity could exceed the owner's `bar`. Of equal sets, `top` and one more are enough."""
-    sets = postings.where("left = 1").withColumn("twin", F.expr("row_number() OVER (PARTITION BY content ORDER BY owner)"))
+    among_equals = Window.partitionBy("content").orderBy("owner")
+    sets = postings.where("left = 1").withColumn("twin", F.row_number().over(among_equals))
     offered = lookup(postings, sets.where(F.col("twin") <= top + 1).select("owner"), ["owner"], "left_semi")
     offers = offered.selectExpr("item", "size AS other_size", "left AS other_left", "owner AS other")
     classes = offers.drop("other").distinct()

@@ -127,7 +127,7 @@ def snapshot_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
         for name, backlog in by_feed(usable).items()
         for load_no, delivery in enumerate(backlog, 1)
     ]
-    loads = broadcast_if_small(literal_table(archive.spark, listed, "delivery_id long, feed string, step int"), len(listed))
+    loads = literal_table(archive.spark, listed, "delivery_id long, feed string, step int")
     rows = union_all(
         snapshot.select(F.lit(feed.name).alias("feed"), "load_no", row_fingerprint(*feed.layout).alias("row"))
         for feed in SNAPSHOT_FEEDS
@@ -135,7 +135,7 @@ def snapshot_changes(catalogue: Catalogue, archive: Archive) -> DataFrame:
     )
     return (
         rows.selectExpr("*", "explode(array(load_no, load_no + 1)) AS step")
-        .join(loads, ["feed", "step"])
+        .join(broadcast_if_small(loads, len(listed)), ["feed", "step"])
         .groupBy("delivery_id", "feed", "row")
         .agg(F.expr("count_if(load_no < step) AS before"), F.expr("count_if(load_no = step) AS after"))
         .groupBy("delivery_id", "feed")

@@ -238,8 +238,9 @@ def _narrowed(spanned: DataFrame, spans: DataFrame) -> DataFrame:
         F.expr("sum(count) AS count"),
         F.expr(f"sum(IF(block % 2 = 0, {off_page}, 0)) AS spare"),
     )
-    bounds = {"low": F.expr("coalesce(get(cuts, lowest - 1), low)"), "high": F.expr("coalesce(get(cuts, highest), high)")}
-    return spans.drop("before", "count", "spare").join(kept, "search").withColumns(bounds).drop("cuts", "lowest", "highest")
+    bounds = ["coalesce(get(cuts, lowest - 1), low) AS low", "coalesce(get(cuts, highest), high) AS high"]
+    narrowed = spans.drop("before", "count", "spare").join(kept, "search")
+    return narrowed.selectExpr("search", "request_id", "first", "last", "before", "count", "spare", *bounds)
 
 
 def _no_pages(products: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ def executed_plans(spark, folder):
     """Offer a list that, once the block ends, holds the last plan of each execution as a tree of dictionaries."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    plain_file = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    plain_file = context.getConf().set("spark.eventLog.compress", "false")
+    plain_file.set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain_file, context.hadoopConfiguration()
     )

@@ -96,7 +96,7 @@ def test_health_follows_the_log_in_time_order(spark, tmp_path):
 
 def test_scorecards_and_supply_count_each_child_table_by_itself(spark, tmp_path):
     holders = {"1": "B", "2": "B", "3": "A", "4": "A", "5": "C", "6": ""}
-    marketed = [{"cis": cis, "titulaire": name, "etat_commercialisation": "Commercialisée"} for cis, name in holders.items()]
+    marketed = [{"cis": cis, "titulaire": holders[cis], "etat_commercialisation": "Commercialisée"} for cis in holders]
     components = [(cis, "X", "SA") for cis in "11234567"] + [("1", "Y", "SA"), ("2", "Z", "FT"), (None, "Z", "SA")]
     data_dir = write_tables(
         tmp_path,
@@ -112,4 +112,5 @@ def test_scorecards_and_supply_count_each_child_table_by_itself(spark, tmp_path)
         ("C", 2, 1, 0, 0, 1, 0, 0),
         ("D", 1, 0, 0, 0, 0, 0, 0),
     ]
-    assert sorted(rows(market.substance_supply(spark, data_dir))) == [("X", 5, 3, "A", 0.4, 0.36), ("Y", 1, 1, "B", 1, 1)]
+    supply = sorted(rows(market.substance_supply(spark, data_dir)))
+    assert supply == [("X", 5, 3, "A", 0.4, 0.36), ("Y", 1, 1, "B", 1, 1)]

@@ -134,7 +134,7 @@ def test_a_price_is_learned_from_anywhere_in_the_input(spark, cause):
     def clue(where, cis):
         return prices[cis] if where == cause else 1
 
-    memberships = [{"cis": cis, "id_groupe": f"G{group}", "type_generique": "0"} for cis in prices for group in range(9)]
+    memberships = [{"cis": cis, "id_groupe": f"G{n}", "type_generique": "0"} for cis in prices for n in range(9)]
     memberships += [
         {"cis": cis, "id_groupe": f"{clue('a second group', cis)}", "type_generique": f"{role}"}
         for cis in prices
@@ -144,8 +144,9 @@ def test_a_price_is_learned_from_anywhere_in_the_input(spark, cause):
         spark,
         specialites=[{"cis": cis, "denomination": f"SAME NAME{clue('a later word', cis)}"} for cis in prices],
         presentations=[
-            {"cip13": cis, "cis": cis, "libelle": f"1 x {clue('a later number', cis)}", "prix_sans_honoraires": f"{n},00"}
-            for cis, n in prices.items()
+            {"cip13": cis, "cis": cis, "libelle": f"1 x {units}", "prix_sans_honoraires": f"{prices[cis]},00"}
+            for cis in prices
+            for units in [clue("a later number", cis)]
         ],
         generiques=memberships,
     )

@@ -116,7 +116,8 @@ def test_an_item_in_every_set_does_not_pair_all_sets(spark, monkeypatch):
         return _count_shared(pairs, postings)
 
     monkeypatch.setattr("officine.operators.similarity._count_shared", counting)
-    contents = spark.range(3000).selectExpr("id AS owner", "explode(array(-1L) || sequence(9 * id, 9 * id + id % 7)) item")
+    items = "explode(array(-1L) || sequence(9 * id, 9 * id + id % 7)) AS item"
+    contents = spark.range(3000).selectExpr("id AS owner", items)
     assert most_similar_sets(contents, top=5, quality=1).count() == 5 * 3000
     assert sum(compared) < 10 * 3000
 
