@@ -45,13 +45,16 @@ def lookup(
     return facts.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def salted_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """A `lookup` for scanned facts that may repeat exactly, and cannot be counted instead since each is wanted.
 
     Adaptive execution goes by bytes, and copies compress to nearly nothing. So frequent keys are found by their
     number of rows. Their facts are dealt out over several tasks, each of which gets the key's rows of `table`.
+    `counts` may give the `count` of facts per key, if that is known already.
     """
-    frequent = oversized_groups(facts, keys, ROWS_PER_TASK)
+    frequent = _oversized(facts.groupBy(*keys).count() if counts is None else counts, keys, ROWS_PER_TASK)
     if frequent is None:
         return lookup(facts, table, keys, how)
     dealt = deal_to_parts(facts.withColumn("draw", scan_draw()), frequent, keys)
@@ -60,7 +63,11 @@ def salted_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys with more than `max_rows` rows, if any, and the number of `parts` that brings each to that size."""
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+    return _oversized(rows.groupBy(*keys).count(), keys, max_rows)
+
+
+def _oversized(counts: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    sizes = counts.where(F.col("count") > max_rows)
     table = materialise(sizes.selectExpr(*keys, f"int(ceil(count / {max_rows})) AS parts"), "oversized")
     n_keys = table.count()
     return broadcast_if_small(table, n_keys) if n_keys else None
