@@ -24,6 +24,7 @@ class Intake:
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery]):
+        self.spark = spark
         self._reader = fixed_file_splits(spark)
         self.feed = feed
         self.usable: list[Delivery] = []
@@ -47,7 +48,9 @@ class Intake:
         """
         chosen = self.usable if deliveries is None else deliveries
         no_file = Delivery(None, self.feed.name, datetime(1970, 1, 1), file_width=0)
-        return union_all(self._read(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
+        scans = (self._read(delivery, load_no) for load_no, delivery in enumerate(chosen or [no_file], 1))
+        # The first frame decides which session runs the query, and it is to be the caller's.
+        return union_all([self.spark.range(0).limit(0).select(), *scans])
 
     def records(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """Those of the `lines` that a load keeps, with the layout's columns in place of `fields`."""
