@@ -13,6 +13,7 @@ The trees of all distinct words in a slice are reduced together, level by level,
 from __future__ import annotations
 
 import heapq
+import re
 import sys
 from functools import cache
 
@@ -20,7 +21,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from officine.llm.tasks import annotate
@@ -29,7 +29,7 @@ from officine.llm.vocabulary import read_pieces
 
 # The split pattern that the public byte-level rank files were made with. No token crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CONTRACTION = regex.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+_CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _SPACE = 1
 
 LEAF_BYTES = 4
@@ -46,10 +46,10 @@ _NO_MERGE = 2**31 - 1
 @cache
 def _character_classes() -> bytes:
     """For each code point, whether the split pattern reads it as white space (1), letter (2), number (3) or else."""
-    everything, classes = "".join(map(chr, range(sys.maxunicode + 1))), np.zeros(sys.maxunicode + 1, np.uint8)
-    for run in regex.finditer(r"(\s+)|(\p{L}+)|(\p{N}+)", everything):
-        classes[run.start() : run.end()] = run.lastindex
-    return classes.tobytes()
+    characters = pa.array(list(np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")))
+    is_space = pc.match_substring_regex(characters, r"[\t-\r\x{85}\pZ]")
+    tests = is_space, pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters)
+    return np.select([test.to_numpy(False) for test in tests], [1, 2, 3]).astype(np.uint8).tobytes()
 
 
 def _match_bounds(data: bytes, offsets: np.ndarray, classes: bytes) -> np.ndarray:

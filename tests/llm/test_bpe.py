@@ -36,6 +36,11 @@ def test_any_texts_encode_as_tiktoken_does_and_decode_again(texts):
     assert CODEC.decode(ids) == [text.encode() for text in texts]
 
 
+def test_every_character_of_the_basic_plane_is_split_as_tiktoken_does():
+    texts = ["a{0}'s1{0}  {0}.\n\n{0}".format(chr(code)) for code in (*range(0xD800), *range(0xE000, 0x10000))]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_joined_halves_equal_the_whole_even_for_a_vocabulary_with_far_reaching_merges(seed):
     draw = random.Random(seed)
