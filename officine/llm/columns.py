@@ -35,7 +35,7 @@ def sample_per_label(examples: DataFrame, at_most: int) -> DataFrame:
     those texts are shuffled however large the label is.
     """
     labelled = examples.where("label IS NOT NULL")
-    sizes = materialise(labelled.groupBy("label").count(), "labels")
+    sizes = materialise(labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("count")), "labels")
     thinned = (
         labelled.where("text IS NOT NULL")
         .join(broadcast_if_small(sizes, sizes.count()), "label")

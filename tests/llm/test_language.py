@@ -55,9 +55,9 @@ def test_languages_that_tie_go_by_code_point():
     assert (names, scores.tolist()) == (["x"], [0.5])
 
 
-def test_the_training_sample_is_bounded_for_each_label(spark):
-    examples = spark.range(3000).selectExpr("IF(id < 5, 'rare', 'common') AS label", "string(id) AS text")
-    assert dict(rows(sample_per_label(examples, 100).groupBy("label").count())) == {"rare": 5, "common": 100}
+def test_the_training_sample_is_bounded_and_keeps_a_label_of_few_much_copied_texts(spark):
+    examples = spark.range(6000).selectExpr("IF(id < 3000, 'few', 'many') label", "string(greatest(id, 2997)) text")
+    assert dict(rows(sample_per_label(examples, 100).groupBy("label").count())) == {"few": 3, "many": 100}
 
 
 def test_odd_rows(spark):
