@@ -34,7 +34,7 @@ from officine.llm.shingles import SAMPLE_SIZE, JaccardSpace, Sets, lowest_reacha
 from officine.llm.tasks import annotate, key_runs, map_partitions
 from officine.llm.tokens import list_array, offsets_of
 from officine.operators.graph import connected_components
-from officine.operators.joins import lookup, union_all
+from officine.operators.joins import lookup, salted_lookup, union_all
 from officine.sources.scratch import ScratchTable, materialise, release_shuffles
 
 SHINGLE_WORDS = 5
@@ -168,7 +168,7 @@ def _shingle_regions(windows: DataFrame) -> DataFrame:
     table = ScratchTable(entries.groupBy("pivot").count().where("count > 1"), "regions")
     release_shuffles(spark)
     table.replace(
-        lookup(entries, table.rows, ["pivot"], "inner")
+        salted_lookup(entries, table.rows, ["pivot"], "inner", counts=table.rows)
         .groupBy("window")
         .agg(F.expr("sort_array(collect_set(struct(count, pivot)), false).pivot AS shared"))
         .join(windows.select("window", "member", "spare").distinct(), "window")

@@ -89,7 +89,8 @@ def test_near_copies_and_a_common_passage_are_not_compared_pair_by_pair(spark, m
     assert sum(tile_entries) < len(texts)
 
 
-def test_odd_rows(spark):
+def test_odd_rows_with_copies_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("officine.operators.joins.ROWS_PER_TASK", 2)
     long, twelve = prose(1, 50_000), prose(2, 12).split()
     docs = [
         (1, None, 0, 1),
