@@ -87,8 +87,7 @@ def cluster_by_lift(meetings: DataFrame, min_lift: float) -> DataFrame:
         if pointers.isEmpty():
             links.drop()
             return labels
-        while not lookup(pointers, pointers.selectExpr("node AS target"), ["target"], "left_semi").isEmpty():
-            pointers = materialise(_follow(_follow(pointers, "target", pointers), "target", pointers), "joins")
+        pointers = _follow(_follow(pointers, "target", pointers), "target", pointers)
         labels = _follow(labels, "cluster", pointers)
         moved = _follow(_follow(links.rows, "a", pointers), "b", pointers)
         links.replace(moved.groupBy("a", "b").agg(F.sum("n").alias("n")))
