@@ -121,14 +121,14 @@ def test_feed_volume_counts_each_line_once_across_a_crash(spark, awkward_dir, tm
     assert_same_rows(rows(read_feed_volume(spark, output_dir)), expected)
 
 
-def test_an_archive_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+def test_an_archive_of_many_files_is_also_streamed_in_waves_with_a_restart(spark, awkward_dir, tmp_path):
     archive = Archive.read(spark, awkward_dir)
     archive.deliveries.write.parquet(f"{tmp_path}/deliveries.parquet")
     archive.lines.repartition(5).write.parquet(f"{tmp_path}/feed_lines.parquet")
     volume = streams.stream_feed_volume(spark, str(tmp_path), f"{tmp_path}/output")
     assert_same_rows(rows(volume), query_rows(awkward_dir, statement_for(streams.stream_feed_volume)))
     assert len(Releases(spark, f"{tmp_path}/output/feed_volume").history()) == 2
-    assert not (tmp_path / "output" / "landing").exists()
+    assert Files(spark).names(f"{tmp_path}/output/landing") == ["wave-0", "wave-1"]
 
 
 def test_a_receipt_names_its_file_wherever_the_stream_runs(spark, tmp_path):
