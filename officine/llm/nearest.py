@@ -76,7 +76,7 @@ class Geometry:
 
     @classmethod
     def fit(cls, sample: np.ndarray, longest: float, n_pivots: int) -> Geometry:
-        """Place the pivots by a few rounds of k-means."""
+        """Place the pivots by a few steps of k-means."""
         points = _on_sphere(sample, longest)
         pivots = points[:n_pivots] if len(points) else np.zeros((1, points.shape[1]))
         for _ in range(5 if len(points) else 0):
@@ -138,7 +138,7 @@ class PivotIndex:
         """Each query's `k` highest inner products, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
         Ties go to the smaller id. Rows with a query's own id are not its candidates, and of queries that share an
-        id the one with the lowest vector is answered. A first round in each query's nearest shard gives a score to
+        id the one with the lowest vector is answered. A first pass in each query's nearest shard gives a score to
         beat, and the second goes only to the shards that can beat it.
         """
         if k < 1:
@@ -147,14 +147,14 @@ class PivotIndex:
         at_home = self._visits(asked.withColumn("to_beat", F.lit(_NO_SCORE)), home_only=True)
         nearest = at_home.groupBy("id").agg(F.expr("min(struct(gap, shard)).shard AS first_shard"))
         asked = materialise(asked.join(nearest, "id", "left"), "queries")
-        first_round = asked.selectExpr("id", "vector", "first_shard AS shard").withColumn("to_beat", F.lit(_NO_SCORE))
-        seeds = materialise(self._scan(first_round.where("shard IS NOT NULL"), k), "seeds")
+        first_pass = asked.selectExpr("id", "vector", "first_shard AS shard").withColumn("to_beat", F.lit(_NO_SCORE))
+        seeds = materialise(self._scan(first_pass.where("shard IS NOT NULL"), k), "seeds")
 
         bars = seeds.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
         bounded = asked.join(bars, "id", "left").withColumn("to_beat", F.coalesce("bar", F.lit(_NO_SCORE)))
-        second_round = self._visits(bounded).where("gap <= reach AND NOT shard <=> first_shard")
+        second_pass = self._visits(bounded).where("gap <= reach AND NOT shard <=> first_shard")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        found = seeds.unionByName(self._scan(second_round, k))
+        found = seeds.unionByName(self._scan(second_pass, k))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     def _visits(self, queries: DataFrame, home_only: bool = False) -> DataFrame:
