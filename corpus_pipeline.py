@@ -48,9 +48,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     All rows stay, repeated or not, and so do nulls: a null text has a null length.
     """
-    return redact_secrets(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", F.length("text").cast("long")).select(
-        *DOCUMENT_COLUMNS
-    )
+    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
