@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officine.llm.columns import ROW_KEY, row_key
-from officine.llm.repeats import MAX_BUCKET_FRAGMENTS, MIN_LENGTH, merge_pieces, search_repeats
+from officine.llm.repeats import MAX_BUCKET_SUFFIXES, MIN_LENGTH, merge_pieces, search_repeats
 from officine.llm.suffix_array import DIVERSE, common_prefix, maximal_intervals, outline
 from officine.llm.tasks import key_runs, map_partitions
 from officine.operators.joins import lookup
@@ -69,7 +69,7 @@ def _before() -> Column:
 
 def _left_diverse_suffixes(texts: DataFrame, min_length: int) -> DataFrame:
     """The suffixes of each `subtree` in which they do not all follow one byte, up to the end of what repeats."""
-    pieces = search_repeats(texts.drop("doc_id"), min_length, MAX_BUCKET_FRAGMENTS, merge=False)
+    pieces = search_repeats(texts.drop("doc_id"), min_length, MAX_BUCKET_SUFFIXES, merge=False)
     rows = texts.groupBy(*ROW_KEY, "doc_id").agg(F.count("*").alias("copies"), F.first("content").alias("content"))
     repeating = materialise(merge_pieces(pieces).join(rows, ROW_KEY), "repeating")
     starts = repeating.selectExpr("*", "explode(starts) AS start").selectExpr(

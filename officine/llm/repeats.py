@@ -5,8 +5,8 @@ interval tree from that depth down lies in one bucket. Neighbouring suffixes mos
 together as one fragment. Fragments are first handled as hashes: text is fetched only for anchors that recur, and
 once for all copies of a fragment. Each task then scans the enhanced suffix array of its buckets for maximal repeats.
 
-A bucket with too many different fragments is a corpus in turn, and is cut again with longer anchors. At the last
-level the anchor is the whole window, so a bucket holds one fragment however often a passage occurs.
+A bucket with too many suffixes is a corpus in turn, and is cut again with longer anchors. At the last level the
+anchor is the whole window, so a bucket holds one fragment however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from officine.operators.joins import lookup, oversized_groups
 from officine.sources.scratch import ScratchTable, materialise, release_shuffles
 
 MIN_LENGTH = 400
-MAX_BUCKET_FRAGMENTS = 256
+MAX_BUCKET_SUFFIXES = 1 << 17
 # Sizes in bytes at which a kernel's arrays stay in the processor's cache.
 _STRETCH = 1 << 16
 _BUCKETS_AT_ONCE = 1 << 17
@@ -38,7 +38,7 @@ def remove_repeats(
     min_length: int = MIN_LENGTH,
     doc_id: str = "doc_id",
     text: str = "text",
-    max_bucket_fragments: int = MAX_BUCKET_FRAGMENTS,
+    max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES,
 ) -> DataFrame:
     """Cut out every byte that lies in a string of `min_length` UTF-8 bytes which also starts anywhere else.
 
@@ -52,7 +52,7 @@ def remove_repeats(
     """
     content = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("content")
     texts = docs.select(F.struct("*").alias("row"), *row_key(doc_id, text), content)
-    pieces = search_repeats(texts.drop("row"), min_length, max_bucket_fragments, merge=True)
+    pieces = search_repeats(texts.drop("row"), min_length, max_bucket_suffixes, merge=True)
     runs = materialise(merge_pieces(pieces).drop("starts"), "runs")
     release_shuffles(docs.sparkSession)
     between_runs = """zip_with(array(0L) || removed.end, removed.start || array(n_bytes),
@@ -83,7 +83,7 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def search_repeats(texts: DataFrame, window: int, max_fragments: int, merge: bool, choices: int = 0) -> DataFrame:
+def search_repeats(texts: DataFrame, window: int, max_suffixes: int, merge: bool, choices: int = 0) -> DataFrame:
     """The pieces (`start`, `size`) of the `content` of keyed texts that are maximal repeats within their buckets.
 
     Of those with one start only the longest is given. With `merge`, pieces that overlap are merged on the way.
@@ -98,12 +98,15 @@ def search_repeats(texts: DataFrame, window: int, max_fragments: int, merge: boo
     passages = materialise(_distinct_passages(fragments.rows, texts), "passages")
     release_shuffles(spark)
 
-    crowded = oversized_groups(passages, ["key_a"], max_fragments) if choices > 1 else None
+    crowded = oversized_groups(passages, ["key_a"], max_suffixes // choices or 1) if choices > 1 else None
     if crowded is None:
         found = _scan(passages, window, merge)
     else:
         hot, calm = (lookup(passages, crowded, ["key_a"], how) for how in ("left_semi", "left_anti"))
-        deeper = search_repeats(hot, window, max_fragments, merge, choices // 16 or 1)
+        deeper = search_repeats(hot, window, max_suffixes, merge, choices // 8 or 1)
+        if merge:
+            deeper = merge_pieces(deeper).select(*ROW_KEY, F.inline("removed"))
+            deeper = deeper.selectExpr(*ROW_KEY, "start", "end - start AS size")
         found = _scan(calm, window, merge).unionByName(deeper)
     inside = found.toDF("anchor", "digest", "offset", "size")
     placed = lookup(fragments.rows.drop("size"), inside, ["anchor", "digest"], "inner")

@@ -80,10 +80,10 @@ def tangled_texts():
     return [*texts, f"{inner}|{inner}", "x" * 50, "y" * 51, "abc" * 18, "é" * 25 + "è", "é" * 24 + "ê", texts[0]]
 
 
-@pytest.mark.parametrize("max_bucket_fragments", [256, 1])
-def test_tangled_repeats_whether_or_not_buckets_are_cut_again(spark, max_bucket_fragments):
+@pytest.mark.parametrize("max_bucket_suffixes", [100_000, 1])
+def test_tangled_repeats_whether_or_not_buckets_are_cut_again(spark, max_bucket_suffixes):
     texts = tangled_texts()
-    result = remove_repeats(corpus_of(spark, texts), 50, max_bucket_fragments=max_bucket_fragments)
+    result = remove_repeats(corpus_of(spark, texts), 50, max_bucket_suffixes=max_bucket_suffixes)
     assert removal(result) == sorted(removal_by_hand(texts, 50))
 
 
