@@ -5,7 +5,7 @@ Packs are held out by product, so that the accuracy on held-out rows is that on
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,17 +72,18 @@ def predict_pack_price(catalogue: Catalogue, buckets: int = 2**16) -> DataFrame:
     label_tokens = F.transform(label_words, lambda word: F.concat(F.lit("libelle="), word))
     numbers = _all_matches("libelle", "[1-9][0-9]*").cast("array<double>")
     log_units = F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.log(number))
+    # One token for each step in size that the pack reaches, so that similar sizes share most of theirs.
+    size_steps = F.sequence(F.lit(0), (4 * F.least(log_units, F.log(F.lit(MOST_UNITS)))).cast("int"))
+    size_tokens = F.transform(size_steps, lambda step: F.concat(F.lit("size>="), step))
     examples = _packs_with(catalogue, products.join(roles, "cis", "left")).select(
         "cip13",
         "cis",
         "held_out",
         F.nullif(price(F.col("prix_sans_honoraires")), F.lit(0)).alias("actual_price"),
-        F.least(log_units, F.log(F.lit(MOST_UNITS))).alias("log_units"),
-        F.concat(_product_tokens(), name_words, label_tokens).alias("tokens"),
+        F.concat(_product_tokens(), name_words, label_tokens, size_tokens).alias("tokens"),
     )
-    hasher = HashingTF(inputCol="tokens", outputCol="present", numFeatures=buckets, binary=True)
-    assembler = VectorAssembler(inputCols=["log_units", "present"], outputCol="features")
-    featured = assembler.transform(hasher.transform(materialise(examples, "examples")))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
+    featured = hasher.transform(materialise(examples, "examples"))
     training = training_rows(featured, "actual_price").withColumn("label", F.log("actual_price"))
     if training.isEmpty():
         scored = featured.withColumn("predicted_price", F.lit(None).cast("double"))
