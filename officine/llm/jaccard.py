@@ -34,7 +34,7 @@ from officine.llm.shingles import SAMPLE_SIZE, JaccardSpace, Sets, lowest_reacha
 from officine.llm.tasks import annotate, key_runs, map_partitions
 from officine.llm.tokens import list_array, offsets_of
 from officine.operators.graph import connected_components
-from officine.operators.joins import lookup, salted_lookup, union_all
+from officine.operators.joins import broadcast_if_small, lookup, salted_lookup, union_all
 from officine.sources.scratch import ScratchTable, materialise, release_shuffles
 
 SHINGLE_WORDS = 5
@@ -78,8 +78,11 @@ class JaccardJoin:
         named = F.col(doc_id).alias("doc_id"), F.col(text).alias("text")
         self._rows = docs.select(F.struct("*").alias("row"), *row_key(doc_id, text), *named)
         described = annotate(self._rows, "text", describe, f"n_shingles long, set_id binary, {_WINDOW}")
-        described = described.drop("row", "text")
-        self._documents = materialise(described.withColumn("member", F.xxhash64("set_id")), "documents")
+        table = ScratchTable(described.drop("row", "text").withColumn("member", F.xxhash64("set_id")), "documents")
+        self._regions = _shingle_regions(table.rows.withColumn("window", F.col("member")))
+        table.replace(table.rows.drop("pivots", "spare"))
+        self._documents = table.rows
+        self._sets = self._fetch_sets(self._regions)
 
     def members(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles`, and the `set_id` that it shares with its copies, null if empty."""
@@ -102,7 +105,7 @@ class JaccardJoin:
 
     def _with_leaders(self) -> DataFrame:
         components = connected_components(self._join(spanning=True)).withColumnRenamed("node", "set_id")
-        placed = lookup(self._documents.drop("pivots", "spare", "member"), components, ["set_id"]).withColumns(
+        placed = lookup(self._documents.drop("member"), components, ["set_id"]).withColumns(
             {
                 "component": F.coalesce("component", "set_id"),
                 "standing": F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY),
@@ -114,19 +117,18 @@ class JaccardJoin:
 
     def _join(self, spanning: bool) -> DataFrame:
         """Pairs (`a`, `b`) of set ids: all links, or if `spanning` only enough pairs to connect the same sets."""
-        spark = self._rows.sparkSession
-        regions = _shingle_regions(self._documents.withColumn("window", F.col("member")))
-        sets = self._fetch_sets(regions)
+        spark, regions, sets = self._rows.sparkSession, self._regions, self._sets
         ready, pairs, earlier_load = [], [], float("inf")
         while True:
             blocked = _with_blocks(regions.withColumn("guest", F.lit(False)), sets, self._block_documents)
             blocked = materialise(blocked, "blocks")
             crowded = blocked.where("home_blocks > 1")
-            load = crowded.agg(F.sum("home_blocks")).first()[0]
+            load, n_crowded = crowded.agg(F.sum("home_blocks"), F.count("*")).first()
             if not load or load > 0.75 * earlier_load:
                 ready.append(blocked)
                 break
-            placed = materialise(_split(crowded, sets, self._space), "placed")
+            concerned = lookup(sets, broadcast_if_small(crowded.select("member"), n_crowded), ["member"], "left_semi")
+            placed = materialise(_split(crowded, concerned, self._space), "placed")
             release_shuffles(spark)
             near = placed.select("member", F.inline("near"))
             around_pivots = near.select(F.xxhash64("pivot").alias("region"), "member", "guest").distinct()
