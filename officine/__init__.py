@@ -1,5 +1,6 @@
 """Load and analyse a medicines catalogue with Apache Spark."""
 
+from officine.jobs.cleanup import clean_up
 from officine.jobs.refresh import refresh, refresh_all, start_up
 from officine.session import build_session
 from officine.sources.archive import Archive
@@ -13,6 +14,7 @@ __all__ = [
     "Delivery",
     "Store",
     "build_session",
+    "clean_up",
     "open_catalogue",
     "refresh",
     "refresh_all",

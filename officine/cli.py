@@ -22,6 +22,7 @@ from officine.reports.search import PAGE_SIZE, search_products
 from officine.schemas import ENCODING, ERROR
 from officine.session import build_session
 from officine.sources.feeds import folder_deliveries, relocate
+from officine.sources.releases import Releases
 from officine.sources.store import ConcurrentLoad, Store, entries_table, open_catalogue
 from officine.sources.tables import JSON_OPTIONS
 from officine.streaming.arrivals import announce
@@ -81,7 +82,8 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in Store(spark, options.store).superseded_versions(options.keep):
+    releases = [folder for output in options.releases for folder in Releases(spark, output).superseded(options.keep)]
+    for folder in Store(spark, options.store).superseded_versions(options.keep) + releases:
         print(folder)
 
 
@@ -160,9 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the standard reports as JSON", tables, result).add_argument("report_dir")
     command("detail", _detail, "show a product with all its child rows", tables, result).add_argument("cis")
 
-    superseded = command("superseded", _superseded, "list the replaced table folders that are safe to delete")
+    superseded = command("superseded", _superseded, "list the replaced folders that are safe to delete")
     superseded.add_argument("store", help="the folder of the store")
     superseded.add_argument("--keep", type=int, default=1, help="how many replaced versions of each table to spare")
+    superseded.add_argument(
+        "--releases", action="append", default=[], metavar="FOLDER", help="the output of a stream or of publish as well"
+    )
 
     search = command("search", _search, "find products", tables, result)
     search.add_argument("-q", help="text in the name")

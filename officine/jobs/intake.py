@@ -16,6 +16,8 @@ from officine.session import fixed_file_splits
 from officine.sources.feeds import Delivery, file_width, in_fetch_order, read_feed
 from officine.sources.files import Files
 
+NO_RECORDS = "file has no records"
+
 
 class Intake:
     """A feed's landed deliveries in fetch order, sorted out by a look at the head of each file.
@@ -38,7 +40,7 @@ class Intake:
             elif width := delivery.path and (delivery.file_width or file_width(spark, delivery.path)):
                 self.usable.append(replace(delivery, file_width=width))
             else:
-                self.refused[delivery] = "file has no records"
+                self.refused[delivery] = NO_RECORDS
 
     def lines(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """The lines of all usable deliveries, or of some of them, split into `fields`.

@@ -44,7 +44,7 @@ def publish_reports(catalogue: Catalogue, root: str) -> str:
     Each gets a folder of JSON lines in a new release. Readers keep seeing the earlier release until all are
     complete. Returns the release's folder.
     """
-    with Releases(catalogue.spark, root).publishing() as folder:
+    with Releases(catalogue.spark, root).publishing(complete=True) as folder:
 
         def write(name: str) -> tuple[str, dict]:
             report = STANDARD_REPORTS[name](catalogue)

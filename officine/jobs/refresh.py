@@ -31,7 +31,7 @@ class Load:
 
 
 class RefreshFailed(RuntimeError):
-    """Some feeds could not be loaded. Their tables are unchanged, and the other feeds have been loaded."""
+    """Some feeds could not be loaded. Their tables are unchanged."""
 
 
 def refresh_all(
@@ -99,6 +99,16 @@ def refresh(
     return added
 
 
+def write_loads(store: Store, deliveries: Iterable[Delivery]) -> list[LogEntry]:
+    """Write the tables that deliveries lead to, and return the log rows that `Store.commit` makes them visible with."""
+    catalogue, backlogs = store.catalogue(), by_feed(deliveries)
+    loads = run_all(store.spark, lambda name: _prepare(store, FEEDS[name], catalogue[name], backlogs[name]), backlogs)
+    for load in loads:
+        if load.failure:
+            raise RefreshFailed(f"could not load {load.feed.name}") from load.failure
+    return [entry for load in loads for entry in load.entries]
+
+
 def log_load(delivery: Delivery, n_records: int, **table: int | str) -> LogEntry:
     """The log row of a loaded delivery. It counts the records read, before repeated keys collapse."""
     return LogEntry(

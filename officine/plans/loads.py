@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officine.jobs import exports
-from officine.jobs.refresh import Load, refresh, start_up
+from officine.jobs.cleanup import clean_up
+from officine.jobs.refresh import Load, refresh, start_up, write_loads
 from officine.operators.joins import union_all
 from officine.plans.workspace import Workspace
 from officine.reports.holders import holder_generic_ratio
@@ -34,8 +35,8 @@ from officine.schemas import (
 )
 from officine.sources.archive import Archive
 from officine.sources.feeds import by_feed, relocate
-from officine.sources.scratch import work_folder
-from officine.sources.store import Store, entries_table
+from officine.sources.scratch import materialise, work_folder
+from officine.sources.store import Store, entries_table, open_catalogue
 from officine.sources.tables import literal_table
 
 
@@ -155,7 +156,38 @@ def refresh_resume(
 
     loads = Counter(entry.table_name for entry in store.entries if entry.status == OK)
     logged = literal_table(spark, [(name, loads[name]) for name in FEEDS], "table_name string, ok_rows_added long")
-    figures = union_all([before, at_stop, sizes(store, "rows_after"), logged])
+    return _side_by_side(before, at_stop, sizes(store, "rows_after"), logged)
+
+
+def free_replaced_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all usable deliveries into a copy of the catalogue, and free what they replace as they go.
+
+    One clean-up runs while each feed's last load is written but not yet visible, and another once these are in.
+    The result has the rows that readers see after each, and those left on disk: one copy of every table.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    store = Store.copy_of(open_catalogue(spark, data_dir), workspace.store_dir)
+    backlogs = by_feed(workspace.archive.usable()).values()
+
+    def sizes_after_clean_up() -> DataFrame:
+        clean_up(spark, store.root, archive=workspace.archive)
+        return table_sizes(open_catalogue(spark, store.root))
+
+    refresh(store, workspace.land([delivery for backlog in backlogs for delivery in backlog[:-1]]))
+    in_flight = write_loads(store, workspace.land([backlog[-1] for backlog in backlogs]))
+    during = materialise(sizes_after_clean_up().selectExpr("table_name", "table_rows AS rows_during"), "sizes")
+    store.commit(in_flight)
+    after = sizes_after_clean_up().withColumnRenamed("table_rows", "rows_after")
+
+    on_disk = table_sizes(store.on_disk()).selectExpr("table_name", "table_rows AS rows_on_disk")
+    good_loads = store.catalogue().log.where((F.col("status") == OK) & F.col("table_name").isin(list(FEEDS)))
+    return _side_by_side(during, after, on_disk, good_loads.groupBy("table_name").count()).selectExpr(
+        "table_name", "rows_during", "rows_after", "rows_on_disk", "max_id", "coalesce(count, 0) AS ok_log_rows"
+    )
+
+
+def _side_by_side(*per_table: DataFrame) -> DataFrame:
+    figures = union_all(per_table)
     return figures.groupBy("table_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
 
 

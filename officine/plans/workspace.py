@@ -25,6 +25,7 @@ class Workspace:
         self.data_dir = data_dir
         self.archive = Archive.read(spark, data_dir)
         self.root = output_dir or work_folder(spark, "load")
+        self.store_dir = f"{self.root}/store"
         self.landing_dir = (
             f"{self.root}/landing" if output_dir else Files(spark).temporary_folder(self.root, "landing").path
         )
@@ -34,7 +35,7 @@ class Workspace:
 
     def open_store(self, seeded: bool = True) -> Store:
         """Open the store anew. If there is none yet, it starts from the stored tables, or else empty."""
-        return Store.create(self.spark, f"{self.root}/store", self.data_dir if seeded else None)
+        return Store.create(self.spark, self.store_dir, self.data_dir if seeded else None)
 
     def load(self, deliveries: Sequence[Delivery], seeded: bool = True) -> Store:
         store = self.open_store(seeded)

@@ -16,7 +16,7 @@ from officine.operators.joins import broadcast_if_small, union_all
 from officine.operators.parsing import conform_columns, drop_bad_lines, split_lines
 from officine.schemas import FEEDS, Feed
 from officine.sources.feeds import Delivery, by_feed, in_fetch_order
-from officine.sources.files import Files, unique_child
+from officine.sources.files import Files
 from officine.sources.tables import literal_table, read_table
 
 _HEAD_LINES = 100
@@ -36,6 +36,7 @@ class Archive:
         self.deliveries = deliveries
         self.lines = lines
         self._starts: dict[int, int | None] = {}
+        self._landings: dict[str, set[int]] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Archive:
@@ -138,7 +139,8 @@ class Archive:
         Each becomes a folder of numbered parts, so that many tasks share a large one. A delivery that failed or
         has no lines gets no path.
         """
-        folder = unique_child(f"{landing_dir}/files", "landed")
+        files = Files(self.spark)
+        folder = files.new_folder(f"{landing_dir}/files", "landed")
         fetched = [delivery for delivery in deliveries if delivery.succeeded]
         content = _keep_byte_order_marks(self._first_line_ids(fetched).values())
         (
@@ -151,10 +153,15 @@ class Archive:
             .option("maxRecordsPerFile", 0)
             .text(folder, lineSep="\n")
         )
-        files = Files(self.spark)
         paths = {int(name.partition("=")[2]): files.absolute(f"{folder}/{name}") for name in files.names(folder)}
+        self._landings[folder] = set(paths)
         return [replace(delivery, path=paths.get(delivery.delivery_id)) for delivery in deliveries]
 
+    def landings_within(self, delivery_ids: set[int]) -> list[str]:
+        """The folders that `land` has written, are still there and hold no other deliveries than these."""
+        files = Files(self.spark)
+        return [folder for folder, held in self._landings.items() if held <= delivery_ids and files.exists(folder)]
+
 
 def _first_widths(lines: DataFrame) -> dict[int, int]:
     counted = lines.withColumn("fields", computed_once(field_count(F.col("line_bytes")))).where("fields > 0")

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The lasting folders that this run has made, by absolute path.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 def unique_child(folder: str, label: str) -> str:
     """A path inside `folder` that no other run or retry will choose."""
@@ -77,16 +80,29 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str, label: str) -> TemporaryFolder:
+    def new_folder(self, parent: str, label: str) -> str:
+        """The path for a new folder in `parent`, which outlasts this run unless the run itself frees it."""
+        path = unique_child(parent, label)
+        _own_folders[self.absolute(path)] = OwnFolder(path, *self._locate(path))
+        return path
+
+    def free(self, path: str) -> bool:
+        """Remove a folder if it is one that `new_folder` chose in this run, and say whether it was."""
+        folder = _own_folders.pop(self.absolute(path), None)
+        if folder:
+            folder.remove()
+        return folder is not None
+
+    def temporary_folder(self, parent: str, label: str) -> OwnFolder:
         """Create a new folder in `parent` that goes away with the Spark application."""
         path = unique_child(parent, label)
         system, located = self._locate(path)
         system.mkdirs(located)
         system.deleteOnExit(located)
-        return TemporaryFolder(path, system, located)
+        return OwnFolder(path, system, located)
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder that this run created, and the only kind that the library ever removes."""
 
     def __init__(self, path: str, system, located):

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from officine.sources.files import Files, unique_child
+from officine.sources.files import Files
+
+_COMPLETE = "complete"
 
 
 class Releases:
     """Numbered releases of an output under one root.
 
     `<root>/published/<number>` names the folder of a finished release, and the highest number is current.
-    Earlier releases stay on disk, because a reader may still be using one.
+    Earlier releases stay on disk until a clean-up, because a reader may still be using one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,6 +39,13 @@ class Releases:
         """The folders of all published releases, oldest first."""
         return [self._folder(int(name)) for name in self._files.names(f"{self._root}/published")]
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that are safe to delete: complete releases that later ones replaced, but for the last `keep`."""
+        if keep < 0:
+            raise ValueError(f"keep must not be negative, got {keep}")
+        complete = [folder for folder in self.history() if posixpath.basename(folder).startswith(_COMPLETE)]
+        return [folder for folder in complete[: -1 - keep] if self._files.exists(folder)]
+
     def read(self, schema: StructType | str, table: str = "") -> DataFrame:
         """The Parquet rows of the current release, or of one `table` in it. There are none before the first."""
         folder = self.current()
@@ -46,13 +56,16 @@ class Releases:
         return self._spark.read.schema(schema).parquet(*self.history())
 
     @contextmanager
-    def publishing(self, number: int | None = None) -> Iterator[str]:
-        """Offer a new folder to write to, and publish it if the block ends without an error."""
+    def publishing(self, number: int | None = None, complete: bool = False) -> Iterator[str]:
+        """Offer a new folder to write to, and publish it if the block ends without an error.
+
+        A `complete` release holds the whole output. Any other adds to the earlier ones and is never superseded.
+        """
         if number is None:
             number = self.last_number() + 1
-        name = unique_child("", "release")
-        yield f"{self._root}/{name}"
-        self._files.create_text(self._pointer(number), name)
+        folder = self._files.new_folder(self._root, _COMPLETE if complete else "release")
+        yield folder
+        self._files.create_text(self._pointer(number), posixpath.basename(folder))
 
     def _pointer(self, number: int) -> str:
         return f"{self._root}/published/{number:012d}"

@@ -2,7 +2,7 @@
 
     <root>/store.json                      where the store started from
     <root>/<table>.parquet                 the starting table, unless that lies in another folder
-    <root>/<table>/version-<unique>/       the Parquet written by one load
+    <root>/<table>/version-<unique>/       the Parquet written by one load, or the copy that a store began with
     <root>/scrape_log/<first id>.json      the log rows of one load
 
 A load writes a new folder and then appends its log rows, which name that folder. Readers follow the log, so a
@@ -12,6 +12,7 @@ table becomes visible together with its log row, and whatever a broken load left
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
@@ -24,7 +25,7 @@ from officine.operators.loading import highest_id
 from officine.schemas import CATALOGUE_SCHEMAS, FEEDS, LOG, LOG_SCHEMA, OK, Feed
 from officine.session import run_all
 from officine.sources.catalogue import Catalogue
-from officine.sources.files import Files, unique_child
+from officine.sources.files import Files
 from officine.sources.tables import literal_table, read_json, read_table, table_path
 
 # Bloom filters let a look-up of one product skip nearly all of a table, whatever order its rows are in.
@@ -70,6 +71,7 @@ class Store:
         origin = json.loads(self._files.read_text(_marker(root)))
         self._seed_dir = origin["seed_dir"] or root
         self._last_seed_id = origin["last_log_id"]
+        self._copies: dict[str, str] = origin.get("copies", {})
         logged = self._own_log().collect() if self._files.names(self._log_dir) else []
         self.entries = sorted((LogEntry(**row.asDict()) for row in logged), key=lambda entry: entry.id)
 
@@ -94,6 +96,19 @@ class Store:
             files.create_text(_marker(root), json.dumps(origin))
         return cls(spark, root)
 
+    @classmethod
+    def copy_of(cls, source: Catalogue, root: str) -> Store:
+        """Create a store with its own copy of a catalogue and its log. Loads supersede the copy like any version."""
+        spark, files = source.spark, Files(source.spark)
+        if files.exists(_marker(root)):
+            raise ValueError(f"{root} is already a store")
+        source.log.write.parquet(table_path(root, LOG))
+        locations = run_all(spark, lambda feed: _write_version(files, root, feed, source[feed.name]), FEEDS.values())
+        origin = {"seed_dir": None, "last_log_id": highest_id(source.log), "copies": dict(zip(FEEDS, locations))}
+        files.make_folder(f"{root}/{LOG}")
+        files.create_text(_marker(root), json.dumps(origin))
+        return cls(spark, root)
+
     @property
     def last_log_id(self) -> int:
         return self.entries[-1].id if self.entries else self._last_seed_id
@@ -112,11 +127,18 @@ class Store:
 
         return Catalogue(self.spark, open_table)
 
+    def on_disk(self) -> Catalogue:
+        """The rows of the seven tables in all files under the store's root, whether readers see them or not."""
+
+        def open_table(name: str) -> DataFrame:
+            folders = filter(self._files.exists, (f"{self.root}/{name}", table_path(self.root, name)))
+            return self.spark.read.schema(FEEDS[name].schema).parquet(*folders, recursiveFileLookup=True)
+
+        return Catalogue(self.spark, open_table)
+
     def write(self, feed: Feed, rows: DataFrame) -> str:
         """Write a new version of a table and return its location. Nobody reads it before it is committed."""
-        location = unique_child(feed.name, "version")
-        rows.select(*feed.columns).write.options(**_PRODUCT_INDEX).parquet(f"{self.root}/{location}")
-        return location
+        return _write_version(self._files, self.root, feed, rows)
 
     def commit(self, entries: Sequence[LogEntry]) -> list[LogEntry]:
         """Append rows to the log in one step, which makes the tables that they name current.
@@ -148,13 +170,18 @@ class Store:
         """
         if keep < 0:
             raise ValueError(f"keep must not be negative, got {keep}")
-        loads = [entry for entry in self.entries if entry.status == OK]
-        histories = ([*dict.fromkeys(load.location for load in loads if load.table_name == name)] for name in FEEDS)
+        versions = dict.fromkeys(self._versions())
+        histories = ([location for table, location in versions if table == name] for name in FEEDS)
         replaced = (f"{self.root}/{location}" for history in histories for location in history[: -1 - keep])
         return [folder for folder in replaced if self._files.exists(folder)]
 
+    def _versions(self) -> list[tuple[str, str]]:
+        """The table and location of every version that has been current, oldest first."""
+        loaded = ((entry.table_name, entry.location) for entry in self.entries if entry.status == OK)
+        return [*self._copies.items(), *loaded]
+
     def _locations(self) -> dict[str, str]:
-        return {entry.table_name: entry.location for entry in self.entries if entry.status == OK}
+        return dict(self._versions())
 
     def _own_log(self) -> DataFrame:
         return read_json(self.spark, self._log_dir, ENTRY_SCHEMA)
@@ -174,6 +201,12 @@ def _marker(root: str) -> str:
     return f"{root}/store.json"
 
 
+def _write_version(files: Files, root: str, feed: Feed, rows: DataFrame) -> str:
+    folder = files.new_folder(f"{root}/{feed.name}", "version")
+    rows.select(*feed.columns).write.options(**_PRODUCT_INDEX).parquet(folder)
+    return f"{feed.name}/{posixpath.basename(folder)}"
+
+
 def _create_missing_tables(spark: SparkSession, folder: str) -> None:
     def create(name: str) -> None:
         literal_table(spark, [], CATALOGUE_SCHEMAS[name]).write.mode("ignore").parquet(table_path(folder, name))

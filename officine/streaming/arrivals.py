@@ -67,12 +67,18 @@ def process_arrivals(
 
 
 def follow_feed(
-    spark: SparkSession, feed: Feed, landing_dir: str, output_dir: str, write: Callable[[Intake, str], None]
+    spark: SparkSession,
+    feed: Feed,
+    landing_dir: str,
+    output_dir: str,
+    write: Callable[[Intake, str], None],
+    complete: bool = False,
 ) -> None:
     """Call `write` with each batch of a feed's usable files and a new folder, and publish that folder.
 
     Batch n becomes release n + 1 of `output_dir`, which leaves release 0 for a starting state. A batch that comes
-    again finds its release and does nothing, so each file takes effect exactly once.
+    again finds its release and does nothing, so each file takes effect exactly once. `complete` says that each
+    release holds the whole output, so that a clean-up may free the earlier ones.
     """
     releases = Releases(spark, output_dir)
 
@@ -81,7 +87,7 @@ def follow_feed(
             return
         intake = Intake(spark, feed, deliveries)
         if intake.usable:
-            with releases.publishing(batch_id + 1) as folder:
+            with releases.publishing(batch_id + 1, complete) as folder:
                 write(intake, folder)
 
     process_arrivals(spark, landing_dir, f"{output_dir}/checkpoint", apply)

@@ -42,7 +42,7 @@ def track_feed_volume(
                 F.max("longest_line").alias("longest_line"),
             )
         )
-        with releases.publishing() as folder:
+        with releases.publishing(complete=True) as folder:
             volume.write.parquet(folder)
 
     streaming = own_session(spark, {"spark.sql.shuffle.partitions": str(STATE_STORES)})

@@ -31,9 +31,9 @@ def track_holder_counts(products: DataFrame, landing_dir: str, output_dir: str)
         records = intake.records().where("cis IS NOT NULL").withColumn("marketed", is_marketed())
         _write_counts(write_table(upsert_by_key(owners, records, "cis"), f"{folder}/owners"), folder)
 
-    follow_feed(spark, PRODUCTS, landing_dir, output_dir, write)
+    follow_feed(spark, PRODUCTS, landing_dir, output_dir, write, complete=True)
     if releases.current() is None:
-        with releases.publishing(0) as folder:
+        with releases.publishing(0, complete=True) as folder:
             _write_counts(stored, folder)
 
 

@@ -25,7 +25,7 @@ def track_pack_prices(spark: SparkSession, landing_dir: str, output_dir: str) ->
         state = Releases(spark, output_dir).read(STATE_SCHEMA)
         merge_prices(state, intake.records()).write.parquet(folder)
 
-    follow_feed(spark, PACKS, landing_dir, output_dir, write)
+    follow_feed(spark, PACKS, landing_dir, output_dir, write, complete=True)
 
 
 def read_pack_prices(spark: SparkSession, output_dir: str) -> DataFrame:
