@@ -14,6 +14,9 @@ from officine.schemas import ENCODING
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
 UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUY"
 
+# The bytes that are control codes in Latin-1 but letters and signs in Windows-1252.
+_WINDOWS_BYTES = bytes(byte for byte in range(0x80, 0xA0) if bytes([byte]).decode("cp1252", "ignore"))
+
 
 def non_blank(text: Column) -> Column:
     """Neither null nor empty. A value of spaces passes."""
@@ -57,6 +60,18 @@ def repair_encoding(text: Column) -> Column:
     return F.coalesce(F.when(~text.rlike(r"[^\x00-\xFF]"), repaired), text)
 
 
+def tidy(text: Column) -> Column:
+    """Repair UTF-8 and Windows-1252 that were read as Latin-1, and strip spaces, unbreakable ones too.
+
+    What is then empty becomes null.
+    """
+    repaired = F.translate(repair_encoding(text), _WINDOWS_BYTES.decode(ENCODING), _WINDOWS_BYTES.decode("cp1252"))
+    # Either mistake leaves a character of this range behind, so most texts can skip the repair.
+    suspect = (F.octet_length(text) != F.length(text)) & text.rlike(r"[\x80-\xBF]")
+    stripped = F.btrim(F.when(suspect, repaired).otherwise(text), F.lit(" \N{NO-BREAK SPACE}"))
+    return F.nullif(stripped, F.lit(""))
+
+
 def link_target(html: Column) -> Column:
     """The first properly quoted `href` value in a piece of HTML, as written. Null if there is none."""
     attribute = F.regexp_substr(html, F.lit("""(?i)href=(?:"[^"]*"|'[^']*')"""))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from officine.reports import feed_checks, holder_names, overview, prices, quality
+from officine.jobs import cleaning
+from officine.reports import feed_checks, holder_names, overview, prices, quality, schedule
 from officine.sources.archive import Archive
 from officine.sources.scratch import work_folder
 from officine.sources.store import open_catalogue
@@ -62,6 +63,16 @@ def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.load_health(open_catalogue(spark, data_dir))
 
 
+def missed_refreshes(spark: SparkSession, data_dir: str, due_hour: int = schedule.DUE_HOUR) -> DataFrame:
+    """Whether each table's monthly refresh came on time, came late, failed or never ran."""
+    return schedule.missed_refreshes(open_catalogue(spark, data_dir), due_hour)
+
+
+def publish_clean_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the tables with repaired text, and quarantine their keyless, orphaned and repeated rows."""
+    return cleaning.publish_clean_catalogue(open_catalogue(spark, data_dir), output_dir or work_folder(spark, "clean"))
+
+
 def holder_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holder names that differ only in case, accents, spaces or punctuation."""
     return holder_names.holder_name_variants(open_catalogue(spark, data_dir))
