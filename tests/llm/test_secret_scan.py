@@ -51,9 +51,9 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -119,9 +119,25 @@ def test_odd_rows(spark):
     assert rows(find_secrets(corpus_of(spark, []))) == []
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password = 1234567", (0, 0, 0), "", ""),
+        (f"é😀 {SECRET}", (1, 0, 0), "assign:3:29", ""),
+        (f"token={KEY} 100%25", (1, 1, 0), "assign:0:26,access:6:26", ""),
+        ("0" * 31 + "apikey:abcdefgh", (1, 0, 1), "hex:0:32,assign:31:46", ""),
+        ("secret=abcdefgh token%3Dabcdefgh", (1, 0, 0), "assign:0:15", ",assign:16:32"),
+    ]
+    corpus_of(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(rows(queries.document_secrets(spark, str(tmp_path)))) == [
+        (doc_id, *counts, hashlib.sha256(plain.encode()).hexdigest(), plain + encoded)
+        for doc_id, (_, counts, plain, encoded) in enumerate(cases)
+    ]
+
+
 def test_the_sample_documents(spark, sample_dir):
     def expected(doc):
-        spans = plain_spans(doc["text"])
+        spans = plain_spans(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
