@@ -6,13 +6,19 @@ set a few good matches, and the last of them becomes the bar that any other must
 With items ordered from rare to common, two sets share at most what both have left at the first item that they have
 in common. That bound depends only on the item, on the sizes and on what is left, so it is tested on whole classes
 of sets. The second pass looks into the classes that could clear a set's bar, and no others.
+
+The pairs that meet in this way still grow faster than the sets, so they are judged within the join, before anything
+sorts or stores them. For that, each set carries a mask of fixed width. Common items have a bit each and are counted
+from it. Rare ones share bits, which bounds their overlap, and are counted only for the pairs that pass this bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from officine.functions.fingerprints import set_fingerprint
 from officine.operators.joins import broadcast_if_small, lookup, union_all
@@ -20,10 +26,20 @@ from officine.operators.numbering import number_rows
 from officine.sources.scratch import materialise
 from officine.sources.tables import literal_table
 
-# The most common items get one bit each in a set's mask, which must fit a positive long.
-COMMON_ITEMS = 63
+# A set's mask is a row of words, each of which must fit a positive long.
+WORD_BITS = 63
+WORDS = [f"word{number}" for number in range(24)]
+COMMON_WORDS = WORDS[:16]
+COMMON_ITEMS = WORD_BITS * len(COMMON_WORDS)
+RARE_BITS = WORD_BITS * len(WORDS) - COMMON_ITEMS
 # Up to this rank Spark trims a window's groups before the shuffle, which keeps a common item out of one task.
 MAX_TOP = 999
+SETS_PER_CLASS = 8192
+MASKS_PER_TASK = 250_000
+MEETINGS_PER_TASK = 5_000_000
+
+PAIR = ["owner", "other"]
+SIZED_PAIR = [*PAIR, "size", "other_size"]
 
 
 def most_similar_sets(contents: DataFrame, top: int, min_size: int = 1, quality: float = 0.95) -> DataFrame:
@@ -34,39 +50,70 @@ def most_similar_sets(contents: DataFrame, top: int, min_size: int = 1, quality:
     """
     if not 1 <= top <= MAX_TOP or not 0 < quality <= 1:
         raise ValueError(f"top must be from 1 to {MAX_TOP}, and quality above 0 and at most 1")
-    postings = _postings(materialise(contents, "sets"), min_size)
-    seeds = materialise(_best(_count_shared(_promising_pairs(postings, top), postings), top), "seeds")
-    bars = seeds.where(F.col("place") == top).select("owner", (F.col("similarity") / quality).alias("bar"))
-    challengers = _challengers(postings, bars, top).join(seeds, ["owner", "other"], "left_anti")
-    matches = _best(union_all([seeds, _count_shared(challengers, postings)]), top)
-    return matches.select("owner", "other", "place", "shared", "similarity")
-
-
-def _postings(contents: DataFrame, min_size: int) -> DataFrame:
-    """Each row with its item's `bit` (0 if rare), its set's `size`, `mask` and `content`, and the items `left`."""
+    sets, postings = _index(materialise(contents, "contents"), min_size, top)
+    promising = materialise(_promising_pairs(postings, top), "promising")
+    # A guess may miss some rare items, so its bar is never too high to rule pairs out with.
+    guesses = materialise(_best(_count_shared(promising, sets), top), "guesses")
+    overlaps = materialise(_rare_overlaps(postings, _with_bars(sets, guesses, top, quality)), "overlaps")
+    seeds = materialise(_best(_merged(guesses, overlaps.join(promising, PAIR, "left_semi")), top), "seeds")
+
+    barred = _with_bars(sets, seeds, top, quality)
+    by_rare = lookup(overlaps, barred.select("owner", "last", "floor", "bar"), ["owner"], "inner").where(_challenges())
+    by_common = _count_shared(_challengers(postings, barred), sets)
+    matches = _best(_merged(seeds, by_rare, by_common), top)
+    for side in PAIR:
+        names = sets.selectExpr(f"owner AS {side}", "name")
+        matches = lookup(matches, names, [side], "inner").drop(side).withColumnRenamed("name", side)
+    return matches.select(*PAIR, "place", "shared", "similarity")
+
+
+def _index(contents: DataFrame, min_size: int, top: int) -> tuple[DataFrame, DataFrame]:
+    """The sets with their masks, and their rows with the item's `slot` in a mask and the number of items `left`.
+
+    In both, `owner` is a number that sorts as the set's `name` does. Of equal sets, `top` and one more are `offered`
+    as matches, which is enough. `hidden` is the number of a set's items that fall on a bit that is set already.
+    """
     uses = contents.groupBy("item").agg(F.count("*").alias("uses"))
     common = uses.orderBy(F.desc("uses"), F.desc("item")).take(COMMON_ITEMS)
-    bits = literal_table(
+    slots = literal_table(
         contents.sparkSession,
-        [(row.item, 1 << place) for place, row in enumerate(common)],
-        StructType([contents.schema["item"]]).add("bit", LongType()),
+        [(row.item, slot) for slot, row in enumerate(common)],
+        StructType([contents.schema["item"]]).add("slot", IntegerType()),
+    )
+    marked = (
+        lookup(contents, uses, ["item"], "inner")
+        .join(broadcast_if_small(slots, COMMON_ITEMS), "item", "left")
+        .withColumn("slot", F.expr(f"coalesce(slot, {COMMON_ITEMS} + pmod(hash(item), {RARE_BITS}))"))
     )
-    marked = lookup(contents, uses, ["item"], "inner").join(broadcast_if_small(bits, COMMON_ITEMS), "item", "left")
-    in_order = number_rows(materialise(marked.fillna({"bit": 0}), "items"), ["owner", "uses", "item"], "position")
-    sets = in_order.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        F.bit_or("bit").alias("mask"),
-        set_fingerprint("item").alias("content"),
-        F.max("position").alias("end"),
+    in_order = number_rows(materialise(marked, "items"), ["owner", "uses", "item"], "position")
+    in_order = in_order.withColumnRenamed("owner", "name")
+    words = [
+        F.expr(f"bit_or(IF(slot div {WORD_BITS} = {number}, shiftleft(1L, slot % {WORD_BITS}), 0L)) AS {word}")
+        for number, word in enumerate(WORDS)
+    ]
+    sets = (
+        in_order.groupBy("name")
+        .agg(F.expr("max(position) AS owner"), F.expr("count(*) AS size"), set_fingerprint("item").alias("all"), *words)
+        .where(F.col("size") >= min_size)
+        .withColumn("hidden", F.col("size") - sum(map(F.bit_count, WORDS)))
     )
-    described = lookup(in_order, sets.where(F.col("size") >= min_size), ["owner"], "inner")
-    kept = described.selectExpr("owner", "item", "bit", "size", "mask", "content", "end - position + 1 AS left")
-    return materialise(kept, "postings")
+    sets = materialise(sets, "masks")
+    twins = sets.select("owner", F.row_number().over(Window.partitionBy("all").orderBy("owner")).alias("twin"))
+    offered = twins.where(F.col("twin") <= top + 1).selectExpr("owner", "true AS offered")
+    sets = materialise(sets.drop("all").join(offered, "owner", "left"), "sets")
+    postings = lookup(in_order, sets, ["name"], "inner").selectExpr(
+        "owner", "item", "uses", "slot", "size", f"{WORDS[0]} AS commonest", "owner - position + 1 AS left"
+    )
+    return sets, materialise(postings, "postings")
 
 
 def _promising_pairs(postings: DataFrame, top: int) -> DataFrame:
-    """Pair each set with the smallest ones that have an item of its own, alone or with the same common items."""
-    keyed = postings.withColumn("companions", F.expr("explode(array(-1L, mask & (bit - 1)))"))
+    """Pair each set with the smallest ones that have an item of its own, alone or with the same commonest items.
+
+    `rare` counts the rare items that brought a pair together. It may share more of them.
+    """
+    commoner = f"IF(slot < {WORD_BITS}, commonest & (shiftleft(1L, slot) - 1), commonest)"
+    keyed = postings.withColumn("companions", F.expr(f"explode(array(-1L, {commoner}))"))
     smallest_first = Window.partitionBy("item", "companions").orderBy("size", F.desc("left"), "owner")
     offers = (
         keyed.withColumn("rank", F.row_number().over(smallest_first))
@@ -74,51 +121,109 @@ def _promising_pairs(postings: DataFrame, top: int) -> DataFrame:
         .selectExpr("item", "companions", "owner AS other")
     )
     # The optimiser's size estimates miss the explosion above, and must not tempt it to broadcast either side.
-    pairs = lookup(keyed, offers.hint("merge"), ["item", "companions"], "inner")
-    return pairs.where("owner != other").select("owner", "other").distinct()
-
-
-def _challengers(postings: DataFrame, bars: DataFrame, top: int) -> DataFrame:
-    """All pairs whose similarity could exceed the owner's `bar`. Of equal sets, `top` and one more are enough."""
-    among_equals = Window.partitionBy("content").orderBy("owner")
-    sets = postings.where("left = 1").withColumn("twin", F.row_number().over(among_equals))
-    offered = lookup(postings, sets.where(F.col("twin") <= top + 1).select("owner"), ["owner"], "left_semi")
-    offers = offered.selectExpr("item", "size AS other_size", "left AS other_left", "owner AS other")
-    classes = offers.drop("other").distinct()
-    still_open = lookup(postings, bars, ["owner"]).fillna({"bar": 0}).where("left / size > bar")
-    hopeful = (
-        lookup(still_open, classes, ["item"], "inner")
-        .withColumn("most", F.least("left", "other_left"))
-        .where("most / (size + other_size - most) > bar")
+    pairs = lookup(keyed, offers.hint("merge"), ["item", "companions"], "inner").where("owner != other")
+    rare = F.expr(f"count_if(slot >= {COMMON_ITEMS} AND companions = -1) AS rare")
+    return pairs.repartition(*PAIR).groupBy(*PAIR).agg(rare)
+
+
+def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The overlap of each pair: its common items by the masks, and the `rare` ones that it comes with."""
+    masks = sets.select("owner", "size", *COMMON_WORDS)
+    both = lookup(lookup(pairs, masks, ["owner"], "inner"), _as_other(masks), ["other"], "inner")
+    return both.select(*SIZED_PAIR, (F.col("rare") + _bits_in_both(COMMON_WORDS)).cast("long").alias("shared"))
+
+
+def _with_bars(sets: DataFrame, matches: DataFrame, top: int, quality: float) -> DataFrame:
+    """Add each set's `last` match, the similarity to that as `floor`, and the `bar`. Both are 0 if a place is free."""
+    lasts = matches.where(F.col("place") == top).selectExpr("owner", "other AS last", "similarity AS floor")
+    return sets.join(lasts, "owner", "left").fillna({"floor": 0}).withColumn("bar", F.col("floor") / quality)
+
+
+def _rare_overlaps(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact overlap of all pairs that share a rare item and reach the owner's `floor`.
+
+    `most` is what both sets have left at the first item that they share.
+    """
+    rare = postings.where(F.col("slot") >= COMMON_ITEMS)
+    # Spark sizes tasks by the bytes that go into a join, which say little about the pairs that come out.
+    n_masks, n_meetings = rare.selectExpr("count(*)", "coalesce(sum(uses), 0)").first()
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, n_masks // MASKS_PER_TASK, n_meetings // MEETINGS_PER_TASK)
+    seekers, offers = (side.repartition(tasks, "item") for side in _sides(rare, sets, WORDS))
+    at_most = _bits_in_both(WORDS) + F.least("hidden", "other_hidden")
+    # Solved for the overlap, so that the bits are counted once. The margin keeps rounding on the safe side.
+    needed = F.expr("(double(size) + other_size) * floor / (1 + floor) - 0.001D")
+    return (
+        seekers.join(offers.hint("merge"), "item")
+        .where((F.col("owner") != F.col("other")) & (F.least("size", "other_size") > needed) & (at_most > needed))
+        .withColumns({"most": F.least("left", "other_left"), "common": _bits_in_both(COMMON_WORDS).cast("int")})
+        .repartition(tasks, *PAIR)
+        .groupBy(*SIZED_PAIR, "floor")
+        .agg(F.expr("max(common) + count(*) AS shared"), F.max("most").alias("most"))
+        .where(_similarity("shared") >= F.col("floor"))
+        .drop("floor")
     )
-    pairs = lookup(hopeful, offers, classes.columns, "inner")
-    return pairs.where("owner != other").select("owner", "other").distinct()
-
-
-def _count_shared(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    """The exact overlap of each pair: common items by the masks, and the smaller set's rare ones by looking them up."""
-    sets = postings.where("left = 1").select("owner", "size", "mask")
-    sized = lookup(lookup(pairs, sets, ["owner"], "inner"), sets.toDF("other", "other_size", "other_mask"), ["other"])
-    sided = sized.selectExpr(
-        "owner",
-        "other",
-        "size",
-        "other_size",
-        "bit_count(mask & other_mask) AS common",
-        "IF(size < other_size, owner, other) AS small",
-        "IF(size < other_size, other, owner) AS large",
+
+
+def _challengers(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that challenge the owner's last match by their common items alone."""
+    seekers, offers = _sides(postings.where(F.col("slot") < COMMON_ITEMS), sets, COMMON_WORDS)
+    alike = [F.floor(3 * F.log2(name)) for name in ("other_size", "other_left")]
+    part = F.expr(f"pmod(hash(other), other_uses div {SETS_PER_CLASS} + 1)")
+    member = F.struct("other", *(f"other_{name}" for name in ["size", "left", *COMMON_WORDS]))
+    classes = offers.groupBy("item", *alike, part).agg(
+        F.min("other_size").alias("smallest"), F.max("other_left").alias("reach"), F.collect_list(member).alias("sets")
+    )
+    return (
+        lookup(seekers.where("left / size > bar"), classes.hint("merge"), ["item"], "inner")
+        .where("least(left, reach) / (double(size) + smallest - least(left, reach)) > bar")
+        .select(*seekers.columns, F.inline("sets"))
+        .withColumns({"most": F.least("left", "other_left"), "shared": _bits_in_both(COMMON_WORDS)})
+        .where(_challenges())
+        .selectExpr(*PAIR, "0L AS rare")
+        .distinct()
     )
-    # A set's first item is always looked up, so that a pair stays even if its smaller set has no rare item.
-    sought = postings.where("bit = 0 OR left = size").selectExpr("owner AS small", "item")
-    held = postings.where("bit = 0").selectExpr("owner AS large", "item", "true AS held")
-    looked_up = lookup(lookup(sided, sought, ["small"], "inner"), held, ["large", "item"])
-    return looked_up.groupBy("owner", "other", "size", "other_size").agg(F.expr("max(common) + count(held) AS shared"))
+
+
+def _challenges() -> Column:
+    """Whether a pair's bound clears the owner's bar, and its overlap puts it ahead of the owner's last match."""
+    similarity, floor = _similarity("shared"), F.col("floor")
+    ahead = (similarity >= floor) & ((F.col("other") < F.col("last")) | (similarity > floor))
+    return (_similarity("most") > F.col("bar")) & ahead & (F.col("owner") != F.col("other"))
+
+
+def _sides(postings: DataFrame, sets: DataFrame, words: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Postings with the `words` of their sets' masks: those that seek a match, and those that are offered as one."""
+    # Parquet columns are all nullable. Without checks for null, the code that compares masks is much shorter.
+    masks = sets.withColumns({word: F.coalesce(word, F.lit(0)) for word in words})
+    masked = lookup(postings.select("owner", "item", "uses", "left"), masks.hint("merge"), ["owner"], "inner")
+    columns = ["item", "owner", "size", "left", "hidden", *words]
+    return masked.select(*columns, "last", "floor", "bar"), _as_other(masked.where("offered").select(*columns, "uses"))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*({"item": "item", "owner": "other"}.get(name, f"other_{name}") for name in rows.columns))
+
+
+def _bits_in_both(words: Sequence[str]) -> Column:
+    """Summed as doubles, which are exact here and spare every pair the overflow checks of integers."""
+    return F.expr(" + ".join(f"double(bit_count({word} & other_{word}))" for word in words))
+
+
+def _similarity(overlap: str) -> Column:
+    return F.expr(f"{overlap} / (double(size) + other_size - {overlap})")
+
+
+def _merged(*counted: DataFrame) -> DataFrame:
+    """Each pair once, with the fullest count of its overlap."""
+    pairs = union_all(part.select(*SIZED_PAIR, "shared") for part in counted)
+    return pairs.groupBy(*SIZED_PAIR).agg(F.max("shared").alias("shared"))
 
 
 def _best(pairs: DataFrame, top: int) -> DataFrame:
     closest_first = Window.partitionBy("owner").orderBy(F.desc("similarity"), "other")
     return (
-        pairs.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+        pairs.withColumn("similarity", _similarity("shared"))
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= top)
     )

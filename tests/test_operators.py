@@ -122,6 +122,35 @@ def test_an_item_in_every_set_does_not_pair_all_sets(spark, monkeypatch):
     assert sum(compared) < 10 * 3000
 
 
+def test_sets_without_a_close_match_do_not_store_all_their_pairs(spark, draw, monkeypatch):
+    stored = []
+
+    def counting(pairs, sets):
+        stored.append(pairs.count())
+        return _count_shared(pairs, sets)
+
+    monkeypatch.setattr("officine.operators.similarity._count_shared", counting)
+    contents = [(owner, item) for owner in range(1000) for item in draw.sample(range(150), 20)]
+    assert most_similar_sets(literal_table(spark, contents, "owner int, item int"), top=5).count() == 5 * 1000
+    assert sum(stored) < 10 * len(contents)
+
+
+def test_rare_items_are_counted_exactly_even_where_they_share_bits(spark, draw):
+    sizes = [5 + 3000 // rank for rank in range(1, 601)]
+    sets = [{draw.choice([int(4000 ** draw.random()), draw.randrange(4000)]) for _ in range(size)} for size in sizes]
+    sets += [sets[-1]] * 8 + [{-1, -2, -3}, {-1, -2, -4}, {-5}]
+    expected = {}
+    for owner, items in enumerate(sets):
+        overlaps = [(len(items & others), len(others)) for other, others in enumerate(sets) if other != owner]
+        best = sorted((shared / (len(items) + size - shared) for shared, size in overlaps if shared), reverse=True)
+        expected |= {(owner, place): similarity for place, similarity in enumerate(best[:5], 1)}
+
+    contents = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    matches = most_similar_sets(literal_table(spark, contents, "owner int, item int"), top=5, quality=1).collect()
+    assert all(match.shared == len(sets[match.owner] & sets[match.other]) for match in matches)
+    assert {(match.owner, match.place): match.similarity for match in matches} == expected
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, draw):
     names = [str(number) for number in draw.sample(range(10**6), 1500)]
     chain, star, loop = names[:1000], names[1000:1499], names[1499:]
