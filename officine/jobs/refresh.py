@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from officine.jobs.intake import Intake
@@ -154,21 +154,37 @@ def _record_counts(intake: Intake, deliveries: Sequence[Delivery]) -> list[int]:
     return [size for _, size in sorted(counted)]
 
 
+def _tally(load_no: str, n_loads: int) -> Column:
+    """The rows per load. With a bin for each load and one for the stored rows, this histogram is exact."""
+    return F.expr(f"histogram_numeric(double({load_no}), {n_loads + 1}) AS tally")
+
+
+def _rows_per_load(figures: Observation, n_loads: int) -> list[int]:
+    """An observed `_tally` as a list, which starts with the stored rows."""
+    sizes = [0] * (n_loads + 1)
+    for load_no, rows in figures.get["tally"]:
+        sizes[round(load_no)] += round(rows)
+    return sizes
+
+
 def _write_upserted(store: Store, current: DataFrame, intake: Intake) -> list[LogEntry]:
-    """Upsert the backlog with one shuffle, while its records are counted for the log.
+    """Upsert the backlog with one scan and one shuffle, and take the figures for the log on the way.
 
-    Each key carries only the load that brought it, and these are tallied as the table is written. With a bin for
-    each load and one for the stored rows, that histogram is exact.
+    Records are tallied as they are scanned. Each key carries only the load that brought it and its number of
+    records, and these are added up as the table is written.
     """
-    figures = Observation()
-    table = upsert_by_key(current, intake.records(), intake.feed.key, F.expr("min(load_no) AS added_by")).observe(
-        figures, F.expr(f"histogram_numeric(double(added_by), {len(intake.usable) + 1}) AS added")
+    scanned, written, n_loads = Observation(), Observation(), len(intake.usable)
+    records = intake.records().observe(scanned, _tally("load_no", n_loads))
+    summaries = F.expr("min(load_no) AS added_by"), F.expr("count_if(load_no > 0) AS records")
+    table = upsert_by_key(current, records, intake.feed.key, *summaries).observe(
+        written, _tally("added_by", n_loads), F.expr("sum(records) AS records")
     )
-    jobs = [lambda: store.write(intake.feed, table), lambda: _record_counts(intake, intake.usable)]
-    location, read = run_all(store.spark, lambda job: job(), jobs)
-    added = [0] * (len(read) + 1)
-    for load_no, rows in figures.get["added"]:
-        added[round(load_no)] += round(rows)
+    location = store.write(intake.feed, table)
+    read, added = _rows_per_load(scanned, n_loads)[1:], _rows_per_load(written, n_loads)
+    # A scan task that is run again after an executor is lost is tallied twice, but a writing task never is.
+    # The tally stands if the two agree and every file has a record.
+    if sum(read) != written.get["records"] or not all(read):
+        read = _record_counts(intake, intake.usable)
     return [
         log_load(delivery, n_records, table_rows=rows, location=location)
         for delivery, n_records, rows in zip(intake.usable, read, list(accumulate(added))[1:], strict=True)

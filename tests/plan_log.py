@@ -3,6 +3,9 @@
 import json
 from contextlib import contextmanager
 
+# Without this, a plan shows only the start of a long path.
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "2000"}
+
 
 @contextmanager
 def executed_plans(spark, folder):
@@ -34,6 +37,11 @@ def nodes(plans):
         yield from nodes(plan["children"])
 
 
+def scans(plans, folder):
+    """The scans of files whose path contains `folder`."""
+    return [node for node in nodes(plans) if folder in node["metadata"].get("Location", "")]
+
+
 def feeding_exchange(node):
     """The description of the first shuffle below a node."""
     return next((below["simpleString"] for below in nodes(node["children"]) if below["nodeName"] == "Exchange"), "")

@@ -11,7 +11,17 @@ from officine.jobs.refresh import RefreshFailed
 from officine.plans import loads
 from officine.schemas import ALERTS, CATALOGUE_SCHEMAS, FEEDS, PACKS, PRODUCTS
 from officine.sources.store import ConcurrentLoad
-from tests.helpers import STORED_AT, archive_of, assert_matches_statement, feed_line, rows, table_of, write_tables
+from tests.helpers import (
+    STORED_AT,
+    archive_of,
+    assert_matches_statement,
+    feed_line,
+    rows,
+    settings,
+    table_of,
+    write_tables,
+)
+from tests.plan_log import WHOLE_PATHS, executed_plans, scans
 
 FIRST, SECOND, THIRD = (datetime(2025, month, 1, 7, 0, 0, 500) for month in (2, 3, 4))
 
@@ -110,6 +120,37 @@ def test_a_backlog_gives_what_its_loads_give_one_by_one(spark, store, deliver, t
     assert outcome(store) == outcome(one_by_one)
 
 
+def test_an_upsert_scans_each_file_once_and_logs_keyless_and_repeated_records(spark, store, tmp_path):
+    backlog = []
+    for stamp, content in ((FIRST, "1\ta\n1\ta\n\ta\n\n2\ta\ttoo wide\n"), (SECOND, "1\n\t\nNA\tb\n \n3\tb\n")):
+        (tmp_path / f"fetched-{stamp:%m}.txt").write_text(content)
+        backlog.append(Delivery(None, PRODUCTS.name, stamp, path=f"{tmp_path}/fetched-{stamp:%m}.txt", file_width=2))
+    with settings(spark, WHOLE_PATHS), executed_plans(spark, tmp_path / "log") as plans:
+        added = refresh(store, backlog)
+    assert [(entry.rows_inserted, entry.table_rows) for entry in added] == [(3, 2), (4, 5)]
+    assert len(scans(plans, "/fetched-")) == 2
+
+
+def test_records_that_are_scanned_again_after_a_lost_shuffle_are_logged_once(spark, store, deliver, monkeypatch):
+    def compute_after_a_loss(_, feed, table):
+        plan = table._jdf.queryExecution().executedPlan()
+        plan.finalPhysicalPlan()
+        spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+        table.collect()
+        return f"{feed.name}/unwritten"
+
+    monkeypatch.setattr(Store, "write", compute_after_a_loss)
+    added = refresh(store, [deliver(PRODUCTS, FIRST, {"cis": "1"}, {"cis": "1"}, {}), deliver(PRODUCTS, SECOND, {})])
+    assert [(entry.rows_inserted, entry.table_rows) for entry in added] == [(3, 2), (1, 3)]
+
+
+def test_a_snapshot_reads_the_offsets_of_its_ids_once(spark, store, deliver, tmp_path):
+    with settings(spark, WHOLE_PATHS), executed_plans(spark, tmp_path / "log") as plans:
+        refresh(store, [deliver(ALERTS, FIRST, {"cis": "1"}, {"cis": "1"}, {})])
+    assert sorted(rows(store.catalogue().alerts.select("id", "cis"))) == [(1, "1"), (2, "1"), (3, None)]
+    assert len(scans(plans, "/shifts-")) == 1
+
+
 def test_missing_and_empty_files_are_logged_and_leave_their_tables(spark, feed_dir, tmp_path):
     root = str(tmp_path / "store")
     refresh_all(spark, str(feed_dir), root, fetched_at=FIRST)
