@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from officine import open_catalogue
+from officine import Catalogue, open_catalogue
 from officine.functions.text import tidy
+from officine.jobs.cleaning import judge_rows
 from officine.plans import audits
-from officine.schemas import FEEDS
+from officine.schemas import FEEDS, PACKS
 from officine.sources.releases import Releases
 from officine.sources.tables import literal_table
-from tests.helpers import STORED_AT, assert_matches_statement, read_rows, rows, write_tables
+from tests.helpers import AS_IF_LARGE, STORED_AT, assert_matches_statement, read_rows, rows, settings, write_tables
+from tests.plan_log import WHOLE_PATHS, executed_plans, nodes, scans
 
 
 def test_text_is_decoded_once_then_read_as_windows_text_then_stripped(spark):
@@ -62,3 +64,41 @@ def test_kept_rows_are_published_tidied_and_the_others_quarantined_as_stored(spa
     assert quarantined("specialites") == {"1": "repeat", "2": "repeat", " ": "no_key", None: "no_key"}
     assert quarantined("presentations") == {"7 ": "orphan", None: "no_key"}
     assert quarantined("alertes") == {10: "repeat", 13: "orphan", 14: "orphan", 15: "no_key"}
+
+
+def test_a_table_is_scanned_once_to_judge_it_and_once_for_all_outputs(spark, awkward_dir, tmp_path):
+    with settings(spark, WHOLE_PATHS), executed_plans(spark, tmp_path / "log") as plans:
+        assert_matches_statement(spark, audits.publish_clean_catalogue, awkward_dir)
+    scanned = {name: len(scans(plans, f"{awkward_dir}/{name}.parquet")) for name in FEEDS}
+    # The product codes are read once more, to find the orphans.
+    assert scanned == dict.fromkeys(FEEDS, 2) | {"specialites": 3}
+    assert not [node for node in nodes(plans) if node["simpleString"].startswith("Sort [is_kept")]
+
+
+def test_repeated_and_missing_ids_are_judged_by_their_id(spark, tmp_path):
+    alerts = [(1, "1"), (1, "1"), (2, "9"), (2, "9"), (2, " "), (3, " 1"), (None, "8"), (None, None)]
+    data_dir = write_tables(
+        tmp_path / "data", specialites=[{"cis": "1"}] * 2, alertes=[{"id": key, "cis": cis} for key, cis in alerts]
+    )
+    result = audits.publish_clean_catalogue(spark, data_dir, str(tmp_path / "clean"))
+    assert set(rows(result.groupBy("table_name", "row_key", "outcome").count())) == {
+        ("specialites", "1", "kept", 2),
+        ("alertes", "1", "kept", 2),
+        ("alertes", "2", "orphan", 4),
+        ("alertes", "2", "no_key", 1),
+        ("alertes", "3", "repeat", 1),
+        ("alertes", None, "kept", 1),
+        ("alertes", None, "no_key", 1),
+    }
+    quarantine = f"{Releases(spark, str(tmp_path / 'clean')).current()}/quarantine"
+    assert {row["cis"] for row in read_rows(quarantine, "alertes")} == {"9", " ", " 1", None}
+    for name, feed in FEEDS.items():
+        assert spark.read.parquet(f"{quarantine}/{name}.parquet").columns == [*feed.columns, "outcome"]
+
+
+def test_many_keyless_rows_do_not_meet_in_one_task(spark):
+    packs = spark.range(0, 9000, 1, 3).selectExpr("IF(id % 10 = 0, string(id), NULL) AS cip13", "'1' AS cis")
+    with settings(spark, AS_IF_LARGE):
+        judged = judge_rows(Catalogue.of(spark, presentations=packs.to(PACKS.schema)))[PACKS]
+        per_task = rows(judged.groupBy(F.spark_partition_id()).agg(F.expr("count_if(outcome = 'no_key')")))
+    assert sum(count for _, count in per_task) == 8100 and max(count for _, count in per_task) < 3500
