Reuse known table figures in free_replaced_data

Symptom: free_replaced_data counted the same files twice at the end, and scanned snapshots for a highest id that their load had logged.
Evidence: On 0.13 GB these repeats read 1.92 of 30.80 million rows, in 12 of 117 scans.
Fix: Take the highest id from the log once a load has written the table. Count the files that remain once, and count for readers separately only where they open other files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1230 -> 663 s, shuffle 4.69 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 9.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4954 -> 2317 s, shuffle 28.05 -> 28.16 GB, spill 0.00 -> 0.00 GB, read 71.17 -> 57.14 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 899 -> 628 s, shuffle 4.70 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 9.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -195,8 +195,8 @@ def _write_replaced(store: Store, current: DataFrame, intake: Intake) -> list[Lo
     """Write the newest snapshot. The earlier ones are only counted, for the log and for the ids that they use up."""
     *superseded, newest = intake.usable
     sizes = _record_counts(intake, superseded)
-    figures = Observation()
-    table = replace_snapshot(current, intake.records([newest]), skipped_ids=sum(sizes)).observe(
+    figures, max_id = Observation(), store.logged_max_id(intake.feed)
+    table = replace_snapshot(current, intake.records([newest]), skipped_ids=sum(sizes), max_id=max_id).observe(
         figures, F.expr("count(*) AS size"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")
     )
     location = store.write(intake.feed, table)

@@ -60,9 +60,13 @@ def assign_ids(records: DataFrame, start: int) -> DataFrame:
     return number_in_scan_order(records, ["load_no", "block"], "id", start)
 
 
-def replace_snapshot(current: DataFrame, incoming: DataFrame, skipped_ids: int = 0) -> DataFrame:
+def replace_snapshot(
+    current: DataFrame, incoming: DataFrame, skipped_ids: int = 0, max_id: int | None = None
+) -> DataFrame:
     """The records of one feed file, repeats included, numbered on from the highest id of the table they replace.
 
     `skipped_ids` leaves room for earlier snapshots of a backlog, which need not be written to be replaced.
+    `max_id` may give the table's highest id, if that is known already. The table is then not read.
     """
-    return assign_ids(incoming, highest_id(current) + skipped_ids).select(*current.columns)
+    start = highest_id(current) if max_id is None else max_id
+    return assign_ids(incoming, start + skipped_ids).select(*current.columns)

@@ -34,6 +34,7 @@ from officine.schemas import (
     feed_named,
 )
 from officine.sources.archive import Archive
+from officine.sources.catalogue import Catalogue
 from officine.sources.feeds import by_feed, relocate
 from officine.sources.scratch import materialise, work_folder
 from officine.sources.store import Store, entries_table, open_catalogue
@@ -169,23 +170,38 @@ def free_replaced_data(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = Store.copy_of(open_catalogue(spark, data_dir), workspace.store_dir)
     backlogs = by_feed(workspace.archive.usable()).values()
 
-    def sizes_after_clean_up() -> DataFrame:
+    def cleaned_up() -> Catalogue:
         clean_up(spark, store.root, archive=workspace.archive)
-        return table_sizes(open_catalogue(spark, store.root))
+        return open_catalogue(spark, store.root)
 
     refresh(store, workspace.land([delivery for backlog in backlogs for delivery in backlog[:-1]]))
     in_flight = write_loads(store, workspace.land([backlog[-1] for backlog in backlogs]))
-    during = materialise(sizes_after_clean_up().selectExpr("table_name", "table_rows AS rows_during"), "sizes")
+    during = materialise(table_sizes(cleaned_up()).selectExpr("table_name", "table_rows AS rows_during"), "sizes")
     store.commit(in_flight)
-    after = sizes_after_clean_up().withColumnRenamed("table_rows", "rows_after")
+    at_end = _sizes_seen_and_on_disk(cleaned_up(), store.on_disk())
 
-    on_disk = table_sizes(store.on_disk()).selectExpr("table_name", "table_rows AS rows_on_disk")
     good_loads = store.catalogue().log.where((F.col("status") == OK) & F.col("table_name").isin(list(FEEDS)))
-    return _side_by_side(during, after, on_disk, good_loads.groupBy("table_name").count()).selectExpr(
+    return _side_by_side(during, *at_end, good_loads.groupBy("table_name").count()).selectExpr(
         "table_name", "rows_during", "rows_after", "rows_on_disk", "max_id", "coalesce(count, 0) AS ok_log_rows"
     )
 
 
+def _sizes_seen_and_on_disk(seen: Catalogue, on_disk: Catalogue) -> list[DataFrame]:
+    """Figures that give, `_side_by_side`, the `rows_after` and `max_id` that readers see, and the `rows_on_disk`.
+
+    Where a table's files on disk are exactly those that readers open, one count serves for both.
+    """
+    alike = [name for name in FEEDS if set(seen[name].inputFiles()) == set(on_disk[name].inputFiles())]
+    all_seen = F.col("table_name").isin(alike)
+    remaining = table_sizes(on_disk).select(
+        "table_name",
+        F.when(all_seen, F.col("table_rows")).alias("rows_after"),
+        F.when(all_seen, F.col("max_id")).alias("max_id"),
+        F.col("table_rows").alias("rows_on_disk"),
+    )
+    return [remaining, table_sizes(seen, skip=alike).withColumnRenamed("table_rows", "rows_after")]
+
+
 def _side_by_side(*per_table: DataFrame) -> DataFrame:
     figures = union_all(per_table)
     return figures.groupBy("table_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))

@@ -113,6 +113,11 @@ class Store:
     def last_log_id(self) -> int:
         return self.entries[-1].id if self.entries else self._last_seed_id
 
+    def logged_max_id(self, feed: Feed) -> int | None:
+        """The highest id in a snapshot table as its last load logged it, or `None` if no load has written it."""
+        loads = [entry for entry in self.entries if entry.table_name == feed.name and entry.status == OK]
+        return loads[-1].max_id if loads else None
+
     def catalogue(self) -> Catalogue:
         """The tables and the log as they stand now. Later loads do not change what it returns."""
         locations, last_id = self._locations(), self.last_log_id

@@ -1,5 +1,6 @@
 """Freeing replaced tables, landed copies and releases, and what a clean-up must spare."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from officine.sources import files
 from officine.sources.releases import Releases
 from officine.streaming.alert_timeline import read_alert_timeline
 from officine.streaming.pack_prices import read_pack_prices
-from tests.helpers import archive_of, feed_line, rows, write_tables
+from tests.helpers import archive_of, feed_line, rows, settings, write_tables
+from tests.plan_log import WHOLE_PATHS, executed_plans, scans
 
 MAY, JUNE, JULY = (datetime(2025, month, 1) for month in (5, 6, 7))
 NOTHING = CleanUp([], [])
@@ -59,6 +61,32 @@ def test_one_copy_of_each_table_and_no_landed_file_is_left(spark, tmp_path):
     assert {path: path.read_bytes() for path in Path(data_dir).iterdir()} == given
 
 
+def test_the_files_that_remain_are_counted_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **archive_of(fetch(ALERTS, MAY, "1", "1", None)))
+    with settings(spark, WHOLE_PATHS):
+        result = loads.free_replaced_data(spark, data_dir, str(tmp_path / "out"))
+        with executed_plans(spark, tmp_path / "log") as plans:
+            assert ("alertes", 0, 3, 3, 3, 1) in rows(result)
+    assert {name: len(scans(plans, f"/store/{name}")) for name in FEEDS} == dict.fromkeys(FEEDS, 1)
+
+
+def test_a_version_that_is_not_freed_counts_on_disk_but_not_for_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files.Files, "free", lambda self, path: False)
+    stored = {"alertes": [{"id": 7}, {"id": 7}], "smr": [{"id": 9}]}
+    data_dir = write_tables(tmp_path / "data", **stored, **archive_of(fetch(ALERTS, MAY, "1", "1", None)))
+    result = rows(loads.free_replaced_data(spark, data_dir, str(tmp_path / "out")))
+    assert {("alertes", 2, 3, 5, 10, 1), ("smr", 1, 1, 1, 9, 0), ("asmr", 0, 0, 0, None, 0)} <= set(result)
+
+
+def test_a_loaded_snapshot_is_replaced_without_being_read(spark, tmp_path):
+    store, _, (may, june, july) = alert_store(spark, tmp_path)
+    refresh(store, [*may, replace(june[0], http_status=404)])
+    with settings(spark, WHOLE_PATHS), executed_plans(spark, tmp_path / "log") as plans:
+        refresh(Store(spark, store.root), july)
+    assert visible_alerts(store) == [(4, "d")]
+    assert plans and not scans(plans, "/store/alertes")
+
+
 def test_loads_in_flight_waiting_files_and_foreign_folders_are_spared(spark, tmp_path):
     store, archive, (may, june, july) = alert_store(spark, tmp_path)
     foreign = tmp_path / "store/alertes/version-of-an-analyst"
