Release finished shuffles around loads, for free_replaced_data

Symptom: The peak disk of free_replaced_data varies, since shuffle files of finished steps stay until the JVM happens to collect garbage.
Evidence: On 0.13 GB one run peaked at 0.69 GB and its repeat was stopped at 0.81 GB, though the job writes only 0.57 GB of files.
Fix: Ask Spark to free finished shuffles before and after each round of loads.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1230 -> 663 s, shuffle 4.69 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 9.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4954 -> 2317 s, shuffle 28.05 -> 28.16 GB, spill 0.00 -> 0.00 GB, read 71.17 -> 57.14 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 899 -> 628 s, shuffle 4.70 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 9.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate
@@ -16,6 +17,7 @@ from officine.operators.loading import replace_snapshot, upsert_by_key
 from officine.schemas import ENCODING, ERROR, FEEDS, OK, Feed
 from officine.session import run_all, running
 from officine.sources.feeds import Delivery, by_feed, folder_deliveries, relocate
+from officine.sources.scratch import release_shuffles
 from officine.sources.store import LogEntry, Store, entries_table
 
 logger = logging.getLogger(__name__)
@@ -85,7 +87,7 @@ def refresh(
         return _prepare(store, FEEDS[name], catalogue[name], backlogs[name])
 
     added, failures = [], {}
-    with running(store.spark, prepare, backlogs, parallel_feeds) as loads:
+    with _freeing_shuffles(store.spark), running(store.spark, prepare, backlogs, parallel_feeds) as loads:
         for load in loads:
             if approve:
                 approve(load)
@@ -102,7 +104,10 @@ def refresh(
 def write_loads(store: Store, deliveries: Iterable[Delivery]) -> list[LogEntry]:
     """Write the tables that deliveries lead to, and return the log rows that `Store.commit` makes them visible with."""
     catalogue, backlogs = store.catalogue(), by_feed(deliveries)
-    loads = run_all(store.spark, lambda name: _prepare(store, FEEDS[name], catalogue[name], backlogs[name]), backlogs)
+    with _freeing_shuffles(store.spark):
+        loads = run_all(
+            store.spark, lambda name: _prepare(store, FEEDS[name], catalogue[name], backlogs[name]), backlogs
+        )
     for load in loads:
         if load.failure:
             raise RefreshFailed(f"could not load {load.feed.name}") from load.failure
@@ -135,6 +140,14 @@ def _outcome(entry: LogEntry) -> tuple:
     return entry.table_name, entry.delivery_id, entry.executed_at, entry.status
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the shuffle files of a load from piling up on disk with those of the steps before and after it."""
+    release_shuffles(spark)
+    yield
+    release_shuffles(spark)
+
+
 def _prepare(store: Store, feed: Feed, current: DataFrame, backlog: Sequence[Delivery]) -> Load:
     """Write the table that results from a whole backlog, once."""
     try:
